@@ -1,0 +1,42 @@
+"""The few file operations that Spark's Python API lacks, for any Hadoop file system."""
+
+import hashlib
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def join(folder: str, *names: str) -> str:
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Sorted names of the folders in ``parent`` that a Spark write has completed."""
+    filesystem, markers = _locate(spark, join(parent, "*", "_SUCCESS"))
+    found = filesystem.globStatus(markers) or []
+    return sorted(found[i].getPath().getParent().getName() for i in range(len(found)))
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short id that changes when any of the files or folders is replaced or added to."""
+    states = []
+    for path in paths:
+        filesystem, location = _locate(spark, path)
+        status, content = filesystem.getFileStatus(location), filesystem.getContentSummary(location)
+        size = f"{content.getFileCount()}:{content.getLength()}"
+        states.append(f"{status.getPath().toString()}:{status.getModificationTime()}:{size}")
+    return short_id(*states)
+
+
+def short_id(*texts: str) -> str:
+    """A digest of the texts that is safe in a folder name."""
+    return hashlib.sha256("\n".join(texts).encode()).hexdigest()[:16]

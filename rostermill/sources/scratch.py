@@ -1,0 +1,42 @@
+"""Scratch space in the cluster's shared checkpoint folder."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rostermill.sources import filesystem
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not runs_in_one_process(spark):
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rostermill-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path below ``<spark.checkpoint.dir>/rostermill/<application id>``."""
+    application = spark.sparkContext.applicationId
+    name = f"{label}-{uuid.uuid4().hex}"
+    return filesystem.join(_shared_folder(spark), "rostermill", application, name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, into shared storage, and continue from the written rows.
+
+    This cuts the lineage and survives the loss of executors. Unlike ``checkpoint()``, Parquet
+    lets later steps prune columns, and tells Spark the true size when it chooses a join.
+    """
+    folder = new_folder(df.sparkSession, "scratch")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

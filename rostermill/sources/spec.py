@@ -1,0 +1,43 @@
+"""Table declarations."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """A table's columns and the constraints that loads enforce, since Parquet enforces none.
+
+    Attributes:
+        columns: Spark SQL type by column name, in stored order.
+        key: the primary key.
+        unique: a second key by which senders know a row. Where there is one, the primary key
+            is a single id that loads generate.
+        required: columns that are never null, besides those of both keys.
+        foreign_keys: parent table by column; the parent's key column has the same name.
+        defaults: values for columns that older copies of the table lack.
+    """
+
+    name: str
+    columns: Mapping[str, str]
+    key: tuple[str, ...] = ()
+    unique: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
+    foreign_keys: Mapping[str, str] = field(default_factory=dict)
+    defaults: Mapping[str, object] = field(default_factory=dict)
+
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
+
+    @property
+    def sent_columns(self) -> list[str]:
+        """The columns that a batch must supply: all but a generated id."""
+        generated = self.key if self.unique else ()
+        return [name for name in self.columns if name not in generated]
+
+    def is_required(self, column: str) -> bool:
+        return column in (*self.key, *self.unique, *self.required)
+
+    def with_columns(self, **columns: str) -> "TableSpec":
+        return replace(self, columns={**self.columns, **columns})
