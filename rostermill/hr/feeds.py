@@ -39,12 +39,15 @@ def check_assignments(feed: DataFrame, employees: DataFrame, projects: DataFrame
 
 
 def employee_rejects(checked: CheckedBatch, stored: DataFrame) -> DataFrame:
-    """Rows without an id, and new employees of an unknown department.
+    """Rows without an id, and new employees of an unknown department; each row once.
 
     A stored employee's row is skipped by the load, so its department goes unchecked.
     """
+    without_id = F.isnull("employee_id")
+    faults = checked.rejects(skipping=stored)
+    first_faults = faults.where(~without_id | (F.col("column_name") == "employee_id"))
     reason = F.when(F.col("column_name") == "employee_id", "null_employee_id")
-    return checked.rejects(skipping=stored).withColumn("reason", reason.otherwise("unknown_department"))
+    return first_faults.withColumn("reason", reason.otherwise("unknown_department"))
 
 
 def load_departments(loader: Loader, feed: DataFrame, ids_above: Column | None = None) -> DataFrame:
@@ -92,7 +95,9 @@ def load_assignments(loader: Loader, feed: DataFrame) -> DataFrame:
     return loader.insert(EMPLOYEE_PROJECTS, checked.rows(), checked.rejects())
 
 
-def employee_batch_audit(feed: DataFrame, employees: DataFrame, departments: DataFrame) -> DataFrame:
+def employee_batch_audit(
+    feed: DataFrame, employees: DataFrame, departments: DataFrame
+) -> DataFrame:
     """What loading the feed does batch by batch, worked out without loading it."""
     checked = check_employees(feed, departments)
     refused = materialize(employee_rejects(checked, employees).select("batch_id").distinct())

@@ -83,7 +83,9 @@ def fit_dirt_model(employees: DataFrame) -> DataFrame:
     return _dirt_model().fit(EMPLOYEE_CLEANER.flag(employees), F.col("is_dirty"))
 
 
-def with_dirty_score(employees: DataFrame, model: DataFrame, cross_fitted: bool = False) -> DataFrame:
+def with_dirty_score(
+    employees: DataFrame, model: DataFrame, cross_fitted: bool = False
+) -> DataFrame:
     """Add the flags, ``dirty_score`` and ``predicted_dirty``. Cross-fit the training rows."""
     flagged = EMPLOYEE_CLEANER.flag(employees)
     scored = _dirt_model().predict(flagged, model, "dirty_score", cross_fitted)
@@ -93,7 +95,9 @@ def with_dirty_score(employees: DataFrame, model: DataFrame, cross_fitted: bool
     return scored.withColumn("predicted_dirty", F.col("dirty_score") >= 0.5)
 
 
-def pay_effects(employees: DataFrame, departments: DataFrame, as_of: date | None = None) -> DataFrame:
+def pay_effects(
+    employees: DataFrame, departments: DataFrame, as_of: date | None = None
+) -> DataFrame:
     """Least-squares effects of position, department and years of service on usable salaries."""
     usable = EMPLOYEE_CLEANER.only("start_date", "salary").keep_usable(employees)
     training = usable.dropna(subset=["start_date", "salary"]).join(departments, "department_id")

@@ -66,7 +66,9 @@ def department_position_matrix(cleaned: DataFrame) -> DataFrame:
     return dense_matrix(cells, "department_name", "position", "avg_salary", UNKNOWN)
 
 
-def publish_department_matrix(store: Store, cleaned: DataFrame, step: str | None = None) -> DataFrame:
+def publish_department_matrix(
+    store: Store, cleaned: DataFrame, step: str | None = None
+) -> DataFrame:
     """Write the department matrix in long and in wide form, and return the long one."""
     name = "salary_by_department_position"
     matrix = store.publish(name, lambda: department_position_matrix(cleaned), step)

@@ -55,7 +55,9 @@ class EffectsModel:
             cells = explained.withColumn("residual", F.col("residual") - F.col(f"_effect_{name}"))
         return union_all(effects)
 
-    def predict(self, df: DataFrame, effects: DataFrame, name: str, cross_fitted: bool) -> DataFrame:
+    def predict(
+        self, df: DataFrame, effects: DataFrame, name: str, cross_fitted: bool
+    ) -> DataFrame:
         """Add predictions, which are null only if the model had no training row at all.
 
         ``cross_fitted`` gives each row the model that was trained without its fold.

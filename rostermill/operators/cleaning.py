@@ -8,7 +8,6 @@ literals, so it needs no shuffle and works on streams as well.
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 from enum import Enum
 from functools import partial, reduce
 from typing import NamedTuple

@@ -43,9 +43,8 @@ def normalize_nulls(df: DataFrame) -> DataFrame:
 
 def add_absent_columns(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Add each column with its default, unless it exists; existing nulls are left alone."""
-    return df.withColumns(
-        {name: F.lit(value) for name, value in defaults.items() if name not in df.columns}
-    )
+    absent = {name: F.lit(value) for name, value in defaults.items() if name not in df.columns}
+    return df.withColumns(absent) if absent else df
 
 
 def coerce(df: DataFrame, spec: TableSpec, clamped: Sequence[str] = ()) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType
 
 from rostermill.operators.cleaning import issue_columns
-from rostermill.operators.columns import normalize_nulls, quoted, record, stack
+from rostermill.operators.columns import normalize_nulls, quoted, record, stack, union_all
 from rostermill.operators.imputation import commonest
 from rostermill.operators.quantiles import exact_quantiles
+from rostermill.sources.tables import literal_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -102,19 +103,18 @@ def describe_labels(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     """Count, distinct count and commonest value (lowest on ties) of text and boolean columns."""
     columns = _chosen(df, columns, StringType, BooleanType)
     texts = F.array(*(F.col(quoted(name)).cast("string") for name in columns))
-    # Nulls stay as a value that counts zero, so that a column without values keeps its row.
-    counts = (
-        df.select(F.posexplode(texts).alias("column", "value"))
-        .groupBy("column", "value")
-        .agg(F.count("value").alias("size"))
-    )
-    return counts.groupBy("column").agg(
+    values = df.select(F.posexplode(texts).alias("column", "value"))
+    # Null stays as a value that counts zero, and every column is given one so that it keeps its row.
+    nulls = literal_frame(df.sparkSession, zip(range(len(columns))), "column int")
+    counts = union_all([values, nulls]).groupBy("column", "value").agg(F.count("value").alias("size"))
+    described = counts.groupBy("column").agg(
         F.lit(list(columns))[F.col("column")].alias("column_name"),
         F.sum("size").alias("n"),
         F.count("value").alias("distinct_count"),
         commonest("value", "size").alias("top_value"),
         F.nullif(F.max("size"), F.lit(0)).alias("top_count"),
-    ).drop("column")
+    )
+    return described.drop("column")
 
 
 def confusion_counts(df: DataFrame, flags: Sequence[str], label: str) -> DataFrame:

@@ -22,7 +22,9 @@ def mark_known(rows: DataFrame, parent: DataFrame, key: str, name: str) -> DataF
     return marked.withColumn(name, F.col(name).isNotNull())
 
 
-def violation_counts(table: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+def violation_counts(
+    table: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
+) -> DataFrame:
     """One row per declared constraint of a stored table, with the number of rows that break it."""
 
     def counted(kind: str, columns: Column | str, counts: DataFrame, n: Column) -> DataFrame:

@@ -53,7 +53,12 @@ def clean_employee_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.cleaned(read_table(spark, data_dir, EMPLOYEE_BATCH))
 
 
-def prepare_employees(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = REPORT_DATE) -> DataFrame:
+def prepare_employees(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date | None = REPORT_DATE,
+) -> DataFrame:
     """Write the analysis table: employees joined, cleaned, with tenure and scaled salary.
 
     Service is measured at ``as_of``; None means today. Null counts after cleaning are written too.
@@ -99,7 +104,9 @@ def impute_median_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary_imputed_by_position(read_table(spark, data_dir, EMPLOYEES))
 
 
-def add_tenure_features(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
+def add_tenure_features(
+    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+) -> DataFrame:
     """Add start year and years of service to the employees as stored, without cleaning."""
     starts = read_table(spark, data_dir, EMPLOYEES).select("employee_id", "start_date")
     return views.with_tenure(starts, as_of)

@@ -11,14 +11,18 @@ from rostermill.hr.schema import DEPARTMENT_BATCH, DEPARTMENTS, EMPLOYEE_BATCH,
 from rostermill.operators import profiling
 from rostermill.operators.cleaning import ANY_ISSUE
 from rostermill.operators.merging import highest_id
-from rostermill.plans.loading import open_loader
 from rostermill.session import concurrently, for_each
-from rostermill.sources.loader import Loader
+from rostermill.sources.loader import Loader, open_loader
 from rostermill.sources.store import Store
 from rostermill.sources.tables import read_tables
 
 
-def hr_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = REPORT_DATE) -> DataFrame:
+def hr_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date | None = REPORT_DATE,
+) -> DataFrame:
     """Load departments and employees, then check, clean, feature, scale and write every report.
 
     Rows are loaded raw and cleaned once, together with the stored ones, so the issue reports show

@@ -12,7 +12,9 @@ SEED = 42
 DIRTY_FRACTION = 0.2
 
 
-def generate_employees(spark: SparkSession, data_dir: str, rows: int | None = None, seed: int = SEED) -> DataFrame:
+def generate_employees(
+    spark: SparkSession, data_dir: str, rows: int | None = None, seed: int = SEED
+) -> DataFrame:
     """Generate valid employees in the stored departments, by default as many as are stored."""
     employees, departments = read_tables(spark, data_dir, EMPLOYEES, DEPARTMENTS)
     count = employees.count() if rows is None else rows
@@ -30,7 +32,13 @@ def inject_faults(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
     return synthetic.with_faults(read_table(spark, data_dir, EMPLOYEES), seed)
 
 
-def generate_and_load_employees(spark: SparkSession, data_dir: str, output_dir: str | None = None, rows: int | None = None, seed: int = SEED) -> DataFrame:
+def generate_and_load_employees(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rows: int | None = None,
+    seed: int = SEED,
+) -> DataFrame:
     """Fill a new store with test employees: generate, corrupt a fifth, clean and insert.
 
     The store gets the data folder's departments but none of its employees. A second run makes the

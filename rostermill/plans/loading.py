@@ -28,21 +28,16 @@ from rostermill.operators.merging import assign_ids, overlay
 from rostermill.operators.profiling import column_counts
 from rostermill.operators.validation import CheckedBatch
 from rostermill.session import concurrently, for_each
-from rostermill.sources.loader import Loader
+from rostermill.sources.loader import Loader, open_loader
 from rostermill.sources.scratch import materialize
 from rostermill.sources.spec import TableSpec
 from rostermill.sources.store import Store
-from rostermill.sources.tables import input_id, read_table, read_tables, table_path
+from rostermill.sources.tables import read_table, read_tables, table_path
 
 
-def open_loader(
-    spark: SparkSession, data_dir: str, output_dir: str | None, job: str, *sent: TableSpec
-) -> Loader:
-    """A loader whose run is identified by the job's name and the present files of its feeds."""
-    return Loader(Store(spark, output_dir, data_dir), f"{job}-{input_id(spark, data_dir, *sent)}")
-
-
-def create_hr_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def create_hr_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Create the four HR tables, fill empty ones from the data folder, and describe the store."""
     store = Store(spark, output_dir)
 
@@ -71,13 +66,17 @@ def create_hr_tables(spark: SparkSession, data_dir: str, output_dir: str | None
     return union_all(map(describe, STORED_TABLES))
 
 
-def seed_departments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def seed_departments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert the five starter departments into the stored ones."""
     loader = Loader(Store(spark, output_dir, data_dir), "starter-departments")
     return feeds.load_departments(loader, starter_department_feed(spark))
 
 
-def upsert_departments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_departments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge department batches by name: update location and budget, or insert with a new id.
 
     A null field or a budget beyond 32 bits refuses its batch. The last accepted row of a name wins.
@@ -98,7 +97,9 @@ def upsert_projects(spark: SparkSession, data_dir: str, output_dir: str | None =
     return feeds.load_projects(loader, feed)
 
 
-def insert_employees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def insert_employees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Insert the first row of each unseen employee, parsed and clamped but not cleaned.
 
     A row without an id, or a new employee in an unknown department, refuses its batch.
@@ -108,14 +109,18 @@ def insert_employees(spark: SparkSession, data_dir: str, output_dir: str | None
     return feeds.load_employees(loader, feed)
 
 
-def clean_and_insert_employees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_and_insert_employees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean each employee batch with its own median and commonest date, then insert it."""
     feed = read_table(spark, data_dir, EMPLOYEE_BATCH)
     loader = open_loader(spark, data_dir, output_dir, "clean-and-insert", EMPLOYEE_BATCH)
     return feeds.load_cleaned_employees(loader, feed)
 
 
-def insert_assignments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def insert_assignments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Insert unseen employee and project pairs; a null or unknown id refuses its batch."""
     feed = read_table(spark, data_dir, ASSIGNMENT_BATCH)
     loader = open_loader(spark, data_dir, output_dir, "insert", ASSIGNMENT_BATCH)
@@ -151,7 +156,9 @@ def load_all_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
     return loader.store.publish("load_audit", audit, loader.run_id)
 
 
-def migrate_legacy_employees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def migrate_legacy_employees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring the legacy export and the employee table to the current employee schema.
 
     ``is_dirty`` is added as false only where it is absent, and salaries become whole or null.
@@ -182,7 +189,9 @@ def audit_employee_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.employee_batch_audit(*tables)
 
 
-def project_change_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def project_change_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep every version of each project that the upsert would overwrite."""
     stored = read_table(spark, data_dir, PROJECTS)
     checked = CheckedBatch(read_table(spark, data_dir, PROJECT_BATCH), PROJECTS)

@@ -24,7 +24,12 @@ def salary_outliers_by_position(spark: SparkSession, data_dir: str) -> DataFrame
     return clip_outliers(titled, "salary", ["position"])
 
 
-def salary_effects_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = REPORT_DATE) -> DataFrame:
+def salary_effects_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date | None = REPORT_DATE,
+) -> DataFrame:
     """Fit salary to position, department and service, and give each pair's starting salary."""
     employees, departments = read_tables(spark, data_dir, EMPLOYEES, DEPARTMENTS)
     effects = learning.pay_effects(employees, departments, as_of)
@@ -38,7 +43,9 @@ def salary_effects_model(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def impute_salary_by_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def impute_salary_by_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace unusable salaries with predictions from position, department and start year.
 
     No employee's prediction has seen their own salary. The model is saved for later batches, with
@@ -64,7 +71,9 @@ def impute_salary_by_model(spark: SparkSession, data_dir: str, output_dir: str |
     return imputed
 
 
-def dirty_row_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dirty_row_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn to spot corrupt rows from ``is_dirty``, including titles that no range rule catches.
 
     No employee's score has seen their own label. The model is saved for later batches, with its
@@ -82,7 +91,9 @@ def dirty_row_classifier(spark: SparkSession, data_dir: str, output_dir: str | N
     return scores
 
 
-def employee_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def employee_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Group employees into five segments of similar salary and tenure, and write their centres."""
     segments = learning.segmented(read_table(spark, data_dir, EMPLOYEES))
     centres = segments.groupBy("segment").agg(

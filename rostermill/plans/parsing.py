@@ -41,7 +41,9 @@ def filter_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid.select("row_seq", "employee_id", "name", "position", "salary_text", salary, side)
 
 
-def coerce_date(spark: SparkSession, data_dir: str, layouts: Sequence[str] = DATE_LAYOUTS) -> DataFrame:
+def coerce_date(
+    spark: SparkSession, data_dir: str, layouts: Sequence[str] = DATE_LAYOUTS
+) -> DataFrame:
     """Convert start date text by the first declared layout that fits; otherwise give null."""
     sent = F.col("start_date")
     days = {layout: parse_date_as(sent, layout) for layout in layouts}

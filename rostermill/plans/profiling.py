@@ -63,7 +63,9 @@ def count_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return halves.groupBy("table_name").agg(*(F.max(n).alias(n) for n in halves.columns[1:]))
 
 
-def describe_numeric(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
+def describe_numeric(
+    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+) -> DataFrame:
     """Give count, mean, spread and exact quartiles of the prepared employees' numeric columns."""
     employees, departments = read_tables(spark, data_dir, EMPLOYEES, DEPARTMENTS)
     return profiling.describe_numbers(views.prepared(employees, departments, as_of))
@@ -114,7 +116,9 @@ def approx_salary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union(levels, "level")
 
 
-def approx_distinct_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_distinct_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimate the assignment feed's distinct employees, projects and pairs per day and overall.
 
     Daily summaries are written first, and the overall row is merged from them alone.

@@ -45,7 +45,9 @@ def issue_rates_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.fault_rates_by_sender(read_table(spark, data_dir, EMPLOYEE_BATCH))
 
 
-def cleaning_change_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cleaning_change_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every value that cleaning changes, with its old value, new value and reason."""
     log = quality.change_log(read_table(spark, data_dir, EMPLOYEES))
     return Store(spark, output_dir).publish("cleaning_change_log", log)

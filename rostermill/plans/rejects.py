@@ -23,7 +23,9 @@ from rostermill.sources.store import Store
 from rostermill.sources.tables import read_table, read_tables
 
 
-def find_employee_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def find_employee_rejects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine the employee rows that would fail the load, with the size of the batch each blocks."""
     feed, employees, departments = read_tables(spark, data_dir, EMPLOYEE_BATCH, EMPLOYEES, DEPARTMENTS)
     rejects = feeds.employee_rejects(feeds.check_employees(feed, departments), employees)
@@ -34,7 +36,9 @@ def find_employee_rejects(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def find_project_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def find_project_rejects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine every missing, unreadable or oversized project value that would fail the load."""
     rejects = CheckedBatch(read_table(spark, data_dir, PROJECT_BATCH), PROJECTS).rejects()
     quarantined = Store(spark, output_dir).publish("project_batch_rejects", rejects)
@@ -43,7 +47,9 @@ def find_project_rejects(spark: SparkSession, data_dir: str, output_dir: str | N
     return quarantined.select("row_seq", "batch_id", "column_name", "reason", sent_value)
 
 
-def find_assignment_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def find_assignment_rejects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine assignments with a null or unknown id; tell apart employees who await loading."""
     feed, employees, projects, hires = read_tables(spark, data_dir, ASSIGNMENT_BATCH, EMPLOYEES, PROJECTS, EMPLOYEE_BATCH)
     rejects = feeds.check_assignments(feed, employees, projects).rejects()

@@ -3,14 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rostermill.hr import feeds, pay, salary_summary, staffing, views
 from rostermill.hr.rules import EMPLOYEE_CLEANER, REPORT_DATE
 from rostermill.hr.schema import DEPARTMENTS, EMPLOYEE_BATCH, EMPLOYEE_PROJECTS, EMPLOYEES, PROJECTS
 from rostermill.operators.summaries import summarize
-from rostermill.plans.loading import open_loader
 from rostermill.session import concurrently
+from rostermill.sources.loader import open_loader
 from rostermill.sources.store import Store
 from rostermill.sources.tables import read_table, read_tables
 
@@ -52,13 +51,17 @@ def mean_by_department_position(spark: SparkSession, data_dir: str) -> DataFrame
     return pay.mean_salary_by(placed, "department_name", "position")
 
 
-def pivot_position_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def pivot_position_year(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the matrix of mean salary by position and start year, for a grouped bar chart."""
     matrix = pay.position_year_matrix(_pay_with_start_year(spark, data_dir))
     return Store(spark, output_dir).publish("salary_by_position_year", matrix)
 
 
-def pivot_department_position(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def pivot_department_position(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the dense matrix of mean salary by department and position, for a heatmap."""
     cleaned = _pay_with_department(spark, data_dir)
     return pay.publish_department_matrix(Store(spark, output_dir), cleaned)
@@ -94,12 +97,16 @@ def salary_by_project_type_role(spark: SparkSession, data_dir: str) -> DataFrame
     return staffing.pay_by_type_and_role(*_staffing_tables(spark, data_dir))
 
 
-def employee_project_load(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
+def employee_project_load(
+    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+) -> DataFrame:
     """Find idle and overloaded employees: projects in total, running now, and at the peak."""
     return staffing.workloads(*_staffing_tables(spark, data_dir), as_of)
 
 
-def refresh_salary_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_salary_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the employee feed and update the position and start-year report from a saved summary.
 
     Returns the report before and after the load. The stored employees are summarized only if no

@@ -14,7 +14,7 @@ Every write happens once per run id, so a stopped run resumes at the first one t
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermill.operators.columns import union_all
@@ -22,6 +22,7 @@ from rostermill.operators.merging import overlay, unseen_rows, upserted_rows
 from rostermill.operators.validation import mark_known
 from rostermill.sources.spec import TableSpec
 from rostermill.sources.store import Rows, Store
+from rostermill.sources.tables import input_id
 
 
 def as_one_batch(df: DataFrame, order: str, batch_id: int = 1) -> DataFrame:
@@ -149,3 +150,10 @@ class Loader:
         after = self.store.table(spec).read().agg(F.count("*").alias("rows_after"))
         before = stored.agg(F.count("*")).scalar().alias("rows_before")
         self._publish(spec, "row_counts", after.select(before, "rows_after"))
+
+
+def open_loader(
+    spark: SparkSession, data_dir: str, output_dir: str | None, job: str, *feeds: TableSpec
+) -> Loader:
+    """A loader whose run is identified by the job's name and the present files of its feeds."""
+    return Loader(Store(spark, output_dir, data_dir), f"{job}-{input_id(spark, data_dir, *feeds)}")

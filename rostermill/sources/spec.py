@@ -40,4 +40,6 @@ class TableSpec:
         return column in (*self.key, *self.unique, *self.required)
 
     def with_columns(self, **columns: str) -> "TableSpec":
-        return replace(self, columns={**self.columns, **columns})
+        """The table with further columns, which are null where a copy of it lacks them."""
+        defaults = {**self.defaults, **dict.fromkeys(columns)}
+        return replace(self, columns={**self.columns, **columns}, defaults=defaults)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from rostermill.operators.columns import conform
+from rostermill.operators.columns import add_absent_columns, conform
 from rostermill.session import for_each
 from rostermill.sources import filesystem
 from rostermill.sources.spec import TableSpec
@@ -20,8 +20,12 @@ def table_path(data_dir: str, spec: TableSpec) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read a table under its declared schema; fail, naming them all, if columns are absent."""
-    return conform(spark.read.parquet(table_path(data_dir, spec)), spec)
+    """Read a table under its declared schema; fail, naming them all, if columns are absent.
+
+    Extra columns are dropped, and a column with a declared default may be absent.
+    """
+    as_found = spark.read.parquet(table_path(data_dir, spec))
+    return conform(add_absent_columns(as_found, spec.defaults), spec)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
