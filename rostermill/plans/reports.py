@@ -10,7 +10,7 @@ from rostermill.hr.schema import DEPARTMENTS, EMPLOYEE_BATCH, EMPLOYEE_PROJECTS,
 from rostermill.operators.summaries import summarize
 from rostermill.session import concurrently
 from rostermill.sources.loader import open_loader
-from rostermill.sources.store import Store
+from rostermill.sources.store import Rows, Store
 from rostermill.sources.tables import read_table, read_tables
 
 
@@ -116,18 +116,18 @@ def refresh_salary_report(
     loader = open_loader(spark, data_dir, output_dir, "insert", EMPLOYEE_BATCH)
     store, employees = loader.store, loader.store.table(EMPLOYEES)
 
-    def publish(summary: DataFrame, state: str) -> tuple[DataFrame, DataFrame]:
+    def publish(summary: Rows, state: str) -> tuple[DataFrame, DataFrame]:
         saved = store.publish("salary_summary", summary, state)
         return saved, store.publish("salary_report", lambda: salary_summary.report_of(saved), state)
 
-    stored = salary_summary.summary_of(loader.before(EMPLOYEES))
+    stored, state = loader.before(EMPLOYEES), employees.state(before=loader.run_id)
     (summary, before), _ = concurrently(
         spark,
-        lambda: publish(stored, employees.state(before=loader.run_id)),
+        lambda: publish(lambda: salary_summary.summary_of(stored), state),
         lambda: feeds.load_employees(loader, feed),
     )
     inserted = loader.output(EMPLOYEES, "changes")
-    _, after = publish(salary_summary.with_employees(summary, inserted), loader.run_id)
+    _, after = publish(lambda: salary_summary.with_employees(summary, inserted), loader.run_id)
 
     cell = ["position", "start_year"]
     both = before.toDF(*cell, "count_before", "avg_before").join(after.toDF(*cell, "count_after", "avg_after"), cell, "full")

@@ -1,11 +1,15 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import threading
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rostermill.session import build_session
+from rostermill.sources.store import Table
 from tests import awkward
 from tests.support import write_data
 
@@ -80,3 +84,32 @@ def any_data(request):
 @pytest.fixture(params=["sample", "awkward"])
 def populated_data(request):
     return request.getfixturevalue(f"{request.param}_data")
+
+
+@pytest.fixture
+def run_with_stops(monkeypatch):
+    """Run a job that is stopped after each of its writes and started again until it ends."""
+    write = Table._write
+
+    def run(job):
+        for starts in count(1):
+            writing = threading.Lock()
+
+            def write_and_stop(table, kind, rows, step, writing=writing, **options):
+                if any(part.step == step for part in table._parts()):
+                    return write(table, kind, rows, step, **options)
+                if writing.acquire(blocking=False):
+                    write(table, kind, rows, step, **options)
+                raise InterruptedError("stopped by the test")
+
+            with monkeypatch.context() as patch:
+                patch.setattr(Table, "_write", write_and_stop)
+                try:
+                    result = job()
+                except (InterruptedError, StreamingQueryException) as error:
+                    assert "stopped by the test" in str(error) and starts < 100
+                else:
+                    assert starts > 2
+                    return result
+
+    return run

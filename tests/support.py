@@ -8,10 +8,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rostermill.hr.schema import ALL_TABLES
 from rostermill.sources.spec import TableSpec
+from rostermill.sources.store import Store
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -29,13 +30,18 @@ def write_file(path: Path, spec: TableSpec, rows: Iterable[Sequence]) -> None:
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in spec.columns.items()])
     records = [dict(zip(spec.columns, row, strict=True)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    # Spark ignores the hidden name, so a running stream never sees half a file.
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(records, schema), hidden)
+    hidden.rename(path)
 
 
-def write_data(folder: Path, **tables: Iterable[Sequence]) -> str:
-    """Write a data folder with the given rows; the other HR tables are left empty."""
+def write_data(folder: Path, **tables: Iterable[Sequence] | dict[str, Iterable[Sequence]]) -> str:
+    """Write a data folder from rows, or rows by file name; other HR tables are left empty."""
     for spec in ALL_TABLES:
-        write_file(folder / f"{spec.name}.parquet", spec, tables.pop(spec.name, []))
+        content = tables.pop(spec.name, [])
+        for name, rows in (content if isinstance(content, dict) else {"": content}).items():
+            write_file(folder / f"{spec.name}.parquet" / name, spec, rows)
     assert not tables, f"Unknown tables: {list(tables)}"
     return str(folder)
 
@@ -60,6 +66,19 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return _in_order(df.collect())
 
 
+def assert_same_stores(spark: SparkSession, root: Path, expected_root: Path) -> None:
+    """Both folders hold the same tables and reports with the same rows."""
+
+    def contents(folder: Path) -> dict[str, list[tuple]]:
+        tables = (table for table in folder.iterdir() if not table.name.startswith("_"))
+        return {table.name: rows_of(Store(spark, folder).report(table.name).all_versions()) for table in tables}
+
+    found, expected = contents(root), contents(expected_root)
+    assert found.keys() == expected.keys(), f"found {sorted(found)}, expected {sorted(expected)}"
+    for name, rows in expected.items():
+        assert_same_rows(found[name], rows)
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets, with a tolerance for the order of floating-point sums."""
     left = rows_of(actual) if isinstance(actual, DataFrame) else _in_order(actual)
