@@ -51,7 +51,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    listing = "".join(f"  {name}\n      {job.__doc__.splitlines()[0]}\n" for name, job in jobs().items())
+    purposes = {name: job.__doc__.splitlines()[0] for name, job in jobs().items()}
+    listing = "".join(f"  {name}\n      {purpose}\n" for name, purpose in purposes.items())
     parser = argparse.ArgumentParser(
         prog="rostermill",
         description="Load, clean, profile and report on HR data.",
@@ -74,7 +75,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = parser.parse_args(arguments)
     job = jobs().get(given.job) or parser.error(f"unknown job {given.job!r}; --help lists them")
     accepted = inspect.signature(job).parameters
-    options = {name: value for name in ("as_of", "rows", "seed") if (value := getattr(given, name)) is not None}
+    options = {name: getattr(given, name) for name in ("as_of", "rows", "seed")}
+    options = {name: value for name, value in options.items() if value is not None}
     if unused := sorted(options.keys() - accepted.keys()):
         parser.error(f"{given.job} takes no --{unused[0].replace('_', '-')}")
     defaults = {"output_dir": given.output, "as_of": date.today()}

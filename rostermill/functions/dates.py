@@ -38,7 +38,7 @@ def parse_date_as(text: Column, layout: str) -> Column:
     """
     if any(layout.count(field) != 1 for field in _LAYOUT_FIELDS):
         raise ValueError(f"A date layout needs yyyy, MM and dd once each: {layout!r}")
-    day = re.sub("|".join(_LAYOUT_FIELDS), lambda field: _LAYOUT_FIELDS[field[0]], re.escape(layout))
+    day = re.sub("|".join(_LAYOUT_FIELDS), lambda hit: _LAYOUT_FIELDS[hit[0]], re.escape(layout))
     time = rf"(?:{_HOUR_AND_MINUTE}:[0-5]\d)?" if layout == ISO_LAYOUT else ""
     pattern = rf"^ *+{day}{time} *+\z"
     reordered = F.regexp_replace(text, pattern, "${year}-${month}-${day}")

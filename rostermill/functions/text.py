@@ -3,20 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters that Python's str.strip removes.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0        "
-    "        　"
-)
+# The characters that Python's str.strip removes: Unicode white space and four ASCII separators.
+_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# A trailing run is tried only from its start, which keeps long inner runs from taking square time.
+_OUTER_SPACE = rf"^{_SPACE}++|{_SPACE}(?<!{_SPACE}{{2}}){_SPACE}*+\z"
 
 # ASCII letters are listed first because the Unicode properties are slower to test.
 _UNCASED = r"[^a-zA-Z \p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 _WORD_BREAK = "| "
+_ALREADY_NORMAL = r"^[A-Z][a-z]*+(?:[ -@]++[A-Z][a-z]*+)*+\z"
 
 
 def strip(text: Column) -> Column:
     """Remove outer Unicode white space. Spark's ``trim`` only removes plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, _OUTER_SPACE, "")
 
 
 def title_case(text: Column) -> Column:
@@ -30,8 +30,11 @@ def title_case(text: Column) -> Column:
 
 
 def normalize_title(text: Column) -> Column:
-    """Strip and title-case: ``' QA 2nd-line'`` becomes ``'Qa 2Nd-Line'``."""
-    return title_case(strip(text))
+    """Strip and title-case: ``' QA 2nd-line'`` becomes ``'Qa 2Nd-Line'``.
+
+    Most titles are ASCII and already in this form; one cheap match lets those through.
+    """
+    return F.when(text.rlike(_ALREADY_NORMAL), text).otherwise(title_case(strip(text)))
 
 
 def comparable(text: Column) -> Column:

@@ -43,11 +43,13 @@ def employee_rejects(checked: CheckedBatch, stored: DataFrame) -> DataFrame:
 
     A stored employee's row is skipped by the load, so its department goes unchecked.
     """
-    without_id = F.isnull("employee_id")
-    faults = checked.rejects(skipping=stored)
-    first_faults = faults.where(~without_id | (F.col("column_name") == "employee_id"))
-    reason = F.when(F.col("column_name") == "employee_id", "null_employee_id")
-    return first_faults.withColumn("reason", reason.otherwise("unknown_department"))
+    without_id = F.col("reason").startswith("employee_id")
+    return checked.bad_rows(skipping=stored).withColumns(
+        {
+            "column_name": F.when(without_id, "employee_id").otherwise("department_id"),
+            "reason": F.when(without_id, "null_employee_id").otherwise("unknown_department"),
+        }
+    )
 
 
 def load_departments(loader: Loader, feed: DataFrame, ids_above: Column | None = None) -> DataFrame:
@@ -77,15 +79,17 @@ def load_cleaned_employees(loader: Loader, feed: DataFrame) -> DataFrame:
 
     A batch without one usable salary has nothing to impute from and is refused.
     """
+    usable = EMPLOYEE_CLEANER.keep_usable(feed)
+    once = materialize(usable.select("batch_id", "row_seq", "start_date", "salary").distinct())
+    fitted = EMPLOYEE_CLEANER.fit_groups(once, ["batch_id"])
+    cleaned = EMPLOYEE_CLEANER.apply_groups(feed, fitted, ["batch_id"])
+
     departments = loader.before(DEPARTMENTS)
     bad_rows = employee_rejects(check_employees(feed, departments), loader.before(EMPLOYEES))
-    once = materialize(feed.distinct())
-    cleaned = EMPLOYEE_CLEANER.clean_groups(once.withColumn("sent", F.struct("*")), ["batch_id"])
-    unfillable = cleaned.where("salary IS NULL").selectExpr(
-        "sent.*", "'salary' AS column_name", "'no_usable_salary' AS reason"
-    )
-    rows = check_employees(cleaned.select(*feed.columns), departments).rows()
-    return loader.insert(EMPLOYEES, rows, bad_rows.unionByName(unfillable))
+    unfillable = feed.join(fitted.where("fill_salary IS NOT NULL"), "batch_id", "left_anti")
+    fault = {"column_name": F.lit("salary"), "reason": F.lit("no_usable_salary")}
+    rejects = bad_rows.unionByName(unfillable.withColumns(fault)).distinct()
+    return loader.insert(EMPLOYEES, check_employees(cleaned, departments).rows(), rejects)
 
 
 def load_assignments(loader: Loader, feed: DataFrame) -> DataFrame:
@@ -104,11 +108,9 @@ def employee_batch_audit(
     keys = checked.rows().select("employee_id", "row_seq", "batch_id")
     accepted = keys.join(refused, "batch_id", "left_anti")
     inserted = unseen_rows(employees, accepted, EMPLOYEES.key, "row_seq")
-    batches = (
-        mark_known(batch_sizes(feed), refused, "batch_id", "refused")
-        .join(inserted.groupBy("batch_id").agg(F.count("*").alias("rows_inserted")), "batch_id", "left")
-        .fillna({"rows_inserted": 0})
-    )
+    inserts = inserted.groupBy("batch_id").agg(F.count("*").alias("rows_inserted"))
+    sizes = mark_known(batch_sizes(feed), refused, "batch_id", "refused")
+    batches = sizes.join(inserts, "batch_id", "left").fillna({"rows_inserted": 0})
     window = SlicedWindow(["batch_id"])
     running = window.running_total(window.slice(batches), F.col("rows_inserted"), "so_far")
     stored = employees.agg(F.count("*")).scalar()

@@ -15,7 +15,7 @@ MAX_TITLE_EDITS = 2
 
 def matched_titles(employees: DataFrame, job_titles: DataFrame) -> DataFrame:
     """Each employee's closest approved title within two edits, ignoring case and padding."""
-    spelled = employees.select("employee_id", "position", comparable(F.col("position")).alias("text"))
+    spelled = employees.withColumn("text", comparable(F.col("position")))
     catalog = job_titles.withColumn("entry", comparable(F.col("title")))
     matches = near_matches(spelled, "text", catalog, "entry", MAX_TITLE_EDITS)
     closest = F.min(F.struct("distance", "title", "title_family")).alias("best")

@@ -4,7 +4,7 @@ Positions may be raw or cleaned in every input here: where a report only needs g
 normalized after a first aggregation, once per spelling.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostermill.hr.rules import (
@@ -82,23 +82,26 @@ def salary_bands(employees: DataFrame) -> DataFrame:
     """A histogram of cleaned salaries that keeps observed and imputed values apart."""
     lows = range(MIN_SALARY, MAX_SALARY, BAND_WIDTH)
     low = F.least(F.col("salary") - (F.col("salary") - MIN_SALARY) % BAND_WIDTH, F.lit(lows[-1]))
-    placed = with_clean_salary(employees).select(low.alias("band_low"), "was_imputed")
-    every_band = literal_frame(employees.sparkSession, zip(lows), "band_low int")
-    bands = union_all([placed, every_band]).groupBy("band_low").agg(
+    counts = with_clean_salary(employees).groupBy(low.alias("low"), "was_imputed").count()
+    nobody = literal_frame(employees.sparkSession, [(MIN_SALARY, 0)], "low int, count long")
+
+    def employees_where(condition: str) -> Column:
+        return F.expr(f"sum(if({condition}, count, 0))")
+
+    # Every band is shown the few counts there are, so that empty bands get their row too.
+    bands = union_all([counts, nobody]).withColumn("band_low", F.explode(F.lit(list(lows))))
+    return bands.groupBy("band_low").agg(
         (F.col("band_low") + BAND_WIDTH).alias("band_high"),
-        F.count_if(~F.col("was_imputed")).alias("observed_count"),
-        F.count_if("was_imputed").alias("imputed_count"),
+        employees_where("low = band_low AND NOT was_imputed").alias("observed_count"),
+        employees_where("low = band_low AND was_imputed").alias("imputed_count"),
+        F.try_divide(employees_where("low <= band_low"), F.sum("count")).alias("cumulative_share"),
     )
-    # These windows hold one row per band.
-    size = F.sum(F.col("observed_count") + F.col("imputed_count"))
-    share = F.try_divide(size.over(Window.orderBy("band_low")), size.over(Window.partitionBy()))
-    return bands.withColumn("cumulative_share", share)
 
 
 def _usable_pay(employees: DataFrame, *columns: str) -> DataFrame:
     """Cleaned position and usable salary, written out so that titles are normalized only once."""
-    position, salary = clean_label(F.col("position")), SALARY.usable(F.col("salary"))
-    return materialize(employees.select(*columns, position.alias("position"), salary.alias("salary")))
+    usable = {"position": clean_label(F.col("position")), "salary": SALARY.usable(F.col("salary"))}
+    return materialize(employees.withColumns(usable).select(*columns, *usable))
 
 
 def salary_imputed_by_position(employees: DataFrame) -> DataFrame:

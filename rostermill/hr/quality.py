@@ -3,7 +3,7 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.hr.rules import EMPLOYEE_CLEANER, ISSUE_FLAGS, SALARY, UNKNOWN, clean_label
@@ -57,8 +57,7 @@ def issue_combinations(flagged: DataFrame) -> DataFrame:
     patterns = flagged.groupBy(*ISSUE_FLAGS).agg(
         F.count("*").alias("employee_count"), F.count_if("is_dirty").alias("dirty_count")
     )
-    # Six flags make at most 64 rows, so one window can hold them.
-    everyone = F.sum("employee_count").over(Window.partitionBy())
+    everyone = flagged.agg(F.count("*")).scalar()
     return patterns.withColumn("share", F.col("employee_count") / everyone)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rostermill.hr.pay import DISTINCT_SALARIES
 from rostermill.hr.rules import clean_label
 from rostermill.hr.views import with_clean_salary
-from rostermill.operators.intervals import peak_overlap
+from rostermill.operators.intervals import overlap_counts
 from rostermill.operators.joins import attach
 from rostermill.operators.quantiles import group_distribution, median_of_distribution
 from rostermill.sources.scratch import materialize
@@ -42,8 +42,9 @@ def pay_by_type_and_role(
     """Assignments, people, projects and cleaned salary per normalized project type and role."""
     labels = ["project_type", "role_on_project"]
     types = projects.select("project_id", clean_label(F.col("project_type")).alias("project_type"))
+    salaries = with_clean_salary(employees).select("employee_id", "salary")
     staffed = materialize(
-        assignments.join(with_clean_salary(employees).select("employee_id", "salary"), "employee_id")
+        assignments.join(salaries, "employee_id")
         .join(types, "project_id")
         .withColumn("role_on_project", clean_label(F.col("role_on_project")))
     )
@@ -61,17 +62,11 @@ def pay_by_type_and_role(
 def workloads(
     assignments: DataFrame, employees: DataFrame, projects: DataFrame, as_of: date | None = None
 ) -> DataFrame:
-    """Each employee's projects: in total, running at ``as_of`` (today by default) and at the peak."""
+    """Each employee's projects: in total, running at ``as_of`` or else today, and at the peak."""
     terms = assignments.join(projects.select("project_id", "start_date", "end_date"), "project_id")
-    day = F.lit(as_of or date.today())
-    counts = terms.groupBy("employee_id").agg(
-        F.count("*").alias("project_count"),
-        F.count_if(day.between(F.col("start_date"), F.coalesce("end_date", day))).alias("running_count"),
-    )
-    peaks = peak_overlap(terms, ["employee_id"], "start_date", "end_date")
+    counts = overlap_counts(terms, ["employee_id"], "start_date", "end_date", as_of or date.today())
     return (
         employees.select("employee_id")
-        .join(counts, "employee_id", "left")
-        .join(peaks, "employee_id", "left")
+        .join(counts.withColumnRenamed("range_count", "project_count"), "employee_id", "left")
         .fillna(0, ["project_count", "running_count", "peak_count"])
     )

@@ -55,8 +55,8 @@ def with_clean_salary(employees: DataFrame) -> DataFrame:
 
 def with_tenure(employees: DataFrame, as_of: date | None = None) -> DataFrame:
     """Add ``start_year`` and ``years_of_service`` at ``as_of``, which is today by default."""
-    start = F.col("start_date")
-    dated = employees.withColumn("start_date", to_date(start, employees.schema["start_date"].dataType))
+    start, given_type = F.col("start_date"), employees.schema["start_date"].dataType
+    dated = employees.withColumn("start_date", to_date(start, given_type))
     return dated.withColumns(
         {"start_year": F.year(start), "years_of_service": years_since(start, as_of)}
     )

@@ -107,7 +107,8 @@ class EffectsModel:
             effect = F.expr("coalesce(try_divide(total * between, n * between + within), 0)")
         else:
             effect = F.col("total") / (F.col("n") + prior_rows)
-        return levels.select("held_out", F.lit(name).alias("factor"), "level", effect.alias("effect"))
+        found = levels.withColumns({"factor": F.lit(name), "effect": effect})
+        return found.select("held_out", "factor", "level", "effect")
 
 
 def _variances(levels: DataFrame) -> DataFrame:

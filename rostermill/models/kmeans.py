@@ -68,7 +68,8 @@ def _settle(points: DataFrame, centres: list[Point], k: int, tolerance: float) -
     while True:
         centres = sorted(centres)
         distances = F.array(*(_squared_distance(x, y, centre) for centre in centres))
-        placed = points.withColumn("distances", distances).withColumn("gap", F.array_min("distances"))
+        measured = points.withColumn("distances", distances)
+        placed = measured.withColumn("gap", F.array_min("distances"))
         clusters = placed.groupBy(F.expr("array_position(distances, gap) - 1 AS number")).agg(
             F.struct(_mean("x"), _mean("y")).alias("mean"),
             F.max(record(gap=F.col("gap"), x=x, y=y)).alias("farthest"),

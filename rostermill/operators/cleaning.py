@@ -21,13 +21,14 @@ from rostermill.functions.numbers import INT32_MAX, INT32_MIN, nan_to_null, outs
 from rostermill.functions.text import normalize_title
 from rostermill.operators.columns import quoted, require_columns, union_all
 from rostermill.operators.imputation import NothingToImputeFrom, group_modes, mode
-from rostermill.operators.joins import attach
+from rostermill.operators.joins import join_null_safe
 from rostermill.operators.quantiles import (
     exact_quantiles,
     group_distribution,
     median_of_distribution,
 )
 from rostermill.session import for_each
+from rostermill.sources.scratch import materialize
 
 ISSUE_PREFIX = "issue_"
 ANY_ISSUE = "has_any_issue"
@@ -192,20 +193,17 @@ class Cleaner:
         """Flag and repair ``df`` with its own statistics."""
         return self.apply(df, self.fit(df))
 
-    def group_statistics(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Each group's imputed values as ``fill_<column>``; medians are truncated."""
+    def fit_groups(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
+        """A written table of each group's statistics as ``fill_<column>``, medians truncated."""
         rules = [rule for rule in self.rules.values() if rule.impute]
-        if len(rules) == 1:
-            return _fit_groups(df, rules[0], by)
         fills = [F.max(f"fill_{rule.column}").alias(f"fill_{rule.column}") for rule in rules]
-        return union_all(_fit_groups(df, rule, by) for rule in rules).groupBy(*by).agg(*fills)
+        per_rule = union_all(_fit_groups(df, rule, by) for rule in rules)
+        return materialize(per_rule.groupBy(*by).agg(*fills))
 
-    def clean_groups(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Clean each group with its own statistics; without any or a ``fill``, nulls remain."""
-        flagged = self.flag(df)
+    def apply_groups(self, df: DataFrame, fitted: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Flag and repair each group with its statistics; without any or a ``fill``, nulls stay."""
         fills = {name: f"fill_{name}" for name, rule in self.rules.items() if rule.impute}
-        if fills:
-            flagged = attach(flagged, self.group_statistics(df, by), by)
+        flagged = join_null_safe(self.flag(df), fitted, by)
         repaired = self._repair(flagged, {name: F.col(fill) for name, fill in fills.items()})
         return repaired.drop(*fills.values())
 

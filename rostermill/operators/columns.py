@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, IntegralType
 
 from rostermill.functions.dates import to_date
 from rostermill.functions.numbers import clamp, nan_to_null, to_number
@@ -47,21 +48,39 @@ def add_absent_columns(df: DataFrame, defaults: Mapping[str, object]) -> DataFra
     return df.withColumns(absent) if absent else df
 
 
+def needing_coercion(df: DataFrame, spec: TableSpec) -> list[str]:
+    """The whole-number and date columns of a table that ``df`` holds in another form."""
+    require_columns(df, spec.sent_columns, spec.name)
+    kinds = {"int": IntegralType, "bigint": IntegralType, "date": DateType}
+    return [
+        name
+        for name in spec.sent_columns
+        if not isinstance(df.schema[name].dataType, kinds.get(spec.columns[name], DataType))
+    ]
+
+
 def coerce(df: DataFrame, spec: TableSpec, clamped: Sequence[str] = ()) -> DataFrame:
     """Convert sent values towards their declared types; what cannot be read becomes null.
 
     Numbers are rounded half away from zero but keep a wide type, so that validation can still
     see an oversized value. The ``clamped`` columns saturate at the 32-bit limits instead.
     """
-    require_columns(df, spec.sent_columns, spec.name)
-    converted = {}
-    for name in spec.sent_columns:
-        sent_type = df.schema[name].dataType
-        if spec.columns[name] in ("int", "bigint"):
-            converted[name] = F.round(to_number(F.col(name), sent_type))
-        elif spec.columns[name] == "date":
-            converted[name] = to_date(F.col(name), sent_type)
-    return df.withColumns(converted).withColumns({name: clamp(F.col(name)) for name in clamped})
+
+    def convert(name: str) -> Column:
+        sent = F.col(name), df.schema[name].dataType
+        return to_date(*sent) if spec.columns[name] == "date" else F.round(to_number(*sent))
+
+    converted = df.withColumns({name: convert(name) for name in needing_coercion(df, spec)})
+    return converted.withColumns({name: clamp(F.col(name)) for name in clamped})
+
+
+def keep_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that are costly to compute, such as parsed text.
+
+    Spark pushes a plain filter below the projection and repeats a column's whole expression at
+    each mention of it. A generator that yields one row or none stays where it is put.
+    """
+    return df.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
 
 
 def record(**fields: object) -> Column:

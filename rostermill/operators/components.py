@@ -14,9 +14,6 @@ from rostermill.functions.draws import Draws
 from rostermill.operators.joins import attach
 from rostermill.sources.scratch import materialize
 
-# Merge tables are chained by joins; the chain is written out after this many to keep plans small.
-_JOINS_PER_PLAN = 6
-
 
 def linked_groups(df: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
     """Group integer ids that are linked, directly or in a chain, by equal ``shared`` values.
@@ -52,9 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = merges.pop() if merges else edges.toDF("node", "root")
     while merges:
         resolved = merges.pop().join(roots.toDF("root", "final"), "root", "left")
-        roots = resolved.select("node", F.coalesce("final", "root").alias("root"))
-        if len(merges) % _JOINS_PER_PLAN == 0:
-            roots = materialize(roots)
+        roots = materialize(resolved.select("node", F.coalesce("final", "root").alias("root")))
     return roots
 
 

@@ -1,8 +1,8 @@
-"""Parsing dates whose layout nobody declared.
+"""Parsing a column of dates in mixed layouts, declared or not.
 
-A text is cut into three fields and read in every customary field order. Most texts name a real day
-in only one order, and those vote for their layout. A text such as ``04/03/2021`` then takes the
-layout that has the most votes among texts from the same source.
+To infer layouts, a text is cut into three fields and read in every customary field order. Most
+texts name a real day in only one order, and those vote for their layout. A text such as
+``04/03/2021`` then takes the layout that has the most votes among texts from the same source.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.functions.dates import TRAILING_TIME
+from rostermill.functions.dates import TRAILING_TIME, parse_date_as
 from rostermill.functions.text import strip
 from rostermill.operators.columns import record
 from rostermill.operators.joins import attach
@@ -29,6 +29,19 @@ _SEPARATED = rf"^{_FIELD}{_SEPARATOR}{_FIELD}{_SEPARATOR}{_FIELD}\z"
 _WIDTHS = {"y": 4, "M": 2, "d": 2}
 
 
+def parse_dates(df: DataFrame, column: str, layouts: Sequence[str]) -> DataFrame:
+    """Add ``parsed_date`` and ``layout`` from the first of ``layouts`` that reads a text column.
+
+    Each layout is tried only on the rows that the earlier ones left, so put the commonest first.
+    """
+    dated = df.withColumns({"parsed_date": F.lit(None), "layout": F.lit(None)})
+    for layout in layouts:
+        day = F.coalesce("parsed_date", parse_date_as(F.col(column), layout))
+        found_by = F.coalesce("layout", F.when(F.isnotnull("parsed_date"), layout))
+        dated = dated.withColumn("parsed_date", day).withColumn("layout", found_by)
+    return dated
+
+
 def _tokens(text: Column, order: str) -> Column:
     """Field, separator, field, separator, field. Eight digits are cut as the order requires."""
     compact = "^" + "()".join(rf"(\d{{{_WIDTHS[field]}}})" for field in order) + r"\z"

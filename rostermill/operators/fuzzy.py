@@ -45,7 +45,8 @@ def near_matches(
     # Some intact piece has no more edits before it than there are pieces before it.
     probes = (
         materialize(texts.select(text).distinct())
-        .withColumn("_length", _each(F.greatest(length - max_distance, F.lit(0)), length + max_distance))
+        .withColumn("_length", _each(length - max_distance, length + max_distance))
+        .where("_length >= 0")
         .withColumn("_piece_no", _each(0, max_distance))
         .withColumn("_shift", _each(-F.col("_piece_no"), F.col("_piece_no")))
         .withColumn("_piece", _piece(F.col(text), pieces, F.col("_shift")))

@@ -22,21 +22,22 @@ def commonest(value: str, count: str) -> Column:
     return F.min_by(value, F.struct(-F.col(count), value))
 
 
+def _value_counts(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """Null is dropped by its count of zero, since a filter would compute the column twice."""
+    return df.groupBy(*by, column).agg(F.count(column).alias("_count")).where("_count > 0")
+
+
 def group_modes(df: DataFrame, column: str, by: Sequence[str], name: str) -> DataFrame:
     """The commonest non-null value of each group that has one, the lowest on ties.
 
     Spark's ``mode`` holds all of a group's distinct values in one buffer; this holds one.
     """
-    present = df.where(F.col(column).isNotNull())
-    counts = present.groupBy(*by, column).agg(F.count("*").alias("_count"))
-    return counts.groupBy(*by).agg(commonest(column, "_count").alias(name))
+    return _value_counts(df, column, by).groupBy(*by).agg(commonest(column, "_count").alias(name))
 
 
 def mode(df: DataFrame, column: str) -> object | None:
     """The commonest non-null value of a column, the lowest on ties; None without any."""
-    present = df.where(F.col(column).isNotNull())
-    counts = present.groupBy(column).agg(F.count("*").alias("_count"))
-    top = counts.orderBy(F.desc("_count"), column).first()
+    top = _value_counts(df, column, ()).orderBy(F.desc("_count"), column).first()
     return top[column] if top else None
 
 

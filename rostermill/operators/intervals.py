@@ -1,6 +1,7 @@
 """Overlap of date ranges, by a sweep over their ends instead of a join of all pairs."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,25 +9,29 @@ from pyspark.sql import functions as F
 from rostermill.operators.columns import record, stack
 
 
-def peak_overlap(df: DataFrame, by: Sequence[str], start: str, end: str) -> DataFrame:
-    """Per group, the most ranges that share a day (``peak_count``) and the first such day.
+def overlap_counts(df: DataFrame, by: Sequence[str], start: str, end: str, day: date) -> DataFrame:
+    """Per group: ``range_count``, ``running_count`` on ``day``, ``peak_count`` and ``peak_date``.
 
-    Both ends are included. A null end never comes, and a range that ends before it starts is
-    ignored. Changes are summed per day first, so the window over a group is bounded by the
-    calendar, however many ranges the group has.
+    The peak is the first day on which the most ranges run. Both ends are included, a null end
+    never comes, and a range that ends before it starts never runs. Changes are summed per day
+    first, so the window over a group is bounded by the calendar, however many ranges it has.
     """
     first, last = F.unix_date(F.col(start)), F.unix_date(F.col(end))
-    ends = stack([record(day=first, change=1), record(day=last + 1, change=-1)])
+    runs = (F.coalesce(last, first) >= first).cast("int")
+    ends = [record(day=first, change=runs, ranges=1), record(day=last + 1, change=-runs, ranges=0)]
     changes = (
-        df.where(F.coalesce(last, first) >= first)
-        .select(*by, ends)
+        df.select(*by, stack(ends))
         .where("day IS NOT NULL")
         .groupBy(*by, "day")
-        .agg(F.sum("change").alias("change"))
+        .agg(F.sum("change").alias("change"), F.sum("ranges").alias("ranges"))
     )
     so_far = Window.partitionBy(*by).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    peak = F.max(record(running=F.col("running"), earliness=-F.col("day")))
+    reached = F.col("day") <= F.unix_date(F.lit(day))
+    peak = F.max("running")
+    peak_day = F.max_by("day", F.struct("running", -F.col("day")))
     return changes.withColumn("running", F.sum("change").over(so_far)).groupBy(*by).agg(
-        peak["running"].alias("peak_count"),
-        F.date_from_unix_date(-peak["earliness"]).alias("peak_date"),
+        F.sum("ranges").alias("range_count"),
+        F.sum(F.when(reached, F.col("change")).otherwise(0)).alias("running_count"),
+        peak.alias("peak_count"),
+        F.when(peak > 0, F.date_from_unix_date(peak_day)).alias("peak_date"),
     )

@@ -22,6 +22,11 @@ def _chosen(df: DataFrame, columns: Sequence[str] | None, *types: type) -> Seque
     return chosen
 
 
+def shape(df: DataFrame) -> DataFrame:
+    """One row with the number of rows and of columns."""
+    return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))
+
+
 def count_where(df: DataFrame, conditions: Mapping[str, Column], label: str, n: str) -> DataFrame:
     """One row per labelled condition, with the number of rows that meet it."""
     counts = (record(**{label: name, n: F.count_if(met)}) for name, met in conditions.items())
@@ -104,9 +109,10 @@ def describe_labels(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     columns = _chosen(df, columns, StringType, BooleanType)
     texts = F.array(*(F.col(quoted(name)).cast("string") for name in columns))
     values = df.select(F.posexplode(texts).alias("column", "value"))
-    # Null stays as a value that counts zero, and every column is given one so that it keeps its row.
+    # Null stays as a value that counts zero. Every column gets one, so that it keeps its row.
     nulls = literal_frame(df.sparkSession, zip(range(len(columns))), "column int")
-    counts = union_all([values, nulls]).groupBy("column", "value").agg(F.count("value").alias("size"))
+    size = F.count("value").alias("size")
+    counts = union_all([values, nulls]).groupBy("column", "value").agg(size)
     described = counts.groupBy("column").agg(
         F.lit(list(columns))[F.col("column")].alias("column_name"),
         F.sum("size").alias("n"),

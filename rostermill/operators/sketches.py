@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 # 2^14 registers take 16 KB at most and give a relative standard error of 0.8%.
 REGISTER_BITS = 14
 
+MAX_PARTIAL_SUMMARIES = 8192
+
+
+def in_bounded_tasks(df: DataFrame) -> DataFrame:
+    """Scan in a bounded number of tasks, since one task merges a summary from each of them."""
+    return df.coalesce(MAX_PARTIAL_SUMMARIES)
+
 
 def distinct_sketch(value: Column) -> Column:
     """An aggregate: a HyperLogLog summary of the non-null values, which can be stored."""
@@ -25,7 +32,7 @@ def distinct_estimate(sketch: Column) -> Column:
 
 
 def quantile_estimates(value: Column, shares: Mapping[str, float], error: float) -> list[Column]:
-    """Aggregates: per named share, an occurring value whose rank is off by ``error * n`` at most."""
+    """Aggregates: per named share, an occurring value whose rank is within ``error * n``."""
     estimates = F.percentile_approx(value, list(shares.values()), math.ceil(1 / error))
     return [estimates[i].alias(name) for i, name in enumerate(shares)]
 
@@ -41,7 +48,7 @@ def frequent_values(df: DataFrame, column: str, share: float, error: float) -> D
     # The frequent-items summary miscounts by at most 3.5 n over the number of items it tracks.
     tracked, reported = math.ceil(3.5 / error), math.ceil(1 / (share - 2 * error))
     sizes = F.lit(reported), F.lit(max(tracked, reported))
-    summary = df.where(F.col(column).isNotNull()).agg(
+    summary = in_bounded_tasks(df.where(F.isnotnull(column))).agg(
         F.count("*").alias("n"),
         F.call_function("approx_top_k", F.col(column), *sizes).alias("top"),
     )

@@ -1,12 +1,21 @@
 """Finding the rows of a batch that break a table's declared constraints."""
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.functions.numbers import INT32_MAX, INT32_MIN, outside
-from rostermill.operators.columns import coerce, quoted, record, stack, union_all
+from rostermill.operators.columns import (
+    coerce,
+    keep_computed,
+    needing_coercion,
+    quoted,
+    record,
+    stack,
+    union_all,
+)
 from rostermill.operators.profiling import count_where, duplicate_counts
 from rostermill.sources.spec import TableSpec
 
@@ -65,13 +74,16 @@ class CheckedBatch:
         clamped: Sequence[str] = (),
     ):
         self._spec = spec
-        self._columns = batch.columns
-        self._coerced = coerce(batch.withColumn("_sent", F.struct("*")), spec, clamped)
-        self._marked = self._coerced
-        self._checked_keys = [c for c, name in spec.foreign_keys.items() if name in (parents or {})]
-        for column in self._checked_keys:
-            parent = parents[spec.foreign_keys[column]]
-            self._marked = mark_known(self._marked, parent, column, f"_known_{column}")
+        self._clamped = clamped
+        altered = {*needing_coercion(batch, spec), *clamped}
+        self._sent = {name: f"_sent_{name}" if name in altered else name for name in batch.columns}
+        copies = {self._sent[name]: F.col(name) for name in sorted(altered)}
+        self._coerced = coerce(batch.withColumns(copies), spec, clamped)
+        self._parents = {
+            column: parents[table]
+            for column, table in spec.foreign_keys.items()
+            if table in (parents or {})
+        }
 
     def rows(self) -> DataFrame:
         """All rows, good or bad, in the table's types."""
@@ -79,41 +91,56 @@ class CheckedBatch:
 
     def good_rows(self) -> DataFrame:
         """The rows without a fault, in the table's types."""
-        first_fault = F.coalesce(*self._faults().values())
-        return self._in_stored_types(self._marked.where(first_fault.isNull()))
+        return self._in_stored_types(keep_computed(self._with_faults, ~self._any_fault()))
 
-    def rejects(self, skipping: DataFrame | None = None) -> DataFrame:
-        """Bad rows as sent, once per faulty ``column_name`` with its ``reason``; no copies.
+    def bad_rows(self, skipping: DataFrame | None = None) -> DataFrame:
+        """Each bad row once, as sent, with a ``reason`` that lists its faults: 'budget missing'.
 
         Rows whose coerced key occurs in ``skipping`` are left out.
         """
-        faults = self._faults()
-        bad = self._marked.where(F.coalesce(*faults.values()).isNotNull())
+        columns = self._spec.sent_columns
+        faults = (F.concat(F.lit(f"{name} "), f"_fault_{name}") for name in columns)
+        return self._bad_as_sent(F.concat_ws(", ", *faults).alias("reason"), skipping).distinct()
+
+    def rejects(self) -> DataFrame:
+        """Bad rows as sent, once per faulty ``column_name`` with its ``reason``; no copies."""
+        columns = self._spec.sent_columns
+        faults = stack(record(column_name=c, reason=F.col(f"_fault_{c}")) for c in columns)
+        return self._bad_as_sent(faults).where("reason IS NOT NULL").distinct()
+
+    def _bad_as_sent(self, faults: Column, skipping: DataFrame | None = None) -> DataFrame:
+        bad = keep_computed(self._with_faults, self._any_fault())
         if skipping is not None:
             key = list(self._spec.key)
             bad = bad.join(skipping.select(*key), key, "left_anti")
-        reasons = stack(record(column_name=name, reason=fault) for name, fault in faults.items())
-        return bad.select("_sent.*", reasons).where("reason IS NOT NULL").distinct()
+        return bad.select(*(F.col(quoted(c)).alias(name) for name, c in self._sent.items()), faults)
+
+    @cached_property
+    def _with_faults(self) -> DataFrame:
+        marked = self._coerced
+        for column, parent in self._parents.items():
+            marked = mark_known(marked, parent, column, f"_known_{column}")
+        return marked.withColumns({f"_fault_{c}": self._fault(c) for c in self._spec.sent_columns})
+
+    def _fault(self, name: str) -> Column:
+        value, reasons = F.col(name), []
+        if self._spec.is_required(name):
+            reasons.append(F.when(F.isnull(self._sent[name]), MISSING))
+            reasons.append(F.when(value.isNull(), UNREADABLE))
+        if self._spec.columns[name] == "int" and name not in self._clamped:
+            reasons.append(F.when(outside(value, INT32_MIN, INT32_MAX), OUT_OF_RANGE))
+        if name in self._parents:
+            reasons.append(F.when(value.isNotNull() & ~F.col(f"_known_{name}"), UNKNOWN))
+        return F.coalesce(*reasons, F.lit(None).cast("string"))
+
+    def _any_fault(self) -> Column:
+        return F.coalesce(*(f"_fault_{name}" for name in self._spec.sent_columns)).isNotNull()
 
     def _in_stored_types(self, df: DataFrame) -> DataFrame:
         types = self._spec.columns
         return df.selectExpr(
             *(
                 f"try_cast({quoted(c)} AS {types[c]}) AS {quoted(c)}" if c in types else quoted(c)
-                for c in self._columns
+                for c in self._sent
             )
         )
-
-    def _faults(self) -> dict[str, Column]:
-        faults = {}
-        for name in self._spec.sent_columns:
-            value, reasons = F.col(name), []
-            if self._spec.is_required(name):
-                reasons.append(F.when(F.col("_sent")[name].isNull(), MISSING))
-                reasons.append(F.when(value.isNull(), UNREADABLE))
-            if self._spec.columns[name] == "int":
-                reasons.append(F.when(outside(value, INT32_MIN, INT32_MAX), OUT_OF_RANGE))
-            if name in self._checked_keys:
-                reasons.append(F.when(value.isNotNull() & ~F.col(f"_known_{name}"), UNKNOWN))
-            faults[name] = F.coalesce(*reasons, F.lit(None).cast("string"))
-        return faults

@@ -47,7 +47,8 @@ MODE_FILLED_ROLES = """
         SELECT project_id, role_on_project AS usual FROM employee_projects
         WHERE role_on_project IS NOT NULL GROUP BY project_id, role_on_project
         QUALIFY row_number() OVER (PARTITION BY project_id ORDER BY count(*) DESC, usual) = 1)
-    SELECT employee_id, project_id, coalesce(given.role_on_project, usual, 'Unknown') AS role_on_project,
+    SELECT employee_id, project_id,
+           coalesce(given.role_on_project, usual, 'Unknown') AS role_on_project,
            given.role_on_project IS NULL AS was_imputed
     FROM employee_projects given LEFT JOIN modes USING (project_id)"""
 
@@ -83,8 +84,8 @@ MATCHED_TITLES = f"""
           ON abs(length({strip("position")}) - length({strip("title")})) <= 2),
     measured AS (
         SELECT *, levenshtein(
-            coalesce([chr(1 + coalesce(list_position(listed, c), 0)) FOR c IN sent].array_to_string(''), ''),
-            coalesce([chr(1 + list_position(listed, c)) FOR c IN listed].array_to_string(''), '')
+            array_to_string([chr(1 + coalesce(list_position(listed, c), 0)) FOR c IN sent], ''),
+            array_to_string([chr(1 + list_position(listed, c)) FOR c IN listed], '')
         )::INT AS distance
         FROM pairs),
     closest AS (

@@ -12,6 +12,7 @@ from rostermill.operators import profiling
 from rostermill.operators.cleaning import ANY_ISSUE
 from rostermill.operators.merging import highest_id
 from rostermill.session import concurrently, for_each
+from rostermill.sources.filesystem import short_id
 from rostermill.sources.loader import Loader, open_loader
 from rostermill.sources.store import Store
 from rostermill.sources.tables import read_tables
@@ -32,21 +33,25 @@ def hr_end_to_end(
     sent = DEPARTMENT_BATCH, EMPLOYEE_BATCH
     department_feed, employee_feed = read_tables(spark, data_dir, *sent)
     loader = open_loader(spark, data_dir, output_dir, "end-to-end", *sent)
-    as_of = as_of or date.today()
-    step = f"{loader.run_id}-{as_of}"
-
     _load(loader, department_feed, employee_feed)
-    prepared = _prepare(loader.store, step, as_of)
-    _report(loader.store, step, prepared)
-    return loader.store.publish("department_position_overview", _overview(prepared), step)
+
+    # Reports are made once for each state of the two tables and each day of measurement.
+    store, as_of = loader.store, as_of or date.today()
+    step = short_id(store.table(DEPARTMENTS).state(), store.table(EMPLOYEES).state(), str(as_of))
+    return _report(store, step, _prepare(store, step, as_of))["department_position_overview"]
 
 
 def _load(loader: Loader, department_feed: DataFrame, employee_feed: DataFrame) -> None:
     feeds.create_tables(loader.store)
     # A new department must not inherit employees who point at an id that no department has.
-    ids_in_use = (highest_id(loader.before(spec), "department_id") for spec in (DEPARTMENTS, EMPLOYEES))
-    feeds.load_departments(loader, department_feed, F.greatest(*ids_in_use))
-    feeds.load_employees(loader, employee_feed)
+    users = (loader.before(spec) for spec in (DEPARTMENTS, EMPLOYEES))
+    last_id = F.greatest(*(highest_id(table, "department_id") for table in users))
+    # Employees are checked against the departments from before the run, so neither load waits.
+    concurrently(
+        loader.store.spark,
+        lambda: feeds.load_departments(loader, department_feed, last_id),
+        lambda: feeds.load_employees(loader, employee_feed),
+    )
 
 
 def _prepare(store: Store, step: str, as_of: date) -> DataFrame:
@@ -64,7 +69,7 @@ def _prepare(store: Store, step: str, as_of: date) -> DataFrame:
     return prepared
 
 
-def _report(store: Store, step: str, prepared: DataFrame) -> None:
+def _report(store: Store, step: str, prepared: DataFrame) -> dict[str, DataFrame]:
     reports = {
         "nulls_after_cleaning": profiling.null_counts,
         "numeric_description": profiling.describe_numbers,
@@ -73,16 +78,18 @@ def _report(store: Store, step: str, prepared: DataFrame) -> None:
         "top_positions": pay.best_paid_positions,
         "ranked_issues": quality.ranked_issues,
         "salary_by_position_year": pay.position_year_matrix,
+        "department_position_overview": _overview,
     }
 
-    def publish(name: str) -> None:
-        store.publish(name, lambda: reports[name](prepared), step)
+    def publish(name: str) -> DataFrame:
+        return store.publish(name, lambda: reports[name](prepared), step)
 
-    concurrently(
+    written, _ = concurrently(
         store.spark,
-        lambda: pay.publish_department_matrix(store, prepared, step),
         lambda: for_each(store.spark, publish, reports),
+        lambda: pay.publish_department_matrix(store, prepared, step),
     )
+    return dict(zip(reports, written))
 
 
 def _overview(prepared: DataFrame) -> DataFrame:

@@ -53,5 +53,5 @@ def generate_and_load_employees(
     stored_departments = store.table(DEPARTMENTS).read()
     messy = synthetic.messy_employees(spark, count, stored_departments, DIRTY_FRACTION, seed)
     batch = as_one_batch(views.cleaned(messy).select(*EMPLOYEES.columns), "employee_id")
-    feeds.load_employees(Loader(store, f"generate-{count}-{seed}"), batch)
+    feeds.load_employees(Loader(store), batch)
     return store.table(EMPLOYEES).read()

@@ -5,6 +5,8 @@ yet. Its run id is a fingerprint of the feed files, so running it again after a
 running it on a new delivery loads that.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ from rostermill.sources.loader import Loader, open_loader
 from rostermill.sources.scratch import materialize
 from rostermill.sources.spec import TableSpec
 from rostermill.sources.store import Store
-from rostermill.sources.tables import read_table, read_tables, table_path
+from rostermill.sources.tables import read_as_found, read_table, read_tables
 
 
 def create_hr_tables(
@@ -147,13 +149,17 @@ def load_all_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
             F.to_json(F.struct(*spec.sent_columns), {"ignoreNullFields": "false"}).alias("sent"),
         )
 
-    def audit() -> DataFrame:
-        return union_all(map(loader.audit, STORED_TABLES, sent))
+    def publish(name: str, parts: Iterable[DataFrame]) -> DataFrame:
+        return loader.store.publish(name, union_all(parts), loader.run_id)
 
     concurrently(spark, load_staff, lambda: feeds.load_projects(loader, projects))
     feeds.load_assignments(loader, assignments)
-    loader.store.publish("load_rejects", union_all(map(bad_rows, STORED_TABLES)), loader.run_id)
-    return loader.store.publish("load_audit", audit, loader.run_id)
+    _, audit = concurrently(
+        spark,
+        lambda: publish("load_rejects", map(bad_rows, STORED_TABLES)),
+        lambda: publish("load_audit", map(loader.audit, STORED_TABLES, sent)),
+    )
+    return audit
 
 
 def migrate_legacy_employees(
@@ -166,8 +172,8 @@ def migrate_legacy_employees(
     store = Store(spark, output_dir)
 
     def migrate(spec: TableSpec) -> DataFrame:
-        as_found = spark.read.parquet(table_path(data_dir, spec))
-        written = store.publish(f"{spec.name}_migrated", feeds.migrated(as_found))
+        migrated = feeds.migrated(read_as_found(spark, data_dir, spec))
+        written = store.publish(f"{spec.name}_migrated", migrated)
         return written.select(F.lit(spec.name).alias("source_table"), "*")
 
     return union_all(for_each(spark, migrate, [LEGACY_EMPLOYEES, EMPLOYEES]))

@@ -27,7 +27,8 @@ def _upserted(kind: str, rows: str, fields: str) -> str:
     SELECT {kind}_id, {kind}_name, {fields}, 'updated'
     FROM latest JOIN (SELECT {kind}_id, {kind}_name FROM {kind}s) USING ({kind}_name)
     UNION ALL
-    SELECT (SELECT coalesce(max({kind}_id), 0) FROM {kind}s) + row_number() OVER (ORDER BY first_seq),
+    SELECT (SELECT coalesce(max({kind}_id), 0) FROM {kind}s)
+               + row_number() OVER (ORDER BY first_seq),
            {kind}_name, {fields}, 'inserted'
     FROM latest ANTI JOIN {kind}s USING ({kind}_name)"""
 
@@ -51,7 +52,8 @@ def _with_assignments(employees: str) -> str:
 
 def _audit(table: str, checked_feed: str, loaded: str, action: str = "action") -> str:
     return f"""
-    WITH sent AS (SELECT *, bool_or(bad) OVER (PARTITION BY batch_id) AS refused FROM {checked_feed}),
+    WITH sent AS (
+        SELECT *, bool_or(bad) OVER (PARTITION BY batch_id) AS refused FROM {checked_feed}),
     loaded AS (SELECT {action} AS action FROM ({loaded}))
     SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_before,
            count(*) AS batch_rows,
@@ -84,7 +86,9 @@ _STARTERS = """(
 
 SEEDED_DEPARTMENTS = _upserted("department", _STARTERS, "location, budget")
 
-UPSERTED_DEPARTMENTS = _upserted("department", accepted(CHECKED_DEPARTMENT_FEED), "location, budget::INT")
+UPSERTED_DEPARTMENTS = _upserted(
+    "department", accepted(CHECKED_DEPARTMENT_FEED), "location, budget::INT"
+)
 
 UPSERTED_PROJECTS = _upserted(
     "project", accepted(CHECKED_PROJECT_FEED), "project_type, start_date, end_date, budget::INT"
@@ -166,6 +170,6 @@ PROJECT_VERSIONS = f"""
             OVER (PARTITION BY project_name ORDER BY row_seq NULLS FIRST))
     SELECT project_name, (row_number() OVER sending)::INT AS version_no,
            project_type, start_date, end_date, budget, row_seq AS from_row_seq,
-           lead(row_seq) OVER sending AS to_row_seq, lead(row_seq) OVER sending IS NULL AS is_current
+           lead(row_seq) OVER sending AS to_row_seq, to_row_seq IS NULL AS is_current
     FROM changes
     WINDOW sending AS (PARTITION BY project_name ORDER BY row_seq NULLS FIRST)"""

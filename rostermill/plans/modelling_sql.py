@@ -8,7 +8,8 @@ CLIPPED_SALARIES = f"""
         FROM employees WHERE salary IS NOT NULL
         UNION ALL
         SELECT position, salary, step + 1 FROM (
-            SELECT *, abs(salary - avg(salary) OVER peers) > 3 * stddev_samp(salary) OVER peers AS far
+            SELECT *,
+                   abs(salary - avg(salary) OVER peers) > 3 * stddev_samp(salary) OVER peers AS far
             FROM kept WINDOW peers AS (PARTITION BY position))
         QUALIFY bool_or(far) OVER (PARTITION BY position) AND NOT far)
     SELECT position, max(count(*)) OVER (PARTITION BY position) AS salary_count,

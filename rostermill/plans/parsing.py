@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermill.functions import text
-from rostermill.functions.dates import ISO_LAYOUT, parse_date_as
+from rostermill.functions.dates import ISO_LAYOUT
 from rostermill.functions.numbers import INT32_MAX, INT32_MIN, clamp, outside, parse_number
 from rostermill.hr.feeds import CLAMPED_COLUMNS
 from rostermill.hr.rules import SALARY
 from rostermill.hr.schema import EMPLOYEE_BATCH, EMPLOYEES, PROJECT_BATCH
-from rostermill.operators.columns import coerce, labelled_union, record, union_all
-from rostermill.operators.date_layouts import infer_dates
+from rostermill.operators.columns import coerce, keep_computed, labelled_union, union_all
+from rostermill.operators.date_layouts import infer_dates, parse_dates
 from rostermill.operators.joins import attach
 from rostermill.sources.scratch import materialize
 from rostermill.sources.tables import read_table, read_tables
@@ -37,7 +37,7 @@ def filter_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feed rows whose salary is readable but outside the valid range."""
     salary = F.col("salary")
     side = F.when(salary < SALARY.low, "low").otherwise("high").alias("side")
-    invalid = _with_parsed_salary(spark, data_dir).where(SALARY.is_invalid(salary))
+    invalid = keep_computed(_with_parsed_salary(spark, data_dir), SALARY.is_invalid(salary))
     return invalid.select("row_seq", "employee_id", "name", "position", "salary_text", salary, side)
 
 
@@ -45,14 +45,10 @@ def coerce_date(
     spark: SparkSession, data_dir: str, layouts: Sequence[str] = DATE_LAYOUTS
 ) -> DataFrame:
     """Convert start date text by the first declared layout that fits; otherwise give null."""
-    sent = F.col("start_date")
-    days = {layout: parse_date_as(sent, layout) for layout in layouts}
-    readings = (
-        F.when(day.isNotNull(), record(start_date=day, layout=layout))
-        for layout, day in days.items()
-    )
-    read = read_table(spark, data_dir, EMPLOYEE_BATCH).withColumn("read", F.coalesce(*readings))
-    return read.select("row_seq", sent.alias("start_date_text"), "read.*")
+    feed = read_table(spark, data_dir, EMPLOYEE_BATCH)
+    texts = feed.select("row_seq", F.col("start_date").alias("start_date_text"))
+    parsed = parse_dates(texts, "start_date_text", layouts)
+    return parsed.withColumnRenamed("parsed_date", "start_date")
 
 
 def infer_date_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +58,10 @@ def infer_date_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     sender; ``status`` and ``confidence`` tell how far to trust a day that had two readings.
     """
     employees, projects = read_tables(spark, data_dir, EMPLOYEE_BATCH, PROJECT_BATCH)
+    as_rows = "column_name", "date_text"
     texts = {
-        EMPLOYEE_BATCH.name: employees.unpivot(["row_seq", "sender"], "start_date", "column_name", "date_text"),
-        PROJECT_BATCH.name: projects.unpivot("row_seq", ["start_date", "end_date"], "column_name", "date_text"),
+        EMPLOYEE_BATCH.name: employees.unpivot(["row_seq", "sender"], "start_date", *as_rows),
+        PROJECT_BATCH.name: projects.unpivot("row_seq", ["start_date", "end_date"], *as_rows),
     }
     sent = labelled_union(texts, "table_name")
     return infer_dates(sent, "date_text", ["table_name", "column_name", "sender"])
@@ -93,6 +90,7 @@ def normalize_title(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, EMPLOYEES, EMPLOYEE_BATCH)
     raw = union_all(table.select(F.col("position").alias("raw_position")) for table in tables)
     position = text.normalize_title(F.col("raw_position")).alias("position")
-    titles = materialize(raw.dropna().groupBy("raw_position").agg(position, F.count("*").alias("row_count")))
+    counted = raw.dropna().groupBy("raw_position").agg(position, F.count("*").alias("row_count"))
+    titles = materialize(counted)
     spellings = titles.groupBy("position").agg(F.count("*").alias("spellings"))
     return attach(titles, spellings, ["position"])

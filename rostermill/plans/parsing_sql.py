@@ -39,7 +39,8 @@ PARSED_DATES = rf"""
 
 CLAMPED_NUMBERS = f"""
     WITH sent AS (
-        SELECT row_seq, employee_id AS id, round(salary) AS pay, department_id AS unit FROM {_PARSED})
+        SELECT row_seq, employee_id AS id, round(salary) AS pay, department_id AS unit
+        FROM {_PARSED})
     SELECT row_seq, ({clamp("id")})::INT AS employee_id, ({clamp("pay")})::INT AS salary,
            ({clamp("unit")})::INT AS department_id,
            NOT coalesce(id {FITS_32_BITS} AND pay {FITS_32_BITS} AND unit {FITS_32_BITS}, true)

@@ -1,5 +1,6 @@
 """Sizes, missing values, duplicates and distributions of the tables, exact or estimated."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from rostermill.hr.schema import (
     ASSIGNMENT_BATCH,
     DEPARTMENTS,
     EMPLOYEE_BATCH,
+    EMPLOYEE_PROJECTS,
     EMPLOYEES,
     FEEDS,
     PROJECTS,
@@ -23,28 +25,32 @@ from rostermill.operators import profiling, sketches
 from rostermill.operators.columns import labelled_union, union_all
 from rostermill.operators.summaries import distinct_labels
 from rostermill.session import for_each
+from rostermill.sources.spec import TableSpec
 from rostermill.sources.store import Store
-from rostermill.sources.tables import read_table, read_tables
+from rostermill.sources.tables import read_as_found, read_table, read_tables
 
 QUARTILE_RANK_ERROR = 0.001
 FREQUENT_SHARE = 0.01
 FREQUENT_COUNT_ERROR = 0.0005
 
 
+def _for_every_table(
+    spark: SparkSession, data_dir: str, profile: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    def profile_of(spec: TableSpec) -> tuple[str, DataFrame]:
+        return spec.name, profile(read_as_found(spark, data_dir, spec))
+
+    return labelled_union(dict(for_each(spark, profile_of, ALL_TABLES)), "table_name")
+
+
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the number of rows and of columns of every HR table."""
-    shapes = {
-        spec.name: table.selectExpr("count(*) AS row_count", f"{len(table.columns)} AS column_count")
-        for spec, table in zip(ALL_TABLES, read_tables(spark, data_dir, *ALL_TABLES))
-    }
-    return labelled_union(shapes, "table_name")
+    return _for_every_table(spark, data_dir, profiling.shape)
 
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every column of every HR table with its type and its number of present values."""
-    tables = zip(ALL_TABLES, read_tables(spark, data_dir, *ALL_TABLES))
-    counts = {spec.name: profiling.column_counts(table) for spec, table in tables}
-    return labelled_union(counts, "table_name")
+    return _for_every_table(spark, data_dir, profiling.column_counts)
 
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +63,9 @@ def count_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = {}
     for spec, target, feed in zip(FEEDS, STORED_TABLES, read_tables(spark, data_dir, *FEEDS)):
         keys = profiling.duplicate_counts(feed, target.unique or target.key)
-        deliveries = profiling.duplicate_counts(feed, ["row_seq"])
-        counts[spec.name] = union_all([keys, deliveries.selectExpr("duplicate_rows AS repeated_deliveries")])
-    halves = labelled_union(counts, "table_name")
-    return halves.groupBy("table_name").agg(*(F.max(n).alias(n) for n in halves.columns[1:]))
+        deliveries = profiling.duplicate_counts(feed, ["row_seq"]).select("duplicate_rows")
+        counts[spec.name] = keys.withColumn("repeated_deliveries", deliveries.scalar())
+    return labelled_union(counts, "table_name")
 
 
 def describe_numeric(
@@ -74,7 +79,9 @@ def describe_numeric(
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give counts and the commonest value of the prepared employees' text and boolean columns."""
     employees, departments = read_tables(spark, data_dir, EMPLOYEES, DEPARTMENTS)
-    return profiling.describe_labels(views.prepared(employees, departments))
+    # Imputed values go only into numbers and dates, so nothing needs to be fitted for labels.
+    cleaned = EMPLOYEE_CLEANER.apply(views.with_departments(employees, departments), fitted={})
+    return profiling.describe_labels(cleaned)
 
 
 def describe_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,13 +105,15 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
         labels = distinct_labels(employees, column, "value_no", null_labels[column])
         return labels.withColumnRenamed(column, "value")
 
-    return labelled_union(dict(zip(null_labels, for_each(spark, values, null_labels))), "column_name")
+    numbered = for_each(spark, values, null_labels)
+    return labelled_union(dict(zip(null_labels, numbered)), "column_name")
 
 
 def approx_salary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of sent salaries per position and overall, within 0.1% in rank."""
     feed = EMPLOYEE_CLEANER.only("salary").parse(read_table(spark, data_dir, EMPLOYEE_BATCH))
-    salaries = feed.select(clean_label(F.col("position")).alias("position"), "salary")
+    titled = feed.select(clean_label(F.col("position")).alias("position"), "salary")
+    salaries = sketches.in_bounded_tasks(titled)
     estimates = [
         F.count("salary").alias("n"),
         *sketches.quantile_estimates(F.col("salary"), profiling.QUARTILES, QUARTILE_RANK_ERROR),
@@ -127,7 +136,8 @@ def approx_distinct_profile(
     pair = F.when(employee.isNotNull() & project.isNotNull(), F.xxhash64(employee, project))
     counted = {"employees": employee, "projects": project, "pairs": pair}
     period = F.coalesce(utc_day(F.col("entered_at")).cast("string"), F.lit("undated"))
-    summaries = read_table(spark, data_dir, ASSIGNMENT_BATCH).groupBy(period.alias("period")).agg(
+    feed = sketches.in_bounded_tasks(read_table(spark, data_dir, ASSIGNMENT_BATCH))
+    summaries = feed.groupBy(period.alias("period")).agg(
         F.count("*").alias("row_count"),
         *(sketches.distinct_sketch(value).alias(name) for name, value in counted.items()),
     )
@@ -153,7 +163,7 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
         return labelled_union(found, "column_name")
 
     tables = {
-        ASSIGNMENT_BATCH.name: frequent(assignments, "employee_id", "project_id", "role_on_project"),
+        ASSIGNMENT_BATCH.name: frequent(assignments, *EMPLOYEE_PROJECTS.columns),
         EMPLOYEE_BATCH.name: frequent(employees, "name", "position", "start_date", "salary"),
     }
     return labelled_union(tables, "table_name")

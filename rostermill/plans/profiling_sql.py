@@ -12,7 +12,8 @@ from rostermill.plans.shared_sql import (
 )
 
 TABLE_SHAPES = union(
-    f"""SELECT '{table}' AS table_name, count(*) AS row_count, {len(columns.split())} AS column_count
+    f"""SELECT '{table}' AS table_name, count(*) AS row_count,
+               {len(columns.split())} AS column_count
         FROM {table}"""
     for table, columns in TABLE_COLUMNS.items()
 )
@@ -61,13 +62,15 @@ _NUMBERS = union(
 
 NUMERIC_DESCRIPTION = f"WITH analysis AS {PREPARED_EMPLOYEES} {_NUMBERS}"
 
+_LABEL_COLUMNS = f"name, position, is_dirty, department_name, location, {FLAGS}, has_any_issue"
+
 _LABELS = union(
     f"""SELECT '{name}' AS column_name, coalesce(sum(size), 0)::BIGINT AS n,
                count(*) AS distinct_count, first(x ORDER BY size DESC, x) AS top_value,
                max(size) AS top_count
         FROM (SELECT {name}::VARCHAR AS x, count(*) AS size FROM analysis
               WHERE {name} IS NOT NULL GROUP BY x)"""
-    for name in f"name, position, is_dirty, department_name, location, {FLAGS}, has_any_issue".split(", ")
+    for name in _LABEL_COLUMNS.split(", ")
 )
 
 CATEGORICAL_DESCRIPTION = f"WITH analysis AS {PREPARED_EMPLOYEES} {_LABELS}"

@@ -13,7 +13,9 @@ from rostermill.plans.shared_sql import (
     union,
 )
 
-_JOINED_COLUMNS = "employee_id name position start_date salary is_dirty department_name location budget"
+_JOINED_COLUMNS = (
+    "employee_id name position start_date salary is_dirty department_name location budget"
+)
 _CLEANED_COLUMNS = ("name", "position", "start_date", "salary")
 _INVALID = {"start_date": "issue_invalid_start_date", "salary": "issue_invalid_salary"}
 
@@ -60,7 +62,8 @@ FLAG_ACCURACY = union(
 )
 
 FAULT_RATES_BY_SENDER = union(
-    f"""SELECT coalesce(sender, 'Unknown') AS sender, '{name}' AS column_name, count(*) AS row_count,
+    f"""SELECT coalesce(sender, 'Unknown') AS sender, '{name}' AS column_name,
+               count(*) AS row_count,
                count(*) FILTER (issue_missing_{name}) AS missing_count,
                count(*) FILTER ({name} IS NULL AND NOT issue_missing_{name}) AS unreadable_count,
                count(*) FILTER ({_INVALID.get(name, "false")}) AS out_of_range_count,

@@ -26,10 +26,11 @@ from rostermill.sources.tables import read_table, read_tables
 def find_employee_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the employee rows that would fail the load, with the size of the batch each blocks."""
-    feed, employees, departments = read_tables(spark, data_dir, EMPLOYEE_BATCH, EMPLOYEES, DEPARTMENTS)
+    """Quarantine the employee rows that would fail the load; show the size of their batches."""
+    inputs = EMPLOYEE_BATCH, EMPLOYEES, DEPARTMENTS
+    feed, employees, departments = read_tables(spark, data_dir, *inputs)
     rejects = feeds.employee_rejects(feeds.check_employees(feed, departments), employees)
-    quarantined = Store(spark, output_dir).publish("employee_batch_rejects", rejects)
+    quarantined = Store(spark, output_dir).publish("quarantined_employee_rows", rejects)
     blocked = attach(feed, quarantined.select("batch_id").distinct(), ["batch_id"], "left_semi")
     return attach(quarantined, batch_sizes(blocked), ["batch_id"]).select(
         "row_seq", "batch_id", "employee_id", "name", "department_id", "reason", "batch_rows"
@@ -41,7 +42,7 @@ def find_project_rejects(
 ) -> DataFrame:
     """Quarantine every missing, unreadable or oversized project value that would fail the load."""
     rejects = CheckedBatch(read_table(spark, data_dir, PROJECT_BATCH), PROJECTS).rejects()
-    quarantined = Store(spark, output_dir).publish("project_batch_rejects", rejects)
+    quarantined = Store(spark, output_dir).publish("quarantined_project_rows", rejects)
     sent = F.map_from_arrays(F.lit(PROJECTS.sent_columns), F.array(*PROJECTS.sent_columns))
     sent_value = sent[F.col("column_name")].alias("sent_value")
     return quarantined.select("row_seq", "batch_id", "column_name", "reason", sent_value)
@@ -51,14 +52,15 @@ def find_assignment_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine assignments with a null or unknown id; tell apart employees who await loading."""
-    feed, employees, projects, hires = read_tables(spark, data_dir, ASSIGNMENT_BATCH, EMPLOYEES, PROJECTS, EMPLOYEE_BATCH)
+    inputs = ASSIGNMENT_BATCH, EMPLOYEES, PROJECTS, EMPLOYEE_BATCH
+    feed, employees, projects, hires = read_tables(spark, data_dir, *inputs)
     rejects = feeds.check_assignments(feed, employees, projects).rejects()
     announced = materialize(hires.select("employee_id").distinct())
     marked = mark_known(rejects, announced, "employee_id", "announced")
     reason = F.expr("if(column_name = 'employee_id' AND announced, 'awaiting_load', reason)")
     explained = marked.withColumn("reason", reason).select(*rejects.columns)
-    quarantined = Store(spark, output_dir).publish("assignment_batch_rejects", explained)
-    return quarantined.select("row_seq", "batch_id", "employee_id", "project_id", "column_name", "reason")
+    quarantined = Store(spark, output_dir).publish("quarantined_assignment_rows", explained)
+    return quarantined.drop("entered_at", "role_on_project")
 
 
 def skipped_employee_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +75,5 @@ def check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     frames = read_tables(spark, data_dir, *STORED_TABLES)
     tables = {spec.name: frame for spec, frame in zip(STORED_TABLES, frames)}
-    counts = {spec.name: violation_counts(tables[spec.name], spec, tables) for spec in STORED_TABLES}
+    counts = {t.name: violation_counts(tables[t.name], t, tables) for t in STORED_TABLES}
     return labelled_union(counts, "table_name")

@@ -130,6 +130,7 @@ def refresh_salary_report(
     _, after = publish(lambda: salary_summary.with_employees(summary, inserted), loader.run_id)
 
     cell = ["position", "start_year"]
-    both = before.toDF(*cell, "count_before", "avg_before").join(after.toDF(*cell, "count_after", "avg_after"), cell, "full")
+    before = before.toDF(*cell, "count_before", "avg_before")
+    both = before.join(after.toDF(*cell, "count_after", "avg_after"), cell, "full")
     counts = ["count_before", "count_after"]
     return both.fillna(0, counts).select(*cell, *counts, "avg_before", "avg_after")

@@ -51,7 +51,8 @@ DEPARTMENT_POSITION_MATRIX = f"""
     WITH analysis AS {PREPARED_EMPLOYEES},
     cells AS (
         SELECT department_name, unnest((SELECT list(DISTINCT position) FROM analysis)) AS position
-        FROM (SELECT DISTINCT coalesce(department_name, 'Unknown') AS department_name FROM analysis))
+        FROM (SELECT DISTINCT coalesce(department_name, 'Unknown') AS department_name
+              FROM analysis))
     SELECT department_name, position,
            (dense_rank() OVER (ORDER BY department_name))::INT AS row_no,
            (dense_rank() OVER (ORDER BY position))::INT AS column_no,
@@ -73,8 +74,8 @@ PAY_BENCHMARKS = f"""
            median(salary::DOUBLE) OVER (PARTITION BY position) AS position_median,
            salary / position_median AS ratio_to_median,
            percent_rank() OVER (PARTITION BY position ORDER BY salary) AS share_paid_less,
-           (sum(salary) OVER team - salary) / nullif(greatest(count(department_id) OVER team - 1, 0), 0)
-               AS peer_mean
+           (sum(salary) OVER team - salary)
+               / nullif(greatest(count(department_id) OVER team - 1, 0), 0) AS peer_mean
     FROM (SELECT * REPLACE ({title("position")} AS position) FROM employees WHERE {VALID_SALARY})
     WINDOW team AS (PARTITION BY position, department_id)"""
 
@@ -86,7 +87,8 @@ COHORTS = f"""
         LEFT JOIN employees
           ON employees.department_id = calendar.department_id AND year(start_date) = start_year
         GROUP BY ALL)
-    SELECT department_name, start_year, hires, (sum(hires) OVER by_year)::BIGINT AS cumulative_hires,
+    SELECT department_name, start_year, hires,
+           (sum(hires) OVER by_year)::BIGINT AS cumulative_hires,
            avg_salary, avg_salary / lag(avg_salary) OVER by_year AS salary_ratio
     FROM cohorts WINDOW by_year AS (PARTITION BY department_name ORDER BY start_year)"""
 
@@ -126,7 +128,8 @@ STAFF_COSTS = f"""
 
 PAY_BY_TYPE_AND_ROLE = f"""
     SELECT project_type, role_on_project, count(*) AS assignment_count,
-           count(DISTINCT employee_id) AS employee_count, count(DISTINCT project_id) AS project_count,
+           count(DISTINCT employee_id) AS employee_count,
+           count(DISTINCT project_id) AS project_count,
            avg(salary) AS avg_salary, median(salary::DOUBLE) AS median_salary
     FROM (SELECT * REPLACE ({title("project_type")} AS project_type,
                             {title("role_on_project")} AS role_on_project)

@@ -60,7 +60,7 @@ def day(text: str) -> str:
 
 
 def clamp(value: str) -> str:
-    return f"CASE WHEN {value} IS NOT NULL THEN least(greatest({value}, -2147483648), 2147483647) END"
+    return f"if({value} IS NULL, NULL, least(greatest({value}, -2147483648), 2147483647))"
 
 
 def union(selects: Iterable[str]) -> str:
@@ -101,7 +101,8 @@ def cleaned(flagged_table: str, within: str = "0") -> str:
     return f"""(
     WITH grouped AS (SELECT *, {within} AS grp FROM {flagged_table}),
     medians AS (
-        SELECT grp, median(salary::DOUBLE) AS middle FROM grouped WHERE {VALID_SALARY} GROUP BY grp),
+        SELECT grp, median(salary::DOUBLE) AS middle
+        FROM grouped WHERE {VALID_SALARY} GROUP BY grp),
     modes AS (
         SELECT grp, start_date AS usual FROM grouped WHERE {VALID_START} GROUP BY grp, start_date
         QUALIFY row_number() OVER (PARTITION BY grp ORDER BY count(*) DESC, start_date) = 1)

@@ -19,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    filesystem, location = _locate(spark, path)
+    filesystem.deleteOnExit(location)
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the folders in ``parent`` that a Spark write has completed."""
     filesystem, markers = _locate(spark, join(parent, "*", "_SUCCESS"))

@@ -115,8 +115,10 @@ class Database:
         ranged.write.jdbc(self._url, spec.name, "append", self._options)
 
     def _connect(self):
-        manager = self.spark._jvm.java.sql.DriverManager
-        return manager.getConnection(self._url, self._options["user"], self._options["password"])
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self._options)
+        return java.sql.DriverManager.getConnection(self._url, properties)
 
 
 @contextmanager

@@ -12,22 +12,30 @@ request. A batch loads whole or not at all. Each load writes, in this order:
 Every write happens once per run id, so a stopped run resumes at the first one that is missing.
 """
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostermill.operators.columns import union_all
+from rostermill.operators.columns import labelled_union, union_all
 from rostermill.operators.merging import overlay, unseen_rows, upserted_rows
 from rostermill.operators.validation import mark_known
+from rostermill.session import concurrently
+from rostermill.sources.scratch import materialize
 from rostermill.sources.spec import TableSpec
 from rostermill.sources.store import Rows, Store
 from rostermill.sources.tables import input_id
 
+SOURCE_SEQ = "source_row_seq"
+
 
 def as_one_batch(df: DataFrame, order: str, batch_id: int = 1) -> DataFrame:
-    """Make a feed of any DataFrame; the unique integer ``order`` decides key conflicts."""
-    return df.withColumns({"row_seq": F.col(order).cast("long"), "batch_id": F.lit(batch_id)})
+    """Make a feed of any DataFrame; the unique integer ``order`` decides key conflicts.
+
+    The feed is written out, so that the rows that are loaded are the rows that were validated.
+    """
+    envelope = {"row_seq": F.col(order).cast("long"), "batch_id": F.lit(batch_id).cast("long")}
+    return materialize(df.withColumns(envelope))
 
 
 def batch_sizes(feed: DataFrame) -> DataFrame:
@@ -42,11 +50,12 @@ def refused_batches(rejects: DataFrame) -> DataFrame:
 
 
 class Loader:
-    """The loads of one run. Use the same ``run_id`` to resume and a new one for new feeds."""
+    """The loads of one run. Give the same ``run_id`` to resume it; by default the run is new."""
 
-    def __init__(self, store: Store, run_id: str):
+    def __init__(self, store: Store, run_id: str | None = None):
         self.store = store
-        self.run_id = run_id
+        self.run_id = run_id or uuid.uuid4().hex
+        self._written: dict[str, DataFrame] = {}
 
     def before(self, spec: TableSpec) -> DataFrame:
         """A table as it stood before this run, even if the run has changed it since."""
@@ -54,19 +63,27 @@ class Loader:
 
     def output(self, spec: TableSpec, kind: str) -> DataFrame:
         """What this run's load wrote as ``<table>_<kind>``."""
-        folder = self.store.report(f"{spec.name}_{kind}").folder_of(self.run_id)
-        return self.store.spark.read.parquet(folder)
+        name = f"{spec.name}_{kind}"
+        if name not in self._written:
+            folder = self.store.report(name).folder_of(self.run_id)
+            self._written[name] = self.store.spark.read.parquet(folder)
+        return self._written[name]
 
     def insert(self, spec: TableSpec, rows: DataFrame, rejects: DataFrame) -> DataFrame:
         """Append the first accepted row of each unseen key; stored rows are not rewritten.
 
         Returns the table after the load with ``source_row_seq``, which is null for older rows.
         """
-        stored = self.before(spec)
-        changes = self._changes(
-            spec, rows, rejects, lambda accepted: self._inserts(spec, stored, accepted)
+        table, stored = self.store.table(spec), self.before(spec)
+
+        def inserts() -> DataFrame:
+            unseen = unseen_rows(stored, self._accepted(spec, rows, rejects), spec.key, SOURCE_SEQ)
+            return unseen.withColumn("action", F.lit("inserted"))
+
+        changes, _ = concurrently(
+            self.store.spark, lambda: self._publish(spec, "changes", inserts), table.consolidate
         )
-        self.store.table(spec).append(changes, self.run_id)
+        table.append(changes, self.run_id)
         self._record_row_counts(spec, stored)
         return union_all([stored, changes.drop("action")])
 
@@ -78,9 +95,15 @@ class Loader:
         Returns the table after the load with ``action``: inserted, updated or kept.
         """
         stored = self.before(spec)
-        changes = self._changes(
-            spec, rows, rejects, lambda accepted: self._upserts(spec, stored, accepted, ids_above)
-        )
+        [id_column] = spec.key
+
+        def upserts() -> DataFrame:
+            accepted = self._accepted(spec, rows, rejects)
+            latest = upserted_rows(stored, accepted, spec.unique, id_column, SOURCE_SEQ, ids_above)
+            action = F.when(F.col("is_new"), "inserted").otherwise("updated")
+            return latest.select(*spec.columns, SOURCE_SEQ, action.alias("action"))
+
+        changes = self._publish(spec, "changes", upserts)
         merged = overlay(stored.withColumn("action", F.lit("kept")), changes, spec.key)
         self.store.table(spec).replace(merged, self.run_id)
         self._record_row_counts(spec, stored)
@@ -116,40 +139,21 @@ class Loader:
         return union_all(facts).select(F.lit(spec.name).alias("table_name"), *totals)
 
     def _publish(self, spec: TableSpec, kind: str, rows: Rows) -> DataFrame:
-        return self.store.publish(f"{spec.name}_{kind}", rows, self.run_id)
-
-    def _changes(
-        self,
-        spec: TableSpec,
-        rows: DataFrame,
-        rejects: DataFrame,
-        merge: Callable[[DataFrame], DataFrame],
-    ) -> DataFrame:
+        name = f"{spec.name}_{kind}"
+        self._written[name] = self.store.publish(name, rows, self.run_id)
+        return self._written[name]
+
+    def _accepted(self, spec: TableSpec, rows: DataFrame, rejects: DataFrame) -> DataFrame:
+        """Report the bad rows and their batches, and return the rows of all other batches."""
         reported = self._publish(spec, "rejects", rejects)
         refused = self._publish(spec, "refused_batches", refused_batches(reported))
-        accepted = rows.join(refused.select("batch_id"), "batch_id", "left_anti").select(
-            *spec.sent_columns, F.col("row_seq").alias("source_row_seq")
-        )
-        return self._publish(spec, "changes", lambda: merge(accepted))
-
-    @staticmethod
-    def _inserts(spec: TableSpec, stored: DataFrame, accepted: DataFrame) -> DataFrame:
-        unseen = unseen_rows(stored, accepted, spec.key, "source_row_seq")
-        return unseen.withColumn("action", F.lit("inserted"))
-
-    @staticmethod
-    def _upserts(
-        spec: TableSpec, stored: DataFrame, accepted: DataFrame, ids_above: Column | None
-    ) -> DataFrame:
-        [id_column] = spec.key
-        rows = upserted_rows(stored, accepted, spec.unique, id_column, "source_row_seq", ids_above)
-        action = F.when(F.col("is_new"), "inserted").otherwise("updated")
-        return rows.select(*spec.columns, "source_row_seq", action.alias("action"))
+        accepted = rows.join(refused.select("batch_id"), "batch_id", "left_anti")
+        return accepted.select(*spec.sent_columns, F.col("row_seq").alias(SOURCE_SEQ))
 
     def _record_row_counts(self, spec: TableSpec, stored: DataFrame) -> None:
-        after = self.store.table(spec).read().agg(F.count("*").alias("rows_after"))
-        before = stored.agg(F.count("*")).scalar().alias("rows_before")
-        self._publish(spec, "row_counts", after.select(before, "rows_after"))
+        states = {"rows_before": stored, "rows_after": self.store.table(spec).read()}
+        counts = (F.count_if(F.col("state") == name).alias(name) for name in states)
+        self._publish(spec, "row_counts", labelled_union(states, "state").agg(*counts))
 
 
 def open_loader(

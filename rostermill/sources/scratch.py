@@ -35,8 +35,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into shared storage, and continue from the written rows.
 
     This cuts the lineage and survives the loss of executors. Unlike ``checkpoint()``, Parquet
-    lets later steps prune columns, and tells Spark the true size when it chooses a join.
+    lets later steps prune columns, and tells Spark the true size when it chooses a join. The
+    folder is made here under a random name, and is removed when the application ends.
     """
     folder = new_folder(df.sparkSession, "scratch")
-    df.write.parquet(folder)
+    df.write.mode("errorifexists").parquet(folder)
+    filesystem.remove_at_exit(df.sparkSession, folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -27,7 +27,7 @@ from rostermill.sources.tables import empty_frame, read_table, table_path
 Rows = DataFrame | Callable[[], DataFrame]
 
 # A table is rewritten whole once readers would have to combine more folders than this.
-MAX_LIVE_PARTS = 32
+MAX_LIVE_PARTS = 256
 
 _INITIAL = "initial"
 _REWRITE = "rewrite-"
@@ -59,22 +59,21 @@ class Table:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a step wrote to the table."""
-        return self._combine(self._live_parts(before), lambda rows: rows)
-
-    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows that match ``keys`` on its columns, which upserts must never change.
-
-        While ``keys`` is small enough for Spark to broadcast, the table is only scanned.
-        """
-        return self._combine(
-            self._live_parts(before),
-            lambda rows: rows.join(keys, keys.columns, "left_semi").select(*rows.columns),
-        )
+        parts = self._live_parts(before)
+        upserts = [part for part in parts if part.kind == "upsert"]
+        rows = self._scan([part for part in parts if part.kind != "upsert"])
+        if not upserts:
+            return rows
+        changes = self._scan(upserts)
+        if len(upserts) > 1:
+            folder = F.substring_index(F.col("_metadata.file_path"), "/", -2)
+            numbered = changes.withColumn("_part", F.substring_index(folder, ".", 1).cast("long"))
+            changes = last_per_key(numbered, self.spec.key, "_part")
+        return overlay(rows, changes, self.spec.key)
 
-    def all_versions(self) -> DataFrame:
-        """The current rows plus some that upserts have superseded, as a scan without any join."""
-        parts = self._live_parts(None)
-        return self._scan(parts) if parts else self._initial_rows
+    def all_versions(self, before: str | None = None) -> DataFrame:
+        """The rows of ``read`` plus some that upserts have superseded, as a scan without a join."""
+        return self._scan(self._live_parts(before))
 
     def state(self, before: str | None = None) -> str:
         """The last step that changed the rows: a name for what ``read(before)`` returns."""
@@ -95,11 +94,19 @@ class Table:
 
     def append(self, rows: Rows, step: str | None = None) -> DataFrame:
         """Add rows whose keys are new, and return them as written."""
-        return self._extend("append", rows, step)
+        self.consolidate()
+        return self._write("append", rows, step)
 
     def upsert(self, rows: Rows, step: str | None = None) -> DataFrame:
         """Add rows that supersede stored rows of the same key, and return them as written."""
-        return self._extend("upsert", rows, step)
+        self.consolidate()
+        return self._write("upsert", rows, step)
+
+    def consolidate(self) -> None:
+        """Write the rows to one folder if they are still in the base folder or lie in too many."""
+        live = self._live_parts(None)
+        if len(live) >= MAX_LIVE_PARTS or (not live and self._in_base):
+            self.replace(self.read, f"{_REWRITE}{uuid.uuid4().hex[:12]}")
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current rows no longer depend on, for a retention policy."""
@@ -133,26 +140,11 @@ class Table:
         return parts[last_full:]
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
+        if not parts:
+            return self._initial_rows
         reader = self.spark.read.schema(self.spec.ddl) if self.spec else self.spark.read
         return reader.parquet(*(part.path for part in parts))
 
-    def _combine(self, parts: list[_Part], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        plain = [part for part in parts if part.kind != "upsert"]
-        upserts = [part for part in parts if part.kind == "upsert"]
-        rows = narrow(self._scan(plain) if plain else self._initial_rows)
-        if not upserts:
-            return rows
-        changes = narrow(self._scan(upserts).withColumn("_file", F.col("_metadata.file_path")))
-        if len(upserts) > 1:
-            changes = last_per_key(changes, self.spec.key, "_file")
-        return overlay(rows, changes, self.spec.key)
-
-    def _extend(self, kind: str, rows: Rows, step: str | None) -> DataFrame:
-        live = self._live_parts(None)
-        if len(live) >= MAX_LIVE_PARTS or (not live and self._in_base):
-            self.replace(self.read, f"{_REWRITE}{uuid.uuid4().hex[:12]}")
-        return self._write(kind, rows, step)
-
     def _write(self, kind: str, rows: Rows, step: str | None, **options: object) -> DataFrame:
         attempt = uuid.uuid4().hex[:12]
         step = step or attempt

@@ -19,13 +19,17 @@ def table_path(data_dir: str, spec: TableSpec) -> str:
     return filesystem.join(data_dir, f"{spec.name}.parquet")
 
 
+def read_as_found(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Read a table with whatever columns and types its files have."""
+    return spark.read.parquet(table_path(data_dir, spec))
+
+
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read a table under its declared schema; fail, naming them all, if columns are absent.
 
     Extra columns are dropped, and a column with a declared default may be absent.
     """
-    as_found = spark.read.parquet(table_path(data_dir, spec))
-    return conform(add_absent_columns(as_found, spec.defaults), spec)
+    return conform(add_absent_columns(read_as_found(spark, data_dir, spec), spec.defaults), spec)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:

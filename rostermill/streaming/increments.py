@@ -8,9 +8,8 @@ can grow without limit, survives their loss, and is read with ordinary adaptive
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +21,9 @@ from rostermill.sources.tables import input_id, read_table, table_path
 
 DEFAULT_INCREMENTS = 3
 
+# Up to this many rows, the 8-byte hashes of an increment's keys are broadcast.
+MAX_BROADCAST_KEYS = 500_000
+
 
 @dataclass(frozen=True)
 class FeedStream:
@@ -41,18 +43,29 @@ class Increment:
 
     rows: DataFrame
     step: str
+    size: int
+    first_seq: int | None
+    last_seq: int | None
+
+    def narrow(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """Drop stored rows that cannot match ``keys``, which has at most a row per arrived row.
+
+        A small increment broadcasts hashes of its keys, so that a large table is scanned but not
+        shuffled. A large one leaves the table whole, for the join that follows to shuffle.
+        """
+        if self.size > MAX_BROADCAST_KEYS:
+            return stored
+        key_hash = F.xxhash64(*keys.columns)
+        hashes = F.broadcast(keys.select(key_hash.alias("_hash")))
+        return stored.join(hashes, key_hash == F.col("_hash"), "left_semi")
 
     def append_once(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append and return those of ``rows`` whose ``row_seq`` no earlier increment brought."""
-        seen = table.read(before=self.step).where(self._in_range).select("row_seq")
+        # Rows arrive roughly in order, so this filter skips most of the older files.
+        in_range = F.col("row_seq").between(self.first_seq, self.last_seq)
+        seen = table.read(before=self.step).where(in_range).select("row_seq")
         return table.append(rows.distinct().join(seen, "row_seq", "left_anti"), self.step)
 
-    @cached_property
-    def _in_range(self) -> Column:
-        """Rows arrive roughly in order, so this filter skips most of the older files."""
-        first, last = self.rows.agg(F.min("row_seq"), F.max("row_seq")).first()
-        return F.col("row_seq").between(first, last)
-
 
 Handler = Callable[[Increment], None]
 
@@ -104,11 +117,10 @@ def start(
     def apply(rows: DataFrame, number: int) -> None:
         # The query id is new with each new checkpoint, whose increments count from 0 again.
         query_id = context.getLocalProperty("sql.streaming.queryId")
-        rows.persist()
-        try:
-            handler(Increment(rows, f"{query_id}-{number}"))
-        finally:
-            rows.unpersist()
+        # This session is the query's own copy, so the caller's settings stay as they are.
+        rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
+        extent = rows.agg(F.count("*"), F.min("row_seq"), F.max("row_seq")).first()
+        handler(Increment(rows, f"{query_id}-{number}", *extent))
 
     checkpoint = f"{name}-{filesystem.short_id(*stream.folders)}"
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

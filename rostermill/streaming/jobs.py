@@ -1,7 +1,7 @@
 """Streaming jobs over a data folder: each catches up with its feeds and returns what it maintains.
 
-Run again with the same ``output_dir``, a job resumes from its checkpoint. To follow a landing folder
-without ever stopping, pass ``watch_feed`` and a handler to ``increments.start`` instead.
+Run again with the same ``output_dir``, a job resumes from its checkpoint. To follow a landing
+folder without ever stopping, pass ``watch_feed`` and a handler to ``increments.start`` instead.
 """
 
 from datetime import date

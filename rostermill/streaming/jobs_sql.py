@@ -11,7 +11,9 @@ from rostermill.plans.shared_sql import (
     with_inserted,
 )
 
-STREAMED_EMPLOYEES = f"SELECT * FROM {with_inserted(f'(FROM {CHECKED_EMPLOYEE_FEED} WHERE NOT bad)')}"
+_GOOD_EMPLOYEE_ROWS = f"(FROM {CHECKED_EMPLOYEE_FEED} WHERE NOT bad)"
+
+STREAMED_EMPLOYEES = f"SELECT * FROM {with_inserted(_GOOD_EMPLOYEE_ROWS)}"
 
 # New ids depend on the order of arrival, so they are left out.
 STREAMED_PROJECTS_WITHOUT_IDS = f"""
@@ -19,7 +21,8 @@ STREAMED_PROJECTS_WITHOUT_IDS = f"""
           UNION ALL
           SELECT project_name, project_type, start_date, end_date, budget::INT, row_seq
           FROM {CHECKED_PROJECT_FEED} WHERE NOT bad)
-    QUALIFY row_number() OVER (PARTITION BY project_name ORDER BY source_row_seq DESC NULLS LAST) = 1"""
+    QUALIFY row_number()
+        OVER (PARTITION BY project_name ORDER BY source_row_seq DESC NULLS LAST) = 1"""
 
 STREAMED_ASSIGNMENTS = """
     SELECT employee_id, project_id, role_on_project, row_seq AS source_row_seq,
@@ -44,13 +47,15 @@ PREPARED_FEED_ROWS = f"""
            (salary - (SELECT low FROM fitted)) / (SELECT width FROM fitted) AS salary_scaled
     FROM (SELECT row_seq, employee_id, coalesce(name, 'Unknown') AS name,
                  {title("position")} AS position,
-                 if({VALID_START}, start_date, coalesce((FROM usual), DATE '2019-01-01')) AS start_date,
+                 if({VALID_START}, start_date, coalesce((FROM usual), DATE '2019-01-01'))
+                     AS start_date,
                  trunc(if({VALID_SALARY}, salary, (SELECT middle FROM fitted)))::INT AS salary,
                  has_any_issue
           FROM {FLAGGED_FEED_ONCE})"""
 
 DAILY_FAULT_COUNTS = f"""
-    SELECT (entered_at AT TIME ZONE 'UTC')::DATE AS entry_date, coalesce(sender, 'Unknown') AS sender,
+    SELECT (entered_at AT TIME ZONE 'UTC')::DATE AS entry_date,
+           coalesce(sender, 'Unknown') AS sender,
            count(*) AS row_count, count(*) FILTER (missing) AS missing_rows,
            count(*) FILTER (unreadable) AS unreadable_rows,
            count(*) FILTER (invalid) AS out_of_range_rows,

@@ -20,7 +20,8 @@ from rostermill.hr.schema import (
     PROJECT_BATCH,
     PROJECTS,
 )
-from rostermill.operators.merging import first_per_key, highest_id, upserted_rows
+from rostermill.operators.columns import union_all
+from rostermill.operators.merging import assign_ids, first_per_key, highest_id, last_per_key
 from rostermill.operators.validation import CheckedBatch, mark_known
 from rostermill.session import concurrently
 from rostermill.sources.spec import TableSpec
@@ -29,6 +30,9 @@ from rostermill.streaming.increments import Increment
 
 SEQ = "source_row_seq"
 
+# A row without a source was stored before the stream began, and so is the earliest of all.
+_HELD_EARLIER = f"held_seq IS NULL OR held_seq <= {SEQ}"
+
 ARRIVED_EMPLOYEES = TableSpec("arrived_employees", {"employee_id": "bigint"}, ("employee_id",))
 ASSIGNMENT_STATUS = replace(
     EMPLOYEE_PROJECTS.with_columns(source_row_seq="bigint", status="string"),
@@ -41,8 +45,7 @@ def _traced(store: Store, spec: TableSpec) -> Table:
 
 
 def _quarantine(store: Store, feed: TableSpec) -> Table:
-    rejects = feed.with_columns(column_name="string", reason="string")
-    return store.table(replace(rejects, name=f"{feed.name}_quarantine"))
+    return store.table(replace(feed.with_columns(reason="string"), name=f"{feed.name}_quarantine"))
 
 
 def _offers(checked: CheckedBatch, spec: TableSpec) -> DataFrame:
@@ -50,8 +53,11 @@ def _offers(checked: CheckedBatch, spec: TableSpec) -> DataFrame:
 
 
 def _unless_held(offers: DataFrame, held: DataFrame, key: Sequence[str], holds: str) -> DataFrame:
-    """Drop offers whose key has a row in ``held`` that meets ``holds``, SQL over ``held_seq``."""
-    holders = held.select(*(F.col(name).alias(f"held_{name}") for name in key), F.col(SEQ).alias("held_seq"))
+    """Drop offers whose key has a row in ``held`` that meets ``holds``, SQL over ``held_seq``.
+
+    A key's row is only ever replaced by a better one, so ``held`` may include superseded rows.
+    """
+    holders = held.select(*key, SEQ).toDF(*(f"held_{name}" for name in key), "held_seq")
     same_key = [F.col(name) == F.col(f"held_{name}") for name in key]
     return offers.join(holders, [*same_key, F.expr(holds)], "left_anti")
 
@@ -67,10 +73,11 @@ class EmployeeInserts:
     def __call__(self, increment: Increment) -> None:
         key = EMPLOYEES.key
         checked = check_employees(increment.rows, self.store.table(DEPARTMENTS).read())
-        held = self.employees.lookup(checked.rows().select(*key).distinct(), increment.step)
+        stored = self.employees.all_versions(before=increment.step)
+        held = increment.narrow(stored, checked.rows().select(*key))
         rejects = employee_rejects(checked, held.where(F.isnull(SEQ)))
         earliest = first_per_key(_offers(checked, EMPLOYEES), key, SEQ)
-        changes = _unless_held(earliest, held, key, f"held_seq IS NULL OR held_seq <= {SEQ}")
+        changes = _unless_held(earliest, held, key, _HELD_EARLIER)
         concurrently(
             self.store.spark,
             lambda: increment.append_once(self.quarantine, rejects),
@@ -87,21 +94,24 @@ class ProjectUpserts:
         self.quarantine = _quarantine(store, PROJECT_BATCH)
 
     def __call__(self, increment: Increment) -> None:
+        name = PROJECTS.unique
         checked = CheckedBatch(increment.rows, PROJECTS)
+        stored = self.projects.all_versions(before=increment.step)
+        held = increment.narrow(stored, increment.rows.select(*name))
+        latest = last_per_key(_offers(checked, PROJECTS), name, SEQ, F.min(SEQ).alias("first_seq"))
+        newer = _unless_held(latest, held, name, f"held_seq >= {SEQ}")
+
+        def changes() -> DataFrame:
+            ids = held.select(*name, "project_id").distinct()
+            last_id = highest_id(stored, "project_id")
+            return assign_ids(newer, ids, name, "project_id", "first_seq", last_id)
+
         concurrently(
             self.store.spark,
-            lambda: increment.append_once(self.quarantine, checked.rejects()),
-            lambda: self.projects.upsert(lambda: self._changes(checked), increment.step),
+            lambda: increment.append_once(self.quarantine, checked.bad_rows()),
+            lambda: self.projects.upsert(changes, increment.step),
         )
 
-    def _changes(self, checked: CheckedBatch) -> DataFrame:
-        name = PROJECTS.unique
-        offers = _offers(checked, PROJECTS)
-        held = self.projects.lookup(offers.select(*name).distinct())
-        newer = _unless_held(offers, held, name, f"held_seq >= {SEQ}")
-        last_id = highest_id(self.projects.all_versions(), "project_id")
-        return upserted_rows(held, newer, name, "project_id", SEQ, last_id)
-
 
 class AssignmentInserts:
     """Inserts new pairs, holding back those whose employee has not arrived yet.
@@ -118,41 +128,45 @@ class AssignmentInserts:
         self.quarantine = _quarantine(store, ASSIGNMENT_BATCH)
 
     def __call__(self, increment: Increment) -> None:
-        step = increment.step
         sent = increment.rows.where("feed = 'assignments'").select(*ASSIGNMENT_BATCH.columns)
         projects = self.store.table(PROJECTS).read()
         checked = CheckedBatch(sent, EMPLOYEE_PROJECTS, {PROJECTS.name: projects})
 
         def insert() -> None:
             newcomers = self._record_arrivals(increment)
-            changes = self.pairs.upsert(lambda: self._changes(checked, newcomers), step)
-            self.assignments.upsert(changes.where("status <> 'waiting'"), step)
+            changes = self._with_status(increment, self._changes(increment, checked, newcomers))
+            written = self.pairs.upsert(changes, increment.step)
+            self.assignments.upsert(written.where("status <> 'waiting'"), increment.step)
 
         concurrently(
             self.store.spark,
-            lambda: increment.append_once(self.quarantine, checked.rejects()),
+            lambda: increment.append_once(self.quarantine, checked.bad_rows()),
             insert,
         )
 
     def _record_arrivals(self, increment: Increment) -> DataFrame:
-        ids = increment.rows.where("feed = 'employees'").select("employee_id").dropna().distinct()
-        unseen = ids.join(self.arrived.lookup(ids, increment.step), "employee_id", "left_anti")
+        ids = increment.rows.where("feed = 'employees'").select("employee_id").dropna()
+        seen = increment.narrow(self.arrived.read(before=increment.step), ids)
+        unseen = ids.distinct().join(seen, "employee_id", "left_anti")
         return self.arrived.append(unseen, increment.step)
 
-    def _changes(self, checked: CheckedBatch, newcomers: DataFrame) -> DataFrame:
-        key = list(EMPLOYEE_PROJECTS.key)
-        named = checked.rows().select(*key).distinct()
-        people = checked.rows().select("employee_id").distinct()
-        older = self.assignments.all_versions().where(F.isnull(SEQ)).join(named, key, "left_semi")
-        held = older.select(*key, SEQ).union(self.pairs.lookup(named).select(*key, SEQ))
-
-        earliest = first_per_key(_offers(checked, EMPLOYEE_PROJECTS), key, SEQ)
-        better = _unless_held(earliest, held, key, f"held_seq IS NULL OR held_seq <= {SEQ}")
-        better = mark_known(better, self.store.table(EMPLOYEES).lookup(people), "employee_id", "stored")
-        better = mark_known(better, self.arrived.lookup(people), "employee_id", "arrived")
+    def _changes(
+        self, increment: Increment, checked: CheckedBatch, newcomers: DataFrame
+    ) -> DataFrame:
+        """The earliest row of each pair that is new, has an earlier row now, or stops waiting."""
+        key = EMPLOYEE_PROJECTS.key
+        tracked = self.pairs.all_versions(before=increment.step)
+        older = self.assignments.all_versions(before=increment.step).where(F.isnull(SEQ))
+        held = increment.narrow(union_all([older, tracked]), checked.rows().select(*key))
+
+        freed = tracked.where("status = 'waiting'").join(newcomers, "employee_id", "left_semi")
+        offers = union_all([_offers(checked, EMPLOYEE_PROJECTS), freed])
+        earliest = first_per_key(offers, key, SEQ, F.expr("count(status) > 0 AS freed"))
+        return _unless_held(earliest, held, key, f"NOT freed AND ({_HELD_EARLIER})")
+
+    def _with_status(self, increment: Increment, pairs: DataFrame) -> DataFrame:
+        people = increment.rows.select("employee_id")
+        for name, table in (("stored", self.store.table(EMPLOYEES)), ("arrived", self.arrived)):
+            pairs = mark_known(pairs, increment.narrow(table.read(), people), "employee_id", name)
         status = F.when(F.col("stored"), "inserted").when(F.col("arrived"), "released")
-        better = better.withColumn("status", status.otherwise("waiting")).drop("stored", "arrived")
-
-        waiting = self.pairs.lookup(newcomers).where("status = 'waiting'")
-        released = waiting.withColumn("status", F.lit("released"))
-        return first_per_key(better.unionByName(released), key, SEQ)
+        return pairs.withColumn("status", status.otherwise("waiting"))

@@ -108,9 +108,9 @@ class DailyIssueCounts:
         rows = dated.withColumns({"entry_date": utc_day(F.col("entered_at")), **tallies})
         fresh = increment.append_once(self.counted, conform(rows, COUNTED_ROWS))
 
-        earlier = self.days.lookup(fresh.select(*_DAY).distinct(), increment.step)
-        totals = earlier.unionByName(fresh.drop("row_seq")).groupBy(*_DAY)
-        self.days.upsert(totals.agg(*(F.sum(n).alias(n) for n in _DAILY_COUNTS)), increment.step)
+        days = self.days.read(before=increment.step).unionByName(fresh.drop("row_seq"))
+        totals = days.groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in _DAILY_COUNTS))
+        self.days.replace(totals, increment.step)
 
 
 class LiveSalaries:
@@ -132,12 +132,15 @@ class LiveSalaries:
         step, key = increment.step, list(CURRENT_RECORDS.key)
         sent = increment.rows.select("row_seq", *key, "position", "salary", "department_id")
         latest = self._as_records(last_per_key(sent.dropna(subset=key), key, "row_seq"))
-        held = self.records.lookup(sent.select(*key).distinct(), step)
-        held_seq = held.select(*key, F.col("row_seq").alias("held_seq"))
-        newer = latest.join(held_seq, key, "left").where("held_seq IS NULL OR held_seq < row_seq")
+        held = increment.narrow(self.records.all_versions(before=step), sent.select(*key))
+        holders = held.selectExpr("employee_id AS held_id", "row_seq AS held_seq")
+        superseded = F.expr("held_id = employee_id AND held_seq >= row_seq")
+        newer = latest.join(holders, superseded, "left_anti")
         added = self.records.upsert(newer, step)
 
-        removed = self.records.lookup(added.select(*key), step)
+        # The struct lets a stored record, whose row_seq is null, rank below any from the feed.
+        outdated = held.join(added, key, "left_semi").withColumn("age", F.struct("row_seq"))
+        removed = last_per_key(outdated, key, "age").drop("age")
         moves = added.withColumn("sign", F.lit(1)).union(removed.withColumn("sign", F.lit(-1)))
         earlier = self.report.read(before=step).drop("avg_salary")
         self.report.replace(_with_means(earlier.union(_cell_changes(moves, F.col("sign")))), step)

@@ -2,16 +2,17 @@
 
 import os
 import threading
-from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from rostermill.session import build_session
 from rostermill.sources.store import Table
 from tests import awkward
-from tests.support import write_data
+from tests.support import physical_plan, write_data
 
 
 @pytest.fixture(scope="session")
@@ -89,27 +90,48 @@ def populated_data(request):
 @pytest.fixture
 def run_with_stops(monkeypatch):
     """Run a job that is stopped after each of its writes and started again until it ends."""
-    write = Table._write
+    write, one_write = Table._write, threading.Lock()
+
+    def write_and_stop(table, kind, rows, step, **options):
+        if any(part.step == step for part in table._parts()):
+            return write(table, kind, rows, step, **options)
+        # Making the rows may take other writes, which have to come first.
+        frame = rows if isinstance(rows, DataFrame) else rows()
+        if one_write.acquire(blocking=False):
+            write(table, kind, frame, step, **options)
+        raise InterruptedError("stopped by the test")
 
     def run(job):
-        for starts in count(1):
-            writing = threading.Lock()
-
-            def write_and_stop(table, kind, rows, step, writing=writing, **options):
-                if any(part.step == step for part in table._parts()):
-                    return write(table, kind, rows, step, **options)
-                if writing.acquire(blocking=False):
-                    write(table, kind, rows, step, **options)
-                raise InterruptedError("stopped by the test")
-
-            with monkeypatch.context() as patch:
-                patch.setattr(Table, "_write", write_and_stop)
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "_write", write_and_stop)
+            for stops in range(100):
                 try:
                     result = job()
                 except (InterruptedError, StreamingQueryException) as error:
-                    assert "stopped by the test" in str(error) and starts < 100
+                    assert "stopped by the test" in str(error)
+                    one_write.release()
                 else:
-                    assert starts > 2
+                    assert stops > 2
                     return result
+        pytest.fail("the job makes no progress")
 
     return run
+
+
+@pytest.fixture
+def plans(monkeypatch):
+    """The physical plan of everything that is written or collected during the test."""
+    seen = []
+
+    def recording(owner, action, frame_of):
+        act = getattr(owner, action)
+
+        def record_and_act(self, *arguments):
+            seen.append(physical_plan(frame_of(self)))
+            return act(self, *arguments)
+
+        monkeypatch.setattr(owner, action, record_and_act)
+
+    recording(DataFrameWriter, "parquet", lambda writer: writer._df)
+    recording(ClassicDataFrame, "collect", lambda frame: frame)
+    return seen

@@ -1,6 +1,7 @@
 """Writing small data folders, and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -70,8 +71,8 @@ def assert_same_stores(spark: SparkSession, root: Path, expected_root: Path) ->
     """Both folders hold the same tables and reports with the same rows."""
 
     def contents(folder: Path) -> dict[str, list[tuple]]:
-        tables = (table for table in folder.iterdir() if not table.name.startswith("_"))
-        return {table.name: rows_of(Store(spark, folder).report(table.name).all_versions()) for table in tables}
+        names = (table.name for table in folder.iterdir() if not table.name.startswith("_"))
+        return {name: rows_of(Store(spark, folder).report(name).all_versions()) for name in names}
 
     found, expected = contents(root), contents(expected_root)
     assert found.keys() == expected.keys(), f"found {sorted(found)}, expected {sorted(expected)}"
@@ -99,6 +100,18 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(df, result.fetchall())
 
 
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(plans: Iterable[str]) -> None:
+    """No plan pairs all rows, calls Python, or sends a table that is not reduced to one task."""
+    for plan in plans:
+        assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", plan), plan
+        gathered = re.findall(r"Exchange SinglePartition.*\n\W*(\w+)", plan)
+        assert all(source.endswith(("Aggregate", "Limit")) for source in gathered), plan
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def comparable(value: object) -> object:
         return round(value.timestamp() * 1e6) if isinstance(value, datetime) else value

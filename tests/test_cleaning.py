@@ -108,7 +108,8 @@ def test_median_imputation_fails_without_a_present_value(spark):
 
 def test_flags_that_the_input_already_has_count_as_issues(spark):
     frame = literal_frame(spark, [("a", True), ("b", None)], "name string, issue_own boolean")
-    assert [row.has_any_issue for row in EMPLOYEE_CLEANER.only("name").clean(frame).collect()] == [True, False]
+    cleaned = EMPLOYEE_CLEANER.only("name").clean(frame)
+    assert [row.has_any_issue for row in cleaned.collect()] == [True, False]
 
 
 def test_rules_for_absent_columns_are_all_named(spark):
@@ -125,7 +126,8 @@ def test_contradictory_rules_are_refused():
 
 def test_open_ended_range_only_flags(spark):
     days = literal_frame(spark, zip([date(2019, 1, 1), date(2999, 1, 1)]), "day date")
-    cleaned = Cleaner([DateRule(column="day", low=date(2020, 1, 1), flag_missing=False)]).clean(days)
+    rule = DateRule(column="day", low=date(2020, 1, 1), flag_missing=False)
+    cleaned = Cleaner([rule]).clean(days)
     assert cleaned.collect() == [(date(2019, 1, 1), True, True), (date(2999, 1, 1), False, False)]
 
 
@@ -143,7 +145,9 @@ def test_groups_are_cleaned_with_their_own_statistics(spark, many_partitions):
         ("bare", None, None),
     ]
     frame = literal_frame(spark, rows, "site string, amount double, unit string")
-    cleaned = Cleaner(rules).clean_groups(frame, ["site"]).select(*frame.columns)
+    cleaner = Cleaner(rules)
+    fitted = cleaner.fit_groups(frame, ["site"])
+    cleaned = cleaner.apply_groups(frame, fitted, ["site"]).select(*frame.columns)
     expected = [("a", 1, "kg"), ("a", 4, "g"), ("a", 3, "g"), (None, 100, "t"), (None, 100, "t")]
     assert_same_rows(cleaned, [*expected, ("bare", -1, None)])
 

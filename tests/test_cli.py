@@ -13,12 +13,15 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
 
-@pytest.mark.parametrize("option, as_of", [([], date.today()), (["--as-of=2017-01-01"], date(2017, 1, 1))])
+@pytest.mark.parametrize(
+    "option, as_of", [([], date.today()), (["--as-of=2017-01-01"], date(2017, 1, 1))]
+)
 def test_result_is_written_with_service_measured_today_by_default(
     spark, awkward_data, tmp_path, option, as_of
 ):
     cli.main(["add_tenure_features", awkward_data, "--output", str(tmp_path), *option])
-    first = Store(spark, tmp_path).report("add_tenure_features").read().where("employee_id = 1").first()
+    written = Store(spark, tmp_path).report("add_tenure_features").read()
+    first = written.where("employee_id = 1").first()
     assert first.years_of_service == round((as_of - first.start_date).days / 365.25, 2)
 
 

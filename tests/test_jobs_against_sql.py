@@ -27,7 +27,7 @@ from rostermill.plans import (
 )
 from rostermill.streaming import jobs as streaming
 from rostermill.streaming import jobs_sql as streaming_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_scalable
 
 STATEMENTS = {
     end_to_end.hr_end_to_end: end_to_end_sql.DEPARTMENT_POSITION_OVERVIEW,
@@ -110,8 +110,9 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_equals_its_sql(spark, any_data, job):
+def test_job_equals_its_sql_with_scalable_plans(spark, any_data, plans, job):
     assert_matches_sql(job(spark, any_data), STATEMENTS[job], any_data)
+    assert_scalable(plans)
 
 
 def test_streamed_projects_equal_their_sql_apart_from_new_ids(spark, any_data):

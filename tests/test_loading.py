@@ -31,8 +31,9 @@ def hire(row_seq, employee_id, salary, start_date="2022-02-02"):
 
 def test_absent_columns_are_all_named_before_anything_is_written(spark, tmp_path):
     data = write_data(tmp_path / "data", **awkward.TABLES)
-    kept = {c: kind for c, kind in EMPLOYEE_BATCH.columns.items() if c not in ("salary", "is_dirty")}
-    write_file(tmp_path / "data" / "employee_batch.parquet", replace(EMPLOYEE_BATCH, columns=kept), [])
+    kept = {c: to for c, to in EMPLOYEE_BATCH.columns.items() if c not in ("salary", "is_dirty")}
+    incomplete = replace(EMPLOYEE_BATCH, columns=kept)
+    write_file(tmp_path / "data" / "employee_batch.parquet", incomplete, [])
     with pytest.raises(ValueError, match="salary, is_dirty"):
         loading.insert_employees(spark, data, tmp_path / "out")
     assert not (tmp_path / "out").exists()
@@ -129,7 +130,8 @@ def test_second_refresh_summarizes_only_the_inserted_rows(spark, tmp_path, monke
     stored = {"departments": awkward.DEPARTMENTS, "employees": awkward.EMPLOYEES}
     first = [hire(i, 500 + i, "190000") for i in range(6)]
     second = [hire(i, 500 + i, "195000", "2023-03-03") for i in range(6, 20)]
-    reports.refresh_salary_report(spark, write_data(tmp_path / "a", **stored, employee_batch=first), tmp_path / "out")
+    earlier_data = write_data(tmp_path / "a", **stored, employee_batch=first)
+    reports.refresh_salary_report(spark, earlier_data, tmp_path / "out")
 
     summarized, summary_of = [], salary_summary.summary_of
 
@@ -143,6 +145,7 @@ def test_second_refresh_summarizes_only_the_inserted_rows(spark, tmp_path, monke
     repeated = reports.refresh_salary_report(spark, data, tmp_path / "out")
     assert summarized == [len(second)]
 
-    at_once = reports.refresh_salary_report(spark, write_data(tmp_path / "c", **stored, employee_batch=first + second))
+    all_data = write_data(tmp_path / "c", **stored, employee_batch=first + second)
+    at_once = reports.refresh_salary_report(spark, all_data)
     after = ["position", "start_year", "count_after", "avg_after"]
     assert_same_rows(repeated.select(*after).dropna(), at_once.select(*after).dropna().collect())

@@ -10,7 +10,7 @@ import pytest
 from rostermill.operators.components import linked_groups
 from rostermill.operators.date_layouts import infer_dates
 from rostermill.operators.fuzzy import near_matches
-from rostermill.operators.intervals import peak_overlap
+from rostermill.operators.intervals import overlap_counts
 from rostermill.operators.outliers import clip_outliers
 from rostermill.plans.parsing import coerce_date, infer_date_layouts
 from rostermill.sources.tables import literal_frame
@@ -68,19 +68,20 @@ def test_no_near_match_is_missed(spark, limit):
     assert_same_rows(found, [pair for pair in pairs if pair[2] <= limit])
 
 
-def test_peak_overlap_equals_counting_every_day(spark):
+def test_overlap_counts_equal_counting_every_day(spark):
     chance = random.Random(2)
     days = [date(2020, 1, 1) + timedelta(i) for i in range(25)]
-    rows = [(chance.randrange(40), chance.choice(days), chance.choice([None, *days])) for _ in range(200)]
+    ends = [None, *days]
+    rows = [(chance.randrange(60), chance.choice(days), chance.choice(ends)) for _ in range(200)]
 
     expected = []
-    for key in range(40):
+    for key in {owner for owner, *_ in rows}:
         ranges = [(start, end or date.max) for owner, start, end in rows if owner == key]
         counts = [sum(start <= day <= end for start, end in ranges) for day in days]
-        if max(counts):
-            expected.append((key, max(counts), days[counts.index(max(counts))]))
+        peak_date = days[counts.index(max(counts))] if max(counts) else None
+        expected.append((key, len(ranges), counts[12], max(counts), peak_date))
     frame = literal_frame(spark, rows, "key int, first date, last date")
-    assert_same_rows(peak_overlap(frame, ["key"], "first", "last"), expected)
+    assert_same_rows(overlap_counts(frame, ["key"], "first", "last", days[12]), expected)
 
 
 def clipped_exactly(values):
@@ -101,7 +102,9 @@ def test_outlier_clipping_equals_exact_arithmetic(spark):
         "one per pass": [0] * 20 + [4**power for power in range(15)],
         "exactly three deviations": [0] * 17 + [-1, 1],
         "close together and huge": [2**31 - 1 - step for step in [0, 1] * 20 + [9]],
-        "heavy tails": [int(100 * chance.paretovariate(1)) * chance.choice([-1, 1]) for _ in range(500)],
+        "heavy tails": [
+            int(100 * chance.paretovariate(1)) * chance.choice([-1, 1]) for _ in range(500)
+        ],
         "alone": [5],
         None: [7, 7, 7],
     }
@@ -134,7 +137,8 @@ def test_each_source_learns_its_own_layout(spark):
 
 
 def test_inferred_layouts_read_all_that_declared_ones_do(spark, sample_data):
-    inferred = infer_date_layouts(spark, sample_data).where("table_name = 'employee_batch'").collect()
+    both_feeds = infer_date_layouts(spark, sample_data)
+    inferred = both_feeds.where("table_name = 'employee_batch'").collect()
     declared = coerce_date(spark, sample_data).collect()
     assert len(inferred) == len(declared)
 
@@ -144,4 +148,5 @@ def test_inferred_layouts_read_all_that_declared_ones_do(spark, sample_data):
         if row.start_date and found.parsed_date != row.start_date:
             # The sample mixes day-first and month-first slashes, so some texts have two readings.
             assert found.layout == "dd/MM/yyyy" and found.status != "certain"
-    assert sum(row.parsed_date is None for row in inferred) < sum(r.start_date is None for r in declared)
+    unread = sum(row.parsed_date is None for row in inferred)
+    assert unread < sum(row.start_date is None for row in declared)

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -32,15 +33,15 @@ def least_squares(rows):
 
 
 def noisy(pairs, x=lambda a, b: CHANCE.randrange(3000)):
-    rows = [(f"p{a}", f"d{b}", x(a, b), 1000 * a - 700 * b) for a, b in pairs]
-    return [(a, b, days, 90000 + base + 5 * days + CHANCE.randrange(9000)) for a, b, days, base in rows]
+    rows = [(f"p{a}", f"d{b}", x(a, b), 90000 + 1000 * a - 700 * b) for a, b in pairs]
+    return [(a, b, days, base + 5 * days + CHANCE.randrange(9000)) for a, b, days, base in rows]
 
 
 DESIGNS = {
     "dense": noisy([(CHANCE.randrange(8), CHANCE.randrange(5)) for _ in range(200)]),
     "chain and island": noisy([(i, i + step) for i in range(5) for step in (0, 0, 1)] + [(20, 20)]),
     "factors fix x": noisy([(i % 3, i % 4) for i in range(30)], x=lambda a, b: 100 * a + 7 * b),
-    "x varies only between cells": noisy([(0, 0), (0, 1), (1, 0), (1, 1)], x=lambda a, b: 3000 + a * b),
+    "x varies only between cells": noisy(product((0, 1), (0, 1)), x=lambda a, b: 3000 + a * b),
     "one row": noisy([(0, 0)]),
 }
 
@@ -115,7 +116,7 @@ def test_classifier_beats_the_rules_and_finds_other_trades(spark, sample_data, t
     assert (rows.predicted_dirty == (rows.dirty_score >= 0.5)).all()
 
     labelled = rows.dropna(subset="is_dirty").astype({"is_dirty": bool})
-    mistakes = {name: (labelled[name] != labelled.is_dirty).sum() for name in ("predicted_dirty", "has_any_issue")}
+    mistakes = labelled[["predicted_dirty", "has_any_issue"]].ne(labelled.is_dirty, axis=0).sum()
     assert mistakes["predicted_dirty"] < mistakes["has_any_issue"] / 2
     labels = labelled.groupby("position").is_dirty
     other_trades = labelled[(labels.transform("size") >= 20) & (labels.transform("mean") > 0.9)]
@@ -131,18 +132,22 @@ MODELS = {
 }
 
 
-@pytest.mark.parametrize("target, other_value", [("salary", "260000 - salary"), ("is_dirty", "NOT is_dirty")])
+@pytest.mark.parametrize(
+    "target, other_value", [("salary", "260000 - salary"), ("is_dirty", "NOT is_dirty")]
+)
 def test_predictions_ignore_their_own_target_and_the_partitioning(
     spark, small_data, target, other_value
 ):
     fit, predict, column = MODELS[target]
 
     def predictions(employees):
-        return dict(predict(employees, fit(employees), True).select("employee_id", column).collect())
+        predicted = predict(employees, fit(employees), cross_fitted=True)
+        return dict(predicted.select("employee_id", column).collect())
 
     employees = read_table(spark, small_data, EMPLOYEES)
     chosen = employees.where("salary BETWEEN 60000 AND 100000 AND NOT is_dirty").first().employee_id
-    altered = employees.withColumn(target, F.expr(f"if(employee_id = {chosen}, {other_value}, {target})"))
+    one_changed = F.expr(f"if(employee_id = {chosen}, {other_value}, {target})")
+    altered = employees.withColumn(target, one_changed)
     original, after = predictions(employees), predictions(altered)
     assert after[chosen] == original[chosen] and after != original
     assert predictions(employees.repartition(7)) == original
@@ -152,7 +157,7 @@ def test_saved_models_score_unseen_and_null_inputs(spark, small_data, tmp_path):
     modelling.impute_salary_by_model(spark, small_data, tmp_path)
     modelling.dirty_row_classifier(spark, small_data, tmp_path)
     store = Store(spark, tmp_path)
-    rows = [(1, None, None, None, None, None, None), (2, "Wyn", "Astronaut", date(2020, 1, 1), 90000, -1, None)]
+    rows = [(1, *[None] * 6), (2, "Wyn", "Astronaut", date(2020, 1, 1), 90000, -1, None)]
     later = literal_frame(spark, rows, EMPLOYEES.ddl)
 
     salaries = learning.with_predicted_salary(later, store.report("salary_model").read())
@@ -163,7 +168,7 @@ def test_saved_models_score_unseen_and_null_inputs(spark, small_data, tmp_path):
 
 def assert_good_clustering(points, labels):
     def scatter(groups):
-        return sum(((points[groups == g] - points[groups == g].mean(0)) ** 2).sum() for g in set(groups))
+        return sum(points[groups == g].var(0).sum() * (groups == g).sum() for g in set(groups))
 
     count = min(5, len(np.unique(points, axis=0)))
     assert sorted(set(labels)) == list(range(count))

@@ -28,13 +28,14 @@ def by_key(rows):
 
 
 def test_rows_are_numbered_in_code_point_order(spark):
-    words = {f"{letter}{number}" for letter in "aZé😀￮" for number in range(60)} | {""}
+    words = {f"{letter}{number}" for letter in "aZé😀\uffee" for number in range(60)} | {""}
     numbered = number_rows(literal_frame(spark, zip(words), "word string").repartition(5), ["word"])
     assert_same_rows(numbered, zip(sorted(words), range(1, 1000)))
 
 
 def test_top_rows_keeps_all_when_there_are_fewer(spark):
-    assert top_rows(spark.range(3), [F.desc("id")], 5, "place").collect() == [(1, 2), (2, 1), (3, 0)]
+    top = top_rows(spark.range(3), [F.desc("id")], 5, "place")
+    assert top.collect() == [(1, 2), (2, 1), (3, 0)]
 
 
 def test_sliced_window_functions_cross_slices(spark):
@@ -74,13 +75,14 @@ def test_new_ids_are_dense_and_follow_first_appearance(spark):
     sent = literal_frame(spark, [(f"n{i}", -i) for i in range(100)], "name string, seq long")
     new = [i for i in reversed(range(100)) if i != 7]
     expected = [(f"n{i}", -i, number, True) for number, i in enumerate(new, 41)]
-    assert_same_rows(assign_ids(sent, stored, ["name"], "id", "seq"), [*expected, ("n7", -7, 40, False)])
+    keyed = assign_ids(sent, stored, ["name"], "id", "seq")
+    assert_same_rows(keyed, [*expected, ("n7", -7, 40, False)])
 
 
 @pytest.mark.parametrize("width, panel_count", [(2, 3), (3, 2), (4, 2), (6, 1)])
 def test_wide_matrix_keeps_every_label_across_panels(spark, width, panel_count):
     labels = ["", "ROW", "a.b", "c`d", "e", "f"]
-    cells = [("x", label, float(place)) for place, label in enumerate(labels, 1)] + [(None, "e", 9.0)]
+    cells = [("x", label, place) for place, label in enumerate(labels, 1)] + [(None, "e", 9)]
     frame = literal_frame(spark, cells, "row string, label string, value double")
     matrix = dense_matrix(frame, "row", "label", "value", "none")
 

@@ -25,7 +25,9 @@ CHANCE = random.Random(7)
 COLUMNS = {
     "cents": [round(CHANCE.gauss(1e5, 2e4), 2) for _ in range(3000)],
     "hot value": [CHANCE.choice([5.0, CHANCE.uniform(0, 10)]) for _ in range(3000)],
-    "all magnitudes": [CHANCE.choice([-1, 0, 1]) * 10 ** CHANCE.uniform(-320, 308) for _ in range(3000)],
+    "all magnitudes": [
+        CHANCE.choice([-1, 0, 1]) * 10 ** CHANCE.uniform(-320, 308) for _ in range(3000)
+    ],
     "neighbouring doubles": [1e15 + CHANCE.randrange(900) * math.ulp(1e15) for _ in range(3000)],
     "tiny": [CHANCE.randrange(5000, 5040) * math.ulp(0) for _ in range(3000)],
 }

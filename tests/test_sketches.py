@@ -13,7 +13,8 @@ from tests.support import sql_rows
 
 def test_quartile_estimates_are_occurring_salaries_of_about_the_right_rank(spark, any_data):
     groups = defaultdict(list, {("all", "*"): []})
-    sql = f"SELECT {shared_sql.title('position')}, {shared_sql.number('salary')} FROM employee_batch"
+    columns = shared_sql.title("position"), shared_sql.number("salary")
+    sql = f"SELECT {', '.join(columns)} FROM employee_batch"
     for position, salary in sql_rows(f"{sql} ORDER BY 2", any_data):
         if salary is not None:
             groups["position", position].append(salary)
@@ -71,13 +72,15 @@ def test_frequent_values_of_the_feeds(spark, any_data):
         for column in columns:
             values = sql_rows(f"SELECT {column}::VARCHAR FROM {table}", any_data)
             counts = Counter(value for [value] in values if value is not None)
-            assert_frequent([row for row in rows if row[:2] == (table, column)], counts, 0.01, 0.0005)
+            reported = [row for row in rows if row[:2] == (table, column)]
+            assert_frequent(reported, counts, 0.01, 0.0005)
 
 
 def test_value_exactly_at_the_share_is_found_among_many_rare_ones(spark):
     sizes = {0: 3000, 1: 100_000, 2: 2300}
-    value = "CASE WHEN id % 100 = 0 THEN 0 WHEN id <= 101010 THEN 1 WHEN id > 297676 THEN 2 ELSE id END"
+    value = "if(id % 100 = 0, 0, if(id <= 101010, 1, if(id > 297676, 2, id)))"
     frame = spark.range(300_000).selectExpr(f"{value} AS value")
     counts = Counter({str(key): n for key, n in frame.groupBy("value").count().collect()})
     assert {key: counts[str(key)] for key in sizes} == sizes
-    assert_frequent(sketches.frequent_values(frame, "value", 0.01, 0.001).collect(), counts, 0.01, 0.001)
+    reported = sketches.frequent_values(frame, "value", 0.01, 0.001)
+    assert_frequent(reported.collect(), counts, 0.01, 0.001)

@@ -37,7 +37,7 @@ def test_writes_combine_in_order(table, items):
     table.upsert(items((2, None)))
     assert rows_of(table.read()) == [(1, "a"), (2, None), (3, "c"), (4, "d")]
     assert rows_of(table.read(before="middle")) == [(1, "a"), (2, "b"), (3, "c")]
-    assert rows_of(table.lookup(items((2, ""), (3, ""), (7, "")).select("id"))) == [(2, None), (3, "c")]
+    assert table.all_versions().count() == 6
 
 
 def test_a_finished_step_is_not_run_again(table, items):

@@ -103,7 +103,8 @@ def test_project_ids_never_change_and_late_rows_never_overwrite(spark, store, tm
     landing, upserts = Landing(spark, tmp_path, PROJECT_BATCH), ProjectUpserts(store)
 
     def send(*rows):
-        landing.deliver(*((seq, 1, None, name, "", "2020-01-01", None, str(seq)) for seq, name in rows))
+        sent = ((seq, 1, None, name, "", "2020-01-01", None, str(seq)) for seq, name in rows)
+        landing.deliver(*sent)
         catch_up(store, "upserts", landing.stream, upserts)
         touched = upserts.projects.read().where("source_row_seq IS NOT NULL")
         return rows_of(touched.select("project_name", "project_id", "budget"))
@@ -114,11 +115,12 @@ def test_project_ids_never_change_and_late_rows_never_overwrite(spark, store, tm
 
 
 def test_assignment_waits_until_its_employee_arrives(spark, store, tmp_path):
-    pairs, people = Landing(spark, tmp_path, ASSIGNMENT_BATCH), Landing(spark, tmp_path, EMPLOYEE_BATCH)
+    pairs, people = (Landing(spark, tmp_path, spec) for spec in (ASSIGNMENT_BATCH, EMPLOYEE_BATCH))
+    both = merge_feeds(assignments=pairs.stream, employees=people.stream)
     inserts = AssignmentInserts(store)
 
     def state():
-        catch_up(store, "inserts", merge_feeds(assignments=pairs.stream, employees=people.stream), inserts)
+        catch_up(store, "inserts", both, inserts)
         roles = inserts.assignments.read().where("employee_id = 500").select("role_on_project")
         return inserts.pairs.read().first().status, rows_of(roles)
 

@@ -11,7 +11,7 @@ from rostermill.hr.rules import FIRST_START, LAST_START
 from rostermill.hr.schema import DEPARTMENTS, EMPLOYEES
 from rostermill.plans import generation
 from rostermill.sources.store import Store
-from rostermill.sources.tables import read_table
+from rostermill.sources.tables import read_table, read_tables
 from tests.support import rows_of
 
 
@@ -29,14 +29,15 @@ def assert_uniform(values, options):
 def test_generated_employees_are_valid_and_uniform(spark, sample_data):
     generated = generation.generate_employees(spark, sample_data)
     rows = generated.collect()
-    departments = [row.department_id for row in read_table(spark, sample_data, DEPARTMENTS).collect()]
+    stored, departments = read_tables(spark, sample_data, EMPLOYEES, DEPARTMENTS)
+    department_ids = [row.department_id for row in departments.collect()]
 
     assert generated.dtypes == list(EMPLOYEES.columns.items())
-    assert len({row.employee_id for row in rows}) == read_table(spark, sample_data, EMPLOYEES).count()
+    assert len({row.employee_id for row in rows}) == len(rows) == stored.count()
     assert all(100000 <= row.employee_id <= 999999 and row.is_dirty is False for row in rows)
     assert views.cleaned(generated).where("has_any_issue").isEmpty()
     assert_uniform([row.position for row in rows], synthetic.POSITIONS)
-    assert_uniform([row.department_id for row in rows], departments)
+    assert_uniform([row.department_id for row in rows], department_ids)
     assert_uniform([row.start_date.year for row in rows], range(2015, 2025))
     assert_uniform([(row.salary - 60000) * 10 // 140001 for row in rows], range(10))
 
@@ -114,6 +115,8 @@ def test_generated_load_is_clean_and_repeatable(spark, small_data, tmp_path):
     proper_titles = {title.title() for title in synthetic.POSITIONS}
     assert all(row.is_dirty for row in rows if row.position not in proper_titles)
 
+    row_counts = Store(spark, tmp_path).report("employees_row_counts")
+    assert row_counts.read().collect() == [(0, count)]
     again = generation.generate_and_load_employees(spark, small_data, tmp_path)
     assert rows_of(again) == rows_of(loaded)
-    assert Store(spark, tmp_path).report("employees_row_counts").read().collect() == [(0, count)]
+    assert row_counts.read().collect() == [(count, count)]
