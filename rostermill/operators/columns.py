@@ -74,13 +74,13 @@ def coerce(df: DataFrame, spec: TableSpec, clamped: Sequence[str] = ()) -> DataF
     return converted.withColumns({name: clamp(F.col(name)) for name in clamped})
 
 
-def keep_computed(df: DataFrame, condition: Column) -> DataFrame:
-    """Filter on columns that are costly to compute, such as parsed text.
+def select_where(df: DataFrame, condition: Column, *columns: Column | str) -> DataFrame:
+    """Filter and project, where the condition uses columns that are costly, such as parsed text.
 
     Spark pushes a plain filter below the projection and repeats a column's whole expression at
     each mention of it. A generator that yields one row or none stays where it is put.
     """
-    return df.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
 
 
 def record(**fields: object) -> Column:

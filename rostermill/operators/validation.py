@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from rostermill.functions.numbers import INT32_MAX, INT32_MIN, outside
 from rostermill.operators.columns import (
     coerce,
-    keep_computed,
     needing_coercion,
     quoted,
     record,
+    select_where,
     stack,
     union_all,
 )
@@ -87,33 +87,36 @@ class CheckedBatch:
 
     def rows(self) -> DataFrame:
         """All rows, good or bad, in the table's types."""
-        return self._in_stored_types(self._coerced)
+        return self._coerced.select(*self._in_stored_types())
 
     def good_rows(self) -> DataFrame:
         """The rows without a fault, in the table's types."""
-        return self._in_stored_types(keep_computed(self._with_faults, ~self._any_fault()))
+        return select_where(self._with_faults, ~self._any_fault(), *self._in_stored_types())
 
     def bad_rows(self, skipping: DataFrame | None = None) -> DataFrame:
         """Each bad row once, as sent, with a ``reason`` that lists its faults: 'budget missing'.
 
         Rows whose coerced key occurs in ``skipping`` are left out.
         """
-        columns = self._spec.sent_columns
-        faults = (F.concat(F.lit(f"{name} "), f"_fault_{name}") for name in columns)
-        return self._bad_as_sent(F.concat_ws(", ", *faults).alias("reason"), skipping).distinct()
+        faults = (F.concat(F.lit(f"{name} "), f"_fault_{name}") for name in self._spec.sent_columns)
+        reason = F.concat_ws(", ", *faults).alias("reason")
+        if skipping is None:
+            return self._bad_as_sent(reason).distinct()
+        key = {f"_key_{name}": F.col(name) for name in self._spec.key}
+        coerced_key = [value.alias(name) for name, value in key.items()]
+        bad = self._bad_as_sent(reason, *coerced_key)
+        return bad.join(skipping.select(*coerced_key), list(key), "left_anti").drop(*key).distinct()
 
     def rejects(self) -> DataFrame:
         """Bad rows as sent, once per faulty ``column_name`` with its ``reason``; no copies."""
         columns = self._spec.sent_columns
         faults = stack(record(column_name=c, reason=F.col(f"_fault_{c}")) for c in columns)
-        return self._bad_as_sent(faults).where("reason IS NOT NULL").distinct()
+        bad = self._bad_as_sent(*(f"_fault_{name}" for name in columns))
+        return bad.select(*map(quoted, self._sent), faults).where("reason IS NOT NULL").distinct()
 
-    def _bad_as_sent(self, faults: Column, skipping: DataFrame | None = None) -> DataFrame:
-        bad = keep_computed(self._with_faults, self._any_fault())
-        if skipping is not None:
-            key = list(self._spec.key)
-            bad = bad.join(skipping.select(*key), key, "left_anti")
-        return bad.select(*(F.col(quoted(c)).alias(name) for name, c in self._sent.items()), faults)
+    def _bad_as_sent(self, *also: Column | str) -> DataFrame:
+        as_sent = (F.col(quoted(copy)).alias(name) for name, copy in self._sent.items())
+        return select_where(self._with_faults, self._any_fault(), *as_sent, *also)
 
     @cached_property
     def _with_faults(self) -> DataFrame:
@@ -136,11 +139,9 @@ class CheckedBatch:
     def _any_fault(self) -> Column:
         return F.coalesce(*(f"_fault_{name}" for name in self._spec.sent_columns)).isNotNull()
 
-    def _in_stored_types(self, df: DataFrame) -> DataFrame:
+    def _in_stored_types(self) -> list[Column]:
         types = self._spec.columns
-        return df.selectExpr(
-            *(
-                f"try_cast({quoted(c)} AS {types[c]}) AS {quoted(c)}" if c in types else quoted(c)
-                for c in self._sent
-            )
-        )
+        return [
+            F.col(name).try_cast(types[name]).alias(name) if name in types else F.col(quoted(name))
+            for name in self._sent
+        ]

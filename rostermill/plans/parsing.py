@@ -11,7 +11,7 @@ from rostermill.functions.numbers import INT32_MAX, INT32_MIN, clamp, outside, p
 from rostermill.hr.feeds import CLAMPED_COLUMNS
 from rostermill.hr.rules import SALARY
 from rostermill.hr.schema import EMPLOYEE_BATCH, EMPLOYEES, PROJECT_BATCH
-from rostermill.operators.columns import coerce, keep_computed, labelled_union, union_all
+from rostermill.operators.columns import coerce, labelled_union, select_where, union_all
 from rostermill.operators.date_layouts import infer_dates, parse_dates
 from rostermill.operators.joins import attach
 from rostermill.sources.scratch import materialize
@@ -37,8 +37,8 @@ def filter_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feed rows whose salary is readable but outside the valid range."""
     salary = F.col("salary")
     side = F.when(salary < SALARY.low, "low").otherwise("high").alias("side")
-    invalid = keep_computed(_with_parsed_salary(spark, data_dir), SALARY.is_invalid(salary))
-    return invalid.select("row_seq", "employee_id", "name", "position", "salary_text", salary, side)
+    columns = "row_seq", "employee_id", "name", "position", "salary_text", "salary", side
+    return select_where(_with_parsed_salary(spark, data_dir), SALARY.is_invalid(salary), *columns)
 
 
 def coerce_date(

@@ -6,7 +6,6 @@ from rostermill.plans.shared_sql import (
     FLAGS,
     PREPARED_EMPLOYEES,
     TABLE_COLUMNS,
-    cleaned,
     described_columns,
     union,
 )
@@ -23,18 +22,17 @@ COLUMN_PROFILE = union(map(described_columns, TABLE_COLUMNS))
 
 def _nulls(name: str) -> str:
     invalid = f"issue_invalid_{name}" if name in ("salary", "start_date") else "false"
+    is_filled = name in ("name", "position", "salary", "start_date")
     return f"""
     SELECT '{name}' AS column_name,
            (SELECT count(*) - count({name}) FROM employee_batch) AS nulls_sent,
            count(*) - count({name}) AS nulls_parsed,
            count(*) FILTER ({name} IS NULL OR {invalid}) AS nulls_checked,
-           (SELECT count(*) - count({name}) FROM repaired) AS nulls_cleaned
-    FROM parsed"""
+           count(*) FILTER ({name} IS NULL AND NOT {is_filled}) AS nulls_cleaned
+    FROM {FLAGGED_FEED}"""
 
 
-NULLS_BY_STAGE = f"""
-    WITH parsed AS {FLAGGED_FEED}, repaired AS {cleaned("parsed")}
-    {union(map(_nulls, TABLE_COLUMNS["employees"].split()))}"""
+NULLS_BY_STAGE = union(map(_nulls, TABLE_COLUMNS["employees"].split()))
 
 _LOAD_KEYS = {
     "department_batch": "department_name",
