@@ -24,22 +24,12 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     filesystem.deleteOnExit(location)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Sorted names of the folders in ``parent`` that a Spark write has completed."""
-    filesystem, markers = _locate(spark, join(parent, "*", "_SUCCESS"))
+def finished_folders(spark: SparkSession, parent: str, depth: int = 1) -> list[str]:
+    """Sorted names of the folders in ``parent`` with a completed Spark write at that depth."""
+    filesystem, markers = _locate(spark, join(parent, *["[^_]*"] * depth, "_SUCCESS"))
     found = filesystem.globStatus(markers) or []
-    return sorted(found[i].getPath().getParent().getName() for i in range(len(found)))
-
-
-def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A short id that changes when any of the files or folders is replaced or added to."""
-    states = []
-    for path in paths:
-        filesystem, location = _locate(spark, path)
-        status, content = filesystem.getFileStatus(location), filesystem.getContentSummary(location)
-        size = f"{content.getFileCount()}:{content.getLength()}"
-        states.append(f"{status.getPath().toString()}:{status.getModificationTime()}:{size}")
-    return short_id(*states)
+    paths = (found[i].getPath().toString() for i in range(len(found)))
+    return sorted({path.split("/")[-1 - depth] for path in paths})
 
 
 def short_id(*texts: str) -> str:

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostermill.sources import filesystem
+from rostermill.core import filesystem
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.core.parallel import for_each
+from rostermill.core.scratch import materialize
 from rostermill.hr.rules import EMPLOYEE_CLEANER
 from rostermill.hr.schema import DEPARTMENTS, EMPLOYEE_PROJECTS, EMPLOYEES, PROJECTS, STORED_TABLES
 from rostermill.operators.columns import add_absent_columns, coerce, conform
 from rostermill.operators.merging import unseen_rows
 from rostermill.operators.ordering import SlicedWindow
 from rostermill.operators.validation import CheckedBatch, mark_known
-from rostermill.session import for_each
 from rostermill.sources.loader import Loader, batch_sizes
-from rostermill.sources.scratch import materialize
 from rostermill.sources.store import Store
 
 # Only employee loads saturate oversized numbers; the other loads refuse them.

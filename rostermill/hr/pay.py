@@ -7,6 +7,8 @@ normalized after a first aggregation, once per spelling.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rostermill.core.literals import literal_frame
+from rostermill.core.scratch import materialize
 from rostermill.hr.rules import (
     EMPLOYEE_CLEANER,
     MAX_SALARY,
@@ -23,9 +25,7 @@ from rostermill.operators.joins import attach
 from rostermill.operators.ordering import top_rows
 from rostermill.operators.quantiles import group_distribution, median_of_distribution
 from rostermill.operators.summaries import dense_matrix, summarize, wide_panels
-from rostermill.sources.scratch import materialize
 from rostermill.sources.store import Store
-from rostermill.sources.tables import literal_frame
 
 TOP_POSITIONS = 12
 BAND_WIDTH = 10000

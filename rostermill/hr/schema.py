@@ -1,6 +1,6 @@
 """The stored HR tables, the feeds that are loaded into them, and two side tables."""
 
-from rostermill.sources.spec import TableSpec
+from rostermill.core.spec import TableSpec
 
 DEPARTMENTS = TableSpec(
     "departments",

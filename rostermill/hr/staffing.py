@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.core.scratch import materialize
 from rostermill.hr.pay import DISTINCT_SALARIES
 from rostermill.hr.rules import clean_label
 from rostermill.hr.views import with_clean_salary
 from rostermill.operators.intervals import overlap_counts
 from rostermill.operators.joins import attach
 from rostermill.operators.quantiles import group_distribution, median_of_distribution
-from rostermill.sources.scratch import materialize
 
 
 def staff_costs(assignments: DataFrame, employees: DataFrame, projects: DataFrame) -> DataFrame:

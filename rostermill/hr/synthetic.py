@@ -11,13 +11,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostermill.core.literals import literal_frame
 from rostermill.functions.draws import Draws
 from rostermill.hr.rules import FIRST_START, LAST_START, MAX_SALARY, MIN_SALARY
 from rostermill.hr.schema import EMPLOYEES
 from rostermill.operators.columns import conform
 from rostermill.operators.ordering import number_rows
 from rostermill.operators.sampling import mark_fraction
-from rostermill.sources.tables import literal_frame
 
 # The titles of valid employees.
 POSITIONS = (

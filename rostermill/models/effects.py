@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.core.scratch import materialize
 from rostermill.functions.draws import Draws
 from rostermill.operators.columns import union_all
 from rostermill.operators.joins import join_null_safe
-from rostermill.sources.scratch import materialize
 
 FOLDS = 5
 # The ``held_out`` value of the model that is trained on every fold.

@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.operators.columns import record
-from rostermill.sources.scratch import materialize
+from rostermill.core.scratch import materialize
 
 Point = tuple[float, float]
 
@@ -27,7 +26,7 @@ def nearest_centre(x: Column, y: Column, centres: Sequence[Point]) -> Column:
     if not centres:
         return F.lit(None).cast("int")
     ordered = sorted(centres)
-    distances = F.array(*(_squared_distance(x, y, centre) for centre in ordered))
+    distances = _squared_distances(x, y, ordered)
     numbers = F.lit([centres.index(centre) for centre in ordered])
     return numbers[F.array_position(distances, F.array_min(distances)) - 1]
 
@@ -57,27 +56,26 @@ def _mean(axis: str) -> Column:
     return F.round(F.sum(F.col("weight") * F.col(axis)) / F.sum("weight"), _DECIMALS)
 
 
-def _squared_distance(x: Column, y: Column, centre: Point) -> Column:
-    across, up = x - centre[0], y - centre[1]
-    return across * across + up * up
+def _squared_distances(x: Column, y: Column, centres: Sequence[Point]) -> Column:
+    offsets = ((x - centre_x, y - centre_y) for centre_x, centre_y in centres)
+    return F.array(*(across * across + up * up for across, up in offsets))
 
 
 def _settle(points: DataFrame, centres: list[Point], k: int, tolerance: float) -> list[Point]:
     """Lloyd's algorithm. Each step is one aggregation that returns a row per cluster."""
-    x, y = F.col("x"), F.col("y")
     while True:
-        centres = sorted(centres)
-        distances = F.array(*(_squared_distance(x, y, centre) for centre in centres))
-        measured = points.withColumn("distances", distances)
-        placed = measured.withColumn("gap", F.array_min("distances"))
-        clusters = placed.groupBy(F.expr("array_position(distances, gap) - 1 AS number")).agg(
-            F.struct(_mean("x"), _mean("y")).alias("mean"),
-            F.max(record(gap=F.col("gap"), x=x, y=y)).alias("farthest"),
-            F.expr("min(x) < max(x) OR min(y) < max(y) AS divisible"),
-        ).collect()
-        outliers = [cluster.farthest for cluster in clusters if cluster.divisible]
-        added = [max(outliers)[1:]] if outliers and len(clusters) < k else []
-        moves = sorted((tuple(cluster.mean), centres[cluster.number]) for cluster in clusters)
+        number = nearest_centre(F.col("x"), F.col("y"), centres)
+        clusters = points.groupBy(number).agg(_mean("x"), _mean("y")).collect()
+        moves = sorted(((x, y), centres[number]) for number, x, y in clusters)
+        centres = [mean for mean, _ in moves]
+        added = _farthest(points, centres) if len(centres) < k else []
         if not added and all(math.dist(*move) <= tolerance for move in moves):
             return [centre for _, centre in moves]
-        centres = [mean for mean, _ in moves] + added
+        centres += added
+
+
+def _farthest(points: DataFrame, centres: Sequence[Point]) -> list[Point]:
+    """The point that is farthest from all centres, unless every point is at one."""
+    gap = F.sqrt(F.array_min(_squared_distances(F.col("x"), F.col("y"), centres)))
+    apart = points.where(gap > 10.0**-_DECIMALS).orderBy(gap.desc(), "x", "y")
+    return [(point.x, point.y) for point in apart.take(1)]

@@ -13,10 +13,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.core.literals import literal_frame
+from rostermill.core.parallel import concurrently
+from rostermill.core.scratch import materialize
 from rostermill.operators.joins import attach
-from rostermill.session import concurrently
-from rostermill.sources.scratch import materialize
-from rostermill.sources.tables import literal_frame
 
 # Up to this many levels of b, the system is a small matrix that is solved directly.
 MAX_DIRECT_LEVELS = 512

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from rostermill.core.parallel import for_each
+from rostermill.core.scratch import materialize
 from rostermill.functions.dates import to_date
 from rostermill.functions.numbers import INT32_MAX, INT32_MIN, nan_to_null, outside, to_number
 from rostermill.functions.text import normalize_title
@@ -27,8 +29,6 @@ from rostermill.operators.quantiles import (
     group_distribution,
     median_of_distribution,
 )
-from rostermill.session import for_each
-from rostermill.sources.scratch import materialize
 
 ISSUE_PREFIX = "issue_"
 ANY_ISSUE = "has_any_issue"

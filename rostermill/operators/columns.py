@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType
 
+from rostermill.core.spec import TableSpec
 from rostermill.functions.dates import to_date
 from rostermill.functions.numbers import clamp, nan_to_null, to_number
-from rostermill.sources.spec import TableSpec
 
 
 def quoted(name: str) -> str:

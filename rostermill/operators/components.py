@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.core.scratch import materialize
 from rostermill.functions.draws import Draws
 from rostermill.operators.joins import attach
-from rostermill.sources.scratch import materialize
 
 
 def linked_groups(df: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:

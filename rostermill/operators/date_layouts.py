@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.core.scratch import materialize
 from rostermill.functions.dates import TRAILING_TIME, parse_date_as
 from rostermill.functions.text import strip
 from rostermill.operators.columns import record
 from rostermill.operators.joins import attach
-from rostermill.sources.scratch import materialize
 
 # Field orders, in order of preference when the votes do not decide.
 FIELD_ORDERS = ("yMd", "Mdy", "dMy")

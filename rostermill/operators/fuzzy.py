@@ -8,7 +8,7 @@ VLDB 2011). Joining on pieces therefore finds every match without comparing all
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.sources.scratch import materialize
+from rostermill.core.scratch import materialize
 
 _PIECE_KEY = ["_length", "_piece_no", "_piece"]
 

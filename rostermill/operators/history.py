@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.core.scratch import materialize
 from rostermill.operators.ordering import SlicedWindow
-from rostermill.sources.scratch import materialize
 
 
 def versions(df: DataFrame, key: Sequence[str], order: str, tracked: Sequence[str]) -> DataFrame:

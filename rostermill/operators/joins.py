@@ -1,11 +1,36 @@
-"""Joining per-group summaries back to the rows they describe."""
+"""Joins that stay cheap when one side is huge or one key is hot."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.sources.scratch import materialize
+from rostermill.core.scratch import materialize
+
+# Up to this many rows, the 8-byte hashes of a batch's keys may be broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
+# A table below this size is cheap to shuffle, and not worth narrowing down first.
+LARGE_TABLE_BYTES = 256 * 2**20
+
+
+def is_large(df: DataFrame) -> bool:
+    """Whether Spark's estimate of the size, which costs no job, is that of a large table."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= LARGE_TABLE_BYTES
+
+
+def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """``stored`` without some or all of the rows that match none of ``keys``.
+
+    Outer and anti joins cannot broadcast their left side, so even a tiny batch would make them
+    shuffle the whole stored table. If the batch is counted and found small, hashes of its keys are
+    broadcast instead and the table is only scanned. Otherwise the table is returned as it is.
+    """
+    if not is_large(stored) or keys.count() > MAX_BROADCAST_KEYS:
+        return stored
+    key_hash = F.xxhash64(*(F.col(c).try_cast(stored.schema[c].dataType) for c in keys.columns))
+    hashes = F.broadcast(keys.select(key_hash.alias("_hash")))
+    return stored.join(hashes, key_hash == F.col("_hash"), "left_semi")
 
 
 def join_null_safe(

@@ -9,8 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.core.scratch import materialize
+from rostermill.operators.joins import narrowed
 from rostermill.operators.ordering import number_rows
-from rostermill.sources.scratch import materialize
 
 
 def _one_per_key(
@@ -33,7 +34,8 @@ def last_per_key(df: DataFrame, key: Sequence[str], order: str, *also: Column) -
 
 def unseen_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """What an insert-only load adds: the first row of every key that is not stored."""
-    return first_per_key(batch, key, order).join(stored.select(*key), list(key), "left_anti")
+    stored_keys = narrowed(stored, batch.select(*key)).select(*key)
+    return first_per_key(batch, key, order).join(stored_keys, list(key), "left_anti")
 
 
 def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

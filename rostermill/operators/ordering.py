@@ -12,9 +12,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rostermill.core.literals import literal_frame
+from rostermill.core.scratch import materialize
 from rostermill.operators.joins import join_null_safe
-from rostermill.sources.scratch import materialize
-from rostermill.sources.tables import literal_frame
 
 # monotonically_increasing_id keeps the position within the partition in its low 33 bits.
 _POSITION_MASK = 2**33 - 1

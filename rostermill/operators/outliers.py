@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.core.scratch import materialize
 from rostermill.operators.columns import union_all
 from rostermill.operators.joins import join_null_safe
-from rostermill.sources.scratch import materialize
 
 
 def clip_outliers(

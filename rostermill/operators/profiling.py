@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType
 
+from rostermill.core.literals import literal_frame
 from rostermill.operators.cleaning import issue_columns
 from rostermill.operators.columns import normalize_nulls, quoted, record, stack, union_all
 from rostermill.operators.imputation import commonest
 from rostermill.operators.quantiles import exact_quantiles
-from rostermill.sources.tables import literal_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 

@@ -8,13 +8,14 @@ value first.
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from rostermill.operators.columns import quoted, record
+from rostermill.operators.columns import quoted, record, stack
 from rostermill.operators.joins import attach
 from rostermill.operators.ordering import SlicedWindow
 
@@ -55,9 +56,13 @@ class _Span(NamedTuple):
         return F.rint(value / 2.0 ** math.ceil(math.log2(width)))
 
 
-def _histograms(keyed: DataFrame, offsets: Sequence[int]) -> list[_Span]:
-    """Count ``value`` by ``histogram`` and ``bucket``; histogram i starts at rank offsets[i]."""
-    buckets = keyed.groupBy("histogram", "column", "bucket").agg(
+def _histograms(df: DataFrame, entries: Iterable[Column], offsets: Sequence[int]) -> list[_Span]:
+    """Count the entries ``(histogram, column, bucket, value)`` that each row yields.
+
+    Histogram i starts at rank ``offsets[i]``. Entries without a value are left out.
+    """
+    present = df.select(stack(entries)).where("value IS NOT NULL AND NOT isnan(value)")
+    buckets = present.groupBy("histogram", "column", "bucket").agg(
         F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")
     )
     ranks, spans = list(offsets), []
@@ -67,26 +72,26 @@ def _histograms(keyed: DataFrame, offsets: Sequence[int]) -> list[_Span]:
     return spans
 
 
-def _split_by_magnitude(values: DataFrame, column_count: int) -> list[_Span]:
+def _split_by_magnitude(df: DataFrame, values: Sequence[Column]) -> list[_Span]:
     """The first pass: logarithmic buckets need no known range and shrug off outliers."""
-    number = F.col("value").cast("double")
-    smallest_exponent = math.log2(math.ulp(0)) - 1
-    magnitude = F.rint((F.log2(F.abs(number)) - smallest_exponent) * BUCKETS_PER_DOUBLING)
-    keys = {"histogram": F.col("column"), "bucket": F.signum(number) * magnitude}
-    return _histograms(values.withColumns(keys), [0] * column_count)
-
-
-def _split_spans(values: DataFrame, spans: Sequence[_Span]) -> list[_Span]:
-    value = F.col("value")
-    keys = [
-        F.when(
-            (F.col("column") == span.column) & value.between(span.low, span.high),
-            record(histogram=i, bucket=span.bucket(value)),
-        )
-        for i, span in enumerate(spans)
-    ]
-    keyed = values.withColumn("key", F.coalesce(*keys)).where("key IS NOT NULL")
-    return _histograms(keyed.select("column", "value", "key.*"), [span.below for span in spans])
+    below_every_exponent = math.log2(math.ulp(0)) - 1
+
+    def entry(column: int, value: Column) -> Column:
+        magnitude = F.log2(F.abs(value.cast("double"))) - below_every_exponent
+        bucket = F.signum(value) * F.rint(magnitude * BUCKETS_PER_DOUBLING)
+        return record(histogram=column, column=column, bucket=bucket, value=value)
+
+    return _histograms(df, starmap(entry, enumerate(values)), [0] * len(values))
+
+
+def _split_spans(df: DataFrame, values: Sequence[Column], spans: Sequence[_Span]) -> list[_Span]:
+    """A later pass: one histogram per span, reading only the columns that still have one."""
+    options = defaultdict(list)
+    for number, span in enumerate(spans):
+        value = values[span.column]
+        entry = record(histogram=number, column=span.column, bucket=span.bucket(value), value=value)
+        options[span.column].append(F.when(value.between(span.low, span.high), entry))
+    return _histograms(df, starmap(F.coalesce, options.values()), [span.below for span in spans])
 
 
 def _values_at_ranks(
@@ -98,11 +103,8 @@ def _values_at_ranks(
     histogram, so two or three passes settle most columns. No value is shuffled.
     """
     whole = all(isinstance(df.schema[name].dataType, IntegralType) for name in columns)
-    numbers = [F.col(quoted(name)).cast("long" if whole else "double") for name in columns]
-    values = df.select(F.posexplode(F.array(*numbers)).alias("column", "value"))
-    values = values.where("value IS NOT NULL AND NOT isnan(value)")
-
-    spans = _split_by_magnitude(values, len(columns))
+    values = [F.col(quoted(name)).cast("long" if whole else "double") for name in columns]
+    spans = _split_by_magnitude(df, values)
     counts = defaultdict(int)
     for span in spans:
         counts[span.column] += span.size
@@ -117,7 +119,7 @@ def _values_at_ranks(
                 unsettled.append(span)
         if not unsettled:
             return [(counts[i], known) for i, known in enumerate(found)]
-        spans = _split_spans(values, unsettled)
+        spans = _split_spans(df, values, unsettled)
 
 
 def value_at_rank(df: DataFrame, column: str, rank: int) -> float | None:

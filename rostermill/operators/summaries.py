@@ -5,8 +5,8 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.core.parallel import concurrently
 from rostermill.operators.ordering import number_rows
-from rostermill.session import concurrently
 
 # A wide matrix with more columns than this is delivered as several panels side by side.
 COLUMNS_PER_PANEL = 1000

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.core.spec import TableSpec
 from rostermill.functions.numbers import INT32_MAX, INT32_MIN, outside
 from rostermill.operators.columns import (
     coerce,
@@ -16,8 +17,8 @@ from rostermill.operators.columns import (
     stack,
     union_all,
 )
+from rostermill.operators.joins import narrowed
 from rostermill.operators.profiling import count_where, duplicate_counts
-from rostermill.sources.spec import TableSpec
 
 MISSING = "missing"
 UNREADABLE = "unreadable"
@@ -105,7 +106,8 @@ class CheckedBatch:
         key = {f"_key_{name}": F.col(name) for name in self._spec.key}
         coerced_key = [value.alias(name) for name, value in key.items()]
         bad = self._bad_as_sent(reason, *coerced_key)
-        return bad.join(skipping.select(*coerced_key), list(key), "left_anti").drop(*key).distinct()
+        skipped = narrowed(skipping, self._coerced.select(*self._spec.key)).select(*coerced_key)
+        return bad.join(skipped, list(key), "left_anti").drop(*key).distinct()
 
     def rejects(self) -> DataFrame:
         """Bad rows as sent, once per faulty ``column_name`` with its ``reason``; no copies."""
@@ -122,7 +124,8 @@ class CheckedBatch:
     def _with_faults(self) -> DataFrame:
         marked = self._coerced
         for column, parent in self._parents.items():
-            marked = mark_known(marked, parent, column, f"_known_{column}")
+            named = narrowed(parent, self._coerced.select(column))
+            marked = mark_known(marked, named, column, f"_known_{column}")
         return marked.withColumns({f"_fault_{c}": self._fault(c) for c in self._spec.sent_columns})
 
     def _fault(self, name: str) -> Column:

@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostermill.core.filesystem import short_id
+from rostermill.core.parallel import concurrently, for_each
 from rostermill.hr import feeds, pay, quality, views
 from rostermill.hr.rules import REPORT_DATE
 from rostermill.hr.schema import DEPARTMENT_BATCH, DEPARTMENTS, EMPLOYEE_BATCH, EMPLOYEES
 from rostermill.operators import profiling
 from rostermill.operators.cleaning import ANY_ISSUE
 from rostermill.operators.merging import highest_id
-from rostermill.session import concurrently, for_each
-from rostermill.sources.filesystem import short_id
 from rostermill.sources.loader import Loader, open_loader
 from rostermill.sources.store import Store
 from rostermill.sources.tables import read_tables
@@ -31,9 +31,8 @@ def hr_end_to_end(
     written. Returns headcount, issues, pay and service per department and position.
     """
     sent = DEPARTMENT_BATCH, EMPLOYEE_BATCH
-    department_feed, employee_feed = read_tables(spark, data_dir, *sent)
     loader = open_loader(spark, data_dir, output_dir, "end-to-end", *sent)
-    _load(loader, department_feed, employee_feed)
+    _load(loader, *read_tables(spark, data_dir, *sent))
 
     # Reports are made once for each state of the two tables and each day of measurement.
     store, as_of = loader.store, as_of or date.today()

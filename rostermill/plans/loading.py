@@ -10,6 +10,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostermill.core.parallel import concurrently, for_each
+from rostermill.core.scratch import materialize
+from rostermill.core.spec import TableSpec
 from rostermill.hr import feeds
 from rostermill.hr.schema import (
     ASSIGNMENT_BATCH,
@@ -29,10 +32,7 @@ from rostermill.operators.history import versions
 from rostermill.operators.merging import assign_ids, overlay
 from rostermill.operators.profiling import column_counts
 from rostermill.operators.validation import CheckedBatch
-from rostermill.session import concurrently, for_each
 from rostermill.sources.loader import Loader, open_loader
-from rostermill.sources.scratch import materialize
-from rostermill.sources.spec import TableSpec
 from rostermill.sources.store import Store
 from rostermill.sources.tables import read_as_found, read_table, read_tables
 
@@ -83,8 +83,8 @@ def upsert_departments(
 
     A null field or a budget beyond 32 bits refuses its batch. The last accepted row of a name wins.
     """
-    feed = read_table(spark, data_dir, DEPARTMENT_BATCH)
     loader = open_loader(spark, data_dir, output_dir, "upsert", DEPARTMENT_BATCH)
+    feed = read_table(spark, data_dir, DEPARTMENT_BATCH)
     return feeds.load_departments(loader, feed)
 
 
@@ -94,8 +94,8 @@ def upsert_projects(spark: SparkSession, data_dir: str, output_dir: str | None =
     A missing, unreadable or oversized required value refuses its batch. The last accepted row of a
     name wins, and its null end date overwrites a stored one.
     """
-    feed = read_table(spark, data_dir, PROJECT_BATCH)
     loader = open_loader(spark, data_dir, output_dir, "upsert", PROJECT_BATCH)
+    feed = read_table(spark, data_dir, PROJECT_BATCH)
     return feeds.load_projects(loader, feed)
 
 
@@ -106,8 +106,8 @@ def insert_employees(
 
     A row without an id, or a new employee in an unknown department, refuses its batch.
     """
-    feed = read_table(spark, data_dir, EMPLOYEE_BATCH)
     loader = open_loader(spark, data_dir, output_dir, "insert", EMPLOYEE_BATCH)
+    feed = read_table(spark, data_dir, EMPLOYEE_BATCH)
     return feeds.load_employees(loader, feed)
 
 
@@ -115,8 +115,8 @@ def clean_and_insert_employees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean each employee batch with its own median and commonest date, then insert it."""
-    feed = read_table(spark, data_dir, EMPLOYEE_BATCH)
     loader = open_loader(spark, data_dir, output_dir, "clean-and-insert", EMPLOYEE_BATCH)
+    feed = read_table(spark, data_dir, EMPLOYEE_BATCH)
     return feeds.load_cleaned_employees(loader, feed)
 
 
@@ -124,16 +124,16 @@ def insert_assignments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Insert unseen employee and project pairs; a null or unknown id refuses its batch."""
-    feed = read_table(spark, data_dir, ASSIGNMENT_BATCH)
     loader = open_loader(spark, data_dir, output_dir, "insert", ASSIGNMENT_BATCH)
+    feed = read_table(spark, data_dir, ASSIGNMENT_BATCH)
     return feeds.load_assignments(loader, feed)
 
 
 def load_all_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all four feeds, parents first, and write one audit and one report of bad rows."""
+    loader = open_loader(spark, data_dir, output_dir, "load-all", *FEEDS)
     sent = read_tables(spark, data_dir, *FEEDS)
     departments, employees, projects, assignments = sent
-    loader = open_loader(spark, data_dir, output_dir, "load-all", *FEEDS)
 
     def load_staff() -> None:
         feeds.load_departments(loader, departments)

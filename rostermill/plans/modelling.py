@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostermill.core.parallel import concurrently
 from rostermill.hr import learning
 from rostermill.hr.rules import REPORT_DATE, SALARY, clean_label
 from rostermill.hr.schema import DEPARTMENTS, EMPLOYEES
@@ -12,7 +13,6 @@ from rostermill.operators.cleaning import ANY_ISSUE
 from rostermill.operators.outliers import clip_outliers
 from rostermill.operators.profiling import confusion_counts
 from rostermill.operators.quantiles import exact_median
-from rostermill.session import concurrently
 from rostermill.sources.store import Store
 from rostermill.sources.tables import read_table, read_tables
 

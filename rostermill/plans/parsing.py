@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostermill.core.scratch import materialize
 from rostermill.functions import text
 from rostermill.functions.dates import ISO_LAYOUT
 from rostermill.functions.numbers import INT32_MAX, INT32_MIN, clamp, outside, parse_number
@@ -14,7 +15,6 @@ from rostermill.hr.schema import EMPLOYEE_BATCH, EMPLOYEES, PROJECT_BATCH
 from rostermill.operators.columns import coerce, labelled_union, select_where, union_all
 from rostermill.operators.date_layouts import infer_dates, parse_dates
 from rostermill.operators.joins import attach
-from rostermill.sources.scratch import materialize
 from rostermill.sources.tables import read_table, read_tables
 
 DATE_LAYOUTS = (ISO_LAYOUT, "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "yyyyMMdd")

@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostermill.core.parallel import for_each
+from rostermill.core.spec import TableSpec
 from rostermill.functions.dates import utc_day
 from rostermill.hr import views
 from rostermill.hr.quality import nulls_by_stage
@@ -24,8 +26,6 @@ from rostermill.hr.schema import (
 from rostermill.operators import profiling, sketches
 from rostermill.operators.columns import labelled_union, union_all
 from rostermill.operators.summaries import distinct_labels
-from rostermill.session import for_each
-from rostermill.sources.spec import TableSpec
 from rostermill.sources.store import Store
 from rostermill.sources.tables import read_as_found, read_table, read_tables
 

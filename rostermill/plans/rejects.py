@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostermill.core.scratch import materialize
 from rostermill.hr import feeds
 from rostermill.hr.quality import dropped_corrections
 from rostermill.hr.schema import (
@@ -18,7 +19,6 @@ from rostermill.operators.columns import labelled_union
 from rostermill.operators.joins import attach
 from rostermill.operators.validation import CheckedBatch, mark_known, violation_counts
 from rostermill.sources.loader import batch_sizes
-from rostermill.sources.scratch import materialize
 from rostermill.sources.store import Store
 from rostermill.sources.tables import read_table, read_tables
 

@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rostermill.core.parallel import concurrently
 from rostermill.hr import feeds, pay, salary_summary, staffing, views
 from rostermill.hr.rules import EMPLOYEE_CLEANER, REPORT_DATE
 from rostermill.hr.schema import DEPARTMENTS, EMPLOYEE_BATCH, EMPLOYEE_PROJECTS, EMPLOYEES, PROJECTS
 from rostermill.operators.summaries import summarize
-from rostermill.session import concurrently
 from rostermill.sources.loader import open_loader
 from rostermill.sources.store import Rows, Store
 from rostermill.sources.tables import read_table, read_tables
@@ -112,8 +112,8 @@ def refresh_salary_report(
     Returns the report before and after the load. The stored employees are summarized only if no
     earlier run left a summary of exactly that state of the table.
     """
-    feed = read_table(spark, data_dir, EMPLOYEE_BATCH)
     loader = open_loader(spark, data_dir, output_dir, "insert", EMPLOYEE_BATCH)
+    feed = read_table(spark, data_dir, EMPLOYEE_BATCH)
     store, employees = loader.store, loader.store.table(EMPLOYEES)
 
     def publish(summary: Rows, state: str) -> tuple[DataFrame, DataFrame]:

@@ -1 +1 @@
-"""Reading and writing: declared tables, the output store, scratch space, exports and JDBC."""
+"""Reading and writing: data folders, the output store, loads into it, exports and JDBC."""

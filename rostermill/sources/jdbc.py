@@ -7,9 +7,9 @@ from contextlib import closing, contextmanager
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from rostermill.core.scratch import materialize, runs_in_one_process
+from rostermill.core.spec import TableSpec
 from rostermill.operators.columns import conform
-from rostermill.sources.scratch import materialize, runs_in_one_process
-from rostermill.sources.spec import TableSpec
 
 SETTINGS_PREFIX = "spark.rostermill.jdbc."
 REQUIRED_SETTINGS = ("url", "user", "password")

@@ -17,12 +17,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostermill.core.filesystem import short_id
+from rostermill.core.parallel import concurrently
+from rostermill.core.scratch import materialize
+from rostermill.core.spec import TableSpec
 from rostermill.operators.columns import labelled_union, union_all
 from rostermill.operators.merging import overlay, unseen_rows, upserted_rows
 from rostermill.operators.validation import mark_known
-from rostermill.session import concurrently
-from rostermill.sources.scratch import materialize
-from rostermill.sources.spec import TableSpec
 from rostermill.sources.store import Rows, Store
 from rostermill.sources.tables import input_id
 
@@ -65,7 +66,7 @@ class Loader:
         """What this run's load wrote as ``<table>_<kind>``."""
         name = f"{spec.name}_{kind}"
         if name not in self._written:
-            folder = self.store.report(name).folder_of(self.run_id)
+            folder = self.store.report(name).folder_of(self._step(spec))
             self._written[name] = self.store.spark.read.parquet(folder)
         return self._written[name]
 
@@ -138,9 +139,14 @@ class Loader:
         totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures)
         return union_all(facts).select(F.lit(spec.name).alias("table_name"), *totals)
 
+    def _step(self, spec: TableSpec) -> str:
+        """What a stopped run worked out is void once another run has changed the table."""
+        state = self.store.table(spec).state(before=self.run_id)
+        return f"{self.run_id}-on-{short_id(state)}"
+
     def _publish(self, spec: TableSpec, kind: str, rows: Rows) -> DataFrame:
         name = f"{spec.name}_{kind}"
-        self._written[name] = self.store.publish(name, rows, self.run_id)
+        self._written[name] = self.store.publish(name, rows, self._step(spec))
         return self._written[name]
 
     def _accepted(self, spec: TableSpec, rows: DataFrame, rejects: DataFrame) -> DataFrame:

@@ -16,12 +16,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostermill.core import filesystem
+from rostermill.core.literals import empty_frame
+from rostermill.core.scratch import new_folder
+from rostermill.core.spec import TableSpec
 from rostermill.operators.columns import conform
 from rostermill.operators.merging import last_per_key, overlay
-from rostermill.sources import filesystem
-from rostermill.sources.scratch import new_folder
-from rostermill.sources.spec import TableSpec
-from rostermill.sources.tables import empty_frame, read_table, table_path
+from rostermill.sources.tables import read_table, table_path
 
 # Rows to write, or a function that makes them and is not called if the step is already done.
 Rows = DataFrame | Callable[[], DataFrame]
@@ -64,6 +65,8 @@ class Table:
         rows = self._scan([part for part in parts if part.kind != "upsert"])
         if not upserts:
             return rows
+        if self.spec is None:
+            raise ValueError(f"{self.path} holds upserts, so open it with Store.table and its key")
         changes = self._scan(upserts)
         if len(upserts) > 1:
             folder = F.substring_index(F.col("_metadata.file_path"), "/", -2)
@@ -125,7 +128,7 @@ class Table:
             return read_table(self.spark, self._base_dir, self.spec)
         if self.spec is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return empty_frame(self.spark, self.spec)
+        return empty_frame(self.spark, self.spec.ddl)
 
     def _parts(self) -> list[_Part]:
         parts = []
@@ -177,10 +180,16 @@ class Store:
         self.base_dir = base_dir
         self._tables: dict[tuple[str, str], Table] = {}
 
+    def names(self) -> list[str]:
+        """The tables and reports that have been written."""
+        return filesystem.finished_folders(self.spark, self.root, depth=2)
+
     def table(self, spec: TableSpec) -> Table:
+        """A declared table, which is read and written under its schema."""
         return self._tables.setdefault((spec.name, spec.ddl), Table(self, spec.name, spec))
 
     def report(self, name: str) -> Table:
+        """A table without a declaration."""
         return Table(self, name)
 
     def publish(self, name: str, rows: Rows, step: str | None = None) -> DataFrame:

@@ -1,17 +1,13 @@
-"""Reading declared tables from a data folder, and small frames of constants."""
+"""Reading declared tables from a data folder."""
 
-import json
-from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
+from rostermill.core import filesystem
+from rostermill.core.parallel import for_each
+from rostermill.core.spec import TableSpec
 from rostermill.operators.columns import add_absent_columns, conform
-from rostermill.session import for_each
-from rostermill.sources import filesystem
-from rostermill.sources.spec import TableSpec
 
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
@@ -38,20 +34,11 @@ def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
 
 
 def input_id(spark: SparkSession, data_dir: str, *specs: TableSpec) -> str:
-    """An id of the tables' present files, which tells a repeated run from a new delivery."""
-    return filesystem.fingerprint(spark, *(table_path(data_dir, spec) for spec in specs))
+    """An id of the tables' present files, which tells a repeated run from a new delivery.
 
-
-def literal_frame(
-    spark: SparkSession, rows: Iterable[Sequence[object]], schema: str | StructType
-) -> DataFrame:
-    """A few constant rows. ``createDataFrame`` would start Python workers to produce them."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows], default=str)
-    parsed = F.from_json(F.lit(records), ArrayType(struct), {"mode": "FAILFAST"})
-    return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
-
-
-def empty_frame(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    """A declared table without rows, which the optimizer removes from joins and unions."""
-    return literal_frame(spark, [], spec.ddl).limit(0)
+    Take it before reading them. A file that lands in between then belongs to the next id too.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([table_path(data_dir, spec) for spec in specs])
+    [digest] = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+    return filesystem.short_id(str(digest))

@@ -13,17 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rostermill.core import filesystem
+from rostermill.core.spec import TableSpec
 from rostermill.operators.columns import union_all
-from rostermill.sources import filesystem
-from rostermill.sources.spec import TableSpec
+from rostermill.operators.joins import is_large, narrowed
 from rostermill.sources.store import Store, Table
 from rostermill.sources.tables import input_id, read_table, table_path
 
 DEFAULT_INCREMENTS = 3
 
-# Up to this many rows, the 8-byte hashes of an increment's keys are broadcast.
-MAX_BROADCAST_KEYS = 500_000
-
 
 @dataclass(frozen=True)
 class FeedStream:
@@ -43,28 +41,17 @@ class Increment:
 
     rows: DataFrame
     step: str
-    size: int
-    first_seq: int | None
-    last_seq: int | None
-
-    def narrow(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        """Drop stored rows that cannot match ``keys``, which has at most a row per arrived row.
-
-        A small increment broadcasts hashes of its keys, so that a large table is scanned but not
-        shuffled. A large one leaves the table whole, for the join that follows to shuffle.
-        """
-        if self.size > MAX_BROADCAST_KEYS:
-            return stored
-        key_hash = F.xxhash64(*keys.columns)
-        hashes = F.broadcast(keys.select(key_hash.alias("_hash")))
-        return stored.join(hashes, key_hash == F.col("_hash"), "left_semi")
 
     def append_once(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append and return those of ``rows`` whose ``row_seq`` no earlier increment brought."""
-        # Rows arrive roughly in order, so this filter skips most of the older files.
-        in_range = F.col("row_seq").between(self.first_seq, self.last_seq)
-        seen = table.read(before=self.step).where(in_range).select("row_seq")
-        return table.append(rows.distinct().join(seen, "row_seq", "left_anti"), self.step)
+        seen = table.read(before=self.step)
+        if is_large(seen):
+            # Rows arrive roughly in order, so this filter skips most of the older files.
+            first, last = self.rows.agg(F.min("row_seq"), F.max("row_seq")).first()
+            in_range = seen.where(F.col("row_seq").between(first, last))
+            seen = narrowed(in_range, self.rows.select("row_seq"))
+        fresh = rows.distinct().join(seen.select("row_seq"), "row_seq", "left_anti")
+        return table.append(fresh, self.step)
 
 
 Handler = Callable[[Increment], None]
@@ -75,7 +62,7 @@ def watch_feed(
 ) -> FeedStream:
     """Stream the Parquet files that are in a folder, and those that land there later."""
     reader = spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", files_per_increment)
-    return FeedStream(reader.parquet(folder), (folder,))
+    return FeedStream(reader.parquet(folder, recursiveFileLookup=True), (folder,))
 
 
 def replay_feed(
@@ -85,16 +72,14 @@ def replay_feed(
 
     A feed with too few files for that is first copied, unchanged, into smaller files.
     """
-    spark = store.spark
-    feed, folder = read_table(spark, data_dir, spec), table_path(data_dir, spec)
-    files = feed.inputFiles()
-    if len(files) < max(increments, 2):
-        copy = store.report(f"_{spec.name}_pieces")
-        step = input_id(spark, data_dir, spec)
-        rows_per_file = math.ceil(feed.count() / increments)
-        files = copy.replace(feed, step, maxRecordsPerFile=rows_per_file).inputFiles()
-        folder = copy.folder_of(step)
-    return watch_feed(spark, folder, spec, max(round(len(files) / increments), 1))
+    spark, folder = store.spark, table_path(data_dir, spec)
+    version = input_id(spark, data_dir, spec)
+    feed = read_table(spark, data_dir, spec)
+    if len(feed.inputFiles()) < max(increments, 2):
+        pieces = store.report(f"_{spec.name}_pieces")
+        feed = pieces.replace(feed, version, maxRecordsPerFile=math.ceil(feed.count() / increments))
+        folder = pieces.folder_of(version)
+    return watch_feed(spark, folder, spec, max(round(len(feed.inputFiles()) / increments), 1))
 
 
 def merge_feeds(**streams: FeedStream) -> FeedStream:
@@ -119,8 +104,7 @@ def start(
         query_id = context.getLocalProperty("sql.streaming.queryId")
         # This session is the query's own copy, so the caller's settings stay as they are.
         rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
-        extent = rows.agg(F.count("*"), F.min("row_seq"), F.max("row_seq")).first()
-        handler(Increment(rows, f"{query_id}-{number}", *extent))
+        handler(Increment(rows, f"{query_id}-{number}"))
 
     checkpoint = f"{name}-{filesystem.short_id(*stream.folders)}"
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

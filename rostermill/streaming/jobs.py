@@ -8,9 +8,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rostermill.core.parallel import for_each
 from rostermill.hr.rules import REPORT_DATE
 from rostermill.hr.schema import ASSIGNMENT_BATCH, EMPLOYEE_BATCH, PROJECT_BATCH
-from rostermill.session import for_each
 from rostermill.sources.store import Store
 from rostermill.streaming.increments import catch_up, merge_feeds, replay_feed
 from rostermill.streaming.loads import AssignmentInserts, EmployeeInserts, ProjectUpserts

@@ -10,6 +10,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.core.parallel import concurrently
+from rostermill.core.spec import TableSpec
 from rostermill.hr.feeds import check_employees, employee_rejects
 from rostermill.hr.schema import (
     ASSIGNMENT_BATCH,
@@ -21,10 +23,9 @@ from rostermill.hr.schema import (
     PROJECTS,
 )
 from rostermill.operators.columns import union_all
+from rostermill.operators.joins import narrowed
 from rostermill.operators.merging import assign_ids, first_per_key, highest_id, last_per_key
 from rostermill.operators.validation import CheckedBatch, mark_known
-from rostermill.session import concurrently
-from rostermill.sources.spec import TableSpec
 from rostermill.sources.store import Store, Table
 from rostermill.streaming.increments import Increment
 
@@ -74,7 +75,7 @@ class EmployeeInserts:
         key = EMPLOYEES.key
         checked = check_employees(increment.rows, self.store.table(DEPARTMENTS).read())
         stored = self.employees.all_versions(before=increment.step)
-        held = increment.narrow(stored, checked.rows().select(*key))
+        held = narrowed(stored, checked.rows().select(*key))
         rejects = employee_rejects(checked, held.where(F.isnull(SEQ)))
         earliest = first_per_key(_offers(checked, EMPLOYEES), key, SEQ)
         changes = _unless_held(earliest, held, key, _HELD_EARLIER)
@@ -97,7 +98,7 @@ class ProjectUpserts:
         name = PROJECTS.unique
         checked = CheckedBatch(increment.rows, PROJECTS)
         stored = self.projects.all_versions(before=increment.step)
-        held = increment.narrow(stored, increment.rows.select(*name))
+        held = narrowed(stored, increment.rows.select(*name))
         latest = last_per_key(_offers(checked, PROJECTS), name, SEQ, F.min(SEQ).alias("first_seq"))
         newer = _unless_held(latest, held, name, f"held_seq >= {SEQ}")
 
@@ -146,7 +147,7 @@ class AssignmentInserts:
 
     def _record_arrivals(self, increment: Increment) -> DataFrame:
         ids = increment.rows.where("feed = 'employees'").select("employee_id").dropna()
-        seen = increment.narrow(self.arrived.read(before=increment.step), ids)
+        seen = narrowed(self.arrived.read(before=increment.step), ids)
         unseen = ids.distinct().join(seen, "employee_id", "left_anti")
         return self.arrived.append(unseen, increment.step)
 
@@ -157,7 +158,7 @@ class AssignmentInserts:
         key = EMPLOYEE_PROJECTS.key
         tracked = self.pairs.all_versions(before=increment.step)
         older = self.assignments.all_versions(before=increment.step).where(F.isnull(SEQ))
-        held = increment.narrow(union_all([older, tracked]), checked.rows().select(*key))
+        held = narrowed(union_all([older, tracked]), checked.rows().select(*key))
 
         freed = tracked.where("status = 'waiting'").join(newcomers, "employee_id", "left_semi")
         offers = union_all([_offers(checked, EMPLOYEE_PROJECTS), freed])
@@ -167,6 +168,6 @@ class AssignmentInserts:
     def _with_status(self, increment: Increment, pairs: DataFrame) -> DataFrame:
         people = increment.rows.select("employee_id")
         for name, table in (("stored", self.store.table(EMPLOYEES)), ("arrived", self.arrived)):
-            pairs = mark_known(pairs, increment.narrow(table.read(), people), "employee_id", name)
+            pairs = mark_known(pairs, narrowed(table.read(), people), "employee_id", name)
         status = F.when(F.col("stored"), "inserted").when(F.col("arrived"), "released")
         return pairs.withColumn("status", status.otherwise("waiting"))

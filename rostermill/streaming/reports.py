@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.core.literals import literal_frame
+from rostermill.core.spec import TableSpec
 from rostermill.functions.dates import utc_day
 from rostermill.hr.quality import FAULT_KINDS, feed_faults, has_fault
 from rostermill.hr.rules import EMPLOYEE_CLEANER, clean_label
@@ -13,10 +15,9 @@ from rostermill.hr.views import featured
 from rostermill.operators.cleaning import Fitted
 from rostermill.operators.columns import conform
 from rostermill.operators.imputation import NothingToImputeFrom
+from rostermill.operators.joins import narrowed
 from rostermill.operators.merging import last_per_key
-from rostermill.sources.spec import TableSpec
 from rostermill.sources.store import Store
-from rostermill.sources.tables import literal_frame
 from rostermill.streaming.increments import Increment
 
 FITTED_STATISTICS = TableSpec(
@@ -132,7 +133,7 @@ class LiveSalaries:
         step, key = increment.step, list(CURRENT_RECORDS.key)
         sent = increment.rows.select("row_seq", *key, "position", "salary", "department_id")
         latest = self._as_records(last_per_key(sent.dropna(subset=key), key, "row_seq"))
-        held = increment.narrow(self.records.all_versions(before=step), sent.select(*key))
+        held = narrowed(self.records.all_versions(before=step), sent.select(*key))
         holders = held.selectExpr("employee_id AS held_id", "row_seq AS held_seq")
         superseded = F.expr("held_id = employee_id AND held_seq >= row_seq")
         newer = latest.join(holders, superseded, "left_anti")

@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from rostermill.core.spec import TableSpec
 from rostermill.hr.schema import ALL_TABLES
-from rostermill.sources.spec import TableSpec
 from rostermill.sources.store import Store
 
 _ARROW_TYPES = {
@@ -71,8 +71,8 @@ def assert_same_stores(spark: SparkSession, root: Path, expected_root: Path) ->
     """Both folders hold the same tables and reports with the same rows."""
 
     def contents(folder: Path) -> dict[str, list[tuple]]:
-        names = (table.name for table in folder.iterdir() if not table.name.startswith("_"))
-        return {name: rows_of(Store(spark, folder).report(name).all_versions()) for name in names}
+        store = Store(spark, folder)
+        return {name: rows_of(store.report(name).read()) for name in store.names()}
 
     found, expected = contents(root), contents(expected_root)
     assert found.keys() == expected.keys(), f"found {sorted(found)}, expected {sorted(expected)}"

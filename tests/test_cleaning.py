@@ -5,6 +5,7 @@ from math import inf, nan
 
 import pytest
 
+from rostermill.core.literals import literal_frame
 from rostermill.hr import views
 from rostermill.hr.rules import EMPLOYEE_CLEANER, ISSUE_FLAGS, REPORT_DATE
 from rostermill.hr.schema import EMPLOYEES
@@ -12,7 +13,7 @@ from rostermill.operators.cleaning import Cleaner, DateRule, Impute, NumberRule,
 from rostermill.operators.imputation import NothingToImputeFrom, impute_median
 from rostermill.operators.scaling import scale_min_max
 from rostermill.plans import cleaning, reports
-from rostermill.sources.tables import literal_frame, read_table
+from rostermill.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of, write_data
 
 STAFF = [

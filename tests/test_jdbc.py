@@ -3,10 +3,10 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from rostermill.core.literals import literal_frame
+from rostermill.core.spec import TableSpec
 from rostermill.plans.reading import jdbc_roundtrip
 from rostermill.sources.jdbc import Database, open_database
-from rostermill.sources.spec import TableSpec
-from rostermill.sources.tables import literal_frame
 from tests.support import assert_same_rows
 
 ITEMS = TableSpec("items", {"id": "bigint", "size": "int", "label": "string"}, key=("id",))

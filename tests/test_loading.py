@@ -1,6 +1,7 @@
 """What loads write, and how they behave when repeated, stopped or given a broken feed."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 
@@ -16,7 +17,7 @@ from rostermill.hr.schema import (
 from rostermill.plans import loading, reports
 from rostermill.plans.end_to_end import hr_end_to_end
 from rostermill.sources.loader import Loader
-from rostermill.sources.store import Store
+from rostermill.sources.store import Store, Table
 from rostermill.sources.tables import read_table, read_tables
 from tests import awkward
 from tests.support import assert_same_rows, assert_same_stores, rows_of, write_data, write_file
@@ -43,6 +44,8 @@ def test_employee_load_writes_table_rejects_and_counts(spark, awkward_data, tmp_
     result = loading.insert_employees(spark, awkward_data, tmp_path)
     store = Store(spark, tmp_path)
 
+    kinds = ["", "_changes", "_refused_batches", "_rejects", "_row_counts"]
+    assert store.names() == [f"employees{kind}" for kind in kinds]
     written = store.report("employees").read()
     assert written.dtypes == list(EMPLOYEES.columns.items())
     assert rows_of(written) == rows_of(result.drop("source_row_seq"))
@@ -82,6 +85,20 @@ def test_new_delivery_loads_on_top_of_the_last_one(spark, tmp_path):
     assert rows_of(loaded) == [(500, 70000, None), (501, 80000, 3)]
 
 
+def test_stopped_load_is_worked_out_anew_if_another_got_in_first(spark, tmp_path, monkeypatch):
+    def data(name, *rows):
+        return write_data(tmp_path / name, departments=awkward.DEPARTMENTS, employee_batch=rows)
+
+    stopped = data("stopped", hire(1, 500, "70000"), hire(2, 501, "70000"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", Mock(side_effect=InterruptedError))
+        loading.insert_employees(spark, stopped, tmp_path / "out")
+    loading.insert_employees(spark, data("other", hire(3, 500, "80000")), tmp_path / "out")
+
+    resumed = loading.insert_employees(spark, stopped, tmp_path / "out")
+    assert rows_of(resumed.select("employee_id", "salary")) == [(500, 80000), (501, 70000)]
+
+
 def test_starter_departments_get_the_first_ids(spark, tmp_path):
     loading.seed_departments(spark, tmp_path / "nothing", tmp_path / "out")
     stored = Store(spark, tmp_path / "out").table(DEPARTMENTS).read()

@@ -7,13 +7,13 @@ from itertools import product
 
 import pytest
 
+from rostermill.core.literals import literal_frame
 from rostermill.operators.components import linked_groups
 from rostermill.operators.date_layouts import infer_dates
 from rostermill.operators.fuzzy import near_matches
 from rostermill.operators.intervals import overlap_counts
 from rostermill.operators.outliers import clip_outliers
 from rostermill.plans.parsing import coerce_date, infer_date_layouts
-from rostermill.sources.tables import literal_frame
 from tests.support import assert_same_rows
 
 

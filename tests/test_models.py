@@ -9,13 +9,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rostermill.core.literals import literal_frame
 from rostermill.hr import learning
 from rostermill.hr.schema import EMPLOYEES
 from rostermill.models.kmeans import fit_centres, nearest_centre
 from rostermill.models.two_way import MAX_DIRECT_LEVELS, fit_two_way
 from rostermill.plans import modelling, shared_sql
 from rostermill.sources.store import Store
-from rostermill.sources.tables import literal_frame, read_table
+from rostermill.sources.tables import read_table
 from tests.support import connect, rows_of, sql_rows
 
 CHANCE = random.Random(9)

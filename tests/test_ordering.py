@@ -6,11 +6,11 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from rostermill.core.literals import literal_frame
 from rostermill.operators.history import versions
 from rostermill.operators.merging import assign_ids
 from rostermill.operators.ordering import SlicedWindow, number_rows, top_rows
 from rostermill.operators.summaries import dense_matrix, wide_panels
-from rostermill.sources.tables import literal_frame
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rostermill.core.literals import literal_frame
 from rostermill.operators import quantiles
 from rostermill.operators.quantiles import (
     exact_quantiles,
@@ -17,7 +18,6 @@ from rostermill.operators.quantiles import (
     value_at_rank,
 )
 from rostermill.operators.sampling import mark_fraction
-from rostermill.sources.tables import literal_frame
 from tests.support import rows_of
 
 SHARES = [0, 0.01, 0.25, 0.5, 0.75, 1]

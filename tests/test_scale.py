@@ -6,9 +6,19 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rostermill.operators.joins import attach
-from rostermill.plans import cleaning, generation, modelling, parsing, profiling, reading, reports
-from rostermill.streaming import increments, jobs, jobs_sql
+from rostermill.operators import joins
+from rostermill.plans import (
+    cleaning,
+    generation,
+    loading,
+    loading_sql,
+    modelling,
+    parsing,
+    profiling,
+    reading,
+    reports,
+)
+from rostermill.streaming import jobs, jobs_sql
 from tests.support import assert_matches_sql, assert_scalable, physical_plan
 
 
@@ -74,23 +84,27 @@ def test_hot_group_is_split_when_its_summary_cannot_be_broadcast(spark, configur
     rows = spark.range(150_000, numPartitions=16).selectExpr(
         "if(id % 3 = 0, NULL, id % 1000) AS key", "md5(string(id)) AS payload"
     )
-    joined = attach(rows, rows.groupBy("key").count(), ["key"])
+    joined = joins.attach(rows, rows.groupBy("key").count(), ["key"])
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("count"), F.max("payload"))
     sizes = [size for _, size, _ in per_task.collect()]
     assert sum(sizes) == 150_000 and max(sizes) < 15_000
 
 
-@pytest.mark.parametrize(
-    "job, sql",
-    [
-        (jobs.stream_insert_assignments, jobs_sql.STREAMED_ASSIGNMENTS),
-        (jobs.stream_salary_by_department_position, jobs_sql.CURRENT_SALARY_CELLS),
-    ],
-    ids=["assignments", "salaries"],
-)
-def test_large_increments_broadcast_nothing(
-    spark, awkward_data, many_partitions, plans, monkeypatch, job, sql
+LOADS = {
+    loading.load_all_tables: loading_sql.LOAD_AUDIT,
+    jobs.stream_insert_employees: jobs_sql.STREAMED_EMPLOYEES,
+    jobs.stream_insert_assignments: jobs_sql.STREAMED_ASSIGNMENTS,
+    jobs.stream_daily_issue_counts: jobs_sql.DAILY_FAULT_COUNTS,
+    jobs.stream_salary_by_department_position: jobs_sql.CURRENT_SALARY_CELLS,
+}
+
+
+@pytest.mark.parametrize("small_feed", [True, False], ids=["small feed", "large feed"])
+@pytest.mark.parametrize("job", LOADS, ids=lambda job: job.__name__)
+def test_load_into_large_tables_broadcasts_only_a_small_feeds_keys(
+    spark, awkward_data, plans, monkeypatch, job, small_feed
 ):
-    monkeypatch.setattr(increments, "MAX_BROADCAST_KEYS", 0)
-    assert_matches_sql(job(spark, awkward_data), sql, awkward_data)
-    assert not any("Broadcast" in plan for plan in plans)
+    monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 100 if small_feed else -1)
+    assert_matches_sql(job(spark, awkward_data), LOADS[job], awkward_data)
+    assert any("BroadcastHashJoin [xxhash64" in plan for plan in plans) == small_feed

@@ -8,12 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rostermill.core.literals import literal_frame
+from rostermill.core.scratch import materialize, new_folder
+from rostermill.core.spec import TableSpec
 from rostermill.plans.reading import export_projects_in_key_order, join_departments
 from rostermill.sources import store as store_module
-from rostermill.sources.scratch import materialize, new_folder
-from rostermill.sources.spec import TableSpec
 from rostermill.sources.store import Store
-from rostermill.sources.tables import literal_frame
 from tests.support import rows_of, write_file
 
 ITEMS = TableSpec("items", {"id": "bigint", "label": "string"}, key=("id",))
