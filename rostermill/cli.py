@@ -84,8 +84,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     result = job(spark, given.data_dir, **options)
-    if given.output:
-        Store(spark, given.output).publish(given.job, result)
-        print(f"Wrote {given.job} to {given.output}")
-    else:
+    if not given.output:
         result.show(truncate=40)
+        return
+    store = Store(spark, given.output)
+    if "output_dir" not in accepted:
+        store.publish(given.job, result)
+    print(f"{given.output} now holds: {', '.join(store.names())}")

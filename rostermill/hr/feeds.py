@@ -8,9 +8,10 @@ from rostermill.core.scratch import materialize
 from rostermill.hr.rules import EMPLOYEE_CLEANER
 from rostermill.hr.schema import DEPARTMENTS, EMPLOYEE_PROJECTS, EMPLOYEES, PROJECTS, STORED_TABLES
 from rostermill.operators.columns import add_absent_columns, coerce, conform
+from rostermill.operators.joins import mark_known
 from rostermill.operators.merging import unseen_rows
 from rostermill.operators.ordering import SlicedWindow
-from rostermill.operators.validation import CheckedBatch, mark_known
+from rostermill.operators.validation import CheckedBatch
 from rostermill.sources.loader import Loader, batch_sizes
 from rostermill.sources.store import Store
 
@@ -30,10 +31,12 @@ def migrated(employees: DataFrame) -> DataFrame:
 
 
 def check_employees(feed: DataFrame, departments: DataFrame) -> CheckedBatch:
+    """An employee feed parsed, clamped and checked against the departments."""
     return CheckedBatch(feed, EMPLOYEES, {DEPARTMENTS.name: departments}, CLAMPED_COLUMNS)
 
 
 def check_assignments(feed: DataFrame, employees: DataFrame, projects: DataFrame) -> CheckedBatch:
+    """An assignment feed checked against both of its parent tables."""
     parents = {EMPLOYEES.name: employees, PROJECTS.name: projects}
     return CheckedBatch(feed, EMPLOYEE_PROJECTS, parents)
 

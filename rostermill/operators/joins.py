@@ -10,13 +10,11 @@ from rostermill.core.scratch import materialize
 # Up to this many rows, the 8-byte hashes of a batch's keys may be broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
 
-# A table below this size is cheap to shuffle, and not worth narrowing down first.
-LARGE_TABLE_BYTES = 256 * 2**20
-
 
 def is_large(df: DataFrame) -> bool:
-    """Whether Spark's estimate of the size, which costs no job, is that of a large table."""
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= LARGE_TABLE_BYTES
+    """Whether Spark estimates ``df`` to be too large to broadcast. This runs no job."""
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate > df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
@@ -26,13 +24,19 @@ def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
     shuffle the whole stored table. If the batch is counted and found small, hashes of its keys are
     broadcast instead and the table is only scanned. Otherwise the table is returned as it is.
     """
-    if not is_large(stored) or keys.count() > MAX_BROADCAST_KEYS:
+    if not is_large(stored.select(*keys.columns)) or keys.count() > MAX_BROADCAST_KEYS:
         return stored
     key_hash = F.xxhash64(*(F.col(c).try_cast(stored.schema[c].dataType) for c in keys.columns))
     hashes = F.broadcast(keys.select(key_hash.alias("_hash")))
     return stored.join(hashes, key_hash == F.col("_hash"), "left_semi")
 
 
+def mark_known(rows: DataFrame, parent: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name``: whether ``key`` occurs in ``parent``, where it must be unique."""
+    marked = rows.join(parent.select(key, F.lit(True).alias(name)), key, "left")
+    return marked.withColumn(name, F.col(name).isNotNull())
+
+
 def join_null_safe(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -104,15 +104,32 @@ def describe_dates(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     )
 
 
+def _label_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column, value, size)`` per column number and value, plus a null of size 0 for each."""
+    flags, texts = [], []
+    for number, name in enumerate(columns):
+        value = F.col(quoted(name))
+        if isinstance(df.schema[name].dataType, BooleanType):
+            # Two counters are far cheaper than grouping a row per value.
+            for label, met in (("true", value), ("false", ~value)):
+                flags.append(record(column=number, value=label, size=F.count_if(met)))
+        else:
+            texts.append(record(column=number, value=value.cast("string")))
+
+    nulls = [(number, None, 0) for number in range(len(columns))]
+    counts = [literal_frame(df.sparkSession, nulls, "column int, value string, size long")]
+    if flags:
+        counts.append(df.select(stack(flags)).where("size > 0"))
+    if texts:
+        present = df.select(stack(texts)).where("value IS NOT NULL")
+        counts.append(present.groupBy("column", "value").agg(F.count("*").alias("size")))
+    return union_all(counts)
+
+
 def describe_labels(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, distinct count and commonest value (lowest on ties) of text and boolean columns."""
     columns = _chosen(df, columns, StringType, BooleanType)
-    texts = F.array(*(F.col(quoted(name)).cast("string") for name in columns))
-    values = df.select(F.posexplode(texts).alias("column", "value"))
-    # Null stays as a value that counts zero. Every column gets one, so that it keeps its row.
-    nulls = literal_frame(df.sparkSession, zip(range(len(columns))), "column int")
-    size = F.count("value").alias("size")
-    counts = union_all([values, nulls]).groupBy("column", "value").agg(size)
+    counts = _label_counts(df, columns)
     described = counts.groupBy("column").agg(
         F.lit(list(columns))[F.col("column")].alias("column_name"),
         F.sum("size").alias("n"),

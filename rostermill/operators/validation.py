@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.core.scratch import materialize
 from rostermill.core.spec import TableSpec
 from rostermill.functions.numbers import INT32_MAX, INT32_MIN, outside
 from rostermill.operators.columns import (
@@ -17,7 +18,7 @@ from rostermill.operators.columns import (
     stack,
     union_all,
 )
-from rostermill.operators.joins import narrowed
+from rostermill.operators.joins import is_large, mark_known, narrowed
 from rostermill.operators.profiling import count_where, duplicate_counts
 
 MISSING = "missing"
@@ -26,12 +27,6 @@ OUT_OF_RANGE = "out_of_range"
 UNKNOWN = "unknown"
 
 
-def mark_known(rows: DataFrame, parent: DataFrame, key: str, name: str) -> DataFrame:
-    """Add ``name``: whether ``key`` occurs in ``parent``, where it must be unique."""
-    marked = rows.join(parent.select(key, F.lit(True).alias(name)), key, "left")
-    return marked.withColumn(name, F.col(name).isNotNull())
-
-
 def violation_counts(
     table: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
@@ -56,7 +51,7 @@ def violation_counts(
 
 
 class CheckedBatch:
-    """A batch coerced to a table's types and checked against its constraints, in one scan.
+    """A batch coerced to a table's types and checked against its constraints.
 
     A column is at fault if it is required but was sent null (``missing``) or does not parse
     (``unreadable``), if it does not fit a 32-bit column (``out_of_range``), or if it names no
@@ -124,10 +119,19 @@ class CheckedBatch:
     def _with_faults(self) -> DataFrame:
         marked = self._coerced
         for column, parent in self._parents.items():
-            named = narrowed(parent, self._coerced.select(column))
-            marked = mark_known(marked, named, column, f"_known_{column}")
+            marked = self._mark_unknown(marked, column, parent)
         return marked.withColumns({f"_fault_{c}": self._fault(c) for c in self._spec.sent_columns})
 
+    def _mark_unknown(self, rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+        """Against a large parent, only the distinct sent ids are shuffled, never the rows."""
+        name = f"_unknown_{column}"
+        if is_large(parent.select(column)):
+            sent = self._coerced.select(column)
+            unknown = sent.distinct().join(narrowed(parent, sent), column, "left_anti")
+            return mark_known(rows, materialize(unknown), column, name)
+        marked = mark_known(rows, parent, column, name)
+        return marked.withColumn(name, F.isnotnull(column) & ~F.col(name))
+
     def _fault(self, name: str) -> Column:
         value, reasons = F.col(name), []
         if self._spec.is_required(name):
@@ -136,7 +140,7 @@ class CheckedBatch:
         if self._spec.columns[name] == "int" and name not in self._clamped:
             reasons.append(F.when(outside(value, INT32_MIN, INT32_MAX), OUT_OF_RANGE))
         if name in self._parents:
-            reasons.append(F.when(value.isNotNull() & ~F.col(f"_known_{name}"), UNKNOWN))
+            reasons.append(F.when(F.col(f"_unknown_{name}"), UNKNOWN))
         return F.coalesce(*reasons, F.lit(None).cast("string"))
 
     def _any_fault(self) -> Column:

@@ -95,11 +95,13 @@ def employee_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Group employees into five segments of similar salary and tenure, and write their centres."""
-    segments = learning.segmented(read_table(spark, data_dir, EMPLOYEES))
+    store = Store(spark, output_dir)
+    employees = read_table(spark, data_dir, EMPLOYEES)
+    segments = store.publish("employee_segments", learning.segmented(employees))
     centres = segments.groupBy("segment").agg(
         F.count("*").alias("employee_count"),
         F.avg("salary_scaled").alias("salary_scaled"),
         F.avg("tenure_scaled").alias("tenure_scaled"),
     )
-    Store(spark, output_dir).publish("segment_centres", centres)
+    store.publish("segment_centres", centres)
     return segments

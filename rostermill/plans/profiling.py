@@ -141,14 +141,16 @@ def approx_distinct_profile(
         F.count("*").alias("row_count"),
         *(sketches.distinct_sketch(value).alias(name) for name, value in counted.items()),
     )
-    daily = Store(spark, output_dir).publish("daily_assignment_sketches", summaries)
+    store = Store(spark, output_dir)
+    daily = store.publish("daily_assignment_sketches", summaries)
     overall = daily.agg(
         F.lit("all").alias("period"),
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
         *(F.hll_union_agg(name).alias(name) for name in counted),
     )
     estimates = (sketches.distinct_estimate(F.col(n)).alias(f"distinct_{n}") for n in counted)
-    return daily.unionByName(overall).select("period", "row_count", *estimates)
+    periods = daily.unionByName(overall).select("period", "row_count", *estimates)
+    return store.publish("distinct_assignment_counts", periods)
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from rostermill.hr.schema import (
     STORED_TABLES,
 )
 from rostermill.operators.columns import labelled_union
-from rostermill.operators.joins import attach
-from rostermill.operators.validation import CheckedBatch, mark_known, violation_counts
+from rostermill.operators.joins import attach, mark_known
+from rostermill.operators.validation import CheckedBatch, violation_counts
 from rostermill.sources.loader import batch_sizes
 from rostermill.sources.store import Store
 from rostermill.sources.tables import read_table, read_tables

@@ -137,6 +137,7 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
+        # An embedded database checks no credentials; these only fill the required settings.
         yield Database(spark, {"url": url, "user": "app", "password": "unchecked"})
     finally:
         try:

@@ -22,8 +22,8 @@ from rostermill.core.parallel import concurrently
 from rostermill.core.scratch import materialize
 from rostermill.core.spec import TableSpec
 from rostermill.operators.columns import labelled_union, union_all
+from rostermill.operators.joins import mark_known
 from rostermill.operators.merging import overlay, unseen_rows, upserted_rows
-from rostermill.operators.validation import mark_known
 from rostermill.sources.store import Rows, Store
 from rostermill.sources.tables import input_id
 

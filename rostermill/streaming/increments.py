@@ -44,14 +44,13 @@ class Increment:
 
     def append_once(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append and return those of ``rows`` whose ``row_seq`` no earlier increment brought."""
-        seen = table.read(before=self.step)
+        seen = table.read(before=self.step).select("row_seq")
         if is_large(seen):
             # Rows arrive roughly in order, so this filter skips most of the older files.
             first, last = self.rows.agg(F.min("row_seq"), F.max("row_seq")).first()
             in_range = seen.where(F.col("row_seq").between(first, last))
             seen = narrowed(in_range, self.rows.select("row_seq"))
-        fresh = rows.distinct().join(seen.select("row_seq"), "row_seq", "left_anti")
-        return table.append(fresh, self.step)
+        return table.append(rows.distinct().join(seen, "row_seq", "left_anti"), self.step)
 
 
 Handler = Callable[[Increment], None]

@@ -1,6 +1,6 @@
 """Continuous loads. Bad rows are set aside singly, since a batch may never be complete.
 
-Each handler looks up only the keys that an increment names and writes only the rows it changes.
+Each handler reads only the key columns of stored tables and writes only the rows it changes.
 Tables carry ``source_row_seq``, so that a late row can be told from a newer one.
 """
 
@@ -23,16 +23,15 @@ from rostermill.hr.schema import (
     PROJECTS,
 )
 from rostermill.operators.columns import union_all
-from rostermill.operators.joins import narrowed
+from rostermill.operators.joins import mark_known, narrowed
 from rostermill.operators.merging import assign_ids, first_per_key, highest_id, last_per_key
-from rostermill.operators.validation import CheckedBatch, mark_known
+from rostermill.operators.validation import CheckedBatch
+from rostermill.sources.loader import SOURCE_SEQ
 from rostermill.sources.store import Store, Table
 from rostermill.streaming.increments import Increment
 
-SEQ = "source_row_seq"
-
 # A row without a source was stored before the stream began, and so is the earliest of all.
-_HELD_EARLIER = f"held_seq IS NULL OR held_seq <= {SEQ}"
+_HELD_EARLIER = f"held_seq IS NULL OR held_seq <= {SOURCE_SEQ}"
 
 ARRIVED_EMPLOYEES = TableSpec("arrived_employees", {"employee_id": "bigint"}, ("employee_id",))
 ASSIGNMENT_STATUS = replace(
@@ -50,7 +49,7 @@ def _quarantine(store: Store, feed: TableSpec) -> Table:
 
 
 def _offers(checked: CheckedBatch, spec: TableSpec) -> DataFrame:
-    return checked.good_rows().select(*spec.sent_columns, F.col("row_seq").alias(SEQ))
+    return checked.good_rows().select(*spec.sent_columns, F.col("row_seq").alias(SOURCE_SEQ))
 
 
 def _unless_held(offers: DataFrame, held: DataFrame, key: Sequence[str], holds: str) -> DataFrame:
@@ -58,7 +57,7 @@ def _unless_held(offers: DataFrame, held: DataFrame, key: Sequence[str], holds:
 
     A key's row is only ever replaced by a better one, so ``held`` may include superseded rows.
     """
-    holders = held.select(*key, SEQ).toDF(*(f"held_{name}" for name in key), "held_seq")
+    holders = held.select(*key, SOURCE_SEQ).toDF(*(f"held_{name}" for name in key), "held_seq")
     same_key = [F.col(name) == F.col(f"held_{name}") for name in key]
     return offers.join(holders, [*same_key, F.expr(holds)], "left_anti")
 
@@ -75,9 +74,9 @@ class EmployeeInserts:
         key = EMPLOYEES.key
         checked = check_employees(increment.rows, self.store.table(DEPARTMENTS).read())
         stored = self.employees.all_versions(before=increment.step)
+        rejects = employee_rejects(checked, stored.where(F.isnull(SOURCE_SEQ)))
+        earliest = first_per_key(_offers(checked, EMPLOYEES), key, SOURCE_SEQ)
         held = narrowed(stored, checked.rows().select(*key))
-        rejects = employee_rejects(checked, held.where(F.isnull(SEQ)))
-        earliest = first_per_key(_offers(checked, EMPLOYEES), key, SEQ)
         changes = _unless_held(earliest, held, key, _HELD_EARLIER)
         concurrently(
             self.store.spark,
@@ -99,8 +98,9 @@ class ProjectUpserts:
         checked = CheckedBatch(increment.rows, PROJECTS)
         stored = self.projects.all_versions(before=increment.step)
         held = narrowed(stored, increment.rows.select(*name))
-        latest = last_per_key(_offers(checked, PROJECTS), name, SEQ, F.min(SEQ).alias("first_seq"))
-        newer = _unless_held(latest, held, name, f"held_seq >= {SEQ}")
+        first_seq = F.min(SOURCE_SEQ).alias("first_seq")
+        latest = last_per_key(_offers(checked, PROJECTS), name, SOURCE_SEQ, first_seq)
+        newer = _unless_held(latest, held, name, f"held_seq >= {SOURCE_SEQ}")
 
         def changes() -> DataFrame:
             ids = held.select(*name, "project_id").distinct()
@@ -157,12 +157,12 @@ class AssignmentInserts:
         """The earliest row of each pair that is new, has an earlier row now, or stops waiting."""
         key = EMPLOYEE_PROJECTS.key
         tracked = self.pairs.all_versions(before=increment.step)
-        older = self.assignments.all_versions(before=increment.step).where(F.isnull(SEQ))
+        older = self.assignments.all_versions(before=increment.step).where(F.isnull(SOURCE_SEQ))
         held = narrowed(union_all([older, tracked]), checked.rows().select(*key))
 
         freed = tracked.where("status = 'waiting'").join(newcomers, "employee_id", "left_semi")
         offers = union_all([_offers(checked, EMPLOYEE_PROJECTS), freed])
-        earliest = first_per_key(offers, key, SEQ, F.expr("count(status) > 0 AS freed"))
+        earliest = first_per_key(offers, key, SOURCE_SEQ, F.expr("count(status) > 0 AS freed"))
         return _unless_held(earliest, held, key, f"NOT freed AND ({_HELD_EARLIER})")
 
     def _with_status(self, increment: Increment, pairs: DataFrame) -> DataFrame:

@@ -102,9 +102,8 @@ LOADS = {
 @pytest.mark.parametrize("small_feed", [True, False], ids=["small feed", "large feed"])
 @pytest.mark.parametrize("job", LOADS, ids=lambda job: job.__name__)
 def test_load_into_large_tables_broadcasts_only_a_small_feeds_keys(
-    spark, awkward_data, plans, monkeypatch, job, small_feed
+    spark, awkward_data, many_partitions, plans, monkeypatch, job, small_feed
 ):
-    monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 100 if small_feed else -1)
     assert_matches_sql(job(spark, awkward_data), LOADS[job], awkward_data)
     assert any("BroadcastHashJoin [xxhash64" in plan for plan in plans) == small_feed

@@ -12,7 +12,8 @@ from rostermill.hr.schema import DEPARTMENTS, EMPLOYEES
 from rostermill.plans import generation
 from rostermill.sources.store import Store
 from rostermill.sources.tables import read_table, read_tables
-from tests.support import rows_of
+from tests import awkward
+from tests.support import assert_same_rows, rows_of
 
 
 def assert_plausible(hits, trials, chance):
@@ -120,3 +121,17 @@ def test_generated_load_is_clean_and_repeatable(spark, small_data, tmp_path):
     again = generation.generate_and_load_employees(spark, small_data, tmp_path)
     assert rows_of(again) == rows_of(loaded)
     assert row_counts.read().collect() == [(count, count)]
+
+
+def test_odd_rows_are_marked_and_corrupted_like_any_others(spark, awkward_data):
+    marks = [dirty for _, dirty in generation.mark_dirty(spark, awkward_data).collect()]
+    assert Counter(marks) == {True: 4, False: 14}
+
+    rows = generation.inject_faults(spark, awkward_data).collect()
+    untouched = [row for row in awkward.EMPLOYEES if not row[-1]]
+    assert len(rows) == len(awkward.EMPLOYEES)
+    assert_same_rows([row[:-1] for row in rows if row.fault_kind is None], untouched)
+
+
+def test_nothing_is_generated_for_an_empty_table(spark, empty_data):
+    assert generation.generate_and_load_employees(spark, empty_data).isEmpty()
