@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def same_path(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths, relative or qualified, name the same place."""
+    located = (_locate(spark, str(path)) for path in (one, other))
+    return len({filesystem.makeQualified(place).toString() for filesystem, place in located}) == 1
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     filesystem, location = _locate(spark, path)
     filesystem.deleteOnExit(location)

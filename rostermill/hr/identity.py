@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rostermill.functions.text import comparable
 from rostermill.hr.rules import EMPLOYEE_CLEANER, UNKNOWN
-from rostermill.operators.columns import union_all
+from rostermill.operators.columns import select_where, union_all
 from rostermill.operators.components import linked_groups
 from rostermill.operators.fuzzy import near_matches
 from rostermill.operators.joins import attach
@@ -43,5 +43,6 @@ def same_person_groups(*employee_tables: DataFrame) -> DataFrame:
         dates.keep_usable(table).select("employee_id", name, "start_date")
         for table in employee_tables
     )
-    telling = sightings.dropna().where(~F.col("name").isin("", UNKNOWN.lower()))
+    complete = F.isnotnull("employee_id") & F.isnotnull("start_date")
+    telling = select_where(sightings, complete & ~F.col("name").isin("", UNKNOWN.lower()), "*")
     return linked_groups(telling, "employee_id", ["name", "start_date"])

@@ -163,16 +163,18 @@ class Cleaner:
         return self.parse(df).withColumns(usable)
 
     def flag(self, df: DataFrame) -> DataFrame:
-        """Parse, and set the issue flags and ``has_any_issue``. Flags are never null."""
+        """Parse, and set the issue flags in rule order, then ``has_any_issue``. None is null."""
         parsed = self._parsed(df)
-        missing, invalid = {}, {}
+        flags, invalid = {}, {}
         for name, rule in self.rules.items():
             if rule.flag_missing:
                 given = nan_to_null(F.col(name), df.schema[name].dataType)
-                missing[f"{ISSUE_PREFIX}missing_{name}"] = given.isNull()
+                flags[f"{ISSUE_PREFIX}missing_{name}"] = given.isNull()
             if rule.has_range:
+                # This flag only takes its place here. It is set once the column has been parsed.
+                flags[f"{ISSUE_PREFIX}invalid_{name}"] = F.lit(False)
                 invalid[f"{ISSUE_PREFIX}invalid_{name}"] = rule.is_invalid(F.col(name))
-        return flag_any_issue(df.withColumns(parsed | missing).withColumns(invalid))
+        return flag_any_issue(df.withColumns(parsed | flags).withColumns(invalid))
 
     def fit(self, df: DataFrame) -> dict[str, Fitted]:
         """Compute the statistics that the rules impute with.

@@ -2,7 +2,7 @@
 
 To infer layouts, a text is cut into three fields and read in every customary field order. Most
 texts name a real day in only one order, and those vote for their layout. A text such as
-``04/03/2021`` then takes the layout that has the most votes among texts from the same source.
+``04/03/2021`` then takes the layout that clearly prevails among texts from the same source.
 """
 
 from collections.abc import Sequence
@@ -19,6 +19,9 @@ from rostermill.operators.joins import attach
 # Field orders, in order of preference when the votes do not decide.
 FIELD_ORDERS = ("yMd", "Mdy", "dMy")
 
+# Below this share of the votes, a source is taken to mix its layouts, and a lead means nothing.
+DECISIVE_SHARE = 0.75
+
 MONTHS = (
     "january february march april may june july august september october november december"
 ).split()
@@ -80,38 +83,42 @@ def _readings(texts: DataFrame) -> DataFrame:
     return tokenized.select(*texts.columns, real.alias("readings"))
 
 
-def infer_dates(df: DataFrame, column: str, source: Sequence[str]) -> DataFrame:
-    """Add ``parsed_date``, ``layout``, ``status`` and ``confidence`` for a text column.
-
-    Layouts are learned separately for each value of the ``source`` columns. The status is
-    ``certain`` if the text can mean only one day, ``inferred`` if votes chose among several,
-    ``guessed`` if they were tied, and otherwise ``missing`` or ``unreadable``. The confidence is 1
-    for a certain day and else the chosen layout's share of the votes for the possible ones.
-    Each distinct text of a source is read only once.
-    """
-    day_text = F.regexp_replace(strip(F.col(column)), rf"{TRAILING_TIME}\z", "")
-    rows = df.withColumn("_day_text", day_text)
-    text_key = [*source, "_day_text"]
-    texts = materialize(_readings(rows.groupBy(*text_key).agg(F.count("*").alias("_rows"))))
-
+def _best_readings(texts: DataFrame, source: Sequence[str]) -> DataFrame:
+    """Choose among each text's ``readings`` by the votes of its source's unambiguous texts."""
     votes = (
         texts.where(F.size("readings") == 1)
         .groupBy(*source, F.get("readings", 0)["layout"].alias("layout"))
         .agg(F.sum("_rows").alias("votes"))
     )
-    options = attach(texts.select(*text_key, F.inline("readings")), votes, [*source, "layout"])
-    support = F.coalesce("votes", F.lit(0))
-    best = F.min_by(F.struct("parsed_date", "layout"), F.struct(-support, "preference"))
+    readings = texts.select(*source, "_day_text", F.inline("readings"))
+    options = attach(readings, votes, [*source, "layout"]).fillna({"votes": 0})
+
+    option = F.struct("parsed_date", "layout", "votes")
     certain = F.min("parsed_date") == F.max("parsed_date")
-    decided = F.max(support) > F.min(support)
-    share = F.coalesce(F.try_divide(F.max(support), F.sum(support)), 1 / F.count("*"))
-    choices = options.groupBy(*text_key).agg(
+    decided = F.try_divide(F.max("votes"), F.sum("votes")) >= DECISIVE_SHARE
+    best = F.when(decided, F.max_by(option, "votes")).otherwise(F.min_by(option, "preference"))
+    share = F.coalesce(F.try_divide(best["votes"], F.sum("votes")), 1 / F.count("*"))
+    return options.groupBy(*source, "_day_text").agg(
         best["parsed_date"].alias("parsed_date"),
         best["layout"].alias("layout"),
         F.when(certain, "certain").when(decided, "inferred").otherwise("guessed").alias("status"),
         F.when(certain, 1.0).otherwise(share).alias("confidence"),
     )
 
+
+def infer_dates(df: DataFrame, column: str, source: Sequence[str]) -> DataFrame:
+    """Add ``parsed_date``, ``layout``, ``status`` and ``confidence`` for a text column.
+
+    Layouts are learned separately for each value of the ``source`` columns. The status is
+    ``certain`` if the text can mean only one day, ``inferred`` if the votes clearly favour one of
+    its readings, ``guessed`` if they do not, and otherwise ``missing`` or ``unreadable``. The
+    confidence is 1 for a certain day and else the chosen reading's share of the votes. Each
+    distinct text of a source is read only once.
+    """
+    day_text = F.regexp_replace(strip(F.col(column)), rf"{TRAILING_TIME}\z", "")
+    rows = df.withColumn("_day_text", day_text)
+    texts = rows.groupBy(*source, "_day_text").agg(F.count("*").alias("_rows"))
+    choices = _best_readings(materialize(_readings(texts)), source)
+    dated = attach(rows, choices, [*source, "_day_text"])
     unread = F.when(F.col(column).isNull(), "missing").otherwise("unreadable")
-    dated = attach(rows, choices, text_key)
     return dated.withColumn("status", F.coalesce("status", unread)).drop("_day_text")

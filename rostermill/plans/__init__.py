@@ -1,7 +1,7 @@
 """Ready-made batch jobs over a data folder.
 
-Every job takes ``(spark, data_dir)`` and returns a DataFrame. The data folder is only read. Jobs
-that write also take ``output_dir``, the root of a ``Store``; without it they write to a new folder
-in the shared checkpoint folder. Beside each module, ``<module>_sql`` states its results in DuckDB
-SQL, which the tests compare them with.
+Every job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that write also take
+``output_dir``, the root of a ``Store``; without it they write to a new folder in the shared
+checkpoint folder. Beside each module, ``<module>_sql`` states its results in DuckDB SQL, which the
+tests compare them with.
 """

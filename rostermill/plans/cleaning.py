@@ -1,5 +1,6 @@
 """Cleaning, imputing, featuring and scaling whole tables. Every job keeps every row."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from rostermill.hr.schema import (
     PROJECTS,
 )
 from rostermill.operators import imputation, scaling
-from rostermill.operators.cleaning import Cleaner, DateRule, Impute, NumberRule, TextRule
+from rostermill.operators.cleaning import Cleaner, DateRule, Impute, NumberRule, Rule, TextRule
 from rostermill.operators.profiling import null_counts
 from rostermill.sources.store import Store
 from rostermill.sources.tables import read_table, read_tables
@@ -70,13 +71,13 @@ def prepare_employees(
     return prepared
 
 
-def clean_projects_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_projects_by_rules(
+    spark: SparkSession, data_dir: str, rules: Sequence[Rule] = PROJECT_RULES
+) -> DataFrame:
     """Clean the projects from a list of rules, counting in a check that compares two columns."""
     backwards = F.coalesce(F.col("end_date") < F.col("start_date"), F.lit(False))
     projects = read_table(spark, data_dir, PROJECTS).withColumn("issue_end_before_start", backwards)
-    cleaned = Cleaner(PROJECT_RULES).clean(projects)
-    flags = ["issue_invalid_budget", "issue_missing_end_date", "issue_invalid_end_date"]
-    return cleaned.select(*projects.columns, *flags, "has_any_issue")
+    return Cleaner(rules).clean(projects)
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,18 @@ def hr_end_to_end(
     # Reports are made once for each state of the two tables and each day of measurement.
     store, as_of = loader.store, as_of or date.today()
     step = short_id(store.table(DEPARTMENTS).state(), store.table(EMPLOYEES).state(), str(as_of))
-    return _report(store, step, _prepare(store, step, as_of))["department_position_overview"]
+    return _report(store, _prepare(store, as_of, step), step)
+
+
+def write_all_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date | None = REPORT_DATE,
+) -> DataFrame:
+    """Check, clean, feature and scale the stored employees and write every report; load nothing."""
+    store = Store(spark, output_dir, data_dir)
+    return _report(store, _prepare(store, as_of))
 
 
 def _load(loader: Loader, department_feed: DataFrame, employee_feed: DataFrame) -> None:
@@ -53,7 +64,7 @@ def _load(loader: Loader, department_feed: DataFrame, employee_feed: DataFrame)
     )
 
 
-def _prepare(store: Store, step: str, as_of: date) -> DataFrame:
+def _prepare(store: Store, as_of: date | None, step: str | None = None) -> DataFrame:
     employees, departments = store.table(EMPLOYEES).read(), store.table(DEPARTMENTS).read()
     checks = quality.checks_before_cleaning(views.with_departments(employees, departments))
 
@@ -68,7 +79,8 @@ def _prepare(store: Store, step: str, as_of: date) -> DataFrame:
     return prepared
 
 
-def _report(store: Store, step: str, prepared: DataFrame) -> dict[str, DataFrame]:
+def _report(store: Store, prepared: DataFrame, step: str | None = None) -> DataFrame:
+    """Write all reports side by side, and return the overview."""
     reports = {
         "nulls_after_cleaning": profiling.null_counts,
         "numeric_description": profiling.describe_numbers,
@@ -88,7 +100,7 @@ def _report(store: Store, step: str, prepared: DataFrame) -> dict[str, DataFrame
         lambda: for_each(store.spark, publish, reports),
         lambda: pay.publish_department_matrix(store, prepared, step),
     )
-    return dict(zip(reports, written))
+    return dict(zip(reports, written))["department_position_overview"]
 
 
 def _overview(prepared: DataFrame) -> DataFrame:

@@ -1,13 +1,20 @@
-"""The result of the job in ``end_to_end``, in DuckDB SQL."""
+"""The results of the jobs in ``end_to_end``, in DuckDB SQL."""
 
 from rostermill.plans.loading_sql import UPSERTED_DEPARTMENTS
 from rostermill.plans.shared_sql import LOADED_EMPLOYEES, joined, prepared
 
-_OLDER_DEPARTMENTS = f"(FROM ({UPSERTED_DEPARTMENTS}) WHERE action <> 'inserted')"
 
-DEPARTMENT_POSITION_OVERVIEW = f"""
+def _overview(employees: str, departments: str) -> str:
+    return f"""
     SELECT department_name, position, location, count(*) AS employee_count,
            count(*) FILTER (has_any_issue) AS issue_count, avg(salary) AS avg_salary,
            avg(years_of_service) AS avg_years_of_service, avg(salary_scaled) AS avg_salary_scaled
-    FROM {prepared(joined(LOADED_EMPLOYEES, _OLDER_DEPARTMENTS))}
+    FROM {prepared(joined(employees, departments))}
     WHERE department_name IS NOT NULL GROUP BY ALL"""
+
+
+_OLDER_DEPARTMENTS = f"(FROM ({UPSERTED_DEPARTMENTS}) WHERE action <> 'inserted')"
+
+OVERVIEW_AFTER_LOAD = _overview(LOADED_EMPLOYEES, _OLDER_DEPARTMENTS)
+
+OVERVIEW_AS_STORED = _overview("employees", "departments")

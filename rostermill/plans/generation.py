@@ -6,18 +6,21 @@ from rostermill.hr import feeds, synthetic, views
 from rostermill.hr.schema import DEPARTMENTS, EMPLOYEES
 from rostermill.sources.loader import Loader, as_one_batch
 from rostermill.sources.store import Store
-from rostermill.sources.tables import read_table, read_tables
+from rostermill.sources.tables import read_table
 
 SEED = 42
 DIRTY_FRACTION = 0.2
 
 
+def _row_count(spark: SparkSession, data_dir: str, rows: int | None) -> int:
+    return read_table(spark, data_dir, EMPLOYEES).count() if rows is None else rows
+
+
 def generate_employees(
     spark: SparkSession, data_dir: str, rows: int | None = None, seed: int = SEED
 ) -> DataFrame:
     """Generate valid employees in the stored departments, by default as many as are stored."""
-    employees, departments = read_tables(spark, data_dir, EMPLOYEES, DEPARTMENTS)
-    count = employees.count() if rows is None else rows
+    count, departments = _row_count(spark, data_dir, rows), read_table(spark, data_dir, DEPARTMENTS)
     return synthetic.valid_employees(spark, count, departments, seed)
 
 
@@ -44,8 +47,7 @@ def generate_and_load_employees(
     The store gets the data folder's departments but none of its employees. A second run makes the
     same rows and so inserts nothing.
     """
-    employees, departments = read_tables(spark, data_dir, EMPLOYEES, DEPARTMENTS)
-    count = employees.count() if rows is None else rows
+    count, departments = _row_count(spark, data_dir, rows), read_table(spark, data_dir, DEPARTMENTS)
     store = Store(spark, output_dir)
     store.table(DEPARTMENTS).create(departments)
     feeds.create_tables(store)

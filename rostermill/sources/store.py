@@ -20,9 +20,8 @@ from rostermill.core import filesystem
 from rostermill.core.literals import empty_frame
 from rostermill.core.scratch import new_folder
 from rostermill.core.spec import TableSpec
-from rostermill.operators.columns import conform
+from rostermill.operators.columns import add_absent_columns, conform
 from rostermill.operators.merging import last_per_key, overlay
-from rostermill.sources.tables import read_table, table_path
 
 # Rows to write, or a function that makes them and is not called if the step is already done.
 Rows = DataFrame | Callable[[], DataFrame]
@@ -32,6 +31,13 @@ MAX_LIVE_PARTS = 256
 
 _INITIAL = "initial"
 _REWRITE = "rewrite-"
+_STEP = r"[\w-]+"
+_PART_NAME = re.compile(rf"(\d+)\.(full|append|upsert)\.({_STEP})\.\w+")
+
+
+def table_path(folder: str, spec: TableSpec) -> str:
+    """Where a table lies as it was delivered: one Parquet file or a folder of them."""
+    return filesystem.join(folder, f"{spec.name}.parquet")
 
 
 class _Part(NamedTuple):
@@ -48,10 +54,15 @@ class Table:
         self.spark = store.spark
         self.spec = spec
         self.path = filesystem.join(store.root, name)
-        self._base_dir = store.base_dir
+        self._store = store
+
+    def is_written(self) -> bool:
+        """Whether this store has written the table."""
+        return bool(self._parts())
 
     def exists(self) -> bool:
-        return bool(self._parts()) or self._in_base
+        """Whether the table is written, delivered as files, or found in the base store."""
+        return self.is_written() or self._origin is not None
 
     def create(self, rows: Rows | None = None) -> None:
         """Create the table with ``rows``, or without any, unless it exists."""
@@ -106,9 +117,9 @@ class Table:
         return self._write("upsert", rows, step)
 
     def consolidate(self) -> None:
-        """Write the rows to one folder if they are still in the base folder or lie in too many."""
+        """Write the rows to one folder if the store has no copy yet or they lie in too many."""
         live = self._live_parts(None)
-        if len(live) >= MAX_LIVE_PARTS or (not live and self._in_base):
+        if len(live) >= MAX_LIVE_PARTS or (not live and self._origin):
             self.replace(self.read, f"{_REWRITE}{uuid.uuid4().hex[:12]}")
 
     def superseded_folders(self) -> list[str]:
@@ -117,15 +128,19 @@ class Table:
         return [part.path for part in self._parts() if part not in live]
 
     @cached_property
-    def _in_base(self) -> bool:
-        if not (self.spec and self._base_dir):
-            return False
-        return filesystem.exists(self.spark, table_path(self._base_dir, self.spec))
+    def _origin(self) -> Callable[[], DataFrame] | None:
+        """How to read the rows that the table had before this store first wrote it."""
+        if self.spec is None:
+            return None
+        delivered, base = table_path(self._store.root, self.spec), self._store.base
+        if filesystem.exists(self.spark, delivered):
+            return lambda: self.spark.read.parquet(delivered)
+        return base.table(self.spec).read if base and base.table(self.spec).exists() else None
 
     @cached_property
     def _initial_rows(self) -> DataFrame:
-        if self._in_base:
-            return read_table(self.spark, self._base_dir, self.spec)
+        if self._origin:
+            return conform(add_absent_columns(self._origin(), self.spec.defaults), self.spec)
         if self.spec is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return empty_frame(self.spark, self.spec.ddl)
@@ -133,8 +148,9 @@ class Table:
     def _parts(self) -> list[_Part]:
         parts = []
         for name in filesystem.finished_folders(self.spark, self.path):
-            number, kind, step, _ = name.split(".")
-            parts.append(_Part(int(number), kind, step, filesystem.join(self.path, name)))
+            if match := _PART_NAME.fullmatch(name):
+                number, kind, step = match.groups()
+                parts.append(_Part(int(number), kind, step, filesystem.join(self.path, name)))
         return parts
 
     def _live_parts(self, before: str | None) -> list[_Part]:
@@ -151,7 +167,7 @@ class Table:
     def _write(self, kind: str, rows: Rows, step: str | None, **options: object) -> DataFrame:
         attempt = uuid.uuid4().hex[:12]
         step = step or attempt
-        if not re.fullmatch(r"[\w-]+", step):
+        if not re.fullmatch(_STEP, step):
             raise ValueError(f"A step name may hold only letters, digits, _ and -: {step!r}")
         parts = self._parts()
         if done := [part for part in parts if part.step == step]:
@@ -169,15 +185,17 @@ class Store:
     """A folder of tables and reports.
 
     Args:
-        root: where to write; by default a new folder in the shared checkpoint folder.
-        base_dir: a data folder holding the tables as they were before this store changed them.
-            It is only read, and a table is copied from it only when that table is first changed.
+        root: where to write; by default a new folder in the shared checkpoint folder. A table
+            that is not written yet starts from ``<root>/<table>.parquet`` if that exists.
+        base_dir: another folder to start tables from. Such tables are only read, and are copied
+            only when they are first changed.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, base_dir: str | None = None):
         self.spark = spark
         self.root = str(root or new_folder(spark, "store"))
-        self.base_dir = base_dir
+        is_elsewhere = base_dir and not filesystem.same_path(spark, base_dir, self.root)
+        self.base = Store(spark, base_dir) if is_elsewhere else None
         self._tables: dict[tuple[str, str], Table] = {}
 
     def names(self) -> list[str]:

@@ -1,4 +1,8 @@
-"""Reading declared tables from a data folder."""
+"""Reading declared tables from a data folder.
+
+A table there is ``<name>.parquet``, one file or a folder of them. The folder may also be the root
+of a ``Store``; what loads have written to it then takes the place of those files.
+"""
 
 from functools import partial
 
@@ -7,17 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rostermill.core import filesystem
 from rostermill.core.parallel import for_each
 from rostermill.core.spec import TableSpec
-from rostermill.operators.columns import add_absent_columns, conform
-
-
-def table_path(data_dir: str, spec: TableSpec) -> str:
-    """A table is ``<name>.parquet`` in the data folder: one file or a folder of them."""
-    return filesystem.join(data_dir, f"{spec.name}.parquet")
-
-
-def read_as_found(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read a table with whatever columns and types its files have."""
-    return spark.read.parquet(table_path(data_dir, spec))
+from rostermill.sources.store import Store, table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -25,7 +19,10 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
 
     Extra columns are dropped, and a column with a declared default may be absent.
     """
-    return conform(add_absent_columns(read_as_found(spark, data_dir, spec), spec.defaults), spec)
+    table = Store(spark, data_dir).table(spec)
+    if not table.exists():
+        raise FileNotFoundError(f"There is no table {spec.name} in {data_dir}")
+    return table.read()
 
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
@@ -33,8 +30,14 @@ def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
     return for_each(spark, partial(read_table, spark, data_dir), specs)
 
 
+def read_as_found(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Read a table with whatever columns and types its files have."""
+    table = Store(spark, data_dir).table(spec)
+    return table.read() if table.is_written() else spark.read.parquet(table_path(data_dir, spec))
+
+
 def input_id(spark: SparkSession, data_dir: str, *specs: TableSpec) -> str:
-    """An id of the tables' present files, which tells a repeated run from a new delivery.
+    """An id of the feeds' present files, which tells a repeated run from a new delivery.
 
     Take it before reading them. A file that lands in between then belongs to the next id too.
     """

@@ -30,7 +30,8 @@ from rostermill.streaming import jobs_sql as streaming_sql
 from tests.support import assert_matches_sql, assert_scalable
 
 STATEMENTS = {
-    end_to_end.hr_end_to_end: end_to_end_sql.DEPARTMENT_POSITION_OVERVIEW,
+    end_to_end.hr_end_to_end: end_to_end_sql.OVERVIEW_AFTER_LOAD,
+    end_to_end.write_all_reports: end_to_end_sql.OVERVIEW_AS_STORED,
     loading.create_hr_tables: loading_sql.STORED_COLUMNS,
     loading.seed_departments: loading_sql.SEEDED_DEPARTMENTS,
     loading.upsert_departments: loading_sql.UPSERTED_DEPARTMENTS,

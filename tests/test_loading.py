@@ -99,6 +99,20 @@ def test_stopped_load_is_worked_out_anew_if_another_got_in_first(spark, tmp_path
     assert rows_of(resumed.select("employee_id", "salary")) == [(500, 80000), (501, 70000)]
 
 
+def test_jobs_see_what_was_loaded_into_their_own_folder(spark, tmp_path):
+    data = write_data(tmp_path, **awkward.TABLES)
+    delivered = (tmp_path / "employees.parquet").read_bytes()
+    loaded = loading.insert_employees(spark, data, tmp_path.as_uri())
+    assert rows_of(read_table(spark, data, EMPLOYEES)) == rows_of(loaded.drop("source_row_seq"))
+    assert rows_of(loading.insert_employees(spark, data, data)) == rows_of(loaded)
+    assert (tmp_path / "employees.parquet").read_bytes() == delivered
+
+
+def test_absent_table_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table employees"):
+        read_table(spark, tmp_path, EMPLOYEES)
+
+
 def test_starter_departments_get_the_first_ids(spark, tmp_path):
     loading.seed_departments(spark, tmp_path / "nothing", tmp_path / "out")
     stored = Store(spark, tmp_path / "out").table(DEPARTMENTS).read()

@@ -123,6 +123,10 @@ def test_each_source_learns_its_own_layout(spark):
         ("america", "03/15/2021", date(2021, 3, 15), "MM/dd/yyyy", "certain", 1.0),
         ("america", "04/03/2021", date(2021, 4, 3), "MM/dd/yyyy", "inferred", 1.0),
         ("america", "March 5, 2021", date(2021, 3, 5), "MMMM dd, yyyy", "certain", 1.0),
+        ("mixed", "15/03/2021", date(2021, 3, 15), "dd/MM/yyyy", "certain", 1.0),
+        ("mixed", "16/03/2021", date(2021, 3, 16), "dd/MM/yyyy", "certain", 1.0),
+        ("mixed", "03/17/2021", date(2021, 3, 17), "MM/dd/yyyy", "certain", 1.0),
+        ("mixed", "04/03/2021", date(2021, 4, 3), "MM/dd/yyyy", "guessed", 1 / 3),
         (None, "04/03/2021", date(2021, 4, 3), "MM/dd/yyyy", "guessed", 0.5),
         (None, "05.05.2021", date(2021, 5, 5), "MM.dd.yyyy", "certain", 1.0),
         (None, "5-OCT-2021", date(2021, 10, 5), "dd-MMM-yyyy", "certain", 1.0),

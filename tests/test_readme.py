@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 from rostermill import cli, session
+from rostermill.sources.store import Store
 
 README = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
 
@@ -24,3 +25,14 @@ def test_examples_run(spark, small_data, tmp_path, monkeypatch):
         exec(example, names)
     assert names["query"].isActive
     names["query"].stop()
+
+
+def test_commands_that_start_without_data_run(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    for command in re.findall(r"python -m rostermill (\w+ demo.*)", README):
+        cli.main([str(tmp_path) if word == "demo" else word for word in command.split()])
+
+    assert re.search(r"\| +12\|", capsys.readouterr().out)
+    prepared = Store(spark, tmp_path).report("prepared_employees").read()
+    assert prepared.count() == 500
+    assert prepared.select("department_name").distinct().count() == 5
