@@ -14,7 +14,7 @@ from rostermill.operators.merging import last_per_key
 from rostermill.operators.ordering import top_rows
 from rostermill.operators.profiling import column_counts, duplicate_counts, issue_counts
 
-FAULT_KINDS = ("missing", "unreadable", "out_of_range")
+VALUE_FAULTS = ("missing", "unreadable", "out_of_range")
 
 
 def _beside_original(df: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def feed_faults(feed: DataFrame) -> DataFrame:
     for name, rule in EMPLOYEE_CLEANER.rules.items():
         sent, parsed = F.col("original")[name], F.col(name)
         faults = (sent.isNull(), sent.isNotNull() & parsed.isNull(), rule.is_invalid(parsed))
-        flags += [fault.alias(f"{kind}_{name}") for kind, fault in zip(FAULT_KINDS, faults)]
+        flags += [fault.alias(f"{kind}_{name}") for kind, fault in zip(VALUE_FAULTS, faults)]
     sender = F.coalesce("sender", F.lit(UNKNOWN)).alias("sender")
     parsed_feed = EMPLOYEE_CLEANER.parse(_beside_original(feed))
     return parsed_feed.select("row_seq", "entered_at", sender, *flags)
@@ -103,13 +103,13 @@ def fault_rates_by_sender(feed: DataFrame) -> DataFrame:
     """Missing, unreadable and out-of-range values per sender and column; copies count once."""
 
     def counts(name: str) -> Column:
-        faults = {f"{kind}_count": F.count_if(f"{kind}_{name}") for kind in FAULT_KINDS}
+        faults = {f"{kind}_count": F.count_if(f"{kind}_{name}") for kind in VALUE_FAULTS}
         return record(column_name=name, row_count=F.count("*"), **faults)
 
     # Rows shrink to their flags before the shuffle that removes copies.
     once = feed_faults(feed).drop("entered_at").distinct()
     columns = F.array(*(counts(name) for name in EMPLOYEE_CLEANER.rules)).alias("columns")
-    faulty = sum(F.col(f"{kind}_count") for kind in FAULT_KINDS)
+    faulty = sum(F.col(f"{kind}_count") for kind in VALUE_FAULTS)
     rates = once.groupBy("sender").agg(columns).select("sender", F.inline("columns"))
     return rates.withColumn("fault_rate", faulty / F.col("row_count"))
 

@@ -5,6 +5,7 @@ columns and returns a few numbers. ``Cleaner.apply`` is a projection with those
 literals, so it needs no shuffle and works on streams as well.
 """
 
+import math
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -76,12 +77,15 @@ class Rule:
         return self.low is not None or self.high is not None
 
     def parse(self, value: Column, data_type: DataType) -> Column:
+        """The given value in the type that the rule works on, null if it cannot be read."""
         return value
 
     def finish(self, value: Column) -> Column:
+        """A repaired value in its final form."""
         return value
 
     def is_invalid(self, parsed: Column) -> Column:
+        """Whether the parsed value is present and out of range."""
         return outside(parsed, self.low, self.high)
 
     def usable(self, parsed: Column) -> Column:
@@ -110,16 +114,22 @@ class TextRule(Rule):
 
 @dataclass(frozen=True, kw_only=True)
 class NumberRule(Rule):
-    """Parses numbers and, after imputing, truncates them to 32-bit integers."""
+    """Parses numbers. The range defaults to that of a 32-bit column.
+
+    Attributes:
+        whole: whether to truncate the cleaned values to integers.
+    """
 
     low: float = INT32_MIN
     high: float = INT32_MAX
+    whole: bool = True
 
     def parse(self, value: Column, data_type: DataType) -> Column:
         return to_number(value, data_type)
 
     def finish(self, value: Column) -> Column:
-        return value.try_cast("int" if INT32_MIN <= self.low <= self.high <= INT32_MAX else "long")
+        integer = "int" if INT32_MIN <= self.low <= self.high <= INT32_MAX else "long"
+        return value.try_cast(integer if self.whole else "double")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -131,6 +141,7 @@ class DateRule(Rule):
 
 
 def issue_columns(df: DataFrame) -> list[str]:
+    """The names of all issue flags, which are known by their prefix."""
     return [name for name in df.columns if name.startswith(ISSUE_PREFIX)]
 
 
@@ -163,7 +174,7 @@ class Cleaner:
         return self.parse(df).withColumns(usable)
 
     def flag(self, df: DataFrame) -> DataFrame:
-        """Parse, and set the issue flags in rule order, then ``has_any_issue``. None is null."""
+        """Parse, and set the issue flags in rule order, then ``has_any_issue``; never to null."""
         parsed = self._parsed(df)
         flags, invalid = {}, {}
         for name, rule in self.rules.items():
@@ -188,7 +199,10 @@ class Cleaner:
         return {rule.column: result for rule, result in zip(rules, fitted)}
 
     def apply(self, df: DataFrame, fitted: Mapping[str, Fitted]) -> DataFrame:
-        """Flag and repair ``df`` with statistics that may come from other rows."""
+        """Flag and repair ``df`` with statistics that may come from other rows.
+
+        Where ``fitted`` has no statistic and the rule no ``fill``, unusable values end as null.
+        """
         return self._repair(self.flag(df), {name: F.lit(f.fill) for name, f in fitted.items()})
 
     def clean(self, df: DataFrame) -> DataFrame:
@@ -196,7 +210,7 @@ class Cleaner:
         return self.apply(df, self.fit(df))
 
     def fit_groups(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
-        """A written table of each group's statistics as ``fill_<column>``, medians truncated."""
+        """A written table of each group's statistics as ``fill_<column>``."""
         rules = [rule for rule in self.rules.values() if rule.impute]
         fills = [F.max(f"fill_{rule.column}").alias(f"fill_{rule.column}") for rule in rules]
         per_rule = union_all(_fit_groups(df, rule, by) for rule in rules)
@@ -237,6 +251,6 @@ def _fit_groups(df: DataFrame, rule: Rule, by: Sequence[str]) -> DataFrame:
     usable, name = Cleaner([rule]).keep_usable(df), f"fill_{rule.column}"
     if rule.impute is Impute.MODE:
         return group_modes(usable, rule.column, by, name)
-    units = rule.high - rule.low + 1
-    distribution = group_distribution(usable, rule.column, by, units, whole_units=True)
+    units = rule.high - rule.low + 1 if rule.whole else math.inf
+    distribution = group_distribution(usable, rule.column, by, units, whole_units=rule.whole)
     return distribution.groupBy(*by).agg(rule.finish(median_of_distribution()).alias(name))

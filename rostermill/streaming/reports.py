@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rostermill.core.literals import literal_frame
 from rostermill.core.spec import TableSpec
 from rostermill.functions.dates import utc_day
-from rostermill.hr.quality import FAULT_KINDS, feed_faults, has_fault
+from rostermill.hr.quality import VALUE_FAULTS, feed_faults, has_fault
 from rostermill.hr.rules import EMPLOYEE_CLEANER, clean_label
 from rostermill.hr.schema import DEPARTMENTS, EMPLOYEES
 from rostermill.hr.views import featured
@@ -43,7 +43,7 @@ PREPARED_FEED = TableSpec(
 )
 
 _DAY = {"entry_date": "date", "sender": "string"}
-_DAILY_COUNTS = ("row_count", *(f"{kind}_rows" for kind in FAULT_KINDS), "faulty_rows")
+_DAILY_COUNTS = ("row_count", *(f"{kind}_rows" for kind in VALUE_FAULTS), "faulty_rows")
 COUNTED_ROWS = TableSpec(
     "counted_rows",
     {"row_seq": "bigint", **_DAY, **dict.fromkeys(_DAILY_COUNTS, "tinyint")},
@@ -103,7 +103,7 @@ class DailyIssueCounts:
         self.days = store.table(DAILY_ISSUES)
 
     def __call__(self, increment: Increment) -> None:
-        faults = {f"{kind}_rows": has_fault(kind) for kind in FAULT_KINDS}
+        faults = {f"{kind}_rows": has_fault(kind) for kind in VALUE_FAULTS}
         tallies = {"row_count": F.lit(1), **faults, "faulty_rows": F.greatest(*faults.values())}
         dated = feed_faults(increment.rows.where("entered_at IS NOT NULL"))
         rows = dated.withColumns({"entry_date": utc_day(F.col("entered_at")), **tallies})

@@ -153,6 +153,15 @@ def test_groups_are_cleaned_with_their_own_statistics(spark, many_partitions):
     assert_same_rows(cleaned, [*expected, ("bare", -1, None)])
 
 
+def test_fractions_are_kept_on_request(spark):
+    cleaner = Cleaner([NumberRule(column="price", low=0, impute=Impute.MEDIAN, whole=False)])
+    rows = [(1, price) for price in ("1.25", "1.5", "1.75", "1.875", "free")]
+    frame = literal_frame(spark, rows, "shop int, price string")
+    by_shop = cleaner.apply_groups(frame, cleaner.fit_groups(frame, ["shop"]), ["shop"])
+    for cleaned in (cleaner.clean(frame), by_shop):
+        assert sorted(row.price for row in cleaned.collect()) == [1.25, 1.5, 1.625, 1.75, 1.875]
+
+
 def test_constant_column_scales_to_zero(spark):
     scaled = scale_min_max(literal_frame(spark, zip([5, 5, None]), "x int"), "x", "scaled")
     assert [row.scaled for row in scaled.collect()] == [0, 0, None]
