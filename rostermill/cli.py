@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -71,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names."""
     parser = _parser()
     given = parser.parse_args(arguments)
     job = jobs().get(given.job) or parser.error(f"unknown job {given.job!r}; --help lists them")
@@ -82,6 +84,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     defaults = {"output_dir": given.output, "as_of": date.today()}
     options = {name: value for name, value in defaults.items() if name in accepted} | options
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("rostermill").setLevel(logging.INFO)
     spark = build_session()
     result = job(spark, given.data_dir, **options)
     if not given.output:

@@ -38,8 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simplify(edges)
     merges = []
     while not edges.isEmpty():
-        # A ranking is kept for two passes, which is what a star needs to collapse.
-        merge = _merge_neighbours(edges, seed=len(merges) // 2)
+        merge = _merge_neighbours(edges, pass_no=len(merges))
         merges.append(merge)
         for end in ("a", "b"):
             edges = edges.join(merge.toDF(end, "root"), end).drop(end)
@@ -58,9 +57,15 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Map each node to its ``root`` for this pass.
+
+    The first pass ranks by id, which collapses stars around their lowest id at once. Later
+    rankings are random, and each is kept for the two passes that any other star needs.
+    """
+
     def rank(name: str) -> Column:
-        return Draws(F.col(name), seed).bits("rank")
+        return Draws(F.col(name), (pass_no + 1) // 2).bits("rank") if pass_no else F.col(name)
 
     lower = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))

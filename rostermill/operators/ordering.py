@@ -5,7 +5,7 @@ slice needs from the others travels in a table with at most one row per slice. T
 bounded by the number of partitions, whatever the data, and so is safe to broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -83,7 +83,9 @@ class SlicedWindow:
         """Add ``value`` of the group's row after, null for its last row."""
         return self._neighbour(sliced, value, name, F.lead, F.min_by)
 
-    def _neighbour(self, sliced: DataFrame, value: Column, name: str, shift, at_edge) -> DataFrame:
+    def _neighbour(
+        self, sliced: DataFrame, value: Column, name: str, shift: Callable, at_edge: Callable
+    ) -> DataFrame:
         # The struct tells a neighbour whose value is null from having no neighbour.
         boxed = F.struct(value.alias("value"))
         local = sliced.withColumn(name, shift(boxed).over(self._within_slice()))

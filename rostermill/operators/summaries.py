@@ -89,8 +89,9 @@ def wide_panels(
         labels = sorted(matrix.where(in_reach).select("column_no", column).collect())
         cells = matrix.where(F.col("column_no").between(first, first + width - 1))
         numbers = [number for number, _ in labels[:width]]
-        panel = cells.groupBy(row).pivot("column_no", numbers).max(value).orderBy(row)
-        yield panel.toDF(*_column_names(row, labels[:width]))
+        # One shuffle by range serves the pivot and the order of the rows.
+        panel = cells.repartitionByRange(row).groupBy(row).pivot("column_no", numbers).max(value)
+        yield panel.sortWithinPartitions(row).toDF(*_column_names(row, labels[:width]))
         if len(labels) <= width:
             return
         first += width

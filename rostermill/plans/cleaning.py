@@ -31,7 +31,7 @@ from rostermill.operators import imputation, scaling
 from rostermill.operators.cleaning import Cleaner, DateRule, Impute, NumberRule, Rule, TextRule
 from rostermill.operators.profiling import null_counts
 from rostermill.sources.store import Store
-from rostermill.sources.tables import read_table, read_tables
+from rostermill.sources.tables import read_as_found, read_table, read_tables
 
 PROJECT_RULES = (
     TextRule(column="project_type", title_case=True, flag_missing=False),
@@ -44,14 +44,15 @@ def clean_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag and repair the stored employees' names, titles, start dates and salaries.
 
     Missing text becomes 'Unknown' and titles are title-cased. Missing or out-of-range salaries
-    take the median of the valid ones, and such start dates the commonest valid date.
+    take the median of the valid ones, and such start dates the commonest valid date. Further
+    columns are kept, and any ``issue_`` column among them counts towards ``has_any_issue``.
     """
-    return views.cleaned(read_table(spark, data_dir, EMPLOYEES))
+    return views.cleaned(read_as_found(spark, data_dir, EMPLOYEES))
 
 
 def clean_employee_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw employee feed, whose salaries and dates are text, as one table."""
-    return views.cleaned(read_table(spark, data_dir, EMPLOYEE_BATCH))
+    return views.cleaned(read_as_found(spark, data_dir, EMPLOYEE_BATCH))
 
 
 def prepare_employees(
@@ -76,8 +77,8 @@ def clean_projects_by_rules(
 ) -> DataFrame:
     """Clean the projects from a list of rules, counting in a check that compares two columns."""
     backwards = F.coalesce(F.col("end_date") < F.col("start_date"), F.lit(False))
-    projects = read_table(spark, data_dir, PROJECTS).withColumn("issue_end_before_start", backwards)
-    return Cleaner(rules).clean(projects)
+    projects = read_as_found(spark, data_dir, PROJECTS)
+    return Cleaner(rules).clean(projects.withColumn("issue_end_before_start", backwards))
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:

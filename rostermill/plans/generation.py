@@ -54,6 +54,6 @@ def generate_and_load_employees(
 
     stored_departments = store.table(DEPARTMENTS).read()
     messy = synthetic.messy_employees(spark, count, stored_departments, DIRTY_FRACTION, seed)
-    batch = as_one_batch(views.cleaned(messy).select(*EMPLOYEES.columns), "employee_id")
-    feeds.load_employees(Loader(store), batch)
+    batch = as_one_batch(messy, "employee_id")
+    feeds.load_employees(Loader(store), views.cleaned(batch).select(*batch.columns))
     return store.table(EMPLOYEES).read()

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -114,7 +115,7 @@ class Database:
         ranged = rows.repartitionByRange(self.connections, *key).sortWithinPartitions(*key)
         ranged.write.jdbc(self._url, spec.name, "append", self._options)
 
-    def _connect(self):
+    def _connect(self) -> JavaObject:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self._options)

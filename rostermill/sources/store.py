@@ -6,6 +6,7 @@ so this also holds on object stores. A write names its *step*; a step that has a
 a table is not run again, which is how jobs resume. A table takes one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -23,6 +24,8 @@ from rostermill.core.spec import TableSpec
 from rostermill.operators.columns import add_absent_columns, conform
 from rostermill.operators.merging import last_per_key, overlay
 
+log = logging.getLogger(__name__)
+
 # Rows to write, or a function that makes them and is not called if the step is already done.
 Rows = DataFrame | Callable[[], DataFrame]
 
@@ -171,6 +174,7 @@ class Table:
             raise ValueError(f"A step name may hold only letters, digits, _ and -: {step!r}")
         parts = self._parts()
         if done := [part for part in parts if part.step == step]:
+            log.info("Already written: %s", done[0].path)
             return self._scan(done)
         df = rows if isinstance(rows, DataFrame) else rows()
         df = conform(df, self.spec) if self.spec else df
@@ -178,6 +182,7 @@ class Table:
         path = filesystem.join(self.path, f"{number:010d}.{kind}.{step}.{attempt}")
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.options(**options).parquet(path)
+        log.info("Wrote %s", path)
         return self.spark.read.schema(df.schema).parquet(path)
 
 

@@ -97,7 +97,11 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         columns = list(zip(result.columns, types))
         assert df.dtypes == columns, f"found {df.dtypes}, expected {columns}"
-        assert_same_rows(df, result.fetchall())
+        try:
+            assert_same_rows(df, result.fetchall())
+        except AssertionError as difference:
+            difference.add_note(f"on the tables in {data_dir}")
+            raise
 
 
 def physical_plan(df: DataFrame) -> str:

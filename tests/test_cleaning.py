@@ -14,7 +14,7 @@ from rostermill.operators.imputation import NothingToImputeFrom, impute_median
 from rostermill.operators.scaling import scale_min_max
 from rostermill.plans import cleaning, reports
 from rostermill.sources.tables import read_table
-from tests.support import assert_same_rows, rows_of, write_data
+from tests.support import assert_same_rows, rows_of, write_data, write_file
 
 STAFF = [
     (1, "Ana", "ML Engineer", date(2015, 1, 1), 60000, 1, False),
@@ -107,10 +107,12 @@ def test_median_imputation_fails_without_a_present_value(spark):
         impute_median(literal_frame(spark, zip([nan, None, inf]), "x double"), "x")
 
 
-def test_flags_that_the_input_already_has_count_as_issues(spark):
-    frame = literal_frame(spark, [("a", True), ("b", None)], "name string, issue_own boolean")
-    cleaned = EMPLOYEE_CLEANER.only("name").clean(frame)
-    assert [row.has_any_issue for row in cleaned.collect()] == [True, False]
+def test_further_columns_are_kept_and_their_flags_count_as_issues(spark, tmp_path):
+    wider = EMPLOYEES.with_columns(note="string", issue_own="boolean")
+    rows = [(*STAFF[0], "a", True), (*STAFF[1], "b", None)]
+    write_file(tmp_path / "employees.parquet", wider, rows)
+    cleaned = cleaning.clean_employees(spark, tmp_path)
+    assert rows_of(cleaned.select("note", "has_any_issue")) == [("a", True), ("b", False)]
 
 
 def test_rules_for_absent_columns_are_all_named(spark):

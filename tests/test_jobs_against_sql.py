@@ -2,6 +2,7 @@
 
 import pytest
 
+from rostermill.core.parallel import for_each
 from rostermill.operators.imputation import NothingToImputeFrom
 from rostermill.plans import (
     cleaning,
@@ -111,8 +112,13 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_equals_its_sql_with_scalable_plans(spark, any_data, plans, job):
-    assert_matches_sql(job(spark, any_data), STATEMENTS[job], any_data)
+def test_job_equals_its_sql_with_scalable_plans(
+    spark, sample_data, awkward_data, empty_data, plans, job
+):
+    def compare(data_dir):
+        assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+
+    for_each(spark, compare, [sample_data, awkward_data, empty_data])
     assert_scalable(plans)
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from rostermill.core.parallel import for_each
 from rostermill.hr.schema import ASSIGNMENT_BATCH, EMPLOYEE_BATCH, PROJECT_BATCH
 from rostermill.sources.store import Store
 from rostermill.streaming import jobs
@@ -50,13 +51,24 @@ class Landing:
         write_file(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", self.spec, rows)
 
 
+@pytest.fixture(scope="module")
+def unbroken(spark, awkward_data, tmp_path_factory):
+    """Each job's outcome when it reads the awkward feeds as they are, without a stop."""
+    roots = {job: tmp_path_factory.mktemp(job.__name__) for job in JOBS}
+
+    def run(job):
+        return job, outcome(job, job(spark, awkward_data, roots[job]), roots[job])
+
+    return dict(for_each(spark, run, JOBS))
+
+
 @pytest.fixture
 def store(spark, tmp_path, awkward_data):
     return Store(spark, tmp_path / "out", awkward_data)
 
 
 @every_job
-def test_order_cuts_and_repeats_do_not_matter(spark, awkward_data, tmp_path, job):
+def test_order_cuts_and_repeats_do_not_matter(spark, unbroken, tmp_path, job):
     stored = {name: rows for name, rows in awkward.TABLES.items() if not name.endswith("_batch")}
     chance, pieces = random.Random(job.__name__), {}
     for spec in (EMPLOYEE_BATCH, PROJECT_BATCH, ASSIGNMENT_BATCH):
@@ -65,17 +77,37 @@ def test_order_cuts_and_repeats_do_not_matter(spark, awkward_data, tmp_path, job
         pieces[spec.name] = {f"{number}.parquet": rows[number::4] for number in range(4)}
     shuffled = write_data(tmp_path / "data", **stored, **pieces)
 
-    expected = outcome(job, job(spark, awkward_data, tmp_path / "a"), tmp_path / "a")
-    assert_same_rows(outcome(job, job(spark, shuffled, tmp_path / "b"), tmp_path / "b"), expected)
+    result = job(spark, shuffled, tmp_path / "out")
+    assert_same_rows(outcome(job, result, tmp_path / "out"), unbroken[job])
 
 
 @every_job
 def test_stream_stopped_after_every_write_ends_like_an_unbroken_one(
-    spark, awkward_data, tmp_path, run_with_stops, job
+    spark, awkward_data, unbroken, tmp_path, run_with_stops, job
 ):
-    expected = outcome(job, job(spark, awkward_data, tmp_path / "a"), tmp_path / "a")
-    resumed = run_with_stops(lambda: job(spark, awkward_data, tmp_path / "b"))
-    assert_same_rows(outcome(job, resumed, tmp_path / "b"), expected)
+    resumed = run_with_stops(lambda: job(spark, awkward_data, tmp_path))
+    assert_same_rows(outcome(job, resumed, tmp_path), unbroken[job])
+
+
+def test_each_bad_row_is_quarantined_once_with_its_reasons(unbroken):
+    def quarantined(job):
+        return sorted((row.row_seq, row.reason) for row in unbroken[job] if "reason" in row)
+
+    assert quarantined(jobs.stream_insert_employees) == [
+        (20, "null_employee_id"),
+        (30, "unknown_department"),
+        (70, "unknown_department"),
+    ]
+    assert quarantined(jobs.stream_upsert_projects) == [
+        (20, "project_name missing, project_type missing, start_date missing, budget missing"),
+        (30, "start_date unreadable, budget out_of_range"),
+        (31, "start_date unreadable, budget unreadable"),
+    ]
+    assert quarantined(jobs.stream_insert_assignments) == [
+        (20, "employee_id missing, project_id missing"),
+        (60, "project_id unknown"),
+        (62, "project_id unknown"),
+    ]
 
 
 def test_single_file_is_replayed_in_several_increments(store, awkward_data):
