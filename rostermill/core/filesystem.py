@@ -12,10 +12,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def join(folder: str, *names: str) -> str:
+    """A path below a folder, which may be a URI."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
 
@@ -27,6 +29,7 @@ def same_path(spark: SparkSession, one: str, other: str) -> bool:
 
 
 def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have Hadoop remove a folder that this run has made, once the application ends."""
     filesystem, location = _locate(spark, path)
     filesystem.deleteOnExit(location)
 

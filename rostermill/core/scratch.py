@@ -9,6 +9,7 @@ from rostermill.core import filesystem
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether Spark is in local mode, where tasks share this machine's disk and memory."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
 

@@ -28,6 +28,7 @@ class TableSpec:
 
     @property
     def ddl(self) -> str:
+        """The schema as Spark's readers take it."""
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
 
     @property
@@ -37,6 +38,7 @@ class TableSpec:
         return [name for name in self.columns if name not in generated]
 
     def is_required(self, column: str) -> bool:
+        """Whether the column must never be null."""
         return column in (*self.key, *self.unique, *self.required)
 
     def with_columns(self, **columns: str) -> "TableSpec":

@@ -43,6 +43,7 @@ class EffectsModel:
     seed: int = 42
 
     def fold(self) -> Column:
+        """The fold of a row, which depends on its key alone."""
         return Draws(F.col(self.key), self.seed).integer("fold", 0, FOLDS - 1).cast("int")
 
     def fit(self, df: DataFrame, target: Column) -> DataFrame:

@@ -22,7 +22,8 @@ from rostermill.operators.joins import attach
 MAX_DIRECT_LEVELS = 512
 
 # Iteration stops when the squared residual is this small a part of the cells' sum of squares.
-_TOLERANCE = 1e-26
+# It stays well above the rounding noise of sums over a million levels.
+_TOLERANCE = 1e-24
 
 # If the factors leave less than this part of x unexplained, the slope is not identified.
 _MIN_FREE_VARIATION = 1e-18

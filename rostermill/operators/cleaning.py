@@ -74,6 +74,7 @@ class Rule:
 
     @property
     def has_range(self) -> bool:
+        """Whether any value can be out of range."""
         return self.low is not None or self.high is not None
 
     def parse(self, value: Column, data_type: DataType) -> Column:

@@ -60,10 +60,12 @@ class SlicedWindow:
     by: Sequence[str] = ()
 
     def slice(self, df: DataFrame) -> DataFrame:
+        """Cut the rows into consecutive ranges and write them, so that the cuts hold still."""
         ranged = df.repartitionByRange(*self.by, *self.order)
         return materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_all": F.lit(0)}))
 
     def finish(self, sliced: DataFrame) -> DataFrame:
+        """Drop the helper columns."""
         return sliced.drop("_slice", "_all")
 
     def running_total(self, sliced: DataFrame, amount: Column, name: str) -> DataFrame:

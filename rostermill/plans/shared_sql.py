@@ -37,6 +37,7 @@ TABLE_COLUMNS = {
 
 
 def strip(text: str) -> str:
+    """Text without outer Unicode white space."""
     return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 
@@ -48,26 +49,31 @@ def title(text: str) -> str:
 
 
 def number(text: str) -> str:
+    """A plain or exponent number as a finite double, else null."""
     value = f"try_cast(trim({text}) AS DOUBLE)"
     plain = rf"regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')"
     return f"CASE WHEN {plain} AND isfinite({value}) THEN {value} END"
 
 
 def day(text: str) -> str:
+    """A real yyyy-MM-dd day, with or without a time, else null."""
     value = f"try_cast(left(trim({text}), 10) AS DATE)"
     plain = rf"regexp_full_match({text}, ' *\d{{4}}-\d\d-\d\d({CLOCK_TIME})? *')"
     return f"CASE WHEN {plain} AND year({value}) > 0 THEN {value} END"
 
 
 def clamp(value: str) -> str:
+    """A number saturated at the 32-bit limits."""
     return f"if({value} IS NULL, NULL, least(greatest({value}, -2147483648), 2147483647))"
 
 
 def union(selects: Iterable[str]) -> str:
+    """All rows of all the statements."""
     return "\nUNION ALL\n".join(f"({select})" for select in selects)
 
 
 def described_columns(table: str) -> str:
+    """One row per column of a table, with its place, type and counts."""
     return union(
         f"""SELECT '{table}' AS table_name, '{name}' AS column_name, {place} AS ordinal,
                    CASE typeof(min({name}))
@@ -115,6 +121,7 @@ def cleaned(flagged_table: str, within: str = "0") -> str:
 
 
 def joined(employees: str = "employees", departments: str = "departments") -> str:
+    """Employees with their departments."""
     return f"""(
     SELECT employee_id, name, position, start_date, salary, is_dirty,
            department_name, location, budget
@@ -126,6 +133,7 @@ TENURE = f"""year(start_date)::INT AS start_year,
 
 
 def prepared(joined_table: str) -> str:
+    """A ``joined`` table cleaned, with tenure and scaled salary."""
     return f"""(
     SELECT *, {TENURE},
            coalesce((salary - min(salary) OVER ())

@@ -165,5 +165,9 @@ class Loader:
 def open_loader(
     spark: SparkSession, data_dir: str, output_dir: str | None, job: str, *feeds: TableSpec
 ) -> Loader:
-    """A loader whose run is identified by the job's name and the present files of its feeds."""
-    return Loader(Store(spark, output_dir, data_dir), f"{job}-{input_id(spark, data_dir, *feeds)}")
+    """A loader whose run is identified by the job's name and the present files of its feeds.
+
+    Without ``output_dir`` the store is new, so there is no earlier run to recognize.
+    """
+    run_id = f"{job}-{input_id(spark, data_dir, *feeds)}" if output_dir else None
+    return Loader(Store(spark, output_dir, data_dir), run_id)
