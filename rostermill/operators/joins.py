@@ -1,6 +1,6 @@
 """Joins that stay cheap when one side is huge or one key is hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +17,19 @@ def is_large(df: DataFrame) -> bool:
     return estimate > df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
+def narrowed(
+    stored: DataFrame, keys: DataFrame, count: Callable[[], int] | None = None
+) -> DataFrame:
     """``stored`` without some or all of the rows that match none of ``keys``.
 
     Outer and anti joins cannot broadcast their left side, so even a tiny batch would make them
     shuffle the whole stored table. If the batch is counted and found small, hashes of its keys are
     broadcast instead and the table is only scanned. Otherwise the table is returned as it is.
+
+    Args:
+        count: gives an upper bound on the rows of ``keys``, in place of counting them.
     """
-    if not is_large(stored.select(*keys.columns)) or keys.count() > MAX_BROADCAST_KEYS:
+    if not is_large(stored.select(*keys.columns)) or (count or keys.count)() > MAX_BROADCAST_KEYS:
         return stored
     key_hash = F.xxhash64(*(F.col(c).try_cast(stored.schema[c].dataType) for c in keys.columns))
     hashes = F.broadcast(keys.select(key_hash.alias("_hash")))

@@ -36,8 +36,9 @@ def hr_end_to_end(
 
     # Reports are made once for each state of the two tables and each day of measurement.
     store, as_of = loader.store, as_of or date.today()
-    step = short_id(store.table(DEPARTMENTS).state(), store.table(EMPLOYEES).state(), str(as_of))
-    return _report(store, _prepare(store, as_of, step), step)
+    employees, departments = store.table(EMPLOYEES), store.table(DEPARTMENTS)
+    step = short_id(employees.state(), departments.state(), str(as_of))
+    return _report(store, _prepare(store, employees.read(), departments.read(), as_of, step), step)
 
 
 def write_all_reports(
@@ -47,11 +48,13 @@ def write_all_reports(
     as_of: date | None = REPORT_DATE,
 ) -> DataFrame:
     """Check, clean, feature and scale the stored employees and write every report; load nothing."""
-    store = Store(spark, output_dir, data_dir)
-    return _report(store, _prepare(store, as_of))
+    employees, departments = read_tables(spark, data_dir, EMPLOYEES, DEPARTMENTS)
+    store = Store(spark, output_dir)
+    return _report(store, _prepare(store, employees, departments, as_of))
 
 
 def _load(loader: Loader, department_feed: DataFrame, employee_feed: DataFrame) -> None:
+    """Create absent tables, upsert the departments and insert the employees."""
     feeds.create_tables(loader.store)
     # A new department must not inherit employees who point at an id that no department has.
     users = (loader.before(spec) for spec in (DEPARTMENTS, EMPLOYEES))
@@ -64,8 +67,14 @@ def _load(loader: Loader, department_feed: DataFrame, employee_feed: DataFrame)
     )
 
 
-def _prepare(store: Store, as_of: date | None, step: str | None = None) -> DataFrame:
-    employees, departments = store.table(EMPLOYEES).read(), store.table(DEPARTMENTS).read()
+def _prepare(
+    store: Store,
+    employees: DataFrame,
+    departments: DataFrame,
+    as_of: date | None,
+    step: str | None = None,
+) -> DataFrame:
+    """Write the checks before cleaning and the analysis table, and return that table."""
     checks = quality.checks_before_cleaning(views.with_departments(employees, departments))
 
     def prepare() -> DataFrame:

@@ -8,8 +8,9 @@ can grow without limit, survives their loss, and is read with ordinary adaptive
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,16 +43,24 @@ class Increment:
     rows: DataFrame
     step: str
 
+    def narrow(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """``narrowed`` for keys taken from these rows, which are counted at most once."""
+        return narrowed(stored, keys, lambda: self._extent.size)
+
     def append_once(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append and return those of ``rows`` whose ``row_seq`` no earlier increment brought."""
         seen = table.read(before=self.step).select("row_seq")
         if is_large(seen):
             # Rows arrive roughly in order, so this filter skips most of the older files.
-            first, last = self.rows.agg(F.min("row_seq"), F.max("row_seq")).first()
-            in_range = seen.where(F.col("row_seq").between(first, last))
-            seen = narrowed(in_range, self.rows.select("row_seq"))
+            in_range = F.col("row_seq").between(self._extent.low, self._extent.high)
+            seen = self.narrow(seen.where(in_range), self.rows.select("row_seq"))
         return table.append(rows.distinct().join(seen, "row_seq", "left_anti"), self.step)
 
+    @cached_property
+    def _extent(self) -> Row:
+        figures = "count(*) AS size", "min(row_seq) AS low", "max(row_seq) AS high"
+        return self.rows.selectExpr(*figures).first()
+
 
 Handler = Callable[[Increment], None]
 

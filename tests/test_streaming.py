@@ -7,11 +7,12 @@ import pytest
 
 from rostermill.core.parallel import for_each
 from rostermill.hr.schema import ASSIGNMENT_BATCH, EMPLOYEE_BATCH, PROJECT_BATCH
+from rostermill.sources import store as store_module
 from rostermill.sources.store import Store
 from rostermill.streaming import jobs
 from rostermill.streaming.increments import catch_up, merge_feeds, replay_feed, start, watch_feed
 from rostermill.streaming.loads import AssignmentInserts, EmployeeInserts, ProjectUpserts
-from rostermill.streaming.reports import EmployeePreparation, LiveSalaries
+from rostermill.streaming.reports import DailyIssueCounts, EmployeePreparation, LiveSalaries
 from tests import awkward
 from tests.support import assert_same_rows, rows_of, write_data, write_file
 
@@ -179,6 +180,29 @@ def test_correction_moves_an_employee_and_empties_their_cell(spark, store, tmp_p
     assert send(hire(40, 500, "pilot", "80000", None)) == []
 
 
+def test_long_stream_is_compacted_without_changing_its_result(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_LIVE_PARTS", 2)
+    landing, salaries = Landing(spark, tmp_path, EMPLOYEE_BATCH), LiveSalaries(store)
+    for row_seq in (20, 40, 30, 50, 10):
+        landing.deliver(hire(row_seq, 500, "baker", str(70000 + row_seq), 9))
+        catch_up(store, "salaries", landing.stream, salaries)
+
+    assert salaries.records.superseded_folders()
+    cells = salaries.report.read().where("department_name = 'Unstaffed'")
+    assert rows_of(cells.select("employee_count", "avg_salary")) == [(1, 70050.0)]
+
+
+def test_stream_that_lost_its_checkpoint_counts_no_row_twice(spark, store, tmp_path):
+    landing, counts = Landing(spark, tmp_path, EMPLOYEE_BATCH), DailyIssueCounts(store)
+    landing.deliver(*awkward.EMPLOYEE_BATCH[:10])
+    catch_up(store, "first-checkpoint", landing.stream, counts)
+    landing.deliver(*awkward.EMPLOYEE_BATCH[10:])
+    catch_up(store, "new-checkpoint", landing.stream, counts)
+
+    dated = {row_seq for row_seq, _, entered_at, *_ in awkward.EMPLOYEE_BATCH if entered_at}
+    assert sum(day.row_count for day in counts.days.read().collect()) == len(dated)
+
+
 def test_fitted_statistics_survive_a_restart_with_other_employees(spark, store, small_data):
     fitted = EmployeePreparation(store).fitted
     assert EmployeePreparation(Store(spark, store.root, small_data)).fitted == fitted
