@@ -40,7 +40,7 @@ def best_paid_positions(cleaned: DataFrame, n: int = TOP_POSITIONS) -> DataFrame
     """The ``n`` positions with the highest mean salary, ties by name."""
     positions = summarize(cleaned, "salary", ["position"], _BY_CLEAN_POSITION)
     positions = positions.withColumnRenamed("row_count", "employee_count").drop("salary_count")
-    return top_rows(positions, [F.desc("avg_salary"), "position"], n, "place")
+    return top_rows(positions, [-F.col("avg_salary"), "position"], n, "place")
 
 
 def mean_salary_by(cleaned: DataFrame, *keys: str) -> DataFrame:

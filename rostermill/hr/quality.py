@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rostermill.hr.rules import EMPLOYEE_CLEANER, ISSUE_FLAGS, SALARY, UNKNOWN, clean_label
 from rostermill.hr.schema import EMPLOYEES
 from rostermill.hr.views import with_clean_salary
+from rostermill.operators.cleaning import issue_columns
 from rostermill.operators.columns import coerce, record, stack, union_all
 from rostermill.operators.merging import last_per_key
 from rostermill.operators.ordering import top_rows
@@ -49,7 +50,8 @@ def checks_before_cleaning(joined: DataFrame) -> DataFrame:
 def ranked_issues(flagged: DataFrame) -> DataFrame:
     """The issue flags by the number of employees that have them, ties by name."""
     counts = issue_counts(flagged, "employee_count")
-    return top_rows(counts, [F.desc("employee_count"), "issue"], len(flagged.columns), "place")
+    commonest_first = [-F.col("employee_count"), "issue"]
+    return top_rows(counts, commonest_first, len(issue_columns(flagged)), "place")
 
 
 def issue_combinations(flagged: DataFrame) -> DataFrame:

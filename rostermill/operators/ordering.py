@@ -43,9 +43,15 @@ def number_across_parts(df: DataFrame, part: str, index: str, name: str) -> Data
 
 
 def top_rows(df: DataFrame, order: Sequence[Column | str], n: int, name: str) -> DataFrame:
-    """The first ``n`` rows in ``order``, numbered from 1. Each task passes on only its own best."""
+    """The first ``n`` rows by ascending ``order``, numbered from 1; negate a key to descend.
+
+    Each task passes on only its own best rows, and only the final ``n`` are put in a list.
+    """
+    keys = F.struct(*order).alias("keys")
     best = df.orderBy(*order).limit(n)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
+    in_order = F.sort_array(F.collect_list(F.struct(keys, F.struct("*").alias("row"))))
+    placed = best.agg(in_order.alias("rows")).select(F.posexplode("rows"))
+    return placed.select((F.col("pos") + 1).alias(name), "col.row.*")
 
 
 @dataclass(frozen=True)

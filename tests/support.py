@@ -24,6 +24,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
+_UNPARTITIONED_WINDOW = r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) NULLS)"
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
@@ -112,6 +113,7 @@ def assert_scalable(plans: Iterable[str]) -> None:
     """No plan pairs all rows, calls Python, or sends a table that is not reduced to one task."""
     for plan in plans:
         assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", plan), plan
+        assert not re.search(_UNPARTITIONED_WINDOW, plan), plan
         gathered = re.findall(r"Exchange SinglePartition.*\n\W*(\w+)", plan)
         assert all(source.endswith(("Aggregate", "Limit")) for source in gathered), plan
 

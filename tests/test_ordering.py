@@ -34,7 +34,7 @@ def test_rows_are_numbered_in_code_point_order(spark):
 
 
 def test_top_rows_keeps_all_when_there_are_fewer(spark):
-    top = top_rows(spark.range(3), [F.desc("id")], 5, "place")
+    top = top_rows(spark.range(3), [-F.col("id")], 5, "place")
     assert top.collect() == [(1, 2), (2, 1), (3, 0)]
 
 

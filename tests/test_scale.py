@@ -24,7 +24,8 @@ from tests.support import assert_matches_sql, assert_scalable, physical_plan
 
 def test_the_plan_check_notices_what_it_should(spark):
     rows = spark.range(10, numPartitions=2)
-    for careless in (rows.join(rows), rows.select(F.row_number().over(Window.orderBy("id")))):
+    place = F.row_number().over(Window.orderBy("id"))
+    for careless in (rows.join(rows), rows.select(place), rows.coalesce(1).select(place)):
         with pytest.raises(AssertionError):
             assert_scalable([physical_plan(careless)])
 
