@@ -98,16 +98,16 @@ def salary_bands(employees: DataFrame) -> DataFrame:
     )
 
 
-def _usable_pay(employees: DataFrame, *columns: str) -> DataFrame:
-    """Cleaned position and usable salary, written out so that titles are normalized only once."""
+def _usable_pay(employees: DataFrame) -> DataFrame:
+    """Employees with their position cleaned and their salary null unless it is valid."""
     usable = {"position": clean_label(F.col("position")), "salary": SALARY.usable(F.col("salary"))}
-    return materialize(employees.withColumns(usable).select(*columns, *usable))
+    return employees.withColumns(usable)
 
 
 def salary_imputed_by_position(employees: DataFrame) -> DataFrame:
     """Unusable salaries replaced by their position's median, or else by the overall one."""
     overall = EMPLOYEE_CLEANER.only("salary").fit(employees)["salary"].fill
-    pay = _usable_pay(employees, "employee_id")
+    pay = _usable_pay(employees)
     distribution = group_distribution(pay, "salary", ["position"], DISTINCT_SALARIES)
     medians = distribution.groupBy("position").agg(median_of_distribution().alias("median"))
     source = F.when(F.isnotnull("salary"), "own").when(F.isnotnull("median"), "position")
@@ -124,7 +124,7 @@ def pay_benchmarks(employees: DataFrame) -> DataFrame:
 
     Ranks come from counts per salary, so no position is ever sorted as a whole.
     """
-    pay = _usable_pay(employees, "employee_id", "department_id").where("salary IS NOT NULL")
+    pay = _usable_pay(employees).where("salary IS NOT NULL")
     standing = materialize(group_distribution(pay, "salary", ["position"], DISTINCT_SALARIES))
     medians = standing.groupBy("position").agg(median_of_distribution().alias("position_median"))
     teams = pay.groupBy("position", "department_id").agg(
