@@ -29,14 +29,23 @@ _MAIN_SHARE = 0.6
 # How much text counts towards a region if it lies in a repeated record, or in furniture.
 _RECORD_WEIGHT = 0.1
 _FURNITURE_WEIGHT = 0.001
+# What an article or main element counts without any text, so that furniture cannot stand in for it.
+_DECLARED_WEIGHT = 20
 
 
 class TokenClass(NamedTuple):
-    """Tokens with one occurrence vector, with the mean length of the text directly in each."""
+    """Tokens with one occurrence vector.
+
+    Attributes:
+        support: the number of pages that have them.
+        lengths: for each token, the length of the text directly in it on an average such page.
+        repeats: whether any page has them more than once.
+    """
 
     support: int
     tokens: list[int]
     lengths: list[float]
+    repeats: bool = False
 
 
 def main_text(page: str, classes: Sequence[TokenClass]) -> str:
@@ -44,16 +53,16 @@ def main_text(page: str, classes: Sequence[TokenClass]) -> str:
     elements, blocks = read_blocks(page)
     template = nest_classes(classes, sorted([*elements, *blocks], key=lambda part: part.start))
     fixed = {t for c, _ in template if c.support >= _PAGES_TO_FIX_TEXT for t in c.tokens}
-    region = _main_region(elements, _weigh(elements, blocks, template, fixed))
+    usual = {token: length for c, _ in template for token, length in zip(c.tokens, c.lengths)}
+    records = {c.tokens[0] for c, occurrences in template if c.repeats and _is_box(occurrences[0])}
+    region = _main_region(elements, _weigh(elements, blocks, usual, fixed, records))
 
     inside, link_lists = {region}, _link_lists(blocks)
     for element in elements:
         if element.parent in inside and not _is_furniture(element, in_article=region.start > 0):
             inside.add(element)
     content = [b for b in blocks if b.parent in inside and b.parent.token not in link_lists]
-    # If nothing varies, the host's pages are copies of one article.
-    slots = [block for block in content if block.token not in fixed] or content
-    return "\n\n".join(block.text for block in slots)
+    return "\n\n".join(block.text for block in _slots(content, usual, fixed))
 
 
 def nest_classes(
@@ -95,15 +104,26 @@ def _is_well_nested(marks: list[tuple[int, int, int, int]]) -> bool:
     return True
 
 
+def _slots(content: list[Block], usual: dict[int, float], fixed: set[int]) -> list[Block]:
+    """The blocks that are not fixed text. If most of it is, the pages are copies and all stays."""
+    slots = [block for block in content if block.token not in fixed]
+    fixed_length = sum(block.plain_length for block in content if block.token in fixed)
+    usual_length = sum(usual.get(path, 0) for path in {block.parent.token for block in content})
+    whole_length = max(usual_length, sum(block.plain_length for block in content))
+    return slots if slots and 2 * fixed_length <= whole_length else content
+
+
 def _weigh(
-    elements: list[Element], blocks: list[Block], template: list[tuple], fixed: set[int]
+    elements: list[Element],
+    blocks: list[Block],
+    usual: dict[int, float],
+    fixed: set[int],
+    records: set[int],
 ) -> Counter:
     """What each element adds to its parent: the running text in it on an average page."""
     own, known = Counter(), Counter()
     for block in blocks:
         (known if block.token in fixed else own)[block.parent.token] += block.plain_length
-    usual = {token: length for c, _ in template for token, length in zip(c.tokens, c.lengths)}
-    records = {parts[0].token for _, found in template for parts in found[1:2] if _is_record(parts)}
 
     weights = Counter()
     for block in blocks:
@@ -114,6 +134,7 @@ def _weigh(
             expected = max(usual[path] - known[path], 1) if path in usual else own[path]
             weights[block.parent] += block.plain_length * expected / own[path]
     for element in reversed(elements[1:]):
+        weights[element] += _DECLARED_WEIGHT * (element.tag in ("article", "main"))
         if _is_furniture(element, in_article=False):
             weights[element] *= _FURNITURE_WEIGHT
         elif element.token in records:
@@ -122,8 +143,8 @@ def _weigh(
     return weights
 
 
-def _is_record(parts: tuple) -> bool:
-    """Whether an occurrence of a repeating class is a box with fields, as comments are."""
+def _is_box(parts: tuple) -> bool:
+    """Whether an occurrence of a class is a box with fields, as comments are."""
     return len(parts) > 1 and parts[1].parent is parts[0] and parts[0].tag != "section"
 
 

@@ -49,6 +49,7 @@ def deduce_templates(
     vectors = vectors.agg(
         F.count("*").alias("support"),
         F.try_sum(term).alias("vector"),
+        (F.max("count") > 1).alias("repeats"),
         F.sum("place").alias("place"),
         F.sum("plain_length").alias("plain_length"),
     )
@@ -57,10 +58,11 @@ def deduce_templates(
     frequent = frequent.where(F.col("support") >= F.col("pages") * min_support)
 
     member = F.expr("struct(place, token, plain_length / support AS mean_length)")
-    classes = frequent.groupBy("host", "support", "vector").agg(
+    classes = frequent.groupBy("host", "support", "vector", "repeats").agg(
         F.sort_array(F.collect_list(member)).alias("members"), F.bool_or("is_tag").alias("has_tag")
     )
-    described = F.expr("struct(support, members.token AS tokens, members.mean_length AS lengths)")
+    fields = "support, members.token AS tokens, members.mean_length AS lengths, repeats"
+    described = F.expr(f"struct({fields})")
     template = F.sort_array(F.collect_list(described), asc=False).alias("template")
     return materialize(classes.where("has_tag").groupBy("host").agg(template))
 
