@@ -2,7 +2,7 @@
 
 To infer layouts, a text is cut into three fields and read in every customary field order. Most
 texts name a real day in only one order, and those vote for their layout. A text such as
-``04/03/2021`` then takes the layout that clearly prevails among texts from the same source.
+``04/03/2021`` then takes the layout with the most votes among texts from the same source.
 """
 
 from collections.abc import Sequence
@@ -16,10 +16,10 @@ from rostermill.functions.text import strip
 from rostermill.operators.columns import record
 from rostermill.operators.joins import attach
 
-# Field orders, in order of preference when the votes do not decide.
+# Field orders, in order of preference when the votes are tied.
 FIELD_ORDERS = ("yMd", "Mdy", "dMy")
 
-# Below this share of the votes, a source is taken to mix its layouts, and a lead means nothing.
+# Below this share of the votes, a source is taken to mix its layouts, and the choice is a guess.
 DECISIVE_SHARE = 0.75
 
 MONTHS = (
@@ -96,7 +96,7 @@ def _best_readings(texts: DataFrame, source: Sequence[str]) -> DataFrame:
     option = F.struct("parsed_date", "layout", "votes")
     certain = F.min("parsed_date") == F.max("parsed_date")
     decided = F.try_divide(F.max("votes"), F.sum("votes")) >= DECISIVE_SHARE
-    best = F.when(decided, F.max_by(option, "votes")).otherwise(F.min_by(option, "preference"))
+    best = F.max_by(option, F.struct("votes", -F.col("preference")))
     share = F.coalesce(F.try_divide(best["votes"], F.sum("votes")), 1 / F.count("*"))
     return options.groupBy(*source, "_day_text").agg(
         best["parsed_date"].alias("parsed_date"),
@@ -109,7 +109,7 @@ def _best_readings(texts: DataFrame, source: Sequence[str]) -> DataFrame:
 def infer_dates(df: DataFrame, column: str, source: Sequence[str]) -> DataFrame:
     """Add ``parsed_date``, ``layout``, ``status`` and ``confidence`` for a text column.
 
-    Layouts are learned separately for each value of the ``source`` columns. The status is
+    Layouts are learned per value of the ``source`` columns, and the most votes win. The status is
     ``certain`` if the text can mean only one day, ``inferred`` if the votes clearly favour one of
     its readings, ``guessed`` if they do not, and otherwise ``missing`` or ``unreadable``. The
     confidence is 1 for a certain day and else the chosen reading's share of the votes. Each

@@ -1,8 +1,9 @@
 """Repeated removal of outliers within groups (sigma clipping)."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.core.scratch import materialize
@@ -20,29 +21,23 @@ def clip_outliers(
     ``kept_mean``.
 
     The table is read once, into counts per value. What a group keeps is always one interval, so
-    each pass only aggregates those counts within the intervals of the groups still shrinking.
+    each pass carries forward only the counts within the intervals of the groups still shrinking.
     """
     if deviations < 1:
         raise ValueError("Less than one deviation could drop every value of a group")
     present = df.where(F.col(column).isNotNull())
-    counts = materialize(
-        present.groupBy(*by, F.col(column).alias("_value")).agg(F.count("*").alias("_size"))
-    )
-    kept = counts.withColumn("_initial", F.lit(None).cast("long"))
+    counts = present.groupBy(*by, F.col(column).alias("_value")).agg(F.count("*").alias("_size"))
+    kept = materialize(counts).withColumn("_initial", F.lit(None).cast("long"))
     shrinking = F.expr("kept_min < _low OR kept_max > _high")
     settled = []
     while True:
         groups = materialize(_limits(kept, by, deviations))
         settled.append(groups.where(~shrinking).withColumn("rounds", F.lit(len(settled))))
-        intervals = groups.where(shrinking).select(
-            *by,
-            "_initial",
-            F.greatest("_low", "kept_min").alias("_low"),
-            F.least("_high", "kept_max").alias("_high"),
-        )
+        intervals = groups.where(shrinking).select(*by, "_initial", "_low", "_high")
         if intervals.isEmpty():
             break
-        kept = join_null_safe(counts, intervals, by, "inner").where("_value BETWEEN _low AND _high")
+        unsettled = join_null_safe(kept.drop("_initial"), intervals, by, "inner")
+        kept = materialize(unsettled.where("_value BETWEEN _low AND _high").drop("_low", "_high"))
     initial = F.col("_initial").alias(f"{column}_count")
     return union_all(settled).select(
         *by, initial, "kept_count", "rounds", "kept_min", "kept_max", "kept_mean"
@@ -53,7 +48,7 @@ def _limits(kept: DataFrame, by: Sequence[str], deviations: float) -> DataFrame:
     """Describe each group's kept values and add the limits ``_low`` and ``_high`` they imply.
 
     Sums are exact decimals, taken around a whole number near the mean before they become doubles.
-    So the limits lose no precision to cancellation and do not depend on the order of the rows.
+    The doubles only point to the whole number next to each limit, which is then judged exactly.
     """
     value = "CAST(_value AS DECIMAL(10))"
     sums = kept.groupBy(*by).agg(
@@ -66,9 +61,33 @@ def _limits(kept: DataFrame, by: Sequence[str], deviations: float) -> DataFrame:
     )
     n, total = F.col("kept_count"), F.col("_sum")
     pivot = F.expr("CAST(_sum div kept_count AS DECIMAL(10))")
-    offset = (total - pivot * n).cast("double")
-    squares = (F.col("_squares") - pivot * (2 * total - pivot * n)).cast("double")
-    variance = (squares - offset * offset / n) / F.greatest(n - 1, F.lit(1))
-    mean, reach = total.cast("double") / n, deviations * F.sqrt(variance)
-    limits = {"kept_mean": mean, "_low": mean - reach, "_high": mean + reach}
-    return sums.withColumns(limits).drop("_sum", "_squares")
+    around_pivot = {
+        "kept_mean": total.cast("double") / n,
+        "_pivot": pivot,
+        "_sum": total - pivot * n,
+        "_squares": F.col("_squares") - pivot * (2 * total - pivot * n),
+    }
+    offset, squares = total.cast("double"), F.col("_squares").cast("double")
+    reach = deviations * F.sqrt((squares - offset * offset / n) / F.greatest(n - 1, F.lit(1)))
+
+    def limit(side: int) -> Column:
+        nearest = F.rint(F.col("kept_mean") + side * reach).cast("long")
+        return F.when(_is_within(nearest, deviations), nearest).otherwise(nearest - side)
+
+    limited = sums.withColumns(around_pivot).withColumns({"_low": limit(-1), "_high": limit(1)})
+    return limited.drop("_pivot", "_sum", "_squares")
+
+
+def _is_within(value: Column, deviations: float) -> Column:
+    """Whether ``(n * d - s)**2 * (n - 1) <= k**2 * n * (n * q - s**2)``, in whole numbers.
+
+    Here d is the value, s the sum and q the sum of squares, all around the pivot. Multiplied out,
+    that reads ``n**2 * leading + rest <= 0``, where the rest fits a decimal for up to 10**12 rows.
+    If the first term does not fit, its sign decides.
+    """
+    a, b = (Fraction(str(deviations)) ** 2).as_integer_ratio()
+    n, s, q = (F.col(name).cast("decimal(38)") for name in ("kept_count", "_sum", "_squares"))
+    d = value - F.col("_pivot")
+    leading = b * (n - 1) * d * d - a * q - 2 * b * d * s
+    rest = 2 * b * n * d * s + (b * (n - 1) + a * n) * s * s
+    return F.coalesce(F.try_add(F.try_multiply(n * n, leading), rest), leading) <= 0

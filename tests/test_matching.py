@@ -101,6 +101,9 @@ def test_outlier_clipping_equals_exact_arithmetic(spark):
     groups = {
         "one per pass": [0] * 20 + [4**power for power in range(15)],
         "exactly three deviations": [0] * 17 + [-1, 1],
+        "exactly three, with a root that rounds down": [100000] * 17 + [50840, 149160],
+        "just over three": [100000] * 17 + [50840, 149161],
+        "as far apart as can be": [0] * 17 + [1 - 2**31, 2**31 - 1],
         "close together and huge": [2**31 - 1 - step for step in [0, 1] * 20 + [9]],
         "heavy tails": [
             int(100 * chance.paretovariate(1)) * chance.choice([-1, 1]) for _ in range(500)
@@ -126,7 +129,7 @@ def test_each_source_learns_its_own_layout(spark):
         ("mixed", "15/03/2021", date(2021, 3, 15), "dd/MM/yyyy", "certain", 1.0),
         ("mixed", "16/03/2021", date(2021, 3, 16), "dd/MM/yyyy", "certain", 1.0),
         ("mixed", "03/17/2021", date(2021, 3, 17), "MM/dd/yyyy", "certain", 1.0),
-        ("mixed", "04/03/2021", date(2021, 4, 3), "MM/dd/yyyy", "guessed", 1 / 3),
+        ("mixed", "04/03/2021", date(2021, 3, 4), "dd/MM/yyyy", "guessed", 2 / 3),
         (None, "04/03/2021", date(2021, 4, 3), "MM/dd/yyyy", "guessed", 0.5),
         (None, "05.05.2021", date(2021, 5, 5), "MM.dd.yyyy", "certain", 1.0),
         (None, "5-OCT-2021", date(2021, 10, 5), "dd-MMM-yyyy", "certain", 1.0),
@@ -140,6 +143,13 @@ def test_each_source_learns_its_own_layout(spark):
     assert_same_rows(infer_dates(texts, "text", ["source"]), expected)
 
 
+def test_a_majority_short_of_decisive_still_wins(spark):
+    sent = ["15/03/2021"] * 74 + ["03/15/2021"] * 26 + ["04/03/2021"]
+    texts = literal_frame(spark, [("office", text) for text in sent], "source string, text string")
+    [row] = infer_dates(texts, "text", ["source"]).where("text = '04/03/2021'").collect()
+    assert (row.parsed_date, row.status, row.confidence) == (date(2021, 3, 4), "guessed", 0.74)
+
+
 def test_inferred_layouts_read_all_that_declared_ones_do(spark, sample_data):
     both_feeds = infer_date_layouts(spark, sample_data)
     inferred = both_feeds.where("table_name = 'employee_batch'").collect()
