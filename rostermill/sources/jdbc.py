@@ -116,6 +116,10 @@ class Database:
         ranged.write.jdbc(self._url, spec.name, "append", self._options)
 
     def _connect(self) -> JavaObject:
+        if driver_class := self._options.get("driver"):
+            # DriverManager cannot see jars given with --jars until Spark has registered them.
+            jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(driver_class)
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self._options)
