@@ -28,6 +28,12 @@ def same_path(spark: SparkSession, one: str, other: str) -> bool:
     return len({filesystem.makeQualified(place).toString() for filesystem, place in located}) == 1
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made."""
+    filesystem, location = _locate(spark, path)
+    filesystem.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have Hadoop remove a folder that this run has made, once the application ends."""
     filesystem, location = _locate(spark, path)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
@@ -19,7 +20,8 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     if len(jobs) <= 1:
         return [job() for job in jobs]
     with ThreadPoolExecutor(min(len(jobs), MAX_THREADS)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = (inheritable_thread_target(spark)(job) for job in jobs)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 

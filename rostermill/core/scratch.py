@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rostermill.core import filesystem
 
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether Spark is in local mode, where tasks share this machine's disk and memory."""
@@ -21,7 +26,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not runs_in_one_process(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rostermill-"))
+    own = tempfile.mkdtemp(prefix="rostermill-")
+    context.setCheckpointDir(own)
+    filesystem.remove_at_exit(spark, own)
     return context.getCheckpointDir()
 
 
@@ -37,9 +44,26 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage and survives the loss of executors. Unlike ``checkpoint()``, Parquet
     lets later steps prune columns, and tells Spark the true size when it chooses a join. The
-    folder is made here under a random name, and is removed when the application ends.
+    folder is made here under a random name, and is removed when the application ends, or the
+    enclosing ``short_lived_scratch`` block if there is one.
     """
     folder = new_folder(df.sparkSession, "scratch")
     df.write.mode("errorifexists").parquet(folder)
-    filesystem.remove_at_exit(df.sparkSession, folder)
+    if (short_lived := _short_lived.get()) is None:
+        filesystem.remove_at_exit(df.sparkSession, folder)
+    else:
+        short_lived.append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that ``materialize`` has made within it."""
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in made:
+            filesystem.remove(spark, folder)

@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rostermill.core import filesystem
+from rostermill.core.scratch import short_lived_scratch
 from rostermill.core.spec import TableSpec
 from rostermill.operators.columns import union_all
 from rostermill.operators.joins import is_large, narrowed
 from rostermill.sources.store import Store, Table
-from rostermill.sources.tables import input_id, read_table, table_path
+from rostermill.sources.tables import input_id, read_table
 
-DEFAULT_INCREMENTS = 3
+# The largest increment by default, which is also the most work that a failure can repeat.
+INCREMENT_BYTES = 16 * 2**30
+INCREMENT_ROWS = 500_000_000
+LEAST_INCREMENTS = 3
+
+_PIECE_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -66,28 +72,40 @@ Handler = Callable[[Increment], None]
 
 
 def watch_feed(
-    spark: SparkSession, folder: str, spec: TableSpec, files_per_increment: int = 1000
+    spark: SparkSession, folder: str, spec: TableSpec, increment_bytes: int = INCREMENT_BYTES
 ) -> FeedStream:
-    """Stream the Parquet files that are in a folder, and those that land there later."""
-    reader = spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", files_per_increment)
-    return FeedStream(reader.parquet(folder, recursiveFileLookup=True), (folder,))
+    """Stream the Parquet files that are in a folder, and those that land there later.
+
+    The files must have the declared types. An increment is at most ``increment_bytes`` of them,
+    or a single file that is larger.
+    """
+    return _stream(spark, folder, spec, maxBytesPerTrigger=increment_bytes)
 
 
 def replay_feed(
-    store: Store, data_dir: str, spec: TableSpec, increments: int = DEFAULT_INCREMENTS
+    store: Store, data_dir: str, spec: TableSpec, increment_rows: int = INCREMENT_ROWS
 ) -> FeedStream:
-    """Stream a feed of a data folder in about that many increments.
+    """Stream a feed of a data folder, at most ``increment_rows`` rows at a time.
 
-    A feed with too few files for that is first copied, unchanged, into smaller files.
+    However its files are cut and typed, the feed is first copied into the store, once per
+    delivery, as pieces of bounded size under the declared schema. A feed that would fit into
+    fewer than ``LEAST_INCREMENTS`` increments is still cut into that many.
     """
-    spark, folder = store.spark, table_path(data_dir, spec)
-    version = input_id(spark, data_dir, spec)
+    spark, version = store.spark, input_id(store.spark, data_dir, spec)
     feed = read_table(spark, data_dir, spec)
-    if len(feed.inputFiles()) < max(increments, 2):
-        pieces = store.report(f"_{spec.name}_pieces")
-        feed = pieces.replace(feed, version, maxRecordsPerFile=math.ceil(feed.count() / increments))
-        folder = pieces.folder_of(version)
-    return watch_feed(spark, folder, spec, max(round(len(feed.inputFiles()) / increments), 1))
+    rows = max(feed.count(), 1)
+    increment_rows = min(increment_rows, math.ceil(rows / LEAST_INCREMENTS))
+    piece_rows = min(increment_rows, _PIECE_ROWS)
+    pieces = store.report(f"_{spec.name}_pieces")
+    tasks = math.ceil(rows / _PIECE_ROWS)
+    pieces.replace(feed.coalesce(tasks), version, maxRecordsPerFile=piece_rows)
+    files = increment_rows // piece_rows
+    return _stream(spark, pieces.folder_of(version), spec, maxFilesPerTrigger=files)
+
+
+def _stream(spark: SparkSession, folder: str, spec: TableSpec, **limit: int) -> FeedStream:
+    reader = spark.readStream.schema(spec.ddl).options(**limit)
+    return FeedStream(reader.parquet(folder, recursiveFileLookup=True), (folder,))
 
 
 def merge_feeds(**streams: FeedStream) -> FeedStream:
@@ -112,7 +130,8 @@ def start(
         query_id = context.getLocalProperty("sql.streaming.queryId")
         # This session is the query's own copy, so the caller's settings stay as they are.
         rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
-        handler(Increment(rows, f"{query_id}-{number}"))
+        with short_lived_scratch(store.spark):
+            handler(Increment(rows, f"{query_id}-{number}"))
 
     checkpoint = f"{name}-{filesystem.short_id(*stream.folders)}"
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
