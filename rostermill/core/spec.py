@@ -16,6 +16,7 @@ class TableSpec:
         required: columns that are never null, besides those of both keys.
         foreign_keys: parent table by column; the parent's key column has the same name.
         defaults: values for columns that older copies of the table lack.
+        loosely_typed: whole-number columns that senders may also supply as text or fractions.
     """
 
     name: str
@@ -25,6 +26,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
+    loosely_typed: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:

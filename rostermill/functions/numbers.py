@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, NumericType
 
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
@@ -39,6 +39,13 @@ def to_number(value: Column, data_type: DataType) -> Column:
     return parse_number(value.cast("string"))
 
 
+def to_whole_number(value: Column, data_type: DataType) -> Column:
+    """``to_number``, rounded half away from zero and saturated at the 64-bit limits."""
+    if isinstance(data_type, IntegralType):
+        return value.cast("long")
+    return clamp(F.round(to_number(value, data_type)), -(2.0**63), 2.0**63).try_cast("long")
+
+
 def clamp(number: Column, low: float = INT32_MIN, high: float = INT32_MAX) -> Column:
     """Saturate at the bounds. Unlike ``least(greatest(...))``, this keeps null as null."""
     return F.when(number > high, high).when(number < low, low).otherwise(number)

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from rostermill.core.parallel import for_each
 from rostermill.core.scratch import materialize
 from rostermill.hr.rules import EMPLOYEE_CLEANER
-from rostermill.hr.schema import DEPARTMENTS, EMPLOYEE_PROJECTS, EMPLOYEES, PROJECTS, STORED_TABLES
+from rostermill.hr.schema import (
+    ASSIGNMENT_BATCH,
+    DEPARTMENTS,
+    EMPLOYEE_BATCH,
+    EMPLOYEE_PROJECTS,
+    EMPLOYEES,
+    PROJECTS,
+    STORED_TABLES,
+)
 from rostermill.operators.columns import add_absent_columns, coerce, conform
 from rostermill.operators.joins import mark_known
 from rostermill.operators.merging import unseen_rows
@@ -18,6 +26,10 @@ from rostermill.sources.store import Store
 # Only employee loads saturate oversized numbers; the other loads refuse them.
 CLAMPED_COLUMNS = ("employee_id", "salary", "department_id")
 
+# All that the outcome of each insert depends on.
+EMPLOYEE_LOAD = (EMPLOYEE_BATCH, EMPLOYEES, DEPARTMENTS)
+ASSIGNMENT_LOAD = (ASSIGNMENT_BATCH, EMPLOYEE_PROJECTS, EMPLOYEES, PROJECTS)
+
 
 def create_tables(store: Store) -> None:
     """Create the HR tables that are absent, without rows, and leave the others alone."""
@@ -58,13 +70,14 @@ def employee_rejects(checked: CheckedBatch, stored: DataFrame) -> DataFrame:
 def load_departments(loader: Loader, feed: DataFrame, ids_above: Column | None = None) -> DataFrame:
     """Upsert departments by name."""
     checked = CheckedBatch(feed, DEPARTMENTS)
-    return loader.upsert(DEPARTMENTS, checked.rows(), checked.rejects(), ids_above)
+    accepted = loader.accept(DEPARTMENTS, checked.rows(), checked.rejects())
+    return loader.upsert(DEPARTMENTS, accepted, ids_above)
 
 
 def load_projects(loader: Loader, feed: DataFrame) -> DataFrame:
     """Upsert projects by name."""
     checked = CheckedBatch(feed, PROJECTS)
-    return loader.upsert(PROJECTS, checked.rows(), checked.rejects())
+    return loader.upsert(PROJECTS, loader.accept(PROJECTS, checked.rows(), checked.rejects()))
 
 
 def load_employees(loader: Loader, feed: DataFrame) -> DataFrame:
@@ -74,7 +87,7 @@ def load_employees(loader: Loader, feed: DataFrame) -> DataFrame:
     """
     checked = check_employees(feed, loader.before(DEPARTMENTS))
     rejects = employee_rejects(checked, loader.before(EMPLOYEES))
-    return loader.insert(EMPLOYEES, checked.rows(), rejects)
+    return loader.insert(EMPLOYEES, loader.accept(EMPLOYEES, checked.rows(), rejects))
 
 
 def load_cleaned_employees(loader: Loader, feed: DataFrame) -> DataFrame:
@@ -92,14 +105,16 @@ def load_cleaned_employees(loader: Loader, feed: DataFrame) -> DataFrame:
     unfillable = feed.join(fitted.where("fill_salary IS NOT NULL"), "batch_id", "left_anti")
     fault = {"column_name": F.lit("salary"), "reason": F.lit("no_usable_salary")}
     rejects = bad_rows.unionByName(unfillable.withColumns(fault)).distinct()
-    return loader.insert(EMPLOYEES, check_employees(cleaned, departments).rows(), rejects)
+    accepted = loader.accept(EMPLOYEES, check_employees(cleaned, departments).rows(), rejects)
+    return loader.insert(EMPLOYEES, accepted)
 
 
 def load_assignments(loader: Loader, feed: DataFrame) -> DataFrame:
     """Insert unseen assignments, which may name employees that this run has inserted."""
     employees = loader.store.table(EMPLOYEES).read()
     checked = check_assignments(feed, employees, loader.before(PROJECTS))
-    return loader.insert(EMPLOYEE_PROJECTS, checked.rows(), checked.rejects())
+    accepted = loader.accept(EMPLOYEE_PROJECTS, checked.rows(), checked.rejects())
+    return loader.insert(EMPLOYEE_PROJECTS, accepted)
 
 
 def employee_batch_audit(

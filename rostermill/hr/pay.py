@@ -4,6 +4,9 @@ Positions may be raw or cleaned in every input here: where a report only needs g
 normalized after a first aggregation, once per spelling.
 """
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +27,7 @@ from rostermill.operators.columns import record, stack, union_all
 from rostermill.operators.joins import attach
 from rostermill.operators.ordering import top_rows
 from rostermill.operators.quantiles import group_distribution, median_of_distribution
-from rostermill.operators.summaries import dense_matrix, summarize, wide_panels
+from rostermill.operators.summaries import DenseMatrix, combine, summary_parts
 from rostermill.sources.store import Store
 
 TOP_POSITIONS = 12
@@ -36,46 +39,54 @@ DISTINCT_SALARIES = MAX_SALARY - MIN_SALARY + 1
 _BY_CLEAN_POSITION = {"position": clean_label}
 
 
-def best_paid_positions(cleaned: DataFrame, n: int = TOP_POSITIONS) -> DataFrame:
+def salary_parts(cleaned: DataFrame, *keys: str) -> DataFrame:
+    """The salaries reduced to one row per position and ``keys``, for the reports below."""
+    return summary_parts(cleaned, "salary", ["position", *keys])
+
+
+def best_paid_positions(parts: DataFrame, n: int = TOP_POSITIONS) -> DataFrame:
     """The ``n`` positions with the highest mean salary, ties by name."""
-    positions = summarize(cleaned, "salary", ["position"], _BY_CLEAN_POSITION)
+    positions = combine(parts, "salary", ["position"], relabel=_BY_CLEAN_POSITION)
     positions = positions.withColumnRenamed("row_count", "employee_count").drop("salary_count")
     return top_rows(positions, [-F.col("avg_salary"), "position"], n, "place")
 
 
-def mean_salary_by(cleaned: DataFrame, *keys: str) -> DataFrame:
+def mean_salary_by(parts: DataFrame, *keys: str) -> DataFrame:
     """``employee_count`` and ``avg_salary`` per group of ``keys``, one of which is the position."""
-    groups = summarize(cleaned, "salary", keys, _BY_CLEAN_POSITION)
+    groups = combine(parts, "salary", keys, relabel=_BY_CLEAN_POSITION)
     return groups.select(*keys, F.col("row_count").alias("employee_count"), "avg_salary")
 
 
-def position_year_matrix(cleaned: DataFrame) -> DataFrame:
+def position_year_matrix(parts: DataFrame) -> DataFrame:
     """Mean salary with a row per position and a column per start year; 0 where there is nobody."""
-    cells = mean_salary_by(cleaned, "position", "start_year")
-    matrix = cells.groupBy("position").pivot("start_year", START_YEARS).max("avg_salary")
-    named = matrix.toDF("position", *(f"y{year}" for year in START_YEARS))
-    return named.fillna(0.0).orderBy("position")
+    cells = mean_salary_by(parts, "position", "start_year")
+    years = (
+        F.expr(f"coalesce(max(if(start_year = {year}, avg_salary, NULL)), 0) AS y{year}")
+        for year in START_YEARS
+    )
+    # One shuffle by range serves the pivot and the order of the rows.
+    matrix = cells.repartitionByRange("position").groupBy("position").agg(*years)
+    return matrix.sortWithinPartitions("position")
 
 
-def department_position_matrix(cleaned: DataFrame) -> DataFrame:
-    """Mean salary for every department and position in long form; 0 where there is nobody.
+def publish_department_matrix(
+    store: Store, parts: Callable[[], DataFrame], step: str | None = None
+) -> DataFrame:
+    """Write mean salary by department and position in long and wide form; return the long one.
 
-    Employees without a department add an 'Unknown' row to the matrix but enter no mean.
+    A cell without anybody is 0. Employees without a department add an 'Unknown' row to the matrix
+    but enter no mean. ``parts`` gives written ``salary_parts``, and is called at most once.
     """
-    cells = materialize(mean_salary_by(cleaned, "department_name", "position"))
-    return dense_matrix(cells, "department_name", "position", "avg_salary", UNKNOWN)
 
+    @cache
+    def matrix() -> DenseMatrix:
+        cells = mean_salary_by(parts(), "department_name", "position")
+        return DenseMatrix(cells, "department_name", "position", "avg_salary", UNKNOWN)
 
-def publish_department_matrix(
-    store: Store, cleaned: DataFrame, step: str | None = None
-) -> DataFrame:
-    """Write the department matrix in long and in wide form, and return the long one."""
     name = "salary_by_department_position"
-    matrix = store.publish(name, lambda: department_position_matrix(cleaned), step)
-    panels = wide_panels(matrix, "department_name", "position", "avg_salary")
-    for number, panel in enumerate(panels, 1):
-        store.publish(f"{name}_wide" if number == 1 else f"{name}_wide_{number}", panel, step)
-    return matrix
+    long = store.publish(name, lambda: matrix().long(), step)
+    store.publish(f"{name}_wide", lambda: matrix().wide(long), step)
+    return long
 
 
 def salary_bands(employees: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reports on what is wrong with employee data and on what cleaning does about it."""
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 from rostermill.hr.rules import EMPLOYEE_CLEANER, ISSUE_FLAGS, SALARY, UNKNOWN, clean_label
 from rostermill.hr.schema import EMPLOYEES
 from rostermill.hr.views import with_clean_salary
-from rostermill.operators.cleaning import issue_columns
-from rostermill.operators.columns import coerce, record, stack, union_all
+from rostermill.operators.cleaning import Cleaner, issue_columns
+from rostermill.operators.columns import coerce, normalize_nulls, quoted, record, stack
 from rostermill.operators.merging import last_per_key
 from rostermill.operators.ordering import top_rows
-from rostermill.operators.profiling import column_counts, duplicate_counts, issue_counts
+from rostermill.operators.profiling import duplicate_counts
 
 VALUE_FAULTS = ("missing", "unreadable", "out_of_range")
 
@@ -26,32 +27,31 @@ def _beside_original(df: DataFrame) -> DataFrame:
 def checks_before_cleaning(joined: DataFrame) -> DataFrame:
     """Size, present and missing values per column, duplicate ids and out-of-range salaries."""
 
-    def check(name: str, column: Column | str, n: Column) -> Column:
+    def check(name: str, column: str, n: Column) -> Column:
         return record(check_name=name, column_name=column, n=n)
 
-    column, rows, present = F.col("column_name"), F.col("row_count"), F.col("non_null_count")
-    per_column = [
+    rows = F.count("*")
+    counts = [
         check("rows", "*", rows),
-        check("non_null", column, present),
-        check("null", column, rows - present),
+        *(check("non_null", name, F.count(name)) for name in joined.columns),
+        *(check("null", name, rows - F.count(name)) for name in joined.columns),
+        check("out_of_range", "salary", F.count_if(SALARY.is_invalid(F.col("salary")))),
     ]
-    counts = column_counts(joined).select("ordinal", stack(per_column))
     duplicates = check("duplicates", "employee_id", F.col("duplicate_rows"))
-    out_of_range = check("out_of_range", "salary", F.count_if(SALARY.is_invalid(F.col("salary"))))
-    return union_all(
-        [
-            counts.where("check_name <> 'rows' OR ordinal = 1").drop("ordinal"),
-            duplicate_counts(joined, ["employee_id"]).select(stack([duplicates])),
-            joined.select(stack([out_of_range])),
-        ]
-    )
+    repeats = duplicate_counts(joined, ["employee_id"]).select(stack([duplicates]))
+    return normalize_nulls(joined).select(stack(counts)).union(repeats)
+
 
+def ranked_issues(flagged: DataFrame, count: Callable[[Column], Column] = F.count_if) -> DataFrame:
+    """The issue flags by the number of employees that have them, ties by name.
 
-def ranked_issues(flagged: DataFrame) -> DataFrame:
-    """The issue flags by the number of employees that have them, ties by name."""
-    counts = issue_counts(flagged, "employee_count")
+    Args:
+        count: the aggregate that gives that number from an ``issue_`` column.
+    """
+    flags = issue_columns(flagged)
+    counts = (record(issue=flag, employee_count=count(F.col(quoted(flag)))) for flag in flags)
     commonest_first = [-F.col("employee_count"), "issue"]
-    return top_rows(counts, commonest_first, len(issue_columns(flagged)), "place")
+    return top_rows(flagged.select(stack(counts)), commonest_first, len(flags), "place")
 
 
 def issue_combinations(flagged: DataFrame) -> DataFrame:
@@ -63,25 +63,25 @@ def issue_combinations(flagged: DataFrame) -> DataFrame:
     return patterns.withColumn("share", F.col("employee_count") / everyone)
 
 
-def nulls_by_stage(feed: DataFrame) -> DataFrame:
-    """Nulls per employee column as sent, parsed, range-checked and cleaned, in one scan."""
+def nulls_by_stage(feed: DataFrame, cleaner: Cleaner = EMPLOYEE_CLEANER) -> DataFrame:
+    """Nulls per employee column as sent, parsed, range-checked, and in the cleaner's output."""
 
     def stages(name: str) -> Column:
-        parsed = checked = cleaned = F.col(name)
-        if rule := EMPLOYEE_CLEANER.rules.get(name):
+        sent = parsed = checked = F.col("original")[name]
+        if rule := cleaner.rules.get(name):
+            parsed = F.col("parsed")[name]
             checked = rule.usable(parsed)
-            # Which value is imputed has no bearing on nulls, so any valid one spares the fit.
-            cleaned = F.coalesce(checked, F.lit(rule.low if rule.impute else rule.fill))
         return record(
             column_name=name,
-            nulls_sent=F.count_if(F.col("original")[name].isNull()),
+            nulls_sent=F.count_if(sent.isNull()),
             nulls_parsed=F.count_if(parsed.isNull()),
             nulls_checked=F.count_if(checked.isNull()),
-            nulls_cleaned=F.count_if(cleaned.isNull()),
+            nulls_cleaned=F.count_if(F.isnull(name)),
         )
 
-    parsed_feed = EMPLOYEE_CLEANER.parse(_beside_original(feed))
-    return parsed_feed.select(stack(stages(name) for name in EMPLOYEES.columns))
+    parsed_feed = cleaner.parse(_beside_original(feed))
+    cleaned = cleaner.clean(parsed_feed.withColumn("parsed", F.struct(*cleaner.rules)))
+    return cleaned.select(stack(stages(name) for name in EMPLOYEES.columns))
 
 
 def feed_faults(feed: DataFrame) -> DataFrame:

@@ -18,9 +18,6 @@ UNKNOWN = "Unknown"
 
 START_YEARS = list(range(FIRST_START.year, LAST_START.year + 1))
 
-# The day after the valid period. Jobs measure service here unless they are given another day.
-REPORT_DATE = date(2025, 1, 1)
-
 NAME = TextRule(column="name", fill=UNKNOWN)
 POSITION = TextRule(column="position", fill=UNKNOWN, title_case=True)
 START_DATE = DateRule(

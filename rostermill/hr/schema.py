@@ -1,4 +1,4 @@
-"""The stored HR tables, the feeds that are loaded into them, and two side tables."""
+"""The stored HR tables, the feeds that are loaded into them, and the side tables."""
 
 from rostermill.core.spec import TableSpec
 
@@ -56,7 +56,9 @@ STORED_TABLES = (DEPARTMENTS, EMPLOYEES, PROJECTS, EMPLOYEE_PROJECTS)
 def _feed(name: str, /, **columns: str) -> TableSpec:
     """``row_seq`` is the order of sending; rows that share one are copies of each other."""
     envelope = {"row_seq": "bigint", "batch_id": "bigint", "entered_at": "timestamp"}
-    return TableSpec(name, envelope | columns, required=("row_seq", "batch_id"))
+    numbers = tuple(column for column, data_type in columns.items() if data_type == "bigint")
+    required = "row_seq", "batch_id"
+    return TableSpec(name, envelope | columns, required=required, loosely_typed=numbers)
 
 
 DEPARTMENT_BATCH = _feed(
@@ -91,6 +93,30 @@ ASSIGNMENT_BATCH = _feed(
 # In the order of STORED_TABLES.
 FEEDS = (DEPARTMENT_BATCH, EMPLOYEE_BATCH, PROJECT_BATCH, ASSIGNMENT_BATCH)
 
+# Spreadsheet rows from offices, in which every id, number and date is text.
+EMPLOYEE_UPLOADS = _feed(
+    "employee_uploads",
+    employee_id="string",
+    name="string",
+    position="string",
+    start_date="string",
+    salary="string",
+    department_id="string",
+    is_dirty="boolean",
+    project_id="string",
+    role_on_project="string",
+    sender="string",
+)
+
+
+def _acquired(stored: TableSpec) -> TableSpec:
+    """Another employer's table, in which no constraint holds. ``row_seq`` is its write order."""
+    return TableSpec(f"acquired_{stored.name}", {"row_seq": "bigint", **stored.columns})
+
+
+# In the order of STORED_TABLES.
+ACQUIRED_TABLES = tuple(map(_acquired, STORED_TABLES))
+
 LEGACY_EMPLOYEES = TableSpec(
     "legacy_employees",
     {
@@ -111,4 +137,6 @@ JOB_TITLES = TableSpec(
     required=("title_family",),
 )
 
-ALL_TABLES = (*STORED_TABLES, *FEEDS, LEGACY_EMPLOYEES, JOB_TITLES)
+# The tables that every data folder has, and those with the occasional inputs as well.
+STANDING_TABLES = (*STORED_TABLES, *FEEDS, LEGACY_EMPLOYEES, JOB_TITLES)
+ALL_TABLES = (*STANDING_TABLES, EMPLOYEE_UPLOADS, *ACQUIRED_TABLES)

@@ -23,18 +23,23 @@ def with_departments(employees: DataFrame, departments: DataFrame) -> DataFrame:
 
 
 def assignment_details(
-    assignments: DataFrame, employees: DataFrame, departments: DataFrame, projects: DataFrame
+    assignments: DataFrame,
+    employees: DataFrame,
+    departments: DataFrame,
+    projects: DataFrame,
+    *also: str,
 ) -> DataFrame:
-    """Every assignment whose employee and project exist, with both and the department."""
+    """Every assignment whose employee and project exist, with both, the department and ``also``."""
     project_fields = projects.selectExpr(
         "project_id", "project_name", "project_type", "budget AS project_budget"
     )
+    fields = (*EMPLOYEE_FIELDS, "department_name", *project_fields.columns[1:], "role_on_project")
     # Projects are joined last, so that their names do not cross the shuffle on employee_id.
     return (
         assignments.join(employees, "employee_id")
         .join(departments.select("department_id", "department_name"), "department_id", "left")
         .join(project_fields, "project_id")
-        .select(*EMPLOYEE_FIELDS, "department_name", *project_fields.columns[1:], "role_on_project")
+        .select(*fields, *also)
     )
 
 

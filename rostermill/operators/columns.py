@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, DateType, IntegralType
 
 from rostermill.core.spec import TableSpec
 from rostermill.functions.dates import to_date
-from rostermill.functions.numbers import clamp, nan_to_null, to_number
+from rostermill.functions.numbers import clamp, nan_to_null, to_number, to_whole_number
 
 
 def quoted(name: str) -> str:
@@ -25,11 +25,15 @@ def require_columns(df: DataFrame, columns: Iterable[str], purpose: str) -> None
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Keep the declared columns, in their order and cast to their types."""
+    """Keep the declared columns, in their order and cast to their types.
+
+    An unreadable value fails the cast, except in a loosely typed column, where it becomes null.
+    """
     require_columns(df, spec.columns, spec.name)
     if df.dtypes == list(spec.columns.items()):
         return df
-    return df.selectExpr(
+    loose = {c: to_whole_number(F.col(c), df.schema[c].dataType) for c in spec.loosely_typed}
+    return df.withColumns(loose).selectExpr(
         *(f"CAST({quoted(name)} AS {to}) AS {quoted(name)}" for name, to in spec.columns.items())
     )
 

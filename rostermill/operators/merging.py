@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.core.scratch import materialize
 from rostermill.operators.joins import narrowed
 from rostermill.operators.ordering import number_rows
 
@@ -62,12 +61,13 @@ def assign_ids(
     A row that matches a stored one takes its id. The others get consecutive ids in ascending
     ``order``, starting after ``above``, which is the highest stored id by default.
     """
-    matched = materialize(rows.join(stored.select(*match, id_column), list(match), "left"))
-    matched = matched.withColumn("is_new", F.col(id_column).isNull())
-    numbered = number_rows(matched.where("is_new"), [order], id_column)
+    matched = rows.join(stored.select(*match, id_column), list(match), "left")
+    marked = matched.withColumn("_is_stored", F.isnotnull(id_column))
+    # New rows sort first, so their numbers start at 1.
+    numbered = number_rows(marked, ["_is_stored", order], "_place")
     above = highest_id(stored, id_column) if above is None else above
-    new = numbered.withColumn(id_column, F.col(id_column) + above)
-    return matched.where("NOT is_new").unionByName(new)
+    keyed = numbered.withColumn(id_column, F.coalesce(id_column, above + F.col("_place")))
+    return keyed.withColumn("is_new", ~F.col("_is_stored")).drop("_is_stored", "_place")
 
 
 def upserted_rows(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType
 
 from rostermill.core.literals import literal_frame
-from rostermill.operators.cleaning import issue_columns
 from rostermill.operators.columns import normalize_nulls, quoted, record, stack, union_all
 from rostermill.operators.imputation import commonest
 from rostermill.operators.quantiles import exact_quantiles
@@ -54,11 +53,6 @@ def null_counts(df: DataFrame) -> DataFrame:
     return column_counts(df).selectExpr("column_name", "row_count - non_null_count AS null_count")
 
 
-def issue_counts(df: DataFrame, name: str = "row_count") -> DataFrame:
-    """The number of rows that have each ``issue_`` flag set."""
-    return count_where(df, {flag: F.col(quoted(flag)) for flag in issue_columns(df)}, "issue", name)
-
-
 def duplicate_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row on how often ``key`` repeats. Null equals null, also within a composite key."""
     size, none = F.col("_size"), F.lit(0)

@@ -1,35 +1,38 @@
 """Grouped summaries and the matrices built from them."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.core.parallel import concurrently
+from rostermill.core.literals import literal_frame
 from rostermill.operators.ordering import number_rows
 
-# A wide matrix with more columns than this is delivered as several panels side by side.
-COLUMNS_PER_PANEL = 1000
 
+def summary_parts(df: DataFrame, column: str, by: Sequence[str], *also: Column) -> DataFrame:
+    """Per group, what ``combine`` needs for any coarser grouping, and any further aggregates."""
+    return df.groupBy(*by).agg(
+        F.count("*").alias("_rows"),
+        F.count(column).alias("_values"),
+        F.sum(F.col(column).cast("double")).alias("_sum"),
+        F.min(column).alias("_min"),
+        F.max(column).alias("_max"),
+        *also,
+    )
 
-def summarize(
-    df: DataFrame,
+
+def combine(
+    parts: DataFrame,
     column: str,
     by: Sequence[str],
+    *also: Column,
     relabel: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """Per group: ``row_count``, ``<column>_count``, and ``avg_``, ``min_`` and ``max_<column>``.
 
-    ``relabel`` maps group keys to their final form, merging groups. It runs after a first
-    aggregation, so costly text normalization is paid per distinct spelling instead of per row.
+    ``relabel`` maps group keys to their final form, merging groups. It runs on the parts, so
+    costly text normalization is paid per distinct spelling instead of per row.
     """
-    parts = df.groupBy(*by).agg(
-        F.count("*").alias("_rows"),
-        F.count(column).alias("_values"),
-        F.sum(F.col(column).cast("double")).alias("_sum"),
-        F.min(column).alias("_min"),
-        F.max(column).alias("_max"),
-    )
     labels = {name: label(F.col(name)) for name, label in (relabel or {}).items()}
     return parts.withColumns(labels).groupBy(*by).agg(
         F.sum("_rows").alias("row_count"),
@@ -37,9 +40,15 @@ def summarize(
         F.try_divide(F.sum("_sum"), F.sum("_values")).alias(f"avg_{column}"),
         F.min("_min").alias(f"min_{column}"),
         F.max("_max").alias(f"max_{column}"),
+        *also,
     )
 
 
+def summarize(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """``combine`` for rows that have not been reduced to parts yet."""
+    return combine(summary_parts(df, column, by), column, by)
+
+
 def distinct_labels(
     df: DataFrame, column: str, name: str, null_label: object = None
 ) -> DataFrame:
@@ -48,53 +57,48 @@ def distinct_labels(
     return number_rows(labels.where(F.col(column).isNotNull()).distinct(), [column], name)
 
 
-def dense_matrix(
-    cells: DataFrame, row: str, column: str, value: str, null_row_label: object = None
-) -> DataFrame:
-    """Complete sparse cells to one row per pair of labels, with ``row_no`` and ``column_no``.
+class DenseMatrix:
+    """Sparse cells completed to every pair of labels, with both axes in ascending order.
 
     Absent cells are 0. A cell with a null label gives its other label to the axes but its value
-    to no cell. ``cells`` is read several times, so it should be cheap to compute.
+    to no cell. The labels are fetched once, since the wide form names its columns by them.
+    ``cells`` is read again for each form, so it should be cheap to compute.
     """
-    spark = cells.sparkSession
-
-    def axis(label: str, name: str, null_label: object) -> tuple[DataFrame, int]:
-        labels = distinct_labels(cells, label, name, null_label)
-        return labels, labels.count()
-
-    (rows, height), (columns, width) = concurrently(
-        spark, lambda: axis(row, "row_no", null_row_label), lambda: axis(column, "column_no", None)
-    )
-    places = spark.range(height * width).selectExpr(
-        f"id div {max(width, 1)} + 1 AS row_no", f"id % {max(width, 1)} + 1 AS column_no"
-    )
-    labelled = places.join(rows, "row_no").join(columns, "column_no")
-    return labelled.join(cells, [row, column], "left").select(
-        row,
-        column,
-        F.col("row_no").cast("int"),
-        F.col("column_no").cast("int"),
-        F.coalesce(value, F.lit(0)).alias(value),
-    )
-
 
-def wide_panels(
-    matrix: DataFrame, row: str, column: str, value: str, width: int = COLUMNS_PER_PANEL
-) -> Iterator[DataFrame]:
-    """A ``dense_matrix`` with one column per label, in panels of at most ``width`` columns."""
-    first = 1
-    while True:
-        # One label beyond the panel is fetched to learn whether another panel follows.
-        in_reach = F.col("column_no").between(first, first + width) & (F.col("row_no") == 1)
-        labels = sorted(matrix.where(in_reach).select("column_no", column).collect())
-        cells = matrix.where(F.col("column_no").between(first, first + width - 1))
-        numbers = [number for number, _ in labels[:width]]
+    def __init__(
+        self, cells: DataFrame, row: str, column: str, value: str, null_row_label: object = None
+    ):
+        self._cells, self._row, self._column, self._value = cells, row, column, value
+        axes = F.coalesce(row, F.lit(null_row_label)), F.col(column)
+        found = cells.agg(*(F.sort_array(F.collect_set(axis)) for axis in axes)).first()
+        self._row_labels, self._columns = found[0], list(enumerate(found[1], 1))
+
+    def long(self) -> DataFrame:
+        """One row per pair of labels, with their ``row_no`` and ``column_no`` from 1."""
+        row, column, types = self._row, self._column, dict(self._cells.dtypes)
+        schema = f"column_no int, {column} {types[column]}"
+        columns = literal_frame(self._cells.sparkSession, self._columns, schema)
+        rows = F.lit(self._row_labels).cast(f"array<{types[row]}>")
+        grid = columns.select("*", F.posexplode(rows).alias("row_no", row))
+        return grid.join(self._cells, [row, column], "left").select(
+            row,
+            column,
+            (F.col("row_no") + 1).alias("row_no"),
+            "column_no",
+            F.coalesce(self._value, F.lit(0)).alias(self._value),
+        )
+
+    def wide(self, long: DataFrame | None = None) -> DataFrame:
+        """One row per row label, in order, and one column per column label, however many.
+
+        Args:
+            long: a written copy of the long form, to save making it again.
+        """
+        numbers = [number for number, _ in self._columns]
         # One shuffle by range serves the pivot and the order of the rows.
-        panel = cells.repartitionByRange(row).groupBy(row).pivot("column_no", numbers).max(value)
-        yield panel.sortWithinPartitions(row).toDF(*_column_names(row, labels[:width]))
-        if len(labels) <= width:
-            return
-        first += width
+        rows = (self.long() if long is None else long).repartitionByRange(self._row)
+        matrix = rows.groupBy(self._row).pivot("column_no", numbers).max(self._value)
+        return matrix.sortWithinPartitions(self._row).toDF(*_column_names(self._row, self._columns))
 
 
 def _column_names(row: str, labels: Sequence[tuple[int, object]]) -> list[str]:

@@ -10,14 +10,7 @@ from rostermill.functions.numbers import finite
 from rostermill.hr import views
 from rostermill.hr.identity import matched_titles
 from rostermill.hr.pay import salary_imputed_by_position
-from rostermill.hr.rules import (
-    EMPLOYEE_CLEANER,
-    FALLBACK_START,
-    FIRST_START,
-    LAST_START,
-    REPORT_DATE,
-    UNKNOWN,
-)
+from rostermill.hr.rules import EMPLOYEE_CLEANER, FALLBACK_START, FIRST_START, LAST_START, UNKNOWN
 from rostermill.hr.schema import (
     DEPARTMENTS,
     EMPLOYEE_BATCH,
@@ -56,14 +49,11 @@ def clean_employee_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_employees(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: date | None = REPORT_DATE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Write the analysis table: employees joined, cleaned, with tenure and scaled salary.
 
-    Service is measured at ``as_of``; None means today. Null counts after cleaning are written too.
+    Service is measured at ``as_of``, today by default. Null counts after cleaning are written too.
     """
     employees, departments = read_tables(spark, data_dir, EMPLOYEES, DEPARTMENTS)
     store = Store(spark, output_dir)
@@ -107,7 +97,7 @@ def impute_median_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_tenure_features(
-    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Add start year and years of service to the employees as stored, without cleaning."""
     starts = read_table(spark, data_dir, EMPLOYEES).select("employee_id", "start_date")

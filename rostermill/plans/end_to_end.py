@@ -1,28 +1,30 @@
 """The whole flow in one restartable job: load, check, prepare and report."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermill.core.filesystem import short_id
-from rostermill.core.parallel import concurrently, for_each
+from rostermill.core.parallel import concurrently
 from rostermill.hr import feeds, pay, quality, views
-from rostermill.hr.rules import REPORT_DATE
 from rostermill.hr.schema import DEPARTMENT_BATCH, DEPARTMENTS, EMPLOYEE_BATCH, EMPLOYEES
 from rostermill.operators import profiling
-from rostermill.operators.cleaning import ANY_ISSUE
+from rostermill.operators.cleaning import ANY_ISSUE, issue_columns
+from rostermill.operators.columns import record, stack
 from rostermill.operators.merging import highest_id
+from rostermill.operators.summaries import combine, summary_parts
 from rostermill.sources.loader import Loader, open_loader
 from rostermill.sources.store import Store
-from rostermill.sources.tables import read_tables
+from rostermill.sources.tables import read_feeds, read_tables
+
+_AVERAGED = ("years_of_service", "salary_scaled")
 
 
 def hr_end_to_end(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: date | None = REPORT_DATE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Load departments and employees, then check, clean, feature, scale and write every report.
 
@@ -31,8 +33,8 @@ def hr_end_to_end(
     written. Returns headcount, issues, pay and service per department and position.
     """
     sent = DEPARTMENT_BATCH, EMPLOYEE_BATCH
-    loader = open_loader(spark, data_dir, output_dir, "end-to-end", *sent)
-    _load(loader, *read_tables(spark, data_dir, *sent))
+    loader = open_loader(spark, data_dir, output_dir, "end-to-end", *sent, DEPARTMENTS, EMPLOYEES)
+    _load(loader, *read_feeds(spark, data_dir, *sent))
 
     # Reports are made once for each state of the two tables and each day of measurement.
     store, as_of = loader.store, as_of or date.today()
@@ -42,10 +44,7 @@ def hr_end_to_end(
 
 
 def write_all_reports(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: date | None = REPORT_DATE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Check, clean, feature and scale the stored employees and write every report; load nothing."""
     employees, departments = read_tables(spark, data_dir, EMPLOYEES, DEPARTMENTS)
@@ -89,34 +88,65 @@ def _prepare(
 
 
 def _report(store: Store, prepared: DataFrame, step: str | None = None) -> DataFrame:
-    """Write all reports side by side, and return the overview."""
-    reports = {
-        "nulls_after_cleaning": profiling.null_counts,
-        "numeric_description": profiling.describe_numbers,
-        "categorical_description": profiling.describe_labels,
-        "temporal_description": profiling.describe_dates,
-        "top_positions": pay.best_paid_positions,
-        "ranked_issues": quality.ranked_issues,
-        "salary_by_position_year": pay.position_year_matrix,
-        "department_position_overview": _overview,
-    }
-
-    def publish(name: str) -> DataFrame:
-        return store.publish(name, lambda: reports[name](prepared), step)
-
-    written, _ = concurrently(
+    """Write all reports side by side, and return the overview.
+
+    Only the descriptions read the prepared rows. The rest come from one small table of cells.
+    """
+
+    def publish(name: str, report: Callable[[DataFrame], DataFrame], source: DataFrame) -> Callable:
+        return lambda: store.publish(name, lambda: report(source), step)
+
+    def from_cells() -> DataFrame:
+        cells = store.publish("report_cells", _cells(prepared), step)
+        overview, *_ = concurrently(
+            store.spark,
+            publish("department_position_overview", _overview, cells),
+            publish("top_positions", pay.best_paid_positions, cells),
+            publish("salary_by_position_year", pay.position_year_matrix, cells),
+            publish("nulls_after_cleaning", partial(_null_counts, prepared.columns), cells),
+            publish("ranked_issues", partial(quality.ranked_issues, count=_total), cells),
+            lambda: pay.publish_department_matrix(store, lambda: cells, step),
+        )
+        return overview
+
+    overview, *_ = concurrently(
         store.spark,
-        lambda: for_each(store.spark, publish, reports),
-        lambda: pay.publish_department_matrix(store, prepared, step),
+        from_cells,
+        publish("numeric_description", profiling.describe_numbers, prepared),
+        publish("categorical_description", profiling.describe_labels, prepared),
+        publish("temporal_description", profiling.describe_dates, prepared),
+    )
+    return overview
+
+
+def _cells(prepared: DataFrame) -> DataFrame:
+    """Salary parts, sums, issue counts and null counts per department, position and start year."""
+    return summary_parts(
+        prepared,
+        "salary",
+        ["department_name", "location", "position", "start_year"],
+        *(F.sum(name).alias(name) for name in _AVERAGED),
+        *(F.count_if(flag).alias(flag) for flag in (*issue_columns(prepared), ANY_ISSUE)),
+        *(F.count_if(F.isnull(name)).alias(f"nulls_in_{name}") for name in prepared.columns),
     )
-    return dict(zip(reports, written))["department_position_overview"]
 
 
-def _overview(prepared: DataFrame) -> DataFrame:
-    placed = prepared.where("department_name IS NOT NULL")
-    averaged = ("salary", "years_of_service", "salary_scaled")
-    return placed.groupBy("department_name", "position", "location").agg(
-        F.count("*").alias("employee_count"),
-        F.count_if(ANY_ISSUE).alias("issue_count"),
-        *(F.avg(name).alias(f"avg_{name}") for name in averaged),
+def _total(counts: Column | str) -> Column:
+    return F.coalesce(F.sum(counts), F.lit(0))
+
+
+def _null_counts(columns: Sequence[str], cells: DataFrame) -> DataFrame:
+    counts = (record(column_name=name, null_count=_total(f"nulls_in_{name}")) for name in columns)
+    return cells.select(stack(counts))
+
+
+def _overview(cells: DataFrame) -> DataFrame:
+    keys = ["department_name", "position", "location"]
+    totals = (F.sum(name).alias(name) for name in (ANY_ISSUE, *_AVERAGED))
+    return combine(cells.where("department_name IS NOT NULL"), "salary", keys, *totals).select(
+        *keys,
+        F.col("row_count").alias("employee_count"),
+        F.col(ANY_ISSUE).alias("issue_count"),
+        "avg_salary",
+        *((F.col(name) / F.col("row_count")).alias(f"avg_{name}") for name in _AVERAGED),
     )

@@ -1,8 +1,8 @@
 """Creating the HR tables and loading the feeds into them.
 
 A load starts from the tables in the output folder, or from those in the data folder if it has none
-yet. Its run id is a fingerprint of the feed files, so running it again after a stop resumes it, and
-running it on a new delivery loads that.
+yet. Run again after a stop, it resumes. Once its feed has new files, or another load has changed a
+table that it depends on, it starts afresh on the current tables.
 """
 
 from collections.abc import Iterable
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from rostermill.core.parallel import concurrently, for_each
 from rostermill.core.scratch import materialize
 from rostermill.core.spec import TableSpec
-from rostermill.hr import feeds
+from rostermill.hr import acquisition, feeds, uploads, views
 from rostermill.hr.schema import (
+    ACQUIRED_TABLES,
     ASSIGNMENT_BATCH,
     DEPARTMENT_BATCH,
     DEPARTMENTS,
     EMPLOYEE_BATCH,
+    EMPLOYEE_UPLOADS,
     EMPLOYEES,
     FEEDS,
     LEGACY_EMPLOYEES,
@@ -32,9 +34,9 @@ from rostermill.operators.history import versions
 from rostermill.operators.merging import assign_ids, overlay
 from rostermill.operators.profiling import column_counts
 from rostermill.operators.validation import CheckedBatch
-from rostermill.sources.loader import Loader, open_loader
+from rostermill.sources.loader import SOURCE_SEQ, open_loader
 from rostermill.sources.store import Store
-from rostermill.sources.tables import read_as_found, read_table, read_tables
+from rostermill.sources.tables import read_as_found, read_feed, read_feeds, read_table, read_tables
 
 
 def create_hr_tables(
@@ -72,7 +74,7 @@ def seed_departments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert the five starter departments into the stored ones."""
-    loader = Loader(Store(spark, output_dir, data_dir), "starter-departments")
+    loader = open_loader(spark, data_dir, output_dir, "starter-departments", DEPARTMENTS)
     return feeds.load_departments(loader, starter_department_feed(spark))
 
 
@@ -83,8 +85,8 @@ def upsert_departments(
 
     A null field or a budget beyond 32 bits refuses its batch. The last accepted row of a name wins.
     """
-    loader = open_loader(spark, data_dir, output_dir, "upsert", DEPARTMENT_BATCH)
-    feed = read_table(spark, data_dir, DEPARTMENT_BATCH)
+    loader = open_loader(spark, data_dir, output_dir, "upsert", DEPARTMENT_BATCH, DEPARTMENTS)
+    feed = read_feed(spark, data_dir, DEPARTMENT_BATCH)
     return feeds.load_departments(loader, feed)
 
 
@@ -94,8 +96,8 @@ def upsert_projects(spark: SparkSession, data_dir: str, output_dir: str | None =
     A missing, unreadable or oversized required value refuses its batch. The last accepted row of a
     name wins, and its null end date overwrites a stored one.
     """
-    loader = open_loader(spark, data_dir, output_dir, "upsert", PROJECT_BATCH)
-    feed = read_table(spark, data_dir, PROJECT_BATCH)
+    loader = open_loader(spark, data_dir, output_dir, "upsert", PROJECT_BATCH, PROJECTS)
+    feed = read_feed(spark, data_dir, PROJECT_BATCH)
     return feeds.load_projects(loader, feed)
 
 
@@ -106,8 +108,8 @@ def insert_employees(
 
     A row without an id, or a new employee in an unknown department, refuses its batch.
     """
-    loader = open_loader(spark, data_dir, output_dir, "insert", EMPLOYEE_BATCH)
-    feed = read_table(spark, data_dir, EMPLOYEE_BATCH)
+    loader = open_loader(spark, data_dir, output_dir, "insert", *feeds.EMPLOYEE_LOAD)
+    feed = read_feed(spark, data_dir, EMPLOYEE_BATCH)
     return feeds.load_employees(loader, feed)
 
 
@@ -115,8 +117,8 @@ def clean_and_insert_employees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean each employee batch with its own median and commonest date, then insert it."""
-    loader = open_loader(spark, data_dir, output_dir, "clean-and-insert", EMPLOYEE_BATCH)
-    feed = read_table(spark, data_dir, EMPLOYEE_BATCH)
+    loader = open_loader(spark, data_dir, output_dir, "clean-and-insert", *feeds.EMPLOYEE_LOAD)
+    feed = read_feed(spark, data_dir, EMPLOYEE_BATCH)
     return feeds.load_cleaned_employees(loader, feed)
 
 
@@ -124,15 +126,15 @@ def insert_assignments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Insert unseen employee and project pairs; a null or unknown id refuses its batch."""
-    loader = open_loader(spark, data_dir, output_dir, "insert", ASSIGNMENT_BATCH)
-    feed = read_table(spark, data_dir, ASSIGNMENT_BATCH)
+    loader = open_loader(spark, data_dir, output_dir, "insert", *feeds.ASSIGNMENT_LOAD)
+    feed = read_feed(spark, data_dir, ASSIGNMENT_BATCH)
     return feeds.load_assignments(loader, feed)
 
 
 def load_all_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all four feeds, parents first, and write one audit and one report of bad rows."""
-    loader = open_loader(spark, data_dir, output_dir, "load-all", *FEEDS)
-    sent = read_tables(spark, data_dir, *FEEDS)
+    loader = open_loader(spark, data_dir, output_dir, "load-all", *FEEDS, *STORED_TABLES)
+    sent = read_feeds(spark, data_dir, *FEEDS)
     departments, employees, projects, assignments = sent
 
     def load_staff() -> None:
@@ -162,6 +164,37 @@ def load_all_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
     return audit
 
 
+def load_text_uploads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load office uploads, whose ids, salaries and dates are text, as employees and assignments.
+
+    Each office's date layout is learned from its own rows. An unreadable employee id, a new
+    employee in an unknown department, or an unreadable or unknown project refuses only its batch.
+    Returns every employee with the number of their projects after the load.
+    """
+    loader = open_loader(spark, data_dir, output_dir, "uploads", EMPLOYEE_UPLOADS, *STORED_TABLES)
+    employees, pairs = uploads.load_uploads(loader, read_feed(spark, data_dir, EMPLOYEE_UPLOADS))
+    counts = pairs.groupBy("employee_id").agg(F.count("*").alias("project_count"))
+    return employees.join(counts, "employee_id", "left").fillna({"project_count": 0})
+
+
+def merge_acquired_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge another employer's unchecked tables into the store, and list all assignments.
+
+    Broken and repeated rows are quarantined singly. Departments and projects are matched by name,
+    and their local ids translated. Stored employees and assignments never change.
+    """
+    loader = open_loader(spark, data_dir, output_dir, "merge", *ACQUIRED_TABLES, *STORED_TABLES)
+    acquired = read_tables(spark, data_dir, *ACQUIRED_TABLES)
+    departments, employees, projects, pairs = acquisition.merge_store(loader, *acquired)
+    return views.assignment_details(
+        pairs, employees.drop(SOURCE_SEQ), departments, projects, SOURCE_SEQ
+    )
+
+
 def migrate_legacy_employees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from rostermill.plans.shared_sql import (
     CHECKED_DEPARTMENT_FEED,
     CHECKED_EMPLOYEE_FEED,
     CHECKED_PROJECT_FEED,
+    CLOCK_TIME,
     FLAGGED_FEED_ONCE,
     LOADED_EMPLOYEES,
     accepted,
@@ -11,6 +12,8 @@ from rostermill.plans.shared_sql import (
     clamp,
     cleaned,
     described_columns,
+    number,
+    strip,
     union,
     with_inserted,
 )
@@ -173,3 +176,89 @@ PROJECT_VERSIONS = f"""
            lead(row_seq) OVER sending AS to_row_seq, to_row_seq IS NULL AS is_current
     FROM changes
     WINDOW sending AS (PARTITION BY project_name ORDER BY row_seq NULLS FIRST)"""
+
+_UPLOADED_DAYS = rf"""
+    sent AS (
+        SELECT DISTINCT *, regexp_replace({strip("start_date")}, '{CLOCK_TIME}$', '') AS day_text
+        FROM employee_uploads),
+    readings AS (
+        SELECT row_seq, sender, preference, regexp_replace(day_text, '\d', '', 'g') AS separators,
+               if(separators = '', regexp_replace(day_text, compact, '\1 \2 \3'), day_text)
+                   .regexp_extract_all('\d+') AS fields,
+               try_cast(fields[y] || '-' || fields[m] || '-' || fields[d] AS DATE) AS reading
+        FROM sent, (VALUES (0, 1, 2, 3, '(....)(..)(..)'), (1, 3, 1, 2, '(..)(..)(....)'),
+                           (2, 3, 2, 1, '(..)(..)(....)')) orders(preference, y, m, d, compact)
+        WHERE regexp_full_match(day_text, '\d{{8}}|\d+[-/.]\d+[-/.]\d+') AND year(reading) > 0
+          AND len(fields[y]) = 4 AND len(fields[m]) <= 2 AND len(fields[d]) <= 2),
+    votes AS (
+        SELECT sender, preference, separators, count(*) AS n
+        FROM (FROM readings QUALIFY count(*) OVER (PARTITION BY row_seq) = 1) GROUP BY ALL),
+    days AS (
+        SELECT row_seq, arg_max(reading, (coalesce(n, 0), -r.preference)) AS reading
+        FROM readings r LEFT JOIN votes v ON r.sender IS NOT DISTINCT FROM v.sender
+            AND r.preference = v.preference AND r.separators = v.separators
+        GROUP BY row_seq)"""
+
+_PARSED_UPLOADS = f"""(
+    SELECT * REPLACE (round({number("employee_id")}) AS employee_id,
+                      round({number("department_id")}) AS department_id,
+                      round({number("project_id")}) AS project_id,
+                      {number("salary")} AS salary, reading AS start_date),
+           sent.project_id IS NOT NULL AS names_project
+    FROM sent LEFT JOIN days USING (row_seq))"""
+
+EMPLOYEES_AFTER_UPLOADS = f"""
+    WITH {_UPLOADED_DAYS},
+    checked AS (
+        SELECT * REPLACE (
+            employee_id::BIGINT AS employee_id, department_id::BIGINT AS department_id,
+            bad OR names_project AND NOT coalesce(
+                project_id IN (SELECT project_id FROM projects), false) AS bad)
+        FROM {checked_employees(_PARSED_UPLOADS)}),
+    pairs AS (
+        SELECT employee_id, project_id FROM employee_projects
+        UNION SELECT employee_id, project_id::BIGINT FROM {accepted("checked")} WHERE names_project)
+    SELECT *, (SELECT count(*) FROM pairs WHERE employee_id = loaded.employee_id) AS project_count
+    FROM {with_inserted(accepted("checked"))} loaded"""
+
+
+def _first_rows(rows: str, key: str, condition: str) -> str:
+    return f"""(
+    FROM {rows} WHERE {condition}
+    QUALIFY row_seq = min(row_seq) OVER (PARTITION BY {key}))"""
+
+
+_COMPLETE = "COLUMNS(lambda c: c <> 'end_date') IS NOT NULL"
+_HAS_DEPARTMENT = """employee_id IS NOT NULL AND (
+    department_id IS NULL OR department_id IN (SELECT department_id FROM their_departments))"""
+_HAS_BOTH = """employee_id IN (SELECT employee_id FROM their_employees)
+    AND project_id IN (SELECT project_id FROM their_projects)"""
+_NAMED_PAIRS = f"""(
+    SELECT pair.row_seq, employee_id, project_name, role_on_project
+    FROM {_first_rows("acquired_employee_projects", "employee_id, project_id", _HAS_BOTH)} pair
+    JOIN their_projects USING (project_id))"""
+
+# Generated ids do not show in the result, so names stand in for them.
+ASSIGNMENTS_AFTER_MERGE = f"""
+    WITH their_departments AS {_first_rows("acquired_departments", "department_id", _COMPLETE)},
+    their_projects AS {_first_rows("acquired_projects", "project_id", _COMPLETE)},
+    their_employees AS {_first_rows("acquired_employees", "employee_id", _HAS_DEPARTMENT)},
+    staff AS (
+        SELECT e.*, department_name FROM employees e LEFT JOIN departments USING (department_id)
+        UNION ALL
+        SELECT e.* EXCLUDE (row_seq), department_name
+        FROM their_employees e LEFT JOIN their_departments USING (department_id)
+        ANTI JOIN employees USING (employee_id)),
+    work AS (
+        FROM (FROM their_projects UNION ALL BY NAME FROM projects)
+        QUALIFY row_number() OVER (PARTITION BY project_name ORDER BY row_seq DESC NULLS LAST) = 1),
+    pairs AS (
+        FROM (FROM {_NAMED_PAIRS}
+              UNION ALL SELECT NULL, employee_id, project_name, role_on_project
+              FROM employee_projects JOIN projects USING (project_id))
+        QUALIFY row_number() OVER (
+            PARTITION BY employee_id, project_name ORDER BY row_seq NULLS FIRST) = 1)
+    SELECT employee_id, name, position, staff.start_date, salary, is_dirty, department_name,
+           project_name, project_type, budget AS project_budget, role_on_project,
+           pairs.row_seq AS source_row_seq
+    FROM pairs JOIN staff USING (employee_id) JOIN work USING (project_name)"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rostermill.core.parallel import concurrently
 from rostermill.hr import learning
-from rostermill.hr.rules import REPORT_DATE, SALARY, clean_label
+from rostermill.hr.rules import SALARY, clean_label
 from rostermill.hr.schema import DEPARTMENTS, EMPLOYEES
 from rostermill.operators.cleaning import ANY_ISSUE
 from rostermill.operators.outliers import clip_outliers
@@ -25,10 +25,7 @@ def salary_outliers_by_position(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def salary_effects_model(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: date | None = REPORT_DATE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Fit salary to position, department and service, and give each pair's starting salary."""
     employees, departments = read_tables(spark, data_dir, EMPLOYEES, DEPARTMENTS)

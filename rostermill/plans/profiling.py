@@ -5,15 +5,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from rostermill.core.parallel import for_each
+from rostermill.core.scratch import materialize
 from rostermill.core.spec import TableSpec
 from rostermill.functions.dates import utc_day
 from rostermill.hr import views
 from rostermill.hr.quality import nulls_by_stage
-from rostermill.hr.rules import EMPLOYEE_CLEANER, REPORT_DATE, UNKNOWN, clean_label
+from rostermill.hr.rules import EMPLOYEE_CLEANER, UNKNOWN, clean_label
 from rostermill.hr.schema import (
-    ALL_TABLES,
     ASSIGNMENT_BATCH,
     DEPARTMENTS,
     EMPLOYEE_BATCH,
@@ -21,6 +22,7 @@ from rostermill.hr.schema import (
     EMPLOYEES,
     FEEDS,
     PROJECTS,
+    STANDING_TABLES,
     STORED_TABLES,
 )
 from rostermill.operators import profiling, sketches
@@ -40,7 +42,7 @@ def _for_every_table(
     def profile_of(spec: TableSpec) -> tuple[str, DataFrame]:
         return spec.name, profile(read_as_found(spark, data_dir, spec))
 
-    return labelled_union(dict(for_each(spark, profile_of, ALL_TABLES)), "table_name")
+    return labelled_union(dict(for_each(spark, profile_of, STANDING_TABLES)), "table_name")
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +70,13 @@ def count_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union(counts, "table_name")
 
 
-def describe_numeric(
-    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
-) -> DataFrame:
+def describe_numeric(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Give count, mean, spread and exact quartiles of the prepared employees' numeric columns."""
     employees, departments = read_tables(spark, data_dir, EMPLOYEES, DEPARTMENTS)
-    return profiling.describe_numbers(views.prepared(employees, departments, as_of))
+    prepared = views.prepared(employees, departments, as_of)
+    # The search for quartiles takes several passes, which need not all join and clean again.
+    numbers = (field.name for field in prepared.schema if isinstance(field.dataType, NumericType))
+    return profiling.describe_numbers(materialize(prepared.select(*numbers)))
 
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +139,7 @@ def approx_distinct_profile(
     pair = F.when(employee.isNotNull() & project.isNotNull(), F.xxhash64(employee, project))
     counted = {"employees": employee, "projects": project, "pairs": pair}
     period = F.coalesce(utc_day(F.col("entered_at")).cast("string"), F.lit("undated"))
-    feed = sketches.in_bounded_tasks(read_table(spark, data_dir, ASSIGNMENT_BATCH))
+    feed = read_table(spark, data_dir, ASSIGNMENT_BATCH)
     summaries = feed.groupBy(period.alias("period")).agg(
         F.count("*").alias("row_count"),
         *(sketches.distinct_sketch(value).alias(name) for name, value in counted.items()),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermill.core.scratch import materialize
+from rostermill.functions.numbers import to_whole_number
 from rostermill.hr import feeds
 from rostermill.hr.quality import dropped_corrections
 from rostermill.hr.schema import (
@@ -20,15 +21,15 @@ from rostermill.operators.joins import attach, mark_known
 from rostermill.operators.validation import CheckedBatch, violation_counts
 from rostermill.sources.loader import batch_sizes
 from rostermill.sources.store import Store
-from rostermill.sources.tables import read_table, read_tables
+from rostermill.sources.tables import read_feed, read_table, read_tables
 
 
 def find_employee_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the employee rows that would fail the load; show the size of their batches."""
-    inputs = EMPLOYEE_BATCH, EMPLOYEES, DEPARTMENTS
-    feed, employees, departments = read_tables(spark, data_dir, *inputs)
+    feed = read_feed(spark, data_dir, EMPLOYEE_BATCH)
+    employees, departments = read_tables(spark, data_dir, EMPLOYEES, DEPARTMENTS)
     rejects = feeds.employee_rejects(feeds.check_employees(feed, departments), employees)
     quarantined = Store(spark, output_dir).publish("quarantined_employee_rows", rejects)
     blocked = attach(feed, quarantined.select("batch_id").distinct(), ["batch_id"], "left_semi")
@@ -52,11 +53,12 @@ def find_assignment_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine assignments with a null or unknown id; tell apart employees who await loading."""
-    inputs = ASSIGNMENT_BATCH, EMPLOYEES, PROJECTS, EMPLOYEE_BATCH
-    feed, employees, projects, hires = read_tables(spark, data_dir, *inputs)
+    feed = read_feed(spark, data_dir, ASSIGNMENT_BATCH)
+    employees, projects, hires = read_tables(spark, data_dir, EMPLOYEES, PROJECTS, EMPLOYEE_BATCH)
     rejects = feeds.check_assignments(feed, employees, projects).rejects()
-    announced = materialize(hires.select("employee_id").distinct())
-    marked = mark_known(rejects, announced, "employee_id", "announced")
+    announced = materialize(hires.selectExpr("employee_id AS sent_id").distinct())
+    sent_id = to_whole_number(F.col("employee_id"), feed.schema["employee_id"].dataType)
+    marked = mark_known(rejects.withColumn("sent_id", sent_id), announced, "sent_id", "announced")
     reason = F.expr("if(column_name = 'employee_id' AND announced, 'awaiting_load', reason)")
     explained = marked.withColumn("reason", reason).select(*rejects.columns)
     quarantined = Store(spark, output_dir).publish("quarantined_assignment_rows", explained)

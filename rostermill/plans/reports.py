@@ -5,23 +5,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rostermill.core.parallel import concurrently
+from rostermill.core.scratch import materialize
 from rostermill.hr import feeds, pay, salary_summary, staffing, views
-from rostermill.hr.rules import EMPLOYEE_CLEANER, REPORT_DATE
+from rostermill.hr.rules import EMPLOYEE_CLEANER
 from rostermill.hr.schema import DEPARTMENTS, EMPLOYEE_BATCH, EMPLOYEE_PROJECTS, EMPLOYEES, PROJECTS
 from rostermill.operators.summaries import summarize
 from rostermill.sources.loader import open_loader
 from rostermill.sources.store import Rows, Store
-from rostermill.sources.tables import read_table, read_tables
+from rostermill.sources.tables import read_feed, read_table, read_tables
 
 
 def _pay_with_start_year(spark: SparkSession, data_dir: str) -> DataFrame:
     employees = read_table(spark, data_dir, EMPLOYEES)
-    return views.with_tenure(EMPLOYEE_CLEANER.only("start_date", "salary").clean(employees))
+    cleaned = EMPLOYEE_CLEANER.only("start_date", "salary").clean(employees)
+    return pay.salary_parts(views.with_tenure(cleaned), "start_year")
 
 
 def _pay_with_department(spark: SparkSession, data_dir: str) -> DataFrame:
     employees, departments = read_tables(spark, data_dir, EMPLOYEES, DEPARTMENTS)
-    return views.with_departments(views.with_clean_salary(employees), departments)
+    cleaned = views.with_departments(views.with_clean_salary(employees), departments)
+    return pay.salary_parts(cleaned, "department_name")
 
 
 def _staffing_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -37,7 +40,8 @@ def group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_positions_by_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the twelve positions with the highest mean salary."""
-    return pay.best_paid_positions(views.with_clean_salary(read_table(spark, data_dir, EMPLOYEES)))
+    cleaned = views.with_clean_salary(read_table(spark, data_dir, EMPLOYEES))
+    return pay.best_paid_positions(pay.salary_parts(cleaned))
 
 
 def mean_by_position_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +67,8 @@ def pivot_department_position(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the dense matrix of mean salary by department and position, for a heatmap."""
-    cleaned = _pay_with_department(spark, data_dir)
-    return pay.publish_department_matrix(Store(spark, output_dir), cleaned)
+    parts = _pay_with_department(spark, data_dir)
+    return pay.publish_department_matrix(Store(spark, output_dir), lambda: materialize(parts))
 
 
 def salary_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +102,7 @@ def salary_by_project_type_role(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def employee_project_load(
-    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Find idle and overloaded employees: projects in total, running now, and at the peak."""
     return staffing.workloads(*_staffing_tables(spark, data_dir), as_of)
@@ -112,8 +116,8 @@ def refresh_salary_report(
     Returns the report before and after the load. The stored employees are summarized only if no
     earlier run left a summary of exactly that state of the table.
     """
-    loader = open_loader(spark, data_dir, output_dir, "insert", EMPLOYEE_BATCH)
-    feed = read_table(spark, data_dir, EMPLOYEE_BATCH)
+    loader = open_loader(spark, data_dir, output_dir, "insert", *feeds.EMPLOYEE_LOAD)
+    feed = read_feed(spark, data_dir, EMPLOYEE_BATCH)
     store, employees = loader.store, loader.store.table(EMPLOYEES)
 
     def publish(summary: Rows, state: str) -> tuple[DataFrame, DataFrame]:
@@ -126,7 +130,7 @@ def refresh_salary_report(
         lambda: publish(lambda: salary_summary.summary_of(stored), state),
         lambda: feeds.load_employees(loader, feed),
     )
-    inserted = loader.output(EMPLOYEES, "changes")
+    inserted = loader.changes(EMPLOYEES)
     _, after = publish(lambda: salary_summary.with_employees(summary, inserted), loader.run_id)
 
     cell = ["position", "start_year"]

@@ -5,11 +5,14 @@ request. A batch loads whole or not at all. Each load writes, in this order:
 
 * ``<table>_rejects``: the bad rows as sent, with their reasons;
 * ``<table>_refused_batches``: the batches that hold them;
-* ``<table>_changes``: the rows inserted or updated, with the ``row_seq`` they came from;
 * the table itself;
 * ``<table>_row_counts``: its size before and after.
 
 Every write happens once per run id, so a stopped run resumes at the first one that is missing.
+
+Beside the declared columns, written rows note where they came from, which readers of the declared
+schema never see: ``inserted_row_seq`` after an insert, ``source_row_seq`` and ``action`` after an
+upsert. Streams go by the same ``source_row_seq``, so a late row cannot overwrite a loaded one.
 """
 
 import uuid
@@ -18,16 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermill.core.filesystem import short_id
-from rostermill.core.parallel import concurrently
 from rostermill.core.scratch import materialize
 from rostermill.core.spec import TableSpec
 from rostermill.operators.columns import labelled_union, union_all
 from rostermill.operators.joins import mark_known
 from rostermill.operators.merging import overlay, unseen_rows, upserted_rows
-from rostermill.sources.store import Rows, Store
+from rostermill.sources.store import Rows, Store, Table
 from rostermill.sources.tables import input_id
 
 SOURCE_SEQ = "source_row_seq"
+_INSERTED_SEQ = "inserted_row_seq"
 
 
 def as_one_batch(df: DataFrame, order: str, batch_id: int = 1) -> DataFrame:
@@ -70,45 +73,70 @@ class Loader:
             self._written[name] = self.store.spark.read.parquet(folder)
         return self._written[name]
 
-    def insert(self, spec: TableSpec, rows: DataFrame, rejects: DataFrame) -> DataFrame:
-        """Append the first accepted row of each unseen key; stored rows are not rewritten.
+    def changes(self, spec: TableSpec) -> DataFrame:
+        """The rows that this run has inserted or updated, with that ``action``."""
+        table = self._traced(spec)
+        written = self.store.spark.read.schema(table.spec.ddl).parquet(table.folder_of(self.run_id))
+        if spec.unique:
+            return written.where("action <> 'kept'").drop(SOURCE_SEQ)
+        return written.drop(_INSERTED_SEQ).withColumn("action", F.lit("inserted"))
 
-        Returns the table after the load with ``source_row_seq``, which is null for older rows.
-        """
-        table, stored = self.store.table(spec), self.before(spec)
+    def accept(self, spec: TableSpec, rows: DataFrame, rejects: DataFrame) -> DataFrame:
+        """Report the bad rows and their batches, and return the rows of all other batches."""
+        reported = self.publish(spec, "rejects", rejects)
+        refused = self.publish(spec, "refused_batches", refused_batches(reported))
+        return rows.join(refused.select("batch_id"), "batch_id", "left_anti")
 
-        def inserts() -> DataFrame:
-            unseen = unseen_rows(stored, self._accepted(spec, rows, rejects), spec.key, SOURCE_SEQ)
-            return unseen.withColumn("action", F.lit("inserted"))
+    def insert(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Append the row with the lowest ``row_seq`` of each unseen key; nothing is rewritten.
 
-        changes, _ = concurrently(
-            self.store.spark, lambda: self._publish(spec, "changes", inserts), table.consolidate
+        Returns the table after the load with ``source_row_seq``, which is null for older rows.
+        """
+        stored = self.before(spec)
+        sent = rows.select(*spec.columns, F.col("row_seq").alias(_INSERTED_SEQ))
+        self.store.table(spec).consolidate()
+        added = self._traced(spec).append(
+            lambda: unseen_rows(stored, sent, spec.key, _INSERTED_SEQ), self.run_id
         )
-        table.append(changes, self.run_id)
         self._record_row_counts(spec, stored)
-        return union_all([stored, changes.drop("action")])
+        return union_all([stored, added.withColumnRenamed(_INSERTED_SEQ, SOURCE_SEQ)])
 
     def upsert(
-        self, spec: TableSpec, rows: DataFrame, rejects: DataFrame, ids_above: Column | None = None
+        self,
+        spec: TableSpec,
+        rows: DataFrame,
+        ids_above: Column | None = None,
+        from_feed: bool = True,
     ) -> DataFrame:
-        """Set each name to its last accepted row, giving new names new ids.
-
-        Returns the table after the load with ``action``: inserted, updated or kept.
-        """
-        stored = self.before(spec)
-        [id_column] = spec.key
+        """Set each name to its row with the highest ``row_seq``, giving new names new ids.
 
-        def upserts() -> DataFrame:
-            accepted = self._accepted(spec, rows, rejects)
-            latest = upserted_rows(stored, accepted, spec.unique, id_column, SOURCE_SEQ, ids_above)
-            action = F.when(F.col("is_new"), "inserted").otherwise("updated")
-            return latest.select(*spec.columns, SOURCE_SEQ, action.alias("action"))
+        Returns the written table with ``action``: inserted, updated or kept.
 
-        changes = self._publish(spec, "changes", upserts)
-        merged = overlay(stored.withColumn("action", F.lit("kept")), changes, spec.key)
-        self.store.table(spec).replace(merged, self.run_id)
+        Args:
+            from_feed: whether ``row_seq`` counts the rows of the table's own feed. If not, it
+                says nothing about which feed rows are late, and is not stored.
+        """
+        table, [id_column] = self._traced(spec), spec.key
+        stored = table.read(before=self.run_id).withColumn("action", F.lit("kept"))
+
+        def merged() -> DataFrame:
+            sent = rows.select(*spec.sent_columns, "row_seq")
+            latest = upserted_rows(stored, sent, spec.unique, id_column, "row_seq", ids_above)
+            trace = {
+                SOURCE_SEQ: F.col("row_seq") if from_feed else F.lit(None),
+                "action": F.when(F.col("is_new"), "inserted").otherwise("updated"),
+            }
+            return overlay(stored, latest.withColumns(trace), spec.unique)
+
+        written = table.replace(merged, self.run_id)
         self._record_row_counts(spec, stored)
-        return merged
+        return written.drop(SOURCE_SEQ)
+
+    def publish(self, spec: TableSpec, kind: str, rows: Rows) -> DataFrame:
+        """Write the report ``<table>_<kind>`` once for this run, and return it as written."""
+        name = f"{spec.name}_{kind}"
+        self._written[name] = self.store.publish(name, rows, self._step(spec))
+        return self._written[name]
 
     def audit(self, spec: TableSpec, feed: DataFrame) -> DataFrame:
         """One row that accounts for this run's load of a table."""
@@ -122,7 +150,7 @@ class Loader:
                 "int(refused) AS batches_refused",
                 "if(refused, batch_rows, 0) AS rows_refused",
             ),
-            self.output(spec, "changes").selectExpr(
+            self.changes(spec).selectExpr(
                 "int(action = 'inserted') AS rows_inserted",
                 "int(action = 'updated') AS rows_updated",
             ),
@@ -144,30 +172,29 @@ class Loader:
         state = self.store.table(spec).state(before=self.run_id)
         return f"{self.run_id}-on-{short_id(state)}"
 
-    def _publish(self, spec: TableSpec, kind: str, rows: Rows) -> DataFrame:
-        name = f"{spec.name}_{kind}"
-        self._written[name] = self.store.publish(name, rows, self._step(spec))
-        return self._written[name]
-
-    def _accepted(self, spec: TableSpec, rows: DataFrame, rejects: DataFrame) -> DataFrame:
-        """Report the bad rows and their batches, and return the rows of all other batches."""
-        reported = self._publish(spec, "rejects", rejects)
-        refused = self._publish(spec, "refused_batches", refused_batches(reported))
-        accepted = rows.join(refused.select("batch_id"), "batch_id", "left_anti")
-        return accepted.select(*spec.sent_columns, F.col("row_seq").alias(SOURCE_SEQ))
+    def _traced(self, spec: TableSpec) -> Table:
+        if spec.unique:
+            return self.store.table(spec.with_columns(**{SOURCE_SEQ: "bigint"}, action="string"))
+        return self.store.table(spec.with_columns(**{_INSERTED_SEQ: "bigint"}))
 
     def _record_row_counts(self, spec: TableSpec, stored: DataFrame) -> None:
         states = {"rows_before": stored, "rows_after": self.store.table(spec).read()}
         counts = (F.count_if(F.col("state") == name).alias(name) for name in states)
-        self._publish(spec, "row_counts", labelled_union(states, "state").agg(*counts))
+        self.publish(spec, "row_counts", labelled_union(states, "state").agg(*counts))
 
 
 def open_loader(
-    spark: SparkSession, data_dir: str, output_dir: str | None, job: str, *feeds: TableSpec
+    spark: SparkSession, data_dir: str, output_dir: str | None, job: str, *inputs: TableSpec
 ) -> Loader:
-    """A loader whose run is identified by the job's name and the present files of its feeds.
+    """A loader that resumes the job's last run if nothing that run depends on has changed since.
 
+    ``inputs`` are the feeds, and the tables that the job checks against or writes. New files for
+    any of them, or a write to one by any other run, make this a new run on the current tables.
     Without ``output_dir`` the store is new, so there is no earlier run to recognize.
     """
-    run_id = f"{job}-{input_id(spark, data_dir, *feeds)}" if output_dir else None
-    return Loader(Store(spark, output_dir, data_dir), run_id)
+    store = Store(spark, output_dir, data_dir)
+    if not output_dir:
+        return Loader(store)
+    delivery = f"{job}-{input_id(spark, data_dir, *inputs)}"
+    tables = (held.table(spec) for held in (store, store.base) if held for spec in inputs)
+    return Loader(store, f"{delivery}-{short_id(*(t.state_apart_from(delivery) for t in tables))}")

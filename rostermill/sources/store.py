@@ -98,6 +98,11 @@ class Table:
         steps = [part.step for part in parts if not part.step.startswith(_REWRITE)]
         return steps[-1] if steps else _INITIAL
 
+    def state_apart_from(self, prefix: str) -> str:
+        """``state`` as it would be without the steps whose names begin with ``prefix``."""
+        steps = [p.step for p in self._parts() if not p.step.startswith((_REWRITE, prefix))]
+        return steps[-1] if steps else _INITIAL
+
     def folder_of(self, step: str) -> str:
         """The folder of plain Parquet files that a finished step wrote."""
         for part in self._parts():

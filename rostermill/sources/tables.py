@@ -4,6 +4,7 @@ A table there is ``<name>.parquet``, one file or a folder of them. The folder ma
 of a ``Store``; what loads have written to it then takes the place of those files.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rostermill.core import filesystem
 from rostermill.core.parallel import for_each
 from rostermill.core.spec import TableSpec
+from rostermill.operators.columns import conform
 from rostermill.sources.store import Store, table_path
 
 
@@ -36,12 +38,25 @@ def read_as_found(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFr
     return table.read() if table.is_written() else spark.read.parquet(table_path(data_dir, spec))
 
 
+def read_feed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """``read_table``, but loosely typed columns stay as sent, so that a load can report them so."""
+    sent = read_as_found(spark, data_dir, spec)
+    as_sent = {name: data_type for name, data_type in sent.dtypes if name in spec.loosely_typed}
+    return conform(sent, replace(spec, columns={**spec.columns, **as_sent}, loosely_typed=()))
+
+
+def read_feeds(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
+    """``read_feed`` for several feeds, whose files are listed at the same time."""
+    return for_each(spark, partial(read_feed, spark, data_dir), specs)
+
+
 def input_id(spark: SparkSession, data_dir: str, *specs: TableSpec) -> str:
-    """An id of the feeds' present files, which tells a repeated run from a new delivery.
+    """An id of the tables' delivered files, which tells a repeated run from a new delivery.
 
     Take it before reading them. A file that lands in between then belongs to the next id too.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load([table_path(data_dir, spec) for spec in specs])
+    paths = (table_path(data_dir, spec) for spec in specs)
+    files = reader.load([path for path in paths if filesystem.exists(spark, path)])
     [digest] = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
     return filesystem.short_id(str(digest))

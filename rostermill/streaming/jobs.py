@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rostermill.core.parallel import for_each
-from rostermill.hr.rules import REPORT_DATE
 from rostermill.hr.schema import ASSIGNMENT_BATCH, EMPLOYEE_BATCH, PROJECT_BATCH
 from rostermill.sources.store import Store
 from rostermill.streaming.increments import catch_up, merge_feeds, replay_feed
@@ -51,10 +50,7 @@ def stream_insert_assignments(
 
 
 def stream_prepare_employees(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: date | None = REPORT_DATE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Clean, feature and scale arriving rows with statistics fitted once on the stored table."""
     store = Store(spark, output_dir, data_dir)

@@ -164,6 +164,65 @@ JOB_TITLES = [
     ("QA", "Quality"),
 ]
 
+
+def _upload(row_seq, employee_id, start_date, department_id, project_id, role=None, sender="north"):
+    person = "Wen", "Chef", start_date, "7.00005e4", department_id, None
+    return row_seq, row_seq // 10, MONDAY, employee_id, *person, project_id, role, sender
+
+
+EMPLOYEE_UPLOADS = [
+    _upload(12, "5e2", "16/3/2021", "2", "7.0", "Second"),
+    _upload(10, " 0500", "04/03/2021", "#1", "6.5", "First"),
+    _upload(11, "1", "03/15/2021", "99", "+20", "New pair of a stored employee"),
+    _upload(11, "1", "03/15/2021", "99", "+20", "New pair of a stored employee"),
+    _upload(11, "1", "03/15/2021", "99", "+20", "New pair of a stored employee"),
+    _upload(13, "1.4", "pending", None, "1", "Stored pair"),
+    _upload(20, "abc", "17/03/2021 08:30:00", "1", None),
+    _upload(21, "501", None, "1", "1", "Refused with its batch"),
+    _upload(30, "502", None, "1", "tbd"),
+    _upload(40, "503", None, "1", "1e30"),
+    _upload(50, "504", None, "3", None),
+    _upload(60, "1e30", " 04/03/2021 ", "4.5", None, sender=None),
+    _upload(61, "-2.5", "20210315", "2", "2", sender="south"),
+]
+
+ACQUIRED_DEPARTMENTS = [
+    (1, 1, "Without a location", None, 1),
+    (2, 1, "Legal", "Eskadell", 1),
+    (3, 1, "Repeats an id", "Eskadell", 2),
+    (4, 2, "Ledger", "Quillmark", 3),
+    (5, 3, "Legal", "Zephmoor", 4),
+    (6, None, "Without an id", "Zephmoor", 5),
+    (7, 4, None, "Zephmoor", None),
+]
+
+ACQUIRED_EMPLOYEES = [
+    (1, 1, "Not Ana", None, None, 5, 1, None),
+    (2, 600, "Of a department that is set aside", None, None, None, 4, True),
+    (3, 600, "Xia", "chef", date(1970, 1, 1), -1, 3, True),
+    (4, 600, "Repeats an id", None, None, None, 1, True),
+    (5, 601, "Yul", None, None, None, None, None),
+    (6, None, "Without an id", None, None, None, 2, False),
+]
+
+ACQUIRED_PROJECTS = [
+    (1, 7, "Atlas", "First", date(2021, 1, 1), date(2021, 2, 2), 1),
+    (2, 8, "Atlas", "Last", date(2022, 1, 1), None, 2),
+    (3, 1, "Atlas ", "New", date(2022, 1, 1), None, 3),
+    (4, 2, "Without a start", "New", None, None, 4),
+]
+
+ACQUIRED_EMPLOYEE_PROJECTS = [
+    (1, 1, 8, "Stored under another id"),
+    (2, 600, 8, "First"),
+    (3, 600, 7, "Merges with the first"),
+    (4, 600, 8, "Repeats a pair"),
+    (5, 601, 1, None),
+    (6, 2, 1, "Employee is only in our store"),
+    (7, 601, 2, "Project is set aside"),
+    (8, None, None, None),
+]
+
 TABLES = {
     "departments": DEPARTMENTS,
     "employees": EMPLOYEES,
@@ -175,4 +234,9 @@ TABLES = {
     "assignment_batch": ASSIGNMENT_BATCH,
     "legacy_employees": LEGACY_EMPLOYEES,
     "job_titles": JOB_TITLES,
+    "employee_uploads": EMPLOYEE_UPLOADS,
+    "acquired_departments": ACQUIRED_DEPARTMENTS,
+    "acquired_employees": ACQUIRED_EMPLOYEES,
+    "acquired_projects": ACQUIRED_PROJECTS,
+    "acquired_employee_projects": ACQUIRED_EMPLOYEE_PROJECTS,
 }

@@ -1,8 +1,6 @@
 """The Spark session and the data folders that the tests share."""
 
-import os
 import threading
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,12 +10,14 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from rostermill.session import build_session
 from rostermill.sources.store import Table
 from tests import awkward
-from tests.support import physical_plan, write_data
+from tests.support import physical_plan, sample_folder, write_data
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, so that a result that depends on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -59,12 +59,12 @@ def many_partitions(configure):
 
 @pytest.fixture(scope="session")
 def sample_data():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -1,20 +1,25 @@
 """Writing small data folders, and comparing results."""
 
 import math
+import os
 import re
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from rostermill.core.spec import TableSpec
 from rostermill.hr.schema import ALL_TABLES
 from rostermill.sources.store import Store
 
+# The day at which the SQL statements measure service.
+AS_OF = date(2025, 1, 1)
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -28,6 +33,13 @@ _UNPARTITIONED_WINDOW = r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
+def sample_folder(name: str) -> str:
+    """One of the sample data folders."""
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(root, name))
+
+
 def write_file(path: Path, spec: TableSpec, rows: Iterable[Sequence]) -> None:
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in spec.columns.items()])
     records = [dict(zip(spec.columns, row, strict=True)) for row in rows]

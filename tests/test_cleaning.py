@@ -7,14 +7,14 @@ import pytest
 
 from rostermill.core.literals import literal_frame
 from rostermill.hr import views
-from rostermill.hr.rules import EMPLOYEE_CLEANER, ISSUE_FLAGS, REPORT_DATE
+from rostermill.hr.rules import EMPLOYEE_CLEANER, ISSUE_FLAGS
 from rostermill.hr.schema import EMPLOYEES
 from rostermill.operators.cleaning import Cleaner, DateRule, Impute, NumberRule, TextRule
 from rostermill.operators.imputation import NothingToImputeFrom, impute_median
 from rostermill.operators.scaling import scale_min_max
 from rostermill.plans import cleaning, reports
 from rostermill.sources.tables import read_table
-from tests.support import assert_same_rows, rows_of, write_data, write_file
+from tests.support import AS_OF, assert_same_rows, rows_of, write_data, write_file
 
 STAFF = [
     (1, "Ana", "ML Engineer", date(2015, 1, 1), 60000, 1, False),
@@ -36,7 +36,7 @@ def clean_column(spark, column, values, data_type="string"):
 
 def test_hand_worked_table(spark):
     staff = literal_frame(spark, STAFF, EMPLOYEES.ddl)
-    rows = views.featured(staff, EMPLOYEE_CLEANER.fit(staff), REPORT_DATE).collect()
+    rows = views.featured(staff, EMPLOYEE_CLEANER.fit(staff), AS_OF).collect()
 
     # The valid median is 75001.5, and 2018-03-01 is the earlier of the two commonest dates.
     usual = date(2018, 3, 1)

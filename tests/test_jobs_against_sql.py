@@ -1,5 +1,7 @@
 """Every job with an exact result equals its DuckDB SQL, on sample, awkward and empty tables."""
 
+import inspect
+
 import pytest
 
 from rostermill.core.parallel import for_each
@@ -28,7 +30,7 @@ from rostermill.plans import (
 )
 from rostermill.streaming import jobs as streaming
 from rostermill.streaming import jobs_sql as streaming_sql
-from tests.support import assert_matches_sql, assert_scalable
+from tests.support import AS_OF, assert_matches_sql, assert_scalable
 
 STATEMENTS = {
     end_to_end.hr_end_to_end: end_to_end_sql.OVERVIEW_AFTER_LOAD,
@@ -41,6 +43,8 @@ STATEMENTS = {
     loading.clean_and_insert_employees: loading_sql.EMPLOYEES_AFTER_CLEANED_LOAD,
     loading.insert_assignments: loading_sql.ASSIGNMENTS_AFTER_LOAD,
     loading.load_all_tables: loading_sql.LOAD_AUDIT,
+    loading.load_text_uploads: loading_sql.EMPLOYEES_AFTER_UPLOADS,
+    loading.merge_acquired_store: loading_sql.ASSIGNMENTS_AFTER_MERGE,
     loading.migrate_legacy_employees: loading_sql.MIGRATED_EMPLOYEES,
     loading.assign_project_keys: loading_sql.PROJECT_KEYS,
     loading.audit_employee_load: loading_sql.EMPLOYEE_BATCH_AUDIT,
@@ -115,8 +119,10 @@ STATEMENTS = {
 def test_job_equals_its_sql_with_scalable_plans(
     spark, sample_data, awkward_data, empty_data, plans, job
 ):
+    options = {"as_of": AS_OF} if "as_of" in inspect.signature(job).parameters else {}
+
     def compare(data_dir):
-        assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+        assert_matches_sql(job(spark, data_dir, **options), STATEMENTS[job], data_dir)
 
     for_each(spark, compare, [sample_data, awkward_data, empty_data])
     assert_scalable(plans)
@@ -128,7 +134,7 @@ def test_streamed_projects_equal_their_sql_apart_from_new_ids(spark, any_data):
 
 
 def test_prepared_stream_equals_its_sql(spark, populated_data):
-    prepared = streaming.stream_prepare_employees(spark, populated_data)
+    prepared = streaming.stream_prepare_employees(spark, populated_data, as_of=AS_OF)
     assert_matches_sql(prepared, streaming_sql.PREPARED_FEED_ROWS, populated_data)
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from rostermill.hr import feeds, salary_summary
 from rostermill.hr.schema import (
+    ASSIGNMENT_BATCH,
     DEPARTMENTS,
     EMPLOYEE_BATCH,
     EMPLOYEES,
@@ -16,6 +17,7 @@ from rostermill.hr.schema import (
 )
 from rostermill.plans import loading, reports
 from rostermill.plans.end_to_end import hr_end_to_end
+from rostermill.plans.rejects import find_assignment_rejects
 from rostermill.sources.loader import Loader
 from rostermill.sources.store import Store, Table
 from rostermill.sources.tables import read_table, read_tables
@@ -44,9 +46,9 @@ def test_employee_load_writes_table_rejects_and_counts(spark, awkward_data, tmp_
     result = loading.insert_employees(spark, awkward_data, tmp_path)
     store = Store(spark, tmp_path)
 
-    kinds = ["", "_changes", "_refused_batches", "_rejects", "_row_counts"]
+    kinds = ["", "_refused_batches", "_rejects", "_row_counts"]
     assert store.names() == [f"employees{kind}" for kind in kinds]
-    written = store.report("employees").read()
+    written = store.report("employees").read().drop("inserted_row_seq")
     assert written.dtypes == list(EMPLOYEES.columns.items())
     assert rows_of(written) == rows_of(result.drop("source_row_seq"))
     assert store.report("employees_row_counts").read().collect() == [(18, result.count())]
@@ -85,6 +87,52 @@ def test_new_delivery_loads_on_top_of_the_last_one(spark, tmp_path):
     assert rows_of(loaded) == [(500, 70000, None), (501, 80000, 3)]
 
 
+def test_refused_assignment_loads_once_its_employee_is_stored(spark, tmp_path):
+    stored = {"departments": awkward.DEPARTMENTS, "projects": awkward.PROJECTS}
+    sent = {"employee_batch": [hire(1, 500, "1")], "assignment_batch": [(1, 1, None, 500, 7, "")]}
+    data, out = write_data(tmp_path / "data", **stored, **sent), tmp_path / "out"
+    assert rows_of(loading.insert_assignments(spark, data, out)) == []
+    loading.insert_employees(spark, data, out)
+    assert rows_of(loading.insert_assignments(spark, data, out)) == [(500, 7, "", 1)]
+
+
+def test_earlier_feed_sent_again_returns_the_whole_current_table(spark, tmp_path):
+    def data(name, employee_id):
+        return write_data(
+            tmp_path / name,
+            departments=awkward.DEPARTMENTS[:1],
+            department_batch=[(1, 1, None, name, "", 0)],
+            employee_batch=[hire(1, employee_id, "70000")],
+        )
+
+    first, second = data("A", 500), data("B", 501)
+    for delivery in (first, second, first):
+        employees = loading.insert_employees(spark, delivery, tmp_path / "employees")
+        departments = loading.upsert_departments(spark, delivery, tmp_path / "departments")
+    assert rows_of(employees.select("employee_id", "source_row_seq")) == [(500, None), (501, None)]
+    actions = dict(departments.select("department_name", "action").collect())
+    assert actions == {"Ledger": "kept", "A": "updated", "B": "kept"}
+
+
+def test_ids_sent_as_text_load_and_an_unreadable_one_refuses_only_its_batch(spark, tmp_path):
+    data = write_data(tmp_path, departments=awkward.DEPARTMENTS, projects=awkward.PROJECTS)
+    feeds_as_text = {
+        EMPLOYEE_BATCH.name: [hire(1, " 500.0", "70000"), hire(2, "abc", "70000")],
+        ASSIGNMENT_BATCH.name: [(1, 1, None, "5e2", 7, "Lead"), (2, 2, None, "abc", 7, "Lead")],
+    }
+    for spec in (EMPLOYEE_BATCH, ASSIGNMENT_BATCH):
+        as_text = spec.with_columns(employee_id="string")
+        write_file(tmp_path / f"{spec.name}.parquet", as_text, feeds_as_text[spec.name])
+
+    assert rows_of(read_table(spark, data, EMPLOYEE_BATCH)[["employee_id"]]) == [(500,), (None,)]
+    foreseen = find_assignment_rejects(spark, data).select("employee_id", "reason")
+    assert rows_of(foreseen) == [("5e2", "awaiting_load"), ("abc", "unreadable")]
+    assert rows_of(loading.insert_employees(spark, data, data)[["employee_id"]]) == [(500,)]
+    assert rows_of(loading.insert_assignments(spark, data, data)) == [(500, 7, "Lead", 1)]
+    for name in ("employees_rejects", "employee_projects_rejects"):
+        assert rows_of(Store(spark, data).report(name).read()[["employee_id"]]) == [("abc",)]
+
+
 def test_stopped_load_is_worked_out_anew_if_another_got_in_first(spark, tmp_path, monkeypatch):
     def data(name, *rows):
         return write_data(tmp_path / name, departments=awkward.DEPARTMENTS, employee_batch=rows)
@@ -126,7 +174,13 @@ def test_migrating_twice_changes_nothing(spark, awkward_data):
 
 @pytest.mark.parametrize(
     "job",
-    [loading.load_all_tables, hr_end_to_end, reports.refresh_salary_report],
+    [
+        loading.load_all_tables,
+        loading.load_text_uploads,
+        loading.merge_acquired_store,
+        hr_end_to_end,
+        reports.refresh_salary_report,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_run_stopped_after_every_write_ends_like_an_unbroken_one(

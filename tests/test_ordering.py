@@ -10,7 +10,7 @@ from rostermill.core.literals import literal_frame
 from rostermill.operators.history import versions
 from rostermill.operators.merging import assign_ids
 from rostermill.operators.ordering import SlicedWindow, number_rows, top_rows
-from rostermill.operators.summaries import dense_matrix, wide_panels
+from rostermill.operators.summaries import DenseMatrix
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -79,17 +79,11 @@ def test_new_ids_are_dense_and_follow_first_appearance(spark):
     assert_same_rows(keyed, [*expected, ("n7", -7, 40, False)])
 
 
-@pytest.mark.parametrize("width, panel_count", [(2, 3), (3, 2), (4, 2), (6, 1)])
-def test_wide_matrix_keeps_every_label_across_panels(spark, width, panel_count):
+def test_wide_matrix_gives_every_label_a_usable_name(spark):
     labels = ["", "ROW", "a.b", "c`d", "e", "f"]
     cells = [("x", label, place) for place, label in enumerate(labels, 1)] + [(None, "e", 9)]
     frame = literal_frame(spark, cells, "row string, label string, value double")
-    matrix = dense_matrix(frame, "row", "label", "value", "none")
+    wide = DenseMatrix(frame, "row", "label", "value", "none").wide()
 
-    panels = list(wide_panels(matrix, "row", "label", "value", width))
-
-    assert len(panels) == panel_count
-    assert [name for panel in panels for name in panel.columns[1:]] == ["#1", "ROW#2", *labels[2:]]
-    unlabelled, labelled = zip(*(panel.collect() for panel in panels))
-    assert [value for row in unlabelled for value in row[1:]] == [0] * 6
-    assert [value for row in labelled for value in row[1:]] == [1, 2, 3, 4, 5, 6]
+    assert wide.columns == ["row", "#1", "ROW#2", *labels[2:]]
+    assert wide.collect() == [("none", 0, 0, 0, 0, 0, 0), ("x", 1, 2, 3, 4, 5, 6)]

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rostermill.hr.schema import DEPARTMENTS, EMPLOYEES, PROJECTS
+from rostermill.hr.views import assignment_details
 from rostermill.operators import joins
 from rostermill.plans import (
     cleaning,
@@ -18,6 +20,7 @@ from rostermill.plans import (
     reading,
     reports,
 )
+from rostermill.sources.tables import read_tables
 from rostermill.streaming import jobs, jobs_sql
 from tests.support import assert_matches_sql, assert_scalable, physical_plan
 
@@ -70,7 +73,8 @@ def test_preview_sorts_no_table(spark, small_data):
     assert "TakeOrderedAndProject(limit=5, orderBy=[employee_id" in plan
 
 
-def test_hot_group_is_split_when_its_summary_cannot_be_broadcast(spark, configure):
+@pytest.fixture
+def shuffled_joins(configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -82,6 +86,29 @@ def test_hot_group_is_split_when_its_summary_cannot_be_broadcast(spark, configur
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
         }
     )
+
+
+def test_hot_project_is_split_when_assignments_are_joined(spark, awkward_data, shuffled_joins):
+    ana, departments, atlas = read_tables(spark, awkward_data, EMPLOYEES, DEPARTMENTS, PROJECTS)
+
+    def many_like(row, key, count):
+        values = {name: F.lit(value) for name, value in row.asDict().items()}
+        return spark.range(count).withColumns(values | {key: F.col("id")}).drop("id")
+
+    employees = many_like(ana.first(), "employee_id", 150_000)
+    projects = many_like(atlas.first(), "project_id", 1000)
+    pairs = employees.selectExpr(
+        "employee_id",
+        "if(employee_id % 3 = 0, 7, employee_id % 1000) AS project_id",
+        "md5(string(employee_id)) AS role_on_project",
+    )
+    joined = assignment_details(pairs, employees, departments, projects)
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("role_on_project"))
+    sizes = [size for _, size, _ in per_task.collect()]
+    assert sum(sizes) == 150_000 and max(sizes) < 15_000
+
+
+def test_hot_group_is_split_when_its_summary_cannot_be_broadcast(spark, shuffled_joins):
     rows = spark.range(150_000, numPartitions=16).selectExpr(
         "if(id % 3 = 0, NULL, id % 1000) AS key", "md5(string(id)) AS payload"
     )

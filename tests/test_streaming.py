@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from rostermill.core.parallel import for_each
+from rostermill.core.scratch import materialize
 from rostermill.hr.schema import ASSIGNMENT_BATCH, EMPLOYEE_BATCH, PROJECT_BATCH
+from rostermill.plans.loading import upsert_projects
 from rostermill.sources import store as store_module
 from rostermill.sources.store import Store
 from rostermill.streaming import jobs
@@ -118,6 +120,52 @@ def test_single_file_is_replayed_in_several_increments(store, awkward_data):
     assert len(sizes) == 3 and sum(sizes) == len(awkward.EMPLOYEE_BATCH)
 
 
+@pytest.mark.parametrize("files", [1, 2, 3, 10])
+def test_feed_is_replayed_alike_however_its_files_are_cut_and_typed(spark, store, tmp_path, files):
+    rows = [(seq, 1, None, f"P{seq}", "", "2020-01-01", None, seq) for seq in range(30)]
+    numeric_budget = PROJECT_BATCH.with_columns(budget="bigint")
+    for number in range(files):
+        path = tmp_path / "project_batch.parquet" / f"{number}.parquet"
+        write_file(path, numeric_budget, rows[number::files])
+
+    seen = []
+    stream = replay_feed(store, tmp_path, PROJECT_BATCH, increment_rows=7)
+    catch_up(store, "collect", stream, lambda increment: seen.append(increment.rows.collect()))
+    assert sorted(map(len, seen)) == [2, 7, 7, 7, 7]
+    assert_same_rows(sum(seen, []), [(*row[:-1], str(row[-1])) for row in rows])
+
+
+def test_landed_files_are_taken_in_increments_of_bounded_bytes(spark, store, tmp_path):
+    landing, sizes = Landing(spark, tmp_path, EMPLOYEE_BATCH), []
+    for row_seq in range(3):
+        landing.deliver(hire(row_seq, 500))
+    stream = watch_feed(spark, str(landing.folder), EMPLOYEE_BATCH, increment_bytes=1)
+    catch_up(store, "count", stream, lambda increment: sizes.append(increment.rows.count()))
+    assert sizes == [1, 1, 1]
+
+
+def test_late_streamed_row_does_not_overwrite_a_batch_load(spark, tmp_path):
+    def data(row_seq, name="Atlas"):
+        row = (row_seq, 1, None, name, "", "2020-01-01", None, str(row_seq))
+        return write_data(tmp_path / str(row_seq), project_batch=[row])
+
+    upsert_projects(spark, data(50), tmp_path / "out")
+    upsert_projects(spark, data(60, "Other"), tmp_path / "out")
+    projects = jobs.stream_upsert_projects(spark, data(10), tmp_path / "out")
+    assert rows_of(projects.select("project_name", "budget")) == [("Atlas", 50), ("Other", 60)]
+
+
+def test_scratch_space_does_not_grow_with_the_increments(spark, store, awkward_data):
+    scratch, sizes = Path(spark.conf.get("spark.checkpoint.dir"), "rostermill"), []
+
+    def use_scratch(increment):
+        for_each(spark, materialize, [increment.rows, increment.rows])
+        sizes.append(len(list(scratch.glob("*/scratch-*"))))
+
+    catch_up(store, "scratch", replay_feed(store, awkward_data, EMPLOYEE_BATCH, 1), use_scratch)
+    assert len(sizes) > 20 and len(set(sizes)) == 1
+
+
 def test_running_query_lets_a_late_earlier_row_win(spark, store, tmp_path):
     landing, inserts = Landing(spark, tmp_path, EMPLOYEE_BATCH), EmployeeInserts(store)
     query = start(store, "inserts", landing.stream, inserts, interval="100 milliseconds")
