@@ -5,6 +5,9 @@ is eliminated by centring within them. What remains is a linear system with one
 of ``b``. It is solved for both x and y, and the slope is then the regression of one residual on the
 other (the Frisch-Waugh-Lovell theorem). MLlib's exact solver stops at 4096 features and does not
 handle the singular systems that two sets of effects always give.
+
+The system is solved on the submitting machine and takes 8 bytes per pair of levels of ``b``: 13 KB
+for 40 levels, 200 MB for 5,000. So make ``b`` the factor that does not grow with the rows.
 """
 
 import numpy as np
@@ -14,26 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.core.literals import literal_frame
-from rostermill.core.parallel import concurrently
 from rostermill.core.scratch import materialize
 from rostermill.operators.joins import attach
 
-# Up to this many levels of b, the system is a small matrix that is solved directly.
-MAX_DIRECT_LEVELS = 512
-
-# Iteration stops when the squared residual is this small a part of the cells' sum of squares.
-# It stays well above the rounding noise of sums over a million levels.
-_TOLERANCE = 1e-24
-
 # If the factors leave less than this part of x unexplained, the slope is not identified.
 _MIN_FREE_VARIATION = 1e-18
 
 _VARIABLES = ("x", "y")
 
 
-def fit_two_way(
-    df: DataFrame, a: str, b: str, x: str, y: str, max_direct_levels: int = MAX_DIRECT_LEVELS
-) -> DataFrame:
+def fit_two_way(df: DataFrame, a: str, b: str, x: str, y: str) -> DataFrame:
     """Fit rows without nulls, and return one row per pair of levels that occurs.
 
     The columns are both factors, ``n``, ``mean`` (of y), ``<a>_effect``, ``<b>_effect`` and
@@ -49,13 +42,7 @@ def fit_two_way(
             (F.covar_pop(x, y) * n).alias("xy"),
         )
     )
-    levels = sorted(level for [level] in cells.select("b").distinct().take(max_direct_levels + 1))
-    if len(levels) <= max_direct_levels:
-        b_effects = _solve_directly(cells, levels)
-    else:
-        b_effects = _solve_iteratively(cells)
-
-    with_b = cells.join(b_effects, "b")
+    with_b = cells.join(_solve(cells), "b")
     a_effects = with_b.groupBy("a").agg(
         *(_mean(F.col(v) - F.col(f"b_{v}")).alias(f"a_{v}") for v in _VARIABLES)
     )
@@ -85,8 +72,9 @@ def _slope(fitted: DataFrame) -> float:
     return shared / free if whole and free > _MIN_FREE_VARIATION * whole else 0.0
 
 
-def _solve_directly(cells: DataFrame, levels: list) -> DataFrame:
+def _solve(cells: DataFrame) -> DataFrame:
     """Aggregate the normal equations in Spark and solve them, as ``(b, b_x, b_y)``."""
+    levels = sorted(level for [level] in cells.select("b").distinct().collect())
     spark, size = cells.sparkSession, len(levels)
     level_type = cells.schema["b"].dataType.simpleString()
     schema = f"b {level_type}, b_x double, b_y double"
@@ -118,48 +106,3 @@ def _solve_directly(cells: DataFrame, levels: list) -> DataFrame:
     centred = (np.array(totals) - absorbed[:, size:]) * scale
     effects = scale * (basis / values) @ (basis.T @ centred)
     return literal_frame(spark, zip(levels, *effects.T.tolist()), schema)
-
-
-def _solve_iteratively(cells: DataFrame) -> DataFrame:
-    """Solve the same equations with vectors that stay distributed, as ``(b, b_x, b_y)``."""
-    for_x, for_y = concurrently(
-        cells.sparkSession,
-        lambda: _conjugate_gradients(cells, "x"),
-        lambda: _conjugate_gradients(cells, "y"),
-    )
-    return materialize(for_x.join(for_y, "b"))
-
-
-def _centred_totals(cells: DataFrame, column: str) -> DataFrame:
-    """Per level of b: its rows, and the total of ``column`` after centring within levels of a."""
-    means = cells.groupBy("a").agg(_mean(F.col(column)).alias("centre"))
-    return attach(cells, means, ["a"]).groupBy("b").agg(
-        F.sum("n").alias("weight"), F.expr(f"sum(n * ({column} - centre)) AS total")
-    )
-
-
-def _conjugate_gradients(cells: DataFrame, variable: str) -> DataFrame:
-    """Conjugate gradients, preconditioned by the row counts of the levels."""
-    [whole] = cells.selectExpr(f"sum(n * {variable} * {variable})").first()
-    start = _centred_totals(cells, variable).selectExpr(
-        "b", "weight", "0d AS effect", "total AS residual", "0d AS direction"
-    )
-    state, previous_error = materialize(start), np.inf
-    while True:
-        [error] = state.selectExpr("sum(residual * residual / weight)").first()
-        if error <= _TOLERANCE * whole:
-            break
-        direction = F.expr("residual / weight") + error / previous_error * F.col("direction")
-        state = state.withColumn("direction", direction)
-        response = _centred_totals(cells.join(state.select("b", "direction"), "b"), "direction")
-        state = materialize(state.join(response.drop("weight"), "b"))
-        [curvature] = state.selectExpr("sum(direction * total)").first()
-        if curvature <= 0:
-            break
-        step = error / curvature
-        moved = {
-            "effect": F.col("effect") + step * F.col("direction"),
-            "residual": F.col("residual") - step * F.col("total"),
-        }
-        state, previous_error = state.withColumns(moved).drop("total"), error
-    return state.select("b", F.col("effect").alias(f"b_{variable}"))

@@ -13,11 +13,11 @@ from rostermill.core.literals import literal_frame
 from rostermill.hr import learning
 from rostermill.hr.schema import EMPLOYEES
 from rostermill.models.kmeans import fit_centres, nearest_centre
-from rostermill.models.two_way import MAX_DIRECT_LEVELS, fit_two_way
+from rostermill.models.two_way import fit_two_way
 from rostermill.plans import modelling, shared_sql
 from rostermill.sources.store import Store
 from rostermill.sources.tables import read_table
-from tests.support import connect, rows_of, sql_rows
+from tests.support import AS_OF, connect, rows_of, sql_rows
 
 CHANCE = random.Random(9)
 
@@ -43,15 +43,15 @@ DESIGNS = {
     "chain and island": noisy([(i, i + step) for i in range(5) for step in (0, 0, 1)] + [(20, 20)]),
     "factors fix x": noisy([(i % 3, i % 4) for i in range(30)], x=lambda a, b: 100 * a + 7 * b),
     "x varies only between cells": noisy(product((0, 1), (0, 1)), x=lambda a, b: 3000 + a * b),
+    "600 departments": noisy([(CHANCE.randrange(6), i % 600) for i in range(1800)]),
     "one row": noisy([(0, 0)]),
 }
 
 
-@pytest.mark.parametrize("direct_levels", [MAX_DIRECT_LEVELS, 0], ids=["direct", "iterative"])
 @pytest.mark.parametrize("design", DESIGNS)
-def test_two_way_fit_is_the_least_squares_solution(spark, design, direct_levels):
+def test_two_way_fit_is_the_least_squares_solution(spark, design):
     frame = literal_frame(spark, DESIGNS[design], "p string, d string, x int, y int")
-    cells = fit_two_way(frame, "p", "d", "x", "y", direct_levels).collect()
+    cells = fit_two_way(frame, "p", "d", "x", "y").collect()
     slope, intercepts = least_squares(DESIGNS[design])
     assert [cell.slope for cell in cells] == pytest.approx([slope] * len(cells), rel=1e-8, abs=1e-8)
     found = {(cell.p, cell.d): cell.p_effect + cell.d_effect for cell in cells}
@@ -66,7 +66,7 @@ def test_salary_effects_equal_least_squares_on_the_rows(spark, populated_data, t
         WHERE {shared_sql.VALID_SALARY} AND {shared_sql.VALID_START}"""
     slope, starting = least_squares(sql_rows(training, populated_data))
 
-    rows = modelling.salary_effects_model(spark, populated_data, tmp_path).collect()
+    rows = modelling.salary_effects_model(spark, populated_data, tmp_path, AS_OF).collect()
     assert {row[:2]: row.starting_salary for row in rows} == pytest.approx(starting, rel=1e-10)
     assert rows[0].raise_per_year == pytest.approx(slope, rel=1e-10)
     assert Store(spark, tmp_path).report("salary_effects_model").read().count() == len(rows)
