@@ -90,12 +90,11 @@ def _search(originals: DataFrame, hashing: CrossPolytope) -> DataFrame:
     shared = attach(entries, grids.where("has_pair").drop("has_pair"), ["bucket"], "inner")
     shared = materialize(shared)
 
-    visitors = tiles.along_rows(shared, "id").withColumn("at_home", F.lit(False))
-    placed = visitors.unionByName(tiles.along_columns(shared.where("at_home"), "id"))
+    placed = tiles.both_sides(shared, shared.where("at_home"), "id")
     members = placed.join(originals, "id").select(
         *tiles.TILE,
         F.xxhash64("point.label", F.size("point.vector")).alias("scope"),
-        "at_home",
+        "in_row",
         "id",
         "copies",
         "point.vector",
@@ -105,14 +104,14 @@ def _search(originals: DataFrame, hashing: CrossPolytope) -> DataFrame:
     return map_groups(members, [*tiles.TILE, "scope"], verify, "id long, links long, root long")
 
 
-def _verify_tile(hashing: CrossPolytope, rows: Iterator[tuple]) -> Iterator[tuple[int, int, int]]:
-    sides = [], []
-    for at_home, *member in rows:
-        sides[at_home].append(member)
-    if not all(sides):
+def _verify_tile(hashing: CrossPolytope, tile: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+    visitors, residents = [], []
+    for is_visitor, *member in rows:
+        (visitors if is_visitor else residents).append(member)
+    if not (visitors and residents):
         return
-    ids, copies, vectors, probes = map(np.array, zip(*sides[False]))
-    home_ids, home_copies, home_vectors, home_probes = map(np.array, zip(*sides[True]))
+    ids, copies, vectors, probes = map(np.array, zip(*visitors))
+    home_ids, home_copies, home_vectors, home_probes = map(np.array, zip(*residents))
 
     vectors, home_vectors = rescaled(vectors), rescaled(home_vectors)
     norms = np.outer(np.linalg.norm(vectors, axis=1), np.linalg.norm(home_vectors, axis=1))

@@ -81,8 +81,7 @@ def fit_languages(
 
     fit = partial(_fit_language, idf, centroids_per_language)
     schema = "label string, number int, centroid binary, mean binary, usual array<double>"
-    grouped = sample.selectExpr("label AS language", "label", "text")
-    fitted = sorted(map_groups(grouped, ["language"], fit, schema, [F.xxhash64("text")]).collect())
+    fitted = sorted(map_groups(sample, ["label"], fit, schema, [F.xxhash64("text")]).collect())
     fitted = _without_mislabelled(fitted)
     centroids = np.array([np.frombuffer(row.centroid, np.float32) for row in fitted], np.float32)
     floors = strictness * np.array([row.usual for row in fitted])
@@ -159,13 +158,15 @@ def _predict(model: LanguageModel, text: str) -> tuple[str, float, bool]:
     return model.languages[best], min(1.0, float(cosines[best])), bool(rejected)
 
 
-def _fit_language(idf: np.ndarray, most_centroids: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    labels, texts = zip(*rows)
+def _fit_language(
+    idf: np.ndarray, most_centroids: int, label: tuple[str], rows: Iterator[tuple]
+) -> Iterator[tuple]:
+    texts = [text for [text] in rows]
     vectors = [_vector(text, idf) for text in texts]
     usual, mean = _usual_similarity(texts, vectors, idf), _unit(_sum(vectors))
     count = min(most_centroids, max(1, len(texts) // _TEXTS_PER_CENTROID))
     for number, centroid in enumerate(_cluster(vectors, count)):
-        yield labels[0], number, centroid.tobytes(), mean.tobytes(), usual
+        yield *label, number, centroid.tobytes(), mean.tobytes(), usual
 
 
 def _cluster(vectors: list[tuple], count: int) -> list[np.ndarray]:
@@ -182,7 +183,7 @@ def _cluster(vectors: list[tuple], count: int) -> list[np.ndarray]:
     return list(centroids.T[sizes >= min(_TEXTS_PER_CENTROID, sizes.max())])
 
 
-def _usual_similarity(texts: tuple[str, ...], vectors: list[tuple], idf: np.ndarray) -> list[float]:
+def _usual_similarity(texts: list[str], vectors: list[tuple], idf: np.ndarray) -> list[float]:
     """By size, a low quantile of the cosine between excerpts and the mean of the other texts."""
     total, cosines = _sum(vectors), [[] for _ in range(FEATURE_BITS + 2)]
     for text, vector in zip(texts, vectors):

@@ -5,16 +5,13 @@ similarity search", VLDB 2012, in the form that verifies its survivors exactly.
 """
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
-from fractions import Fraction
-from functools import reduce
-from itertools import accumulate
-from operator import and_
+from functools import cached_property, partial
 
 import numpy as np
 import xxhash
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from rostermill.llm.tasks import map_texts
 
@@ -71,30 +68,37 @@ class MinHash:
         density = np.exp(log_likelihood - log_likelihood.max())
         return float(density[similarity >= self.threshold].sum() / density.sum())
 
+    @cached_property
     def mismatch_limits(self) -> list[int]:
         """After each batch, the most mismatches so far at which a pair is not yet pruned."""
-        return [
-            next(n - m for m in range(n + 1) if self.posterior(m, n) >= self.miss_probability)
-            for n in range(BATCH_SIZE, self.batches * BATCH_SIZE + 1, BATCH_SIZE)
-        ]
-
-    def plane_columns(self) -> list[str]:
-        """The columns of a signature, batch by batch."""
-        return [f"plane_{i}" for i in range(self.batches * PLANES)]
-
-    def mismatches(self, a: str, b: str) -> list[Column]:
-        """For sketches under the aliases ``a`` and ``b``, the mismatches up to each batch."""
-        planes = [F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}")) for c in self.plane_columns()]
-        batches = (planes[i : i + PLANES] for i in range(0, len(planes), PLANES))
-        differing = (reduce(lambda x, y: x.bitwiseOR(y), batch) for batch in batches)
-        return list(accumulate(map(F.bit_count, differing)))
-
-    def survives(self, a: str, b: str) -> Column:
-        """Whether a pair may be similar. Spark stops at the first batch that rules it out."""
-        sizes, share = (f"{a}.n_shingles", f"{b}.n_shingles"), self._exact_threshold()
-        fits = F.least(*sizes) * share.denominator >= F.greatest(*sizes) * share.numerator
-        tests = zip(self.mismatches(a, b), self.mismatch_limits())
-        return reduce(and_, (so_far <= limit for so_far, limit in tests), fits)
+
+        def limit(compared: int) -> int:
+            posterior = partial(self.posterior, compared=compared)
+            return compared - bisect_left(range(compared), self.miss_probability, key=posterior)
+
+        return [limit((batch + 1) * BATCH_SIZE) for batch in range(self.batches)]
+
+    def survivors(
+        self, signatures: np.ndarray, a: np.ndarray, b: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Of the pairs of rows ``a[i], b[i]``, those that no batch of their signatures rules out.
+
+        A pair that is pruned after one batch is not compared on the later ones.
+        """
+        batches = signatures.view(np.uint64).T.reshape(self.batches, PLANES, -1)
+        mismatches = np.zeros(len(a), np.int32)
+        for planes, limit in zip(batches, self.mismatch_limits):
+            differing = planes.take(a, axis=1) ^ planes.take(b, axis=1)
+            mismatches += np.bitwise_count(np.bitwise_or.reduce(differing))
+            alive = mismatches <= limit
+            a, b, mismatches = a[alive], b[alive], mismatches[alive]
+            if not len(a):
+                break
+        return a, b
+
+    def may_be_similar(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes could reach the threshold, if one held the other."""
+        return self._reaches(np.minimum(one, other), np.maximum(one, other))
 
     def shingles(self, text: bytes) -> set[bytes]:
         """The full set of a text."""
@@ -104,12 +108,11 @@ class MinHash:
 
     def are_similar(self, one: set[bytes], other: set[bytes]) -> bool:
         """Whether two full sets reach the threshold, in exact arithmetic."""
-        shared, share = len(one & other), self._exact_threshold()
-        union = len(one) + len(other) - shared
-        return shared > 0 and shared * share.denominator >= union * share.numerator
+        shared = len(one & other)
+        return shared > 0 and self._reaches(shared, len(one) + len(other) - shared)
 
     def sketch(self, text: Column | str) -> Column:
-        """A struct of ``n_shingles``, a ``digest`` of the words, ``bands`` and the planes."""
+        """A struct of ``n_shingles``, a ``digest`` of the words, ``bands`` and ``signature``."""
         bands, rows = self.banding()
         draws = np.random.default_rng(self.seed)
         permutations = draws.integers(2**32, size=self.batches * BATCH_SIZE, dtype=np.uint32) | 1
@@ -123,15 +126,14 @@ class MinHash:
             spread = _minima(hashes, permutations) * spreaders
             keys = spread[: bands * rows].reshape(bands, rows).sum(axis=1).view(np.int64)
             bits = (spread.reshape(-1, 1, BATCH_SIZE) >> plane_shifts).astype(np.uint8) & 1
-            planes = np.packbits(bits).view(np.int64).tolist()
-            return len(hashes), xxhash.xxh3_128_digest(b" ".join(words)), keys, *planes
+            signature = np.packbits(bits).view(np.int64)
+            return len(hashes), xxhash.xxh3_128_digest(b" ".join(words)), keys, signature
 
-        planes = ", ".join(f"{name} long" for name in self.plane_columns())
-        schema = f"n_shingles long, digest binary, bands array<long>, {planes}"
+        schema = "n_shingles long, digest binary, bands array<long>, signature array<long>"
         return map_texts(text, lambda texts: map(sketch_of, texts), schema)
 
-    def _exact_threshold(self) -> Fraction:
-        return Fraction(round(self.threshold * 10**6), 10**6)
+    def _reaches(self, shared: int | np.ndarray, union: int | np.ndarray) -> bool | np.ndarray:
+        return shared * 10**6 >= union * round(self.threshold * 10**6)
 
 
 def _shingle_hashes(words: list[bytes], width: int) -> np.ndarray:

@@ -2,19 +2,20 @@
 
 1. Texts with the same words are reduced to one before any search.
 2. Texts that agree in a band of their signatures share a *bucket*.
-3. Each text is tried against the lowest id of each of its buckets. That is linear work, and it
-   joins nearly all of a group of any size.
-4. Only buckets that still hold several groups are searched in full, in tiles, and only for pairs
-   from different groups. A pair within a group could not change the result.
-
-In steps 3 and 4, candidates are pruned batch by batch on their signatures, and those that
-survive are confirmed on their full sets. No bucket and no number of partners is capped.
+3. Each text is tried against a few *pivots*, the lowest ids of its buckets. That is linear work,
+   and it joins nearly all of a group of any size.
+4. Only buckets that still hold several groups are searched in full, and only for pairs from
+   different groups. A pair within a group could not change the result.
+
+Steps 3 and 4 work in tiles of bounded size. There, candidates are pruned batch by batch on their
+signatures, and those that survive are confirmed on their full sets. Pairs never leave their tile,
+only links that join groups do. No bucket and no number of partners is capped.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +26,16 @@ from rostermill.llm.minhash import MinHash
 from rostermill.llm.tasks import frees_shuffles, map_groups
 from rostermill.operators.joins import attach
 
-# Signatures on each side of a tile.
-TILE_SIDE = 1024
-# Pairs confirmed together. A text travels once for all of its pairs among them.
-PAIRS_PER_LOT = 1024
-_REMEMBERED_SETS = 32
+# Texts on each side of a tile.
+TILE_SIDE = 512
+PIVOTS_TRIED = 3
+
+_SHINGLES_HELD = 500_000
+_HIGHEST_RANK = 2**63 - 1
+
+# A text's place in a tile. Each text in a row of the grid is paired with each in a column that has
+# a higher rank, unless the two already agree in a band before ``band``.
+_SEAT = "bucket long, tile_row long, tile_column long, id long, in_row boolean, rank long, band int"
 
 
 @frees_shuffles
@@ -55,10 +61,11 @@ def duplicate_groups(
     copy_links = copies.selectExpr("original.id AS a", "copy.id AS b").where("a <> b")
 
     shared = _shared_buckets(originals)
-    candidates = materialize(originals.join(shared, "id", "left_semi").join(texts, "id"))
-    signatures = candidates.drop("digest", "text")
-    groups = components(_confirm(_pivot_pairs(shared, signatures, minhash), candidates, minhash))
-    crossing = _confirm(_crossing_pairs(shared, groups, signatures, minhash), candidates, minhash)
+    candidates = originals.drop("digest").join(shared, "id", "left_semi").join(texts, "id")
+    candidates = materialize(candidates)
+    groups = components(_confirm(_pivot_tiles(shared), candidates, minhash))
+    contested = _screen(_contested_tiles(shared, groups), candidates, minhash)
+    crossing = _confirm(contested, candidates, minhash)
 
     links = copy_links.union(groups).union(crossing)
     return with_components(sketches.select("id", "n_shingles"), links).withColumnRenamed("id", key)
@@ -85,24 +92,24 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     return materialize(attach(entries, pivots, ["bucket"], "inner"))
 
 
-def _pivot_pairs(shared: DataFrame, signatures: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each text with the lowest and with the most similar of the pivots that survive the test."""
-    pairs = shared.where("id <> pivot").selectExpr("pivot", "id AS member").distinct()
-    pairs = pairs.join(signatures.alias("a"), F.expr("pivot = a.id"))
-    pairs = pairs.join(signatures.alias("b"), F.expr("member = b.id"))
-    closest = F.min_by("pivot", minhash.mismatches("a", "b")[-1])
-    chosen = pairs.where(minhash.survives("a", "b")).groupBy("member")
-    chosen = chosen.agg(F.array_distinct(F.array(F.min("pivot"), closest)).alias("pivots"))
-    return chosen.selectExpr("explode(pivots) AS a", "member AS b").sortWithinPartitions("a")
+def _pivot_tiles(shared: DataFrame) -> DataFrame:
+    """Seats for each pivot and the texts that most often have it as the pivot of a bucket."""
+    counts = shared.where("id <> pivot").repartition("id").groupBy("id", "pivot").count()
+    commonest_first = F.sort_array(F.collect_list(F.struct(-F.col("count"), "pivot")))["pivot"]
+    chosen = counts.groupBy("id").agg(F.slice(commonest_first, 1, PIVOTS_TRIED).alias("pivots"))
+    pairs = chosen.selectExpr("explode(pivots) AS bucket", "id").sortWithinPartitions("bucket")
+    # Running numbers cut a hot pivot's texts into blocks, and hold still once they are written.
+    block = F.expr(f"monotonically_increasing_id() DIV {TILE_SIDE}")
+    pairs = materialize(pairs.withColumns({"tile_row": F.lit(0), "tile_column": block}))
+    seats = pairs.selectExpr(*tiles.TILE, "stack(2, bucket, true, id, false) AS (id, in_row)")
+    return seats.distinct().withColumns({"rank": F.col("id"), "band": F.lit(0)})
 
 
-def _crossing_pairs(
-    shared: DataFrame, groups: DataFrame, signatures: DataFrame, minhash: MinHash
-) -> DataFrame:
-    """Every surviving pair that shares a bucket but not a group, once.
+def _contested_tiles(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Seats at which every pair meets that shares a bucket but not a group.
 
-    The largest group of a bucket, its *core*, is on one side of the tiles only, so a huge group
-    with a few outsiders costs work in proportion to its size.
+    The largest group of a bucket, its *core*, sits only in the columns of the grid, so a huge
+    group with a few outsiders costs work in proportion to its size.
     """
     labelled = shared.join(groups, "id", "left").select(
         "id", "band", "bucket", F.coalesce("component_id", "id").alias("component")
@@ -114,38 +121,64 @@ def _crossing_pairs(
         tiles.block_count(F.sum("count"), TILE_SIDE).alias("tile_columns"),
     )
     members = attach(labelled, grids.where("tile_rows > 0"), ["bucket"], "inner")
-    earlier_bands = F.slice("bands", 1, F.col("band"))
-    members = materialize(members.join(signatures, "id").withColumn("bands", earlier_bands))
-
-    outsiders = tiles.along_rows(members.where("component <> core"), "id").alias("a")
-    pairs = outsiders.join(tiles.along_columns(members, "id").alias("b"), list(tiles.TILE))
-    crosses = F.expr("b.component = b.core OR a.component < b.component")
-    meets_first_here = ~F.arrays_overlap("a.bands", "b.bands")
-    survivors = pairs.where(crosses & minhash.survives("a", "b") & meets_first_here)
-    by_tile = survivors.selectExpr(*tiles.TILE, "a.id AS a", "b.id AS b")
-    return by_tile.sortWithinPartitions(*tiles.TILE, "b").select("a", "b")
-
-
-def _confirm(pairs: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets reach the threshold; neighbouring pairs form a lot."""
-    lot = F.expr(f"monotonically_increasing_id() DIV {PAIRS_PER_LOT}")
-    lots = materialize(pairs.withColumn("lot", lot))
-    ends = lots.selectExpr("lot", "stack(2, a, NULL, b, a) AS (id, partner)")
-    needed = ends.groupBy("lot", "id", F.isnotnull("partner").alias("asks"))
-    needed = needed.agg(F.collect_list("partner").alias("partners"))
-    texts = candidates.select("id", F.make_valid_utf8("text").cast("binary").alias("text"))
-
-    def confirm_lot(rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
-        held = defaultdict(list)
-        sets_of = lru_cache(_REMEMBERED_SETS)(lambda a: list(map(minhash.shingles, held[a])))
-        for doc_id, asks, partners, text in rows:
-            if not asks:
-                held[doc_id].append(text)
-                continue
-            own = minhash.shingles(text)
-            for partner in partners.tolist():
-                if any(minhash.are_similar(own, other) for other in sets_of(partner)):
-                    yield partner, doc_id
-
-    rows = needed.join(texts, "id").select("lot", "id", "asks", "partners", "text")
-    return map_groups(rows, ["lot"], confirm_lot, "a long, b long", order=["asks"])
+    rank = F.expr(f"if(component = core, {_HIGHEST_RANK}, component)")
+    members = materialize(members.withColumn("rank", rank))
+    return tiles.both_sides(members.where("component <> core"), members, "id")
+
+
+def _screen(seats: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The seats that are part of a surviving pair, so that only their texts need to travel."""
+    rows = _with_sketches(seats, candidates).drop("text")
+    return map_groups(rows, tiles.TILE, partial(_screen_tile, minhash), _SEAT)
+
+
+def _confirm(seats: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Links ``(a, b)`` that join all the ranks which similar pairs of a tile connect."""
+    rows = _with_sketches(seats, candidates)
+    return map_groups(rows, tiles.TILE, partial(_confirm_tile, minhash), "a long, b long")
+
+
+def _with_sketches(seats: DataFrame, candidates: DataFrame) -> DataFrame:
+    return seats.join(candidates, "id").select(
+        *tiles.TILE,
+        *("id", "in_row", "rank", "band", "n_shingles", "signature"),
+        F.slice("bands", 1, F.col("band")).alias("earlier_bands"),
+        F.make_valid_utf8("text").cast("binary").alias("text"),
+    )
+
+
+def _surviving_pairs(minhash: MinHash, rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Which of a tile's rows are candidates that pass the sequential test."""
+    in_row, ranks, _, sizes, signatures, earlier = map(np.array, zip(*(row[1:7] for row in rows)))
+    a, b = np.flatnonzero(in_row)[:, None], np.flatnonzero(~in_row)
+    i, j = np.nonzero((ranks[a] < ranks[b]) & minhash.may_be_similar(sizes[a], sizes[b]))
+    a, b = minhash.survivors(signatures, a[i, 0], b[j])
+    for buckets in earlier.T:
+        if not len(a):
+            break
+        is_new = buckets[a] != buckets[b]
+        a, b = a[is_new], b[is_new]
+    return a, b
+
+
+def _screen_tile(minhash: MinHash, tile: tuple, members: Iterator[tuple]) -> Iterator[tuple]:
+    rows = list(members)
+    return ((*tile, *rows[i][:4]) for i in np.union1d(*_surviving_pairs(minhash, rows)))
+
+
+def _confirm_tile(minhash: MinHash, tile: tuple, members: Iterator[tuple]) -> Iterator[tuple]:
+    rows = list(members)
+    ids, _, ranks, _, sizes, _, _, texts = zip(*rows)
+    a, b = _surviving_pairs(minhash, rows)
+    # The sets of one side are built a bounded lot at a time, and the other side passes by them.
+    lots, groups = (np.cumsum(sizes) // _SHINGLES_HELD)[a], np.array(ranks)
+    for lot in np.unique(lots):
+        held = cache(lambda i: minhash.shingles(texts[i]))
+        partners = np.zeros((len(rows), len(rows)), bool)
+        partners[b[lots == lot], a[lots == lot]] = True
+        for j in np.flatnonzero(partners.any(axis=1)):
+            passing = cache(partial(minhash.shingles, texts[j]))
+            for i in np.flatnonzero(partners[j] & (groups != groups[j])).tolist():
+                if groups[i] != groups[j] and minhash.are_similar(held(i), passing()):
+                    groups[groups == groups[j]] = groups[i]
+                    yield ids[i], ids[j]

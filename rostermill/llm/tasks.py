@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import wraps
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from typing import Any
 
 import pyarrow as pa
@@ -35,11 +35,11 @@ def map_texts(
 def map_groups(
     df: DataFrame,
     keys: Sequence[str],
-    compute: Callable[[Iterator[tuple]], Iterable[tuple]],
+    compute: Callable[[tuple, Iterator[tuple]], Iterable[tuple]],
     returns: str,
     order: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Turn each group's rows, as tuples without the keys, into rows of the schema ``returns``.
+    """Turn each group's key and the rest of its rows into rows of the schema ``returns``.
 
     Unlike ``applyInArrow``, this streams a group and costs next to nothing per group. Arrays
     arrive as NumPy arrays. No column may be null, and the caller keeps groups of bounded size.
@@ -54,8 +54,8 @@ def map_groups(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = groupby(rows_of(batches), lambda row: row[:key_count])
-        results = (out for _, rows in groups for out in compute(row[key_count:] for row in rows))
-        for chunk in batched(results, _ROWS_AT_ONCE):
+        results = (compute(key, (row[key_count:] for row in rows)) for key, rows in groups)
+        for chunk in batched(chain.from_iterable(results), _ROWS_AT_ONCE):
             yield pa.record_batch(list(map(list, zip(*chunk))), schema=schema)
 
     keys_first = df.select(*keys, *(name for name in df.columns if name not in keys))

@@ -26,6 +26,12 @@ def along_columns(members: DataFrame, key: str) -> DataFrame:
     return _spread(members, key, own="tile_column", across="tile_row")
 
 
+def both_sides(for_rows: DataFrame, for_columns: DataFrame, key: str) -> DataFrame:
+    """Both sides of the tiles as one table, with ``in_row`` telling them apart."""
+    rows = along_rows(for_rows, key).withColumn("in_row", F.lit(True))
+    return rows.unionByName(along_columns(for_columns, key).withColumn("in_row", F.lit(False)))
+
+
 def _spread(members: DataFrame, key: str, own: str, across: str) -> DataFrame:
     block = F.pmod(F.xxhash64(key), F.col(f"{own}s")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1))
