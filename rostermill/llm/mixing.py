@@ -63,10 +63,12 @@ def mix_blocks(
     """Which tokens of which document fill each slot of the output shards.
 
     Returns a row per document and drawn block: ``shard``, ``slot``, ``source``, ``epoch``,
-    ``block``, ``key``, the ``start`` and ``length`` of the span within the document, and its
-    ``offset`` in the block. Each source gives exactly its target, rounded to a whole token. To
-    that end a source stops drawing at its target, what the draws left short fills closing shards,
-    and a source's last block may be short. Reruns agree under any partitioning.
+    ``block``, the document's ``key`` and ``size``, the ``start`` and ``length`` of the span within
+    the document, and its ``offset`` in the block.
+
+    Each source gives exactly its target, rounded to a whole token. To that end a source stops
+    drawing at its target, what the draws left short fills closing shards, and a source's last
+    block may be short. Reruns agree under any partitioning.
 
     Args:
         docs: ``key``, ``source`` and ``size`` in tokens; no other column is read. It is scanned
@@ -86,7 +88,7 @@ def mix_blocks(
     length = F.least("length", F.col("wanted") - F.col("offset"))
     filled = join_null_safe(slots, spans, ["source", "block"], "inner").withColumn("length", length)
     place = ("shard", "slot", "source", "epoch", "block")
-    span = (F.col("key").alias(key), "start", "length", "offset")
+    span = (F.col("key").alias(key), "size", "start", "length", "offset")
     return filled.where("length > 0").select(*place, *span)
 
 
@@ -100,15 +102,16 @@ def mixed_texts(
     """
     span = F.struct("start", "length")
     takes = spans.groupBy(F.col(key).alias("key"), "epoch").agg(
-        F.sort_array(F.collect_list(span)).alias("spans"), F.sum("length").alias("taken")
+        F.sort_array(F.collect_list(span)).alias("spans"),
+        (F.sum("length") < F.max("size")).alias("is_cut"),
     )
     rows = docs.select(F.col(key).alias("key"), F.struct("*").alias("row"))
     whole = F.col("row")[text]
     words = F.regexp_extract_all(whole, F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
-    joined = attach(rows, takes, ["key"], "inner").withColumn("words", words)
+    joined = attach(rows, takes, ["key"], "inner")
+    joined = joined.withColumn("words", F.when(F.col("is_cut"), words))
     parts = F.transform("spans", lambda it: F.slice("words", it["start"] + 1, it["length"]))
-    cut = F.array_join(F.flatten(parts), "")
-    kept = F.when(F.col("taken") == F.size("words"), whole).otherwise(cut)
+    kept = F.when(F.col("is_cut"), F.array_join(F.flatten(parts), "")).otherwise(whole)
     return joined.select(F.col("row").withField(text, kept).alias("row")).select("row.*")
 
 
@@ -145,6 +148,7 @@ def _cut_blocks(sized: DataFrame, block_length: int, seed: int) -> DataFrame:
         "source",
         "block",
         "key",
+        "size",
         start.alias("start"),
         (F.least(block_start + block_length, "size") - start).alias("length"),
         (start - block_start).alias("offset"),

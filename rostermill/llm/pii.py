@@ -56,8 +56,8 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     original = F.col(text)
     has_formatted = original.rlike("[0-9@]") & original.rlike(_FORMATTED)
     is_personal = F.coalesce(has_formatted | original.rlike(_FULL_NAME), F.lit(False))
-    docs = docs.drop("entity_kinds")
-    clean = docs.where(~is_personal).withColumn("entity_kinds", F.array().cast("array<string>"))
+    docs, no_kinds = docs.drop("entity_kinds"), F.array().cast("array<string>")
+    clean = docs.where(~is_personal).withColumn("entity_kinds", no_kinds)
 
     personal = docs.where(is_personal).select(
         F.monotonically_increasing_id().alias("row_id"),
@@ -75,10 +75,10 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     changes = resolved.groupBy("row_id").agg(F.sort_array(F.collect_list(change)).alias("changes"))
 
     rewritten = _interleave(F.split(original, pattern), F.col("changes.replacement"))
-    rows = personal.join(changes, "row_id").select(
-        F.col("row").withField(text, rewritten).alias("row"), "changes.kind"
-    )
-    return clean.union(rows.select("row.*", "kind"))
+    # Forms of address with no name after them leave a row without changes.
+    rows = personal.join(changes, "row_id", "left")
+    rows = rows.withColumn("row", F.col("row").withField(text, F.coalesce(rewritten, original)))
+    return clean.union(rows.select("row.*", F.coalesce("changes.kind", no_kinds)))
 
 
 def _names_pattern(text: Column) -> Column:
@@ -114,8 +114,9 @@ def _in_format_of_mention() -> Column:
     symbols = (F.regexp_extract_all(name, F.lit(SYMBOL), 0) for name in ("mention", "surrogate"))
     formatted = _interleave(F.split("mention", SYMBOL), F.zip_with(*symbols, in_case))
     given = F.when(F.col("mention").rlike(r"\p{Ll}"), F.initcap("surrogate"))
+    has_own_format = "kind = 'ip_address' OR kind = 'email' AND length(surrogate) > length(value)"
     return (
-        F.when(F.col("kind") == "ip_address", F.col("surrogate"))
+        F.when(F.expr(has_own_format), F.col("surrogate"))
         .when(F.col("kind") == "given_name", given.otherwise(F.upper("surrogate")))
         .otherwise(formatted)
     )
