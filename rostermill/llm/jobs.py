@@ -17,10 +17,11 @@ from rostermill.llm.language import fit_languages, identify_languages
 from rostermill.llm.minhash import MinHash
 from rostermill.llm.mixing import mix_blocks, source_targets, word_count
 from rostermill.llm.near_duplicates import duplicate_groups
-from rostermill.llm.packing import cut_pieces, pack_pieces
+from rostermill.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from rostermill.llm.page_templates import deduce_templates, extract_main_text
 from rostermill.llm.pii import replace_personal_data
 from rostermill.llm.secret_scan import DEFAULT_RULES, scan_secrets
+from rostermill.llm.simhash import as_hex, count_near, fingerprints
 from rostermill.llm.tokens import count_tokens
 from rostermill.operators.joins import join_null_safe
 from rostermill.operators.ordering import number_rows
@@ -54,6 +55,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents, and give each sequence's token ids and the offsets of its pieces."""
+    pieces = cut_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return assemble_sequences(pack_pieces(pieces))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's bytes and tokens, and mark those of more than 512 tokens."""
     counted = count_tokens(read_corpus_table(spark, data_dir, "documents"))
@@ -68,6 +75,12 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, and count the others that differ from it in up to three bits."""
+    prints = materialize(fingerprints(read_corpus_table(spark, data_dir, "documents")))
+    return count_near(prints, radius=3).withColumn("fingerprint", as_hex(F.col("fingerprint")))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the secrets in each document.
 

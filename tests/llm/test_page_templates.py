@@ -68,8 +68,8 @@ def test_odd_rows_and_hosts_full_of_copies_keep_their_text(spark):
         (4, "", "", ""),
         (5, "::", "<p>line" * 50_000, "\n\n".join(["line"] * 50_000)),
     ]
-    pages = frame(spark, rows, f"{PAGES}, host string").selectExpr("*", "0 AS text", "0 AS template")
-    result = extracted(pages)
+    pages = frame(spark, rows, f"{PAGES}, host string")
+    result = extracted(pages.selectExpr("*", "0 AS text", "0 AS template"))
     assert result.columns == ["page_id", "url", "host", "template", "text"]
     assert_same_rows(result, [(key, url, text, 0, text) for key, url, _, text in rows])
     assert extracted(frame(spark, [], PAGES)).collect() == []
@@ -103,12 +103,12 @@ def test_page_without_a_template_is_judged_by_its_markup(page, text):
 def test_classes_out_of_order_or_crossing_others_are_invalid():
     elements, _ = read_blocks("".join(f'<p class="{name}"></p>' for name in "abcbcdefgh"))
     token = {element.labels[0]: element.token for element in elements[1:]}
-    classes = [TokenClass(9, [token[name] for name in names], []) for names in "ae bc df hg".split()]
+    classes = [TokenClass(9, list(map(token.get, names)), []) for names in ("ae", "bc", "df", "hg")]
     valid = nest_classes(classes, elements)
     assert [(found, len(places)) for found, places in valid] == [(classes[0], 1), (classes[1], 2)]
 
 
 def test_hosts_are_read_from_untidy_urls(spark):
-    urls = ["HTTPS://u:p@A.example:80/x?y", "//a.example", " a.example/b@c", "a.example:80", "", None]
-    hosts = frame(spark, zip(urls), "url string").select(host_of("url")).collect()
+    urls = ["HTTPS://u:p@A.example:80/x?y", "//a.example", " a.example/b@c", "a.example:80"]
+    hosts = frame(spark, zip([*urls, "", None]), "url string").select(host_of("url")).collect()
     assert [host for [host] in hosts] == ["a.example"] * 4 + [None] * 2
