@@ -9,11 +9,17 @@ from typing import NamedTuple
 
 import xxhash
 
-_BLOCK_TAGS = frozenset(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p "
-    "pre section summary table tbody td tfoot th thead tr ul".split()
+ROOT_TOKEN = 0
+
+# The elements that pages are laid out with.
+BOX_TAGS = frozenset("article center div form main section table tbody td tr".split())
+_BLOCK_TAGS = BOX_TAGS.union(
+    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer "
+    "h1 h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary tfoot th thead "
+    "ul".split()
 )
+# A rule ends a block and opens nothing, so it also stands for a blank line and the page's end.
+_BREAK = "hr"
 # Elements whose content is code, metadata or a control, and never text of the page.
 _OPAQUE_TAGS = "button iframe noscript object script select style svg template textarea title"
 _OPAQUE_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in _OPAQUE_TAGS.split()}
@@ -33,7 +39,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _LABELS = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-_LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_LABEL_WORD = re.compile("[A-Z]?[a-z][a-z0-9]*|[A-Z]+")
+_HIDDEN = re.compile(r"""display\s*:\s*none|(?:^|["'])\s+hidden(?![\w-])""", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
@@ -42,20 +49,23 @@ class Element:
 
     Attributes:
         labels: the words of its class, id and role, without the numbers that vary by page.
-        token: a hash of its path of tags and labels, the same for its peers on other pages.
+        kind: a hash of its parent's token, its tag and its labels.
+        token: its kind plus, for a box, the number of that kind before it. This tells apart boxes
+            that differ only in their place, and is the same for its peers on other pages.
         start, end: its span in the page's sequence of elements and text blocks.
     """
 
     tag: str
     labels: tuple[str, ...]
     parent: "Element | None"
+    kind: int
     token: int
     start: int
     end: int = 0
 
 
 class Block(NamedTuple):
-    """Text between two block tags. Its ``token`` is a hash of the text and its element's path."""
+    """Text between two block tags. Its ``token`` is a hash of the text and its element's token."""
 
     text: str
     plain_length: int
@@ -70,8 +80,8 @@ def read_blocks(page: str) -> tuple[list[Element], list[Block]]:
     References are decoded and white space is collapsed. ``plain_length`` counts the characters of
     a block that are outside links.
     """
-    elements, blocks = [Element("", (), None, 0, 0)], []
-    stack, open_tags = elements[:], Counter()
+    elements, blocks = [Element("", (), None, ROOT_TOKEN, ROOT_TOKEN, 0)], []
+    stack, open_tags, boxes = elements[:], Counter(), Counter()
     texts, plain_length, in_link = [], 0, False
 
     def close() -> str:
@@ -95,11 +105,13 @@ def read_blocks(page: str) -> tuple[list[Element], list[Block]]:
             continue
         while stack[-1].tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
             close()
-        if tag != "hr":
+        if tag != _BREAK:
             words = _LABEL_WORD.findall(" ".join(_LABELS.findall(attributes)))
-            labels = tuple(map(str.lower, words))
-            token = _token(stack[-1], "\n".join(("", tag, *labels)))
-            elements.append(Element(tag, labels, stack[-1], token, len(elements) + len(blocks)))
+            labels = (*map(str.lower, words), *["hidden"] * bool(_HIDDEN.search(attributes)))
+            parent, place = stack[-1], len(elements) + len(blocks)
+            kind = _token(parent, "\n".join(("", tag, *labels)))
+            elements.append(Element(tag, labels, parent, kind, kind + boxes[kind], place))
+            boxes[kind] += tag in BOX_TAGS
             stack.append(elements[-1])
             open_tags[tag] += 1
     while stack:
@@ -109,12 +121,13 @@ def read_blocks(page: str) -> tuple[list[Element], list[Block]]:
 
 def _scan(page: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each tag with the text before it: text, whether it is an end tag, name and attributes."""
-    place, unended = 0, set()
+    place, unended, previous = 0, set(), ""
     while match := _MARKUP.search(page, place):
         slash, tag, attributes = match.groups("")
-        tag = tag.lower()
-        yield _decoded(page[place : match.start()]), bool(slash), tag, attributes
-        place = match.end()
+        tag, text = tag.lower(), _decoded(page[place : match.start()])
+        is_blank_line = tag == previous == "br" and not text.strip()
+        yield text, bool(slash), _BREAK if is_blank_line else tag, attributes
+        place, previous = match.end(), tag
         if tag in _OPAQUE_ENDS and not (slash or attributes.endswith("/") or tag in unended):
             if end := _OPAQUE_ENDS[tag].search(page, place):
                 place = end.end()
@@ -122,8 +135,7 @@ def _scan(page: str) -> Iterator[tuple[str, bool, str, str]]:
                 place = len(page)
             else:
                 unended.add(tag)
-    # A rule after the page ends its last block.
-    yield _decoded(page[place:]), False, "hr", ""
+    yield _decoded(page[place:]), False, _BREAK, ""
 
 
 def _decoded(text: str) -> str:
@@ -134,4 +146,4 @@ def _decoded(text: str) -> str:
 
 
 def _token(parent: Element, content: str) -> int:
-    return xxhash.xxh3_64_intdigest(content.encode(), parent.token) >> 1
+    return xxhash.xxh3_64_intdigest(content.encode(), parent.token) >> 2

@@ -1,36 +1,43 @@
 """Laying a host's template over one page, and reading the article from the slots that remain.
 
 The template tells fixed text from data, but adverts and comments are data too. So the article is
-the region of the template that holds most of the host's running text, less the elements that
-declare themselves to be something else.
+the region of the template that holds most of the host's running text, less what declares itself
+to be something else and less the repeated records that trail it.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
-from itertools import batched
+from collections.abc import Callable, Sequence
+from operator import add
 from typing import NamedTuple
 
-from rostermill.llm.html_blocks import Block, Element, read_blocks
+from rostermill.llm.html_blocks import BOX_TAGS, Block, Element, read_blocks
 
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words of a class, id or role by which an element declares that it is not the article.
 _FURNITURE_LABELS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe".split()
+    "complementary consent contentinfo cookie cookies footer header hidden masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies reply share "
+    "sidebar social sponsor sponsored subscribe".split()
 )
-_REGION_TAGS = frozenset("article center div form main section table tbody td tr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_RECORD_TAGS = ("article", "div", "li")
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # Fewer pages than this may share a paragraph of their articles by chance.
 _PAGES_TO_FIX_TEXT = 4
 _MAIN_SHARE = 0.6
-# How much text counts towards a region if it lies in a repeated record, or in furniture.
-_RECORD_WEIGHT = 0.1
+# How many levels above the main region its title may be.
+_TITLE_REACH = 2
+# A record has at most so many fields, and one, such as an author or a date, that is this short.
+_FIELDS = 6
+_SHORT_FIELD = 40
+# How much text counts towards a region, by where it lies.
+_TITLED_WEIGHT = 4
+_RECORD_WEIGHT = 0.05
+_FIXED_WEIGHT = 0.01
 _FURNITURE_WEIGHT = 0.001
 # What an article or main element counts without any text, so that furniture cannot stand in for it.
-_DECLARED_WEIGHT = 20
+_DECLARED_LENGTH = 20
 
 
 class TokenClass(NamedTuple):
@@ -39,36 +46,20 @@ class TokenClass(NamedTuple):
     Attributes:
         support: the number of pages that have them.
         lengths: for each token, the length of the text directly in it on an average such page.
-        repeats: whether any page has them more than once.
     """
 
     support: int
     tokens: list[int]
     lengths: list[float]
-    repeats: bool = False
 
 
-def main_text(page: str, classes: Sequence[TokenClass]) -> str:
+def main_text(html: str, classes: Sequence[TokenClass]) -> str:
     """The article of a page, given its host's classes from the most to the least frequent."""
-    elements, blocks = read_blocks(page)
-    template = nest_classes(classes, sorted([*elements, *blocks], key=lambda part: part.start))
-    fixed = {t for c, _ in template if c.support >= _PAGES_TO_FIX_TEXT for t in c.tokens}
-    usual = {token: length for c, _ in template for token, length in zip(c.tokens, c.lengths)}
-    records = {c.tokens[0] for c, occurrences in template if c.repeats and _is_box(occurrences[0])}
-    region = _main_region(elements, _weigh(elements, blocks, usual, fixed, records))
-
-    inside, link_lists = {region}, _link_lists(blocks)
-    for element in elements:
-        if element.parent in inside and not _is_furniture(element, in_article=region.start > 0):
-            inside.add(element)
-    content = [b for b in blocks if b.parent in inside and b.parent.token not in link_lists]
-    return "\n\n".join(block.text for block in _slots(content, usual, fixed))
-
-
-def nest_classes(
-    classes: Sequence[TokenClass], parts: Sequence[Element | Block]
-) -> list[tuple[TokenClass, list[tuple]]]:
-    """The classes that are valid on a page, each with its occurrences there.
+    return "\n\n".join(block.text for block in _Page(html, classes).article())
+
+
+def nest_classes(classes: Sequence[TokenClass], parts: list[Element | Block]) -> list[TokenClass]:
+    """The classes that are valid on a page, which make up its template.
 
     A class is valid if every occurrence has its tokens in the class's order, and none crosses an
     occurrence of a more frequent valid class: it lies in one of its gaps, or holds it in one.
@@ -88,7 +79,7 @@ def nest_classes(
             if not _is_well_nested(merged := sorted(marks + added)):
                 continue
             marks = merged
-        valid.append((candidate, list(batched(members, size))))
+        valid.append(candidate)
     return valid
 
 
@@ -104,74 +95,133 @@ def _is_well_nested(marks: list[tuple[int, int, int, int]]) -> bool:
     return True
 
 
-def _slots(content: list[Block], usual: dict[int, float], fixed: set[int]) -> list[Block]:
-    """The blocks that are not fixed text. If most of it is, the pages are copies and all stays."""
-    slots = [block for block in content if block.token not in fixed]
-    fixed_length = sum(block.plain_length for block in content if block.token in fixed)
-    usual_length = sum(usual.get(path, 0) for path in {block.parent.token for block in content})
-    whole_length = max(usual_length, sum(block.plain_length for block in content))
-    return slots if slots and 2 * fixed_length <= whole_length else content
-
-
-def _weigh(
-    elements: list[Element],
-    blocks: list[Block],
-    usual: dict[int, float],
-    fixed: set[int],
-    records: set[int],
-) -> Counter:
-    """What each element adds to its parent: the running text in it on an average page."""
-    own, known = Counter(), Counter()
-    for block in blocks:
-        (known if block.token in fixed else own)[block.parent.token] += block.plain_length
-
-    weights = Counter()
-    for block in blocks:
-        path = block.parent.token
-        if block.token in fixed:
-            weights[block.parent] += block.plain_length * _RECORD_WEIGHT**2
-        elif block.plain_length:
-            expected = max(usual[path] - known[path], 1) if path in usual else own[path]
-            weights[block.parent] += block.plain_length * expected / own[path]
-    for element in reversed(elements[1:]):
-        weights[element] += _DECLARED_WEIGHT * (element.tag in ("article", "main"))
-        if _is_furniture(element, in_article=False):
-            weights[element] *= _FURNITURE_WEIGHT
-        elif element.token in records:
-            weights[element] *= _RECORD_WEIGHT
-        weights[element.parent] += weights[element]
-    return weights
-
-
-def _is_box(parts: tuple) -> bool:
-    """Whether an occurrence of a class is a box with fields, as comments are."""
-    return len(parts) > 1 and parts[1].parent is parts[0] and parts[0].tag != "section"
-
-
-def _main_region(elements: list[Element], weights: Counter) -> Element:
-    """Descend while one box holds most of the text and has no heading or peers beside it."""
-    children = defaultdict(list)
-    for element in elements:
-        children[element.parent].append(element)
-    region = elements[0]
-    while region.tag != "article" and children[region]:
-        best = max(children[region], key=weights.__getitem__)
-        others = [child for child in children[region] if child is not best and weights[child]]
-        has_title = region.start > 0 and any(child.tag == "h1" for child in others)
-        has_peers = best.tag != "td" and any(child.token == best.token for child in others)
-        if best.tag not in _REGION_TAGS or weights[best] <= _MAIN_SHARE * weights[region]:
-            break
-        is_titled = any(child.tag == "h1" for child in children[best])
-        if (has_title or has_peers) and not (is_titled or best.tag == "article"):
-            break
-        region = best
-    return region
-
-
-def _is_furniture(element: Element, in_article: bool) -> bool:
+class _Page:
+    """A page, with its parts classed as fixed text, titles, records or running text."""
+
+    def __init__(self, html: str, classes: Sequence[TokenClass]):
+        self.elements, self.blocks = read_blocks(html)
+        parts = sorted([*self.elements, *self.blocks], key=lambda part: part.start)
+        template = nest_classes(classes, parts)
+        self.support = {token: c.support for c in template for token in c.tokens}
+        self.usual = {token: length for c in classes for token, length in zip(c.tokens, c.lengths)}
+        self.children = defaultdict(list)
+        for element in self.elements:
+            self.children[element.parent].append(element)
+
+        def is_title(block: Block) -> bool:
+            return block.parent.tag == "h1" and block.token not in self.support
+
+        self.last_title = self._gather(max, lambda block: block.start * is_title(block))
+        self.fields = self._gather(add, lambda block: 1)
+        self.records = self._find_records()
+
+    def article(self) -> list[Block]:
+        """The blocks of the article, in page order."""
+        region = self._main_region()
+        top, start = self._reach_for_title(region)
+        inside, in_records, link_lists = {top, region}, set(), _link_lists(self.blocks)
+        for element in self.elements:
+            is_reached = element.parent in inside and element is not region
+            if is_reached and not _is_furniture(element, top):
+                inside.add(element)
+                if element in self.records or element.parent in in_records:
+                    in_records.add(element)
+        spanned = (block for block in self.blocks if start <= block.start < region.end)
+        content = [b for b in spanned if b.parent in inside and b.parent.token not in link_lists]
+        slots = self._without_fixed_text(content)
+        running = [b for b in slots if b.parent not in in_records and b.parent.tag not in _HEADINGS]
+        if running and slots[-1].parent in in_records:
+            return [block for block in slots if block.start <= running[-1].start]
+        return slots
+
+    def _gather(self, combine: Callable[[int, int], int], value: Callable[[Block], int]) -> Counter:
+        """For each element, a value of its blocks combined over all that it holds."""
+        gathered = Counter()
+        for block in self.blocks:
+            gathered[block.parent] = combine(gathered[block.parent], value(block))
+        for element in reversed(self.elements[1:]):
+            gathered[element.parent] = combine(gathered[element.parent], gathered[element])
+        return gathered
+
+    def _find_records(self) -> set[Element]:
+        """Boxes with a short field that repeat, here or on other pages, as comments do."""
+        has_heading = self._gather(max, lambda block: block.parent.tag in _HEADINGS[:3])
+        has_short_field = self._gather(max, lambda block: len(block.text) <= _SHORT_FIELD)
+        shapes = {
+            box: (box.parent, box.tag, *(child.tag for child in self.children[box]))
+            for box in self.elements
+            if box.tag in _RECORD_TAGS and 1 < self.fields[box] <= _FIELDS
+            if has_short_field[box] and not has_heading[box]
+        }
+        counts = Counter(shapes.values())
+        elsewhere = self.usual.keys() - {element.token for element in self.elements}
+        return {b for b, shape in shapes.items() if counts[shape] > 1 or b.token + 1 in elsewhere}
+
+    def _weights(self) -> Counter:
+        """The running text in each element: half as on this page, half as on an average one."""
+        own, fixed, weights = Counter(), Counter(), Counter()
+        for block in self.blocks:
+            lengths = fixed if block.token in self.support else own
+            lengths[block.parent.token] += block.plain_length
+        for block in self.blocks:
+            path = block.parent.token
+            if block.token in self.support:
+                weights[block.parent] += block.plain_length * _FIXED_WEIGHT
+            elif block.plain_length:
+                usual = max(self.usual[path] - fixed[path], 0) if path in self.usual else own[path]
+                weights[block.parent] += block.plain_length * (1 + usual / own[path]) / 2
+        for element in reversed(self.elements[1:]):
+            weights[element] += _DECLARED_LENGTH * (element.tag in ("article", "main"))
+            if element in self.records:
+                weights[element] *= _RECORD_WEIGHT
+            # A box around the whole layout may be named after what it also holds: "with-sidebar".
+            wraps_article = any(self._is_titled(child) for child in self.children[element])
+            if _is_furniture(element, self.elements[0]) and not wraps_article:
+                weights[element] *= _FURNITURE_WEIGHT
+            weights[element.parent] += weights[element]
+        return weights
+
+    def _is_titled(self, element: Element) -> bool:
+        return self.last_title[element] > 0 and self.fields[element] > 1
+
+    def _main_region(self) -> Element:
+        """Descend while one box holds most of the text and is not just a part of the article."""
+        weights, region = self._weights(), self.elements[0]
+        while region.tag != "article" and (children := self.children[region]):
+            scores = {c: weights[c] * _TITLED_WEIGHT ** self._is_titled(c) for c in children}
+            best = max(scores, key=scores.get)
+            others = [child for child in children if child is not best and weights[child]]
+            whole = weights[region] + sum(scores[child] - weights[child] for child in children)
+            is_paragraph = best.tag == "section" or best.tag == "div" and not self.children[best]
+            has_peers = any(c.tag == "p" or is_paragraph and c.kind == best.kind for c in others)
+            is_part = has_peers and not (self._is_titled(best) or best.tag == "article")
+            if best.tag not in BOX_TAGS or scores[best] <= _MAIN_SHARE * whole or is_part:
+                break
+            region = best
+        return region
+
+    def _reach_for_title(self, region: Element) -> tuple[Element, int]:
+        """The element and place at which the article starts: at a title just before the region."""
+        top = region
+        for _ in range(_TITLE_REACH):
+            if top.parent and not self.last_title[top]:
+                top = top.parent
+        if 0 < self.last_title[top] < region.start:
+            return top, self.last_title[top]
+        return region, region.start
+
+    def _without_fixed_text(self, content: list[Block]) -> list[Block]:
+        """If most of the text is fixed, the pages are copies of one article and all stays."""
+        slots = [b for b in content if self.support.get(b.token, 0) < _PAGES_TO_FIX_TEXT]
+        whole, free = (sum(block.plain_length for block in blocks) for blocks in (content, slots))
+        usual = sum(self.usual.get(path, 0) for path in {block.parent.token for block in content})
+        return slots if slots and 2 * (whole - free) <= max(usual, whole) else content
+
+
+def _is_furniture(element: Element, within: Element) -> bool:
     names = _FURNITURE_LABELS.intersection(element.labels) | _FURNITURE_TAGS & {element.tag}
-    # An article's own header holds its title.
-    return bool(names - {"header"} if in_article else names)
+    # The page's header is furniture, but an article's own header holds its title.
+    return bool(names - {"header"} if within.parent else names)
 
 
 def _link_lists(blocks: list[Block]) -> set[int]:

@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.core.scratch import materialize
-from rostermill.llm.html_blocks import read_blocks
+from rostermill.llm.html_blocks import ROOT_TOKEN, read_blocks
 from rostermill.llm.page_slots import TokenClass, main_text
 from rostermill.llm.tasks import frees_shuffles, map_texts
-from rostermill.operators.joins import attach
 
 _TOKENS = "array<struct<token long, is_tag boolean, count int, place int, plain_length long>>"
 
@@ -49,20 +48,18 @@ def deduce_templates(
     vectors = vectors.agg(
         F.count("*").alias("support"),
         F.try_sum(term).alias("vector"),
-        (F.max("count") > 1).alias("repeats"),
         F.sum("place").alias("place"),
         F.sum("plain_length").alias("plain_length"),
     )
-    sizes = hosted.groupBy("host").agg(F.count("*").alias("pages"))
-    frequent = attach(materialize(vectors.where("support > 1")), sizes, ["host"], "inner")
-    frequent = frequent.where(F.col("support") >= F.col("pages") * min_support)
+    shared = materialize(vectors.where("support > 1"))
+    sizes = shared.where(F.col("token") == ROOT_TOKEN).selectExpr("host", "support AS pages")
+    frequent = shared.join(sizes, "host").where(F.col("support") >= F.col("pages") * min_support)
 
     member = F.expr("struct(place, token, plain_length / support AS mean_length)")
-    classes = frequent.groupBy("host", "support", "vector", "repeats").agg(
+    classes = frequent.groupBy("host", "support", "vector").agg(
         F.sort_array(F.collect_list(member)).alias("members"), F.bool_or("is_tag").alias("has_tag")
     )
-    fields = "support, members.token AS tokens, members.mean_length AS lengths, repeats"
-    described = F.expr(f"struct({fields})")
+    described = F.expr("struct(support, members.token AS tokens, members.mean_length AS lengths)")
     template = F.sort_array(F.collect_list(described), asc=False).alias("template")
     return materialize(classes.where("has_tag").groupBy("host").agg(template))
 

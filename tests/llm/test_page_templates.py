@@ -40,6 +40,8 @@ def extracted(pages):
 def test_template_alone_separates_the_article_from_the_rest(spark, many_partitions):
     chance = random.Random(1)
     made = [anonymous_page(chance) for _ in range(40)]
+    # On the second site, boxes differ only in their place.
+    made[1::2] = [(re.sub(r' (class|id)="[^z"]*"', "", page), text) for page, text in made[1::2]]
     rows = [(i, f"https://Site{i % 2}.example/{i}", page) for i, (page, _) in enumerate(made)]
     found = extracted(frame(spark, rows, PAGES)).select("page_id", "text")
     assert_same_rows(found, [(i, article) for i, (_, article) in enumerate(made)])
@@ -80,6 +82,13 @@ def test_odd_rows_and_hosts_full_of_copies_keep_their_text(spark):
     [
         ("<P>a &amp; b&#33;\n\t c<b>d</b><br>e&nbsp;</P><p> </p><p>1 < 2", "a & b! cd e\n\n1 < 2"),
         ('<script>x="</p><p>no"</script><style>p{}</style><!-- <p>no --><p title="a>b">yes', "yes"),
+        ('<p>a<br> <br>b<p hidden>no<p style="display: none">no<p>c', "a\n\nb\n\nc"),
+        (
+            "<div>no</div><div><div><h1>Title</h1></div><div><p>the story at some length</p>"
+            + "<div><div>reader</div><p>a reply that is longer than the story</p></div>" * 2
+            + "</div></div>",
+            "Title\n\nthe story at some length",
+        ),
         ("<title>no</title>bare text<script>never ended", "bare text"),
         (
             "<header>no</header><article><header><h1>T</h1></header>text<aside>no</aside>"
@@ -104,8 +113,7 @@ def test_classes_out_of_order_or_crossing_others_are_invalid():
     elements, _ = read_blocks("".join(f'<p class="{name}"></p>' for name in "abcbcdefgh"))
     token = {element.labels[0]: element.token for element in elements[1:]}
     classes = [TokenClass(9, list(map(token.get, names)), []) for names in ("ae", "bc", "df", "hg")]
-    valid = nest_classes(classes, elements)
-    assert [(found, len(places)) for found, places in valid] == [(classes[0], 1), (classes[1], 2)]
+    assert nest_classes(classes, elements) == classes[:2]
 
 
 def test_hosts_are_read_from_untidy_urls(spark):
