@@ -77,7 +77,7 @@ def _match_by_name(
     """Upsert the rows; return the table and the written mapping from local to stored ids."""
     [id_column] = spec.key
     # A new row must not inherit stored rows that point at an id which nothing has.
-    last_id = F.greatest(*(highest_id(loader.before(t), id_column) for t in (spec, referrer)))
+    last_id = highest_id(union_all(map(loader.before, (spec, referrer))), id_column)
     merged = loader.upsert(spec, rows, last_id, from_feed=False)
     local = rows.select(*spec.unique, F.col(id_column).alias("local_id"))
     mapping = local.join(merged, list(spec.unique)).select("local_id", id_column)

@@ -59,14 +59,14 @@ def mean_salary_by(parts: DataFrame, *keys: str) -> DataFrame:
 
 def position_year_matrix(parts: DataFrame) -> DataFrame:
     """Mean salary with a row per position and a column per start year; 0 where there is nobody."""
-    cells = mean_salary_by(parts, "position", "start_year")
+    # One shuffle by range serves the means, the pivot and the order of the rows.
+    ranged = parts.withColumn("position", clean_label(F.col("position")))
+    cells = combine(ranged.repartitionByRange("position"), "salary", ["position", "start_year"])
     years = (
         F.expr(f"coalesce(max(if(start_year = {year}, avg_salary, NULL)), 0) AS y{year}")
         for year in START_YEARS
     )
-    # One shuffle by range serves the pivot and the order of the rows.
-    matrix = cells.repartitionByRange("position").groupBy("position").agg(*years)
-    return matrix.sortWithinPartitions("position")
+    return cells.groupBy("position").agg(*years).sortWithinPartitions("position")
 
 
 def publish_department_matrix(

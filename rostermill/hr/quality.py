@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rostermill.hr.rules import EMPLOYEE_CLEANER, ISSUE_FLAGS, SALARY, UNKNOWN, clean_label
 from rostermill.hr.schema import EMPLOYEES
-from rostermill.hr.views import with_clean_salary
+from rostermill.hr.views import with_clean_salary, with_departments
 from rostermill.operators.cleaning import Cleaner, issue_columns
 from rostermill.operators.columns import coerce, normalize_nulls, quoted, record, stack
 from rostermill.operators.merging import last_per_key
@@ -24,13 +24,13 @@ def _beside_original(df: DataFrame) -> DataFrame:
     return df.withColumn("original", F.struct("*"))
 
 
-def checks_before_cleaning(joined: DataFrame) -> DataFrame:
+def checks_before_cleaning(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Size, present and missing values per column, duplicate ids and out-of-range salaries."""
 
     def check(name: str, column: str, n: Column) -> Column:
         return record(check_name=name, column_name=column, n=n)
 
-    rows = F.count("*")
+    joined, rows = with_departments(employees, departments), F.count("*")
     counts = [
         check("rows", "*", rows),
         *(check("non_null", name, F.count(name)) for name in joined.columns),
@@ -38,7 +38,7 @@ def checks_before_cleaning(joined: DataFrame) -> DataFrame:
         check("out_of_range", "salary", F.count_if(SALARY.is_invalid(F.col("salary")))),
     ]
     duplicates = check("duplicates", "employee_id", F.col("duplicate_rows"))
-    repeats = duplicate_counts(joined, ["employee_id"]).select(stack([duplicates]))
+    repeats = duplicate_counts(employees, ["employee_id"]).select(stack([duplicates]))
     return normalize_nulls(joined).select(stack(counts)).union(repeats)
 
 

@@ -28,11 +28,15 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_no") -> Da
     }
     placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(place)
     # Range bounds come from a sample, so the slices hold still only once they are written.
-    return number_across_parts(materialize(placed), "_slice", "_index", name)
+    placed = materialize(placed)
+    sizes = dict(placed.groupBy("_slice").count().collect())
+    firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
+    number = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_slice] + _index")
+    return placed.withColumn(name, number).drop(*place)
 
 
 def number_across_parts(df: DataFrame, part: str, index: str, name: str) -> DataFrame:
-    """Turn a partition or file label and a zero-based index within it into one row number."""
+    """Turn a file label and a zero-based index within it into one row number."""
     sizes = df.groupBy(part).agg(F.count("*").alias("_offset"))
     parts = sorted(sizes.collect())
     starts = accumulate((size for _, size in parts), initial=0)

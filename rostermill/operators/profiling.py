@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, StringType
 from rostermill.core.literals import literal_frame
 from rostermill.operators.columns import normalize_nulls, quoted, record, stack, union_all
 from rostermill.operators.imputation import commonest
-from rostermill.operators.quantiles import exact_quantiles
+from rostermill.operators.quantiles import moments_and_quantiles
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -67,29 +67,32 @@ def duplicate_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def describe_numbers(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of the numeric columns."""
-    columns = _chosen(df, columns, NumericType)
-    quartiles = exact_quantiles(df, columns, list(QUARTILES.values()))
-
-    def description(name: str) -> Column:
-        value = F.col(quoted(name)).cast("double")
-        return record(
-            column_name=name,
-            n=F.count(value),
-            mean=F.avg(value),
-            std=F.stddev_samp(value),
-            min_value=F.min(value),
-            **{p: F.lit(found).cast("double") for p, found in zip(QUARTILES, quartiles[name])},
-            max_value=F.max(value),
-        )
-
-    return normalize_nulls(df).select(stack(description(name) for name in columns))
+    shares = {"min_value": 0, **QUARTILES, "max_value": 1}
+    found = moments_and_quantiles(df, _chosen(df, columns, NumericType), list(shares.values()))
+    figures = ", ".join(f"{name} double" for name in ("mean", "std", *shares))
+    rows = [(name, *values) for name, values in found.items()]
+    return literal_frame(df.sparkSession, rows, f"column_name string, n long, {figures}")
 
 
 def describe_dates(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count and extremes of the date columns, with mean and quartiles in days since 1970."""
     columns = _chosen(df, columns, DateType)
-    days = df.select(*(F.unix_date(F.col(quoted(name))).alias(name) for name in columns))
-    return describe_numbers(days).select(
+    return _as_dates(describe_numbers(_in_days(df, columns), columns))
+
+
+def describe_numbers_and_dates(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``describe_numbers`` and ``describe_dates`` from the same scans."""
+    dates = _chosen(df, None, DateType)
+    described, is_date = describe_numbers(_in_days(df, dates)), F.col("column_name").isin(dates)
+    return described.where(~is_date), _as_dates(described.where(is_date))
+
+
+def _in_days(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.withColumns({name: F.unix_date(F.col(quoted(name))) for name in columns})
+
+
+def _as_dates(described_days: DataFrame) -> DataFrame:
+    return described_days.select(
         "column_name",
         "n",
         F.date_from_unix_date(F.col("min_value").cast("int")).alias("min_date"),

@@ -7,7 +7,7 @@ value first.
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import starmap
 from typing import NamedTuple
 
@@ -35,6 +35,8 @@ class _Span(NamedTuple):
     high: float
     size: int
     below: int = 0
+    mean: float | None = None
+    variance: float | None = None
 
     def holds(self, rank: int) -> bool:
         return self.below <= rank < self.below + self.size
@@ -56,23 +58,24 @@ class _Span(NamedTuple):
         return F.rint(value / 2.0 ** math.ceil(math.log2(width)))
 
 
-def _histograms(df: DataFrame, entries: Iterable[Column], offsets: Sequence[int]) -> list[_Span]:
+def _histograms(
+    df: DataFrame, entries: Iterable[Column], offsets: Sequence[int], with_moments: bool = False
+) -> list[_Span]:
     """Count the entries ``(histogram, column, bucket, value)`` that each row yields.
 
     Histogram i starts at rank ``offsets[i]``. Entries without a value are left out.
     """
     present = df.select(stack(entries)).where("value IS NOT NULL AND NOT isnan(value)")
-    buckets = present.groupBy("histogram", "column", "bucket").agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")
-    )
+    figures = [F.min, F.max, F.count, *([F.avg, F.var_pop] if with_moments else [])]
+    buckets = present.groupBy("histogram", "column", "bucket").agg(*(f("value") for f in figures))
     ranks, spans = list(offsets), []
-    for histogram, column, low, high, size in sorted(buckets.drop("bucket").collect()):
-        spans.append(_Span(column, low, high, size, ranks[histogram]))
+    for histogram, column, low, high, size, *moments in sorted(buckets.drop("bucket").collect()):
+        spans.append(_Span(column, low, high, size, ranks[histogram], *moments))
         ranks[histogram] += size
     return spans
 
 
-def _split_by_magnitude(df: DataFrame, values: Sequence[Column]) -> list[_Span]:
+def _split_by_magnitude(df: DataFrame, values: Sequence[Column], with_moments: bool) -> list[_Span]:
     """The first pass: logarithmic buckets need no known range and shrug off outliers."""
     below_every_exponent = math.log2(math.ulp(0)) - 1
 
@@ -81,7 +84,7 @@ def _split_by_magnitude(df: DataFrame, values: Sequence[Column]) -> list[_Span]:
         bucket = F.signum(value) * F.rint(magnitude * BUCKETS_PER_DOUBLING)
         return record(histogram=column, column=column, bucket=bucket, value=value)
 
-    return _histograms(df, starmap(entry, enumerate(values)), [0] * len(values))
+    return _histograms(df, starmap(entry, enumerate(values)), [0] * len(values), with_moments)
 
 
 def _split_spans(df: DataFrame, values: Sequence[Column], spans: Sequence[_Span]) -> list[_Span]:
@@ -95,20 +98,22 @@ def _split_spans(df: DataFrame, values: Sequence[Column], spans: Sequence[_Span]
 
 
 def _values_at_ranks(
-    df: DataFrame, columns: Sequence[str], ranks_of: Callable[[int], Iterable[int]]
-) -> list[tuple[int, dict[int, float]]]:
-    """Per column, its count n and its values at the zero-based ranks ``ranks_of(n)``.
+    df: DataFrame,
+    columns: Sequence[str],
+    ranks_of: Callable[[int], Iterable[int]],
+    with_moments: bool = False,
+) -> list[tuple[list[_Span], dict[int, float]]]:
+    """Per column, its first histogram and its values at the zero-based ranks ``ranks_of(n)``.
 
     Each pass is a scan with map-side aggregation that narrows every open rank to one bucket of a
     histogram, so two or three passes settle most columns. No value is shuffled.
     """
     whole = all(isinstance(df.schema[name].dataType, IntegralType) for name in columns)
     values = [F.col(quoted(name)).cast("long" if whole else "double") for name in columns]
-    spans = _split_by_magnitude(df, values)
-    counts = defaultdict(int)
-    for span in spans:
-        counts[span.column] += span.size
-    found = [dict.fromkeys(ranks_of(counts[i]) if counts[i] else ()) for i in range(len(columns))]
+    spans = _split_by_magnitude(df, values, with_moments)
+    histograms = [[span for span in spans if span.column == i] for i in range(len(columns))]
+    counts = (sum(span.size for span in histogram) for histogram in histograms)
+    found = [dict.fromkeys(ranks_of(n) if n else ()) for n in counts]
     while True:
         unsettled = []
         for span in spans:
@@ -118,7 +123,7 @@ def _values_at_ranks(
             if None in answers.values():
                 unsettled.append(span)
         if not unsettled:
-            return [(counts[i], known) for i, known in enumerate(found)]
+            return list(zip(histograms, found))
         spans = _split_spans(df, values, unsettled)
 
 
@@ -135,7 +140,30 @@ def exact_quantiles(
 
     Null and NaN are ignored; a column without values has None for every share.
     """
+    return {column: found for column, _, found in _search(df, columns, shares, False)}
+
+
+def moments_and_quantiles(
+    df: DataFrame, columns: Sequence[str], shares: Sequence[float]
+) -> dict[str, tuple]:
+    """Per column: its count, mean and sample deviation, and then its ``exact_quantiles``.
+
+    The moments come with the first histogram, so they cost no scan of their own.
+    """
+
+    def moments(spans: list[_Span]) -> tuple:
+        n = sum(span.size for span in spans)
+        mean = sum(span.mean * span.size for span in spans) / n if n else None
+        squares = sum((s.variance + (s.mean - mean) * (s.mean - mean)) * s.size for s in spans)
+        return n, mean, math.sqrt(squares / (n - 1)) if n > 1 else None
+
+    searched = _search(df, columns, shares, True)
+    return {column: (*moments(spans), *found) for column, spans, found in searched}
+
 
+def _search(
+    df: DataFrame, columns: Sequence[str], shares: Sequence[float], with_moments: bool
+) -> Iterator[tuple[str, list[_Span], list[float | None]]]:
     def neighbours(n: int) -> list[int]:
         return [step(share * (n - 1)) for share in shares for step in (math.floor, math.ceil)]
 
@@ -144,10 +172,10 @@ def exact_quantiles(
         weight = position - math.floor(position)
         return lower if lower == upper else lower * (1 - weight) + upper * weight
 
-    return {
-        column: [interpolate(share * (n - 1), found) if n else None for share in shares]
-        for column, (n, found) in zip(columns, _values_at_ranks(df, columns, neighbours))
-    }
+    searched = _values_at_ranks(df, columns, neighbours, with_moments)
+    for column, (spans, found) in zip(columns, searched):
+        n = sum(span.size for span in spans)
+        yield column, spans, [interpolate(s * (n - 1), found) if n else None for s in shares]
 
 
 def exact_median(df: DataFrame, column: str) -> float | None:

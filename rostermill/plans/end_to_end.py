@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from rostermill.hr import feeds, pay, quality, views
 from rostermill.hr.schema import DEPARTMENT_BATCH, DEPARTMENTS, EMPLOYEE_BATCH, EMPLOYEES
 from rostermill.operators import profiling
 from rostermill.operators.cleaning import ANY_ISSUE, issue_columns
-from rostermill.operators.columns import record, stack
+from rostermill.operators.columns import record, stack, union_all
 from rostermill.operators.merging import highest_id
 from rostermill.operators.summaries import combine, summary_parts
 from rostermill.sources.loader import Loader, open_loader
@@ -56,8 +56,7 @@ def _load(loader: Loader, department_feed: DataFrame, employee_feed: DataFrame)
     """Create absent tables, upsert the departments and insert the employees."""
     feeds.create_tables(loader.store)
     # A new department must not inherit employees who point at an id that no department has.
-    users = (loader.before(spec) for spec in (DEPARTMENTS, EMPLOYEES))
-    last_id = F.greatest(*(highest_id(table, "department_id") for table in users))
+    last_id = highest_id(union_all(map(loader.before, (DEPARTMENTS, EMPLOYEES))), "department_id")
     # Employees are checked against the departments from before the run, so neither load waits.
     concurrently(
         loader.store.spark,
@@ -74,7 +73,7 @@ def _prepare(
     step: str | None = None,
 ) -> DataFrame:
     """Write the checks before cleaning and the analysis table, and return that table."""
-    checks = quality.checks_before_cleaning(views.with_departments(employees, departments))
+    checks = quality.checks_before_cleaning(employees, departments)
 
     def prepare() -> DataFrame:
         return views.prepared(employees, departments, as_of)
@@ -109,14 +108,13 @@ def _report(store: Store, prepared: DataFrame, step: str | None = None) -> DataF
         )
         return overview
 
-    overview, *_ = concurrently(
-        store.spark,
-        from_cells,
-        publish("numeric_description", profiling.describe_numbers, prepared),
-        publish("categorical_description", profiling.describe_labels, prepared),
-        publish("temporal_description", profiling.describe_dates, prepared),
-    )
-    return overview
+    def describe_values() -> None:
+        described = cache(lambda: profiling.describe_numbers_and_dates(prepared))
+        store.publish("numeric_description", lambda: described()[0], step)
+        store.publish("temporal_description", lambda: described()[1], step)
+
+    describe_labels = publish("categorical_description", profiling.describe_labels, prepared)
+    return concurrently(store.spark, from_cells, describe_values, describe_labels)[0]
 
 
 def _cells(prepared: DataFrame) -> DataFrame:

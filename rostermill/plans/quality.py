@@ -6,7 +6,6 @@ from rostermill.hr import quality
 from rostermill.hr.identity import same_person_groups
 from rostermill.hr.rules import EMPLOYEE_CLEANER, ISSUE_FLAGS
 from rostermill.hr.schema import DEPARTMENTS, EMPLOYEE_BATCH, EMPLOYEES
-from rostermill.hr.views import with_departments
 from rostermill.operators.cleaning import ANY_ISSUE
 from rostermill.operators.profiling import confusion_counts
 from rostermill.sources.store import Store
@@ -15,8 +14,7 @@ from rostermill.sources.tables import read_table, read_tables
 
 def check_before_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report size, missing values, duplicate ids and out-of-range salaries before any cleaning."""
-    employees, departments = read_tables(spark, data_dir, EMPLOYEES, DEPARTMENTS)
-    return quality.checks_before_cleaning(with_departments(employees, departments))
+    return quality.checks_before_cleaning(*read_tables(spark, data_dir, EMPLOYEES, DEPARTMENTS))
 
 
 def flag_issues(spark: SparkSession, data_dir: str) -> DataFrame:
