@@ -9,8 +9,10 @@ the ``tokenizers`` library with ``add_special_tokens=False`` and no truncation o
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from itertools import batched, chain, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ _UNKNOWN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
 
 # What the byte-level pre-tokenizer splits off after an apostrophe.
 _CONTRACTIONS = re.compile("'(?:s|t|re|ve|m|ll|d)")
+# No pre-token reaches across this place, and none depends on what lies beyond it.
+_WORD_END = re.compile(r"(?<=\S)[ \n]")
 
 
 def count_tokens(
@@ -104,6 +108,14 @@ def _packed(ids: Iterable[int]) -> bytes:
     return b"".join([token_id.to_bytes(ID_TYPE.itemsize, "little") for token_id in ids])
 
 
+class _Segment(NamedTuple):
+    """A stretch of a text that can be encoded alone, and the id of a special token after it."""
+
+    text_number: int
+    text: str
+    special: bytes
+
+
 class _Encoder:
     """Encodes many texts at once, so that a pre-token that repeats is looked up only once."""
 
@@ -121,39 +133,54 @@ class _Encoder:
 
     def counts(self, texts: Iterable[str]) -> Iterator[int]:
         """The number of tokens of each text."""
-        for split_texts, encodings, picks, bounds in self._look_up(texts):
+
+        def count(encodings: list[bytes], picks: np.ndarray, bounds: np.ndarray) -> list[int]:
             sizes = np.fromiter(map(len, encodings), np.int64) // ID_TYPE.itemsize
-            counts = iter(np.diff(np.append(0, sizes[picks].cumsum())[bounds]).tolist())
-            for parts in split_texts:
-                yield sum(1 if i % 2 else next(counts) for i in range(len(parts)))
+            return np.diff(np.append(0, sizes[picks].cumsum())[bounds]).tolist()
+
+        for segments in self._by_segment(texts, count):
+            yield sum(tokens + bool(segment.special) for segment, tokens in segments)
 
     def ids(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The packed ids of each text."""
-        for split_texts, encodings, picks, bounds in self._look_up(texts):
+
+        def gather(encodings: list[bytes], picks: np.ndarray, bounds: np.ndarray) -> list[bytes]:
             _, offsets, data = pa.array(encodings, pa.large_binary()).take(picks).buffers()
             cuts = np.frombuffer(offsets, np.int64)[bounds].tolist()
-            encoded = (data[start:end].to_pybytes() for start, end in zip(cuts, cuts[1:]))
-            for parts in split_texts:
-                yield b"".join(
-                    self._specials[part] if i % 2 else next(encoded) for i, part in enumerate(parts)
-                )
+            return [data[start:end].to_pybytes() for start, end in pairwise(cuts)]
+
+        for segments in self._by_segment(texts, gather):
+            yield b"".join(ids + segment.special for segment, ids in segments)
 
-    def _look_up(self, texts: Iterable[str]) -> Iterator[tuple]:
-        """Split texts around special strings into segments, and those into pre-tokens.
+    def _by_segment(self, texts: Iterable[str], summarize: Callable) -> Iterator[Iterator[tuple]]:
+        """For each text, its segments with what ``summarize`` makes of each.
 
-        Yields, a few texts at a time: the split texts, the packed ids of each distinct pre-token,
-        which of those each pre-token is, and at which pre-token each segment begins.
+        ``summarize`` gets a bounded run of segments at a time: the packed ids of each distinct
+        pre-token, which of those each pre-token is, and at which pre-token each segment begins.
         """
         whole, merged = self._whole_tokens.value, self._merged
-        for chunk in _chunks(texts):
-            split_texts = [self._special.split(text) for text in chunk]
-            pre_tokens, bounds = self._pre_tokenize([s for p in split_texts for s in p[::2]])
+
+        def summarized(segments: list[_Segment]) -> Iterator[tuple]:
+            pre_tokens, bounds = self._pre_tokenize([segment.text for segment in segments])
             coded = pre_tokens.dictionary_encode()
             encodings = [
                 whole.get(string) or merged.get(string) or self._merge(string)
                 for string in coded.dictionary.to_numpy(zero_copy_only=False)
             ]
-            yield split_texts, encodings, coded.indices.to_numpy(), bounds
+            return zip(segments, summarize(encodings, coded.indices.to_numpy(), bounds))
+
+        results = chain.from_iterable(map(summarized, _chunks(self._segments(texts))))
+        return (group for _, group in groupby(results, lambda result: result[0].text_number))
+
+    def _segments(self, texts: Iterable[str]) -> Iterator[_Segment]:
+        """Texts cut at special strings and, where they are long, at the end of a word."""
+        for number, text in enumerate(texts):
+            for plain, special in batched([*self._special.split(text), ""], 2):
+                start = 0
+                while cut := _WORD_END.search(plain, start + _CHARACTERS_AT_ONCE):
+                    yield _Segment(number, plain[start : cut.start()], b"")
+                    start = cut.start()
+                yield _Segment(number, plain[start:], self._specials.get(special, b""))
 
     def _merge(self, pre_token: bytes) -> bytes:
         if len(self._merged) >= _REMEMBERED_MERGES:
@@ -198,11 +225,11 @@ class _Encoder:
         return self._classes.take(codes)
 
 
-def _chunks(texts: Iterable[str]) -> Iterator[list[str]]:
+def _chunks(segments: Iterable[_Segment]) -> Iterator[list[_Segment]]:
     chunk, size = [], 0
-    for text in texts:
-        chunk.append(text)
-        size += len(text)
+    for segment in segments:
+        chunk.append(segment)
+        size += len(segment.text) + 1
         if size >= _CHARACTERS_AT_ONCE:
             yield chunk
             chunk, size = [], 0

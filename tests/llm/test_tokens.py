@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from rostermill.llm import jobs
+from rostermill.llm import jobs, tokens
 from rostermill.llm.tokens import count_tokens, prove_whole_tokens, token_ids
 from tests.llm.corpus import frame, numbered, prose, table_rows
 from tests.support import assert_same_rows, physical_plan
@@ -19,10 +19,13 @@ FRAGMENTS = [
 ]
 
 
-def test_counts_and_ids_equal_the_library_on_awkward_texts(spark, encode):
+@pytest.mark.parametrize("at_once", [1_000_000, 20])
+def test_counts_and_ids_equal_the_library_on_awkward_texts(spark, encode, monkeypatch, at_once):
+    monkeypatch.setattr(tokens, "_CHARACTERS_AT_ONCE", at_once)
     chance = random.Random(1)
-    texts = ["".join(chance.choices(FRAGMENTS, k=chance.randint(0, 12))) for _ in range(8000)]
-    texts += [None, "", prose(chance, 200_000), "a" * 30_000, " " * 5000, "it'", "s", "we'r", "e"]
+    texts = ["".join(chance.choices(FRAGMENTS, k=chance.randint(0, 30))) for _ in range(4000)]
+    texts += [None, "", prose(chance, at_once // 5), "a" * 30_000, " " * 5000]
+    texts += ["it'", "s", "we'r", "e"]
     counted = count_tokens(numbered(spark, texts)).withColumn("ids", token_ids(spark, "text"))
     for row in counted.drop("text").collect():
         text = texts[row.doc_id]
