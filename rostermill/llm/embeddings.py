@@ -17,7 +17,8 @@ from rostermill.core.scratch import materialize
 from rostermill.llm import tiles
 from rostermill.llm.clusters import stars, with_components
 from rostermill.llm.cross_polytope import CrossPolytope, rescaled
-from rostermill.llm.tasks import frees_shuffles, map_groups
+from rostermill.llm.shuffles import frees_shuffles
+from rostermill.llm.tasks import map_groups
 from rostermill.operators.joins import attach
 
 # Vectors on each side of a tile.

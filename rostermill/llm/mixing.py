@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rostermill.core.parallel import concurrently
 from rostermill.core.scratch import materialize
 from rostermill.functions.draws import Draws
-from rostermill.llm.tasks import frees_shuffles
+from rostermill.llm.shuffles import frees_shuffles
 from rostermill.operators.joins import attach, join_null_safe
 from rostermill.operators.ordering import SlicedWindow
 

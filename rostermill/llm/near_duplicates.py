@@ -23,7 +23,8 @@ from rostermill.core.scratch import materialize
 from rostermill.llm import tiles
 from rostermill.llm.clusters import components, with_components
 from rostermill.llm.minhash import MinHash
-from rostermill.llm.tasks import frees_shuffles, map_groups
+from rostermill.llm.shuffles import frees_shuffles
+from rostermill.llm.tasks import map_groups
 from rostermill.operators.joins import attach
 
 # Texts on each side of a tile.

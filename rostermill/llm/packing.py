@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rostermill.core.literals import literal_frame
 from rostermill.core.scratch import materialize
 from rostermill.llm.packing_plan import MAX_CAPACITY, Pattern, plan_sequences
-from rostermill.llm.tasks import frees_shuffles
+from rostermill.llm.shuffles import frees_shuffles
 from rostermill.llm.tokens import ID_TYPE, token_ids
 from rostermill.operators.ordering import SlicedWindow
 

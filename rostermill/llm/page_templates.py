@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from rostermill.core.scratch import materialize
 from rostermill.llm.html_blocks import ROOT_TOKEN, read_blocks
 from rostermill.llm.page_slots import TokenClass, main_text
-from rostermill.llm.tasks import frees_shuffles, map_texts
+from rostermill.llm.shuffles import frees_shuffles
+from rostermill.llm.tasks import map_texts
 
 _TOKENS = "array<struct<token long, is_tag boolean, count int, place int, plain_length long>>"
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from rostermill.core.scratch import materialize
 from rostermill.llm.names import GIVEN_NAMES, HONORIFICS
+from rostermill.llm.shuffles import frees_shuffles
 from rostermill.llm.surrogates import SYMBOL, surrogate_table
-from rostermill.llm.tasks import frees_shuffles
 
 _EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,16}\p{L}{2,}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"

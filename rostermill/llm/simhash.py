@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rostermill.core.scratch import materialize
 from rostermill.llm import tiles
-from rostermill.llm.tasks import frees_shuffles
+from rostermill.llm.shuffles import frees_shuffles
 from rostermill.operators.joins import attach
 
 BITS = 64

@@ -1,7 +1,6 @@
 """Running Python inside tasks, a bounded Arrow batch at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import wraps
 from itertools import batched, chain, groupby
 from typing import Any
 
@@ -12,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 _ROWS_AT_ONCE = 1024
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def map_texts(
@@ -61,23 +59,3 @@ def map_groups(
     keys_first = df.select(*keys, *(name for name in df.columns if name not in keys))
     grouped = keys_first.repartition(*keys).sortWithinPartitions(*keys, *order)
     return grouped.mapInArrow(apply, returns)
-
-
-def frees_shuffles(operator: Callable) -> Callable:
-    """Have Spark drop each step's shuffle files as soon as that step of an operator has ended.
-
-    For operators whose steps go on from written tables. Their shuffle files are never read again,
-    yet would fill the executors' disks until the next garbage collection.
-    """
-
-    @wraps(operator)
-    def run(df: DataFrame, *arguments: Any, **options: Any) -> Any:
-        conf = df.sparkSession.conf
-        before = conf.get(_SHUFFLE_CLEANUP)
-        conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            return operator(df, *arguments, **options)
-        finally:
-            conf.set(_SHUFFLE_CLEANUP, before)
-
-    return run
