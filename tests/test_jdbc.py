@@ -25,6 +25,15 @@ def test_missing_settings_are_all_named(spark, small_data, configure):
         jdbc_roundtrip(spark, small_data)
 
 
+def test_configured_jdbc_class_is_loaded_before_connecting(spark, database):
+    settings = {"url": database._url, **database._options}
+    with pytest.raises(Py4JJavaError, match="ClassNotFoundException"):
+        Database(spark, settings | {"driver": "org.example.Absent"}).create_table(ITEMS)
+    bundled = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    Database(spark, settings | {"driver": bundled}).create_table(ITEMS)
+    assert database.read_table("items").isEmpty()
+
+
 @pytest.mark.parametrize("cuts", [[], [3], [3, 3, 5], [-100, 2, 4, 100]])
 def test_any_split_reads_every_row_once(spark, database, cuts):
     database.append(literal_frame(spark, ROWS, ITEMS.ddl), ITEMS)
