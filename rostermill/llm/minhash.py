@@ -118,13 +118,15 @@ class MinHash:
         permutations = draws.integers(2**32, size=self.batches * BATCH_SIZE, dtype=np.uint32) | 1
         spreaders = draws.integers(2**64, size=len(permutations), dtype=np.uint64) | np.uint64(1)
         plane_shifts = np.arange(64 - PLANES, 64, dtype=np.uint64)[:, None]
-        width = self.shingle_words
+        width, band_bits = self.shingle_words, bands.bit_length()
 
         def sketch_of(text: str) -> tuple:
             words = words_of(text.encode())
             hashes = _shingle_hashes(words, width)
             spread = _minima(hashes, permutations) * spreaders
             keys = spread[: bands * rows].reshape(bands, rows).sum(axis=1).view(np.int64)
+            # With its number in the low bits, no band's key can equal that of another band.
+            keys = keys >> band_bits << band_bits | np.arange(bands)
             bits = (spread.reshape(-1, 1, BATCH_SIZE) >> plane_shifts).astype(np.uint8) & 1
             signature = np.packbits(bits).view(np.int64)
             return len(hashes), xxhash.xxh3_128_digest(b" ".join(words)), keys, signature

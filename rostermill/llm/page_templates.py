@@ -54,7 +54,9 @@ def deduce_templates(
     )
     shared = materialize(vectors.where("support > 1"))
     sizes = shared.where(F.col("token") == ROOT_TOKEN).selectExpr("host", "support AS pages")
-    frequent = shared.join(sizes, "host").where(F.col("support") >= F.col("pages") * min_support)
+    is_frequent = F.col("support") >= F.col("pages") * min_support
+    # Written, since Spark would not split a hot host in a join that leads into a grouping by host.
+    frequent = materialize(shared.join(sizes, "host").where(is_frequent))
 
     member = F.expr("struct(place, token, plain_length / support AS mean_length)")
     classes = frequent.groupBy("host", "support", "vector").agg(
