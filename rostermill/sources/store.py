@@ -50,10 +50,6 @@ class _Part(NamedTuple):
     path: str
 
 
-def _since_last_full(parts: list[_Part]) -> list[_Part]:
-    return parts[max((i for i, part in enumerate(parts) if part.kind == "full"), default=0) :]
-
-
 class Table:
     """One table of a store. Without a ``spec`` it takes whatever columns are written."""
 
@@ -120,15 +116,19 @@ class Table:
 
     def append(self, rows: Rows, step: str | None = None) -> DataFrame:
         """Add rows whose keys are new, and return them as written."""
+        self.consolidate()
         return self._write("append", rows, step)
 
     def upsert(self, rows: Rows, step: str | None = None) -> DataFrame:
         """Add rows that supersede stored rows of the same key, and return them as written."""
+        self.consolidate()
         return self._write("upsert", rows, step)
 
     def consolidate(self) -> None:
         """Write the rows to one folder if the store has no copy yet or they lie in too many."""
-        self._consolidated(self._parts())
+        live = self._live_parts(None)
+        if len(live) >= MAX_LIVE_PARTS or (not live and self._origin):
+            self.replace(self.read, f"{_REWRITE}{uuid.uuid4().hex[:12]}")
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current rows no longer depend on, for a retention policy."""
@@ -162,14 +162,9 @@ class Table:
         return parts
 
     def _live_parts(self, before: str | None) -> list[_Part]:
-        return _since_last_full(list(takewhile(lambda part: part.step != before, self._parts())))
-
-    def _consolidated(self, parts: list[_Part]) -> list[_Part]:
-        live = _since_last_full(parts)
-        if len(live) < MAX_LIVE_PARTS and (live or not self._origin):
-            return parts
-        self.replace(self.read, f"{_REWRITE}{uuid.uuid4().hex[:12]}")
-        return self._parts()
+        parts = list(takewhile(lambda part: part.step != before, self._parts()))
+        last_full = max((i for i, part in enumerate(parts) if part.kind == "full"), default=0)
+        return parts[last_full:]
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
@@ -186,7 +181,6 @@ class Table:
         if done := [part for part in parts if part.step == step]:
             log.info("Already written: %s", done[0].path)
             return self._scan(done)
-        parts = parts if kind == "full" else self._consolidated(parts)
         df = rows if isinstance(rows, DataFrame) else rows()
         df = conform(df, self.spec) if self.spec else df
         number = parts[-1].number + 1 if parts else 1
