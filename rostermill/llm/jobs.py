@@ -15,7 +15,7 @@ from rostermill.llm.cross_polytope import CrossPolytope
 from rostermill.llm.embeddings import duplicate_vectors
 from rostermill.llm.language import fit_languages, identify_languages
 from rostermill.llm.minhash import MinHash
-from rostermill.llm.mixing import mix_blocks, source_targets, word_count
+from rostermill.llm.mixing import mix_blocks, source_targets, tokens_taken, word_count
 from rostermill.llm.near_duplicates import duplicate_groups
 from rostermill.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from rostermill.llm.page_templates import deduce_templates, extract_main_text
@@ -23,7 +23,7 @@ from rostermill.llm.pii import replace_personal_data
 from rostermill.llm.secret_scan import DEFAULT_RULES, scan_secrets
 from rostermill.llm.simhash import as_hex, count_near, fingerprints
 from rostermill.llm.tokens import count_tokens
-from rostermill.operators.joins import join_null_safe
+from rostermill.operators.joins import attach
 from rostermill.operators.ordering import number_rows
 
 log = logging.getLogger(__name__)
@@ -122,9 +122,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their weights, and count the words taken from each document."""
     sizes, targets, spans = draw_mix(read_corpus_table(spark, data_dir, "documents"))
-    taken = spans.groupBy("doc_id", "source").agg(F.sum("length").alias("taken"))
-    rows = join_null_safe(join_null_safe(sizes, targets, ["source"]), taken, ["doc_id", "source"])
-    return rows.select("doc_id", "size", "source_size", "target", "taken").fillna(0, ["taken"])
+    rows = attach(tokens_taken(sizes, spans), targets, ["source"])
+    return rows.select("doc_id", "size", "source_size", "target", "taken")
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

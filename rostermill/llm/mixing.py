@@ -64,7 +64,8 @@ def mix_blocks(
 
     Returns a row per document and drawn block: ``shard``, ``slot``, ``source``, ``epoch``,
     ``block``, the document's ``key`` and ``size``, the ``start`` and ``length`` of the span within
-    the document, and its ``offset`` in the block.
+    the document, and its ``offset`` in the block. ``position`` is where the document begins in
+    its source, which tells apart rows that are equal in all else.
 
     Each source gives exactly its target, rounded to a whole token. To that end a source stops
     drawing at its target, what the draws left short fills closing shards, and a source's last
@@ -88,24 +89,38 @@ def mix_blocks(
     length = F.least("length", F.col("wanted") - F.col("offset"))
     filled = join_null_safe(slots, spans, ["source", "block"], "inner").withColumn("length", length)
     place = ("shard", "slot", "source", "epoch", "block")
-    span = (F.col("key").alias(key), "size", "start", "length", "offset")
+    span = (F.col("key").alias(key), "size", "position", "start", "length", "offset")
     return filled.where("length > 0").select(*place, *span)
 
 
+def tokens_taken(docs: DataFrame, spans: DataFrame, key: str = "doc_id") -> DataFrame:
+    """For each row given to ``mix_blocks``: ``key``, ``source``, ``size`` and the tokens ``taken``.
+
+    All epochs count, and a row that the mix does not reach has 0. Rows with a null or repeated key
+    each have their own count.
+    """
+    document = (key, "source", "size")
+    sums = spans.groupBy(*document, "position").agg(F.sum("length").alias("taken"))
+    reached = materialize(sums.drop("position"))
+    unreached = docs.select(*document).exceptAll(reached.select(*document))
+    return reached.union(unreached.withColumn("taken", F.lit(0)))
+
+
 def mixed_texts(
     docs: DataFrame, spans: DataFrame, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """A mix that was drawn in words, as documents again: one row per document and epoch.
 
     A document that is taken whole is unchanged. Of any other, ``text`` keeps the taken words with
-    the white space after each. ``key`` must tell different rows apart.
+    the white space after each. ``key`` must tell different rows apart; each copy of a repeated
+    row is a document of its own.
     """
     span = F.struct("start", "length")
-    takes = spans.groupBy(F.col(key).alias("key"), "epoch").agg(
+    takes = spans.groupBy(F.col(key).alias("key"), "position", "epoch").agg(
         F.sort_array(F.collect_list(span)).alias("spans"),
         (F.sum("length") < F.max("size")).alias("is_cut"),
     )
-    rows = docs.select(F.col(key).alias("key"), F.struct("*").alias("row"))
+    rows = _once_per_key(docs.select(F.col(key).alias("key"), F.struct("*").alias("row")))
     whole = F.col("row")[text]
     words = F.regexp_extract_all(whole, F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
     joined = attach(rows, takes, ["key"], "inner")
@@ -130,6 +145,15 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     return F.reduce(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index.cast("long"), swap_or_not)
 
 
+def _once_per_key(rows: DataFrame) -> DataFrame:
+    """One row of each ``key``. Only the rows whose key repeats are grouped."""
+    repeated = materialize(rows.groupBy("key").count().where("count > 1").select("key"))
+    if repeated.isEmpty():
+        return rows
+    copies = join_null_safe(rows, repeated, ["key"], "left_semi").dropDuplicates(["key"])
+    return join_null_safe(rows, repeated, ["key"], "left_anti").union(copies)
+
+
 def _with_preceding(df: DataFrame, window: SlicedWindow, amount: str) -> DataFrame:
     """Add ``preceding``, the sum of ``amount`` over the earlier rows of the window's group."""
     summed = window.finish(window.running_total(window.slice(df), F.col(amount), "preceding"))
@@ -149,6 +173,7 @@ def _cut_blocks(sized: DataFrame, block_length: int, seed: int) -> DataFrame:
         "block",
         "key",
         "size",
+        F.col("preceding").alias("position"),
         start.alias("start"),
         (F.least(block_start + block_length, "size") - start).alias("length"),
         (start - block_start).alias("offset"),

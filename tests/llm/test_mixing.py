@@ -98,10 +98,27 @@ def test_texts_repeat_by_epoch_and_keep_only_the_taken_words(spark):
     assert docs.select(word_count("text")).collect() == [(5,), (2,), (2,), (0,)]
     drawn = [(1, 0, 0, 2), (1, 0, 2, 3), (1, 1, 4, 1), (1, 1, 1, 2), (None, 0, 0, 1)]
     spans = frame(spark, drawn, "doc_id long, epoch long, start long, length long")
-    spans = spans.withColumn("size", F.expr("if(doc_id = 1, 5, 2)"))
+    spans = spans.selectExpr("*", "if(doc_id = 1, 5, 2) AS size", "0 AS position")
     assert_same_rows(mixed_texts(docs, spans), [rows[0], (1, "b\nc  e", "x"), (None, "f ", "y")])
 
 
+def test_rows_with_repeated_or_null_ids_are_each_counted_once(spark, tmp_path):
+    rows = [(1, "a b c", "en", "s", 5)] * 3 + [(2, "d " * 1000, "en", "t", 2000)] * 9
+    rows += [(None, "x y", "en", "s", 3), (None, "w x y z", "en", "s", 7), (None,) * 5]
+    frame(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(jobs.source_mix(spark, str(tmp_path)).select("size", "taken").collect())
+    assert found[:6] == [(0, 0), (2, 4), (3, 6), (3, 6), (3, 6), (4, 8)]
+    assert len(found) == len(rows) and all(1000 <= row.taken <= 2000 for row in found[6:])
+    assert sum(row.taken for row in found) == pytest.approx(1.5 * 9015, abs=0.5)
+
+
+def test_only_the_drawn_copies_of_a_repeated_row_become_texts(spark):
+    docs = frame(spark, [(1, "s", 3)] * 20 + [(None, "s", 3)] * 2 + [(2, "s", 3)], SIZES)
+    spans = mix_blocks(docs, frame(spark, [("s", 25.0)], TARGETS), block_length=4)
+    texts = mixed_texts(docs.withColumn("text", F.lit("a b c")), spans).collect()
+    assert sum(len(row.text.split()) for row in texts) == 25
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None)]], ids=["no rows", "no words"])
 def test_nothing_to_mix_gives_no_spans(spark, rows):
     _, targets, spans = jobs.draw_mix(frame(spark, rows, DOCUMENTS))
