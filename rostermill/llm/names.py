@@ -1,4 +1,4 @@
-"""The word lists and alphabets by which names are recognised and made up."""
+"""The word lists and alphabets by which personal data is recognised and made up."""
 
 # Common given names by script and gender. Names that are also everyday words are left out.
 GIVEN_NAMES = {
@@ -27,6 +27,29 @@ GIVEN_NAMES = {
 # Forms of address that announce a name.
 HONORIFICS = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Mx Prof Señor Señora Sr Sra".split()
 
+# Words that announce a full name, a date of birth or a phone number, in any case.
+NAME_CUES = ["full name", "je m['’]appelle", "me llamo", "mein name ist", "my name is"]
+BIRTH_CUES = ["born", "born on", "date of birth", "dob", "geboren am", "nacid[ao] el", "née? le"]
+PHONE_CUES = "fax mobile phone tel telefon telephone teléfono tél téléphone".split()
+
+# Words that end a street address.
+STREET_TYPES = "Ave Avenue Blvd Boulevard Lane Rd Road Street Terrace".split()
+
+# Countries by the length of their international bank account numbers.
+IBAN_COUNTRIES = {
+    15: ["NO"],
+    16: ["BE"],
+    18: ["DK", "FI", "NL"],
+    20: ["AT", "EE", "LT", "LU"],
+    21: ["CH", "HR", "LV"],
+    22: ["BG", "DE", "GB", "IE"],
+    24: ["CZ", "ES", "RO", "SE", "SK"],
+    25: ["PT"],
+    26: ["IS", "TR"],
+    27: ["FR", "GR", "IT"],
+    28: ["HU", "PL"],
+}
+
 # Endings of family names that show a gender, which a made-up name therefore keeps.
 GENDERED_ENDINGS = (
     "dóttir ev eva ov ova ová ska ski son ев ева ин ина ов ова ская ский ας ης ος ου"

@@ -1,43 +1,27 @@
 """Replacing personal data in texts by consistent surrogates, in built-in expressions only.
 
-Found are e-mail addresses, IPv4 addresses, card numbers, US social security numbers, phone
-numbers, and names that begin with a known given name or a form of address. Once a text names a
-person in full, the parts of that name are also found where they stand alone in it.
+Found are e-mail, IP, MAC and street addresses, card, bank account, US social security and phone
+numbers, dates that are said to be of birth, and names that begin with a known given name or follow
+a form of address or an introduction. Once a text names a person in full, the parts of that name
+are also found where they stand alone in it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.core.scratch import materialize
-from rostermill.llm.names import GIVEN_NAMES, HONORIFICS
+from rostermill.llm.mentions import (
+    TRUNK_PREFIX,
+    canonical_value,
+    date_layout,
+    has_mentions,
+    kind_of,
+    mention_pattern,
+    name_choices,
+)
 from rostermill.llm.shuffles import frees_shuffles
 from rostermill.llm.surrogates import SYMBOL, surrogate_table
 
-_EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,16}\p{L}{2,}"
-_OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_NUMBERS = {
-    "ip_address": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
-    "card": r"(?<!\d\.)(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
-    "ssn": r"\d{3}-\d{2}-\d{4}",
-    "phone": r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
-}
-# A number after a country code. The code is no part of the mention, so it stays, and the number
-# is the same entity with and without it.
-_PHONE_ABROAD = (
-    r"(?:(?<=\+\d{1,3}[ .-])(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}"
-    r"|(?<=\+[17]|\+[2-689]\d)\d{8,12})"
-)
-_NUMBER = rf"(?=[\d(])(?:(?<![A-Za-z\d])(?:{'|'.join(_NUMBERS.values())})|{_PHONE_ABROAD})"
-_FORMATTED = rf"{_EMAIL}|{_NUMBER}(?![A-Za-z\d])"
-
-_KNOWN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
-_NAME_PART = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}++"
-_NAME_START = rf"(?:{'|'.join(HONORIFICS)})\.?|{'|'.join(_KNOWN_NAMES)}"
-_FULL_NAME = (
-    r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})(?<!\p{L})"
-    rf"(?:(?:{_NAME_START}) ){{1,4}}(?:\p{{Lu}}\. )?{_NAME_PART}(?:[ -]{_NAME_PART})?(?!\p{{L}})"
-)
-
 
 @frees_shuffles
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -53,23 +37,23 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
         key: the secret that the surrogates depend on. Values derived from it show in query plans,
             and the found entities are written to scratch space, so guard both like the input.
     """
-    original = F.col(text)
-    has_formatted = original.rlike("[0-9@]") & original.rlike(_FORMATTED)
-    is_personal = F.coalesce(has_formatted | original.rlike(_FULL_NAME), F.lit(False))
+    is_personal = has_mentions(F.col(text))
     docs, no_kinds = docs.drop("entity_kinds"), F.array().cast("array<string>")
     clean = docs.where(~is_personal).withColumn("entity_kinds", no_kinds)
 
     personal = docs.where(is_personal).select(
         F.monotonically_increasing_id().alias("row_id"),
         F.struct("*").alias("row"),
-        _names_pattern(original).alias("names"),
+        name_choices(F.col(text)).alias("names"),
     )
-    original, pattern = F.col("row")[text], F.concat(F.lit(_FORMATTED), "names")
+    original, pattern = F.col("row")[text], mention_pattern(F.col("names"))
     found = F.regexp_extract_all(original, pattern, 0)
     personal = materialize(personal.withColumn("mentions", found))
 
     mentions = personal.select("row_id", F.posexplode("mentions").alias("place", "mention"))
-    mentions = mentions.withColumn("kind", _kind()).withColumn("value", _canonical_value())
+    mentions = mentions.withColumn("kind", kind_of(F.col("mention")))
+    value = canonical_value(F.col("mention"), F.col("kind"))
+    mentions = materialize(mentions.withColumn("value", value))
     resolved = mentions.join(surrogate_table(mentions, key), ["kind", "value"])
     change = F.struct("place", "kind", _in_format_of_mention().alias("replacement"))
     changes = resolved.groupBy("row_id").agg(F.sort_array(F.collect_list(change)).alias("changes"))
@@ -81,42 +65,22 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     return clean.union(rows.select("row.*", F.coalesce("changes.kind", no_kinds)))
 
 
-def _names_pattern(text: Column) -> Column:
-    """A further regex alternative for the parts of the text's full names, also in capitals."""
-    full_names = F.array_join(F.regexp_extract_all(text, F.lit(_FULL_NAME), 0), " ")
-    words = F.regexp_extract_all(full_names, F.lit(_NAME_PART), 0)
-    parts = F.array_except(words, F.lit(HONORIFICS))
-    spellings = F.transform(parts, lambda part: F.concat_ws("|", part, F.upper(part)))
-    choices = F.nullif(F.array_join(spellings, "|"), F.lit(""))
-    return F.coalesce(F.concat(F.lit(r"|(?<!\p{L})(?:"), choices, F.lit(r")(?!\p{L})")), F.lit(""))
-
-
-def _kind() -> Column:
-    mention = F.col("mention")
-    is_given = F.lower(mention).rlike(f"^(?:{'|'.join(map(str.lower, _KNOWN_NAMES))})$")
-    kind = F.when(mention.contains("@"), "email").when(is_given, "given_name")
-    for name, pattern in _NUMBERS.items():
-        kind = kind.when(mention.rlike(f"^(?:{pattern})$"), name)
-    return kind.when(mention.rlike(r"\d"), "phone").otherwise("surname")
-
-
-def _canonical_value() -> Column:
-    is_digits = F.col("kind").isin("card", "ssn", "phone")
-    return F.when(is_digits, F.regexp_replace("mention", r"\D", "")).otherwise(F.lower("mention"))
-
-
 def _in_format_of_mention() -> Column:
     """The surrogate's letters and digits, with the mention's case and punctuation."""
 
     def in_case(old: Column, new: Column) -> Column:
         return F.when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
-    symbols = (F.regexp_extract_all(name, F.lit(SYMBOL), 0) for name in ("mention", "surrogate"))
+    trunk = F.when(F.col("kind") == "phone", F.regexp_extract("mention", TRUNK_PREFIX, 1))
+    spellings = ("mention", F.concat_ws("", trunk, "surrogate"))
+    symbols = (F.regexp_extract_all(spelling, F.lit(SYMBOL), 0) for spelling in spellings)
     formatted = _interleave(F.split("mention", SYMBOL), F.zip_with(*symbols, in_case))
     given = F.when(F.col("mention").rlike(r"\p{Ll}"), F.initcap("surrogate"))
     has_own_format = "kind = 'ip_address' OR kind = 'email' AND length(surrogate) > length(value)"
+    dated = F.call_function("date_format", F.to_date("surrogate"), date_layout(F.col("mention")))
     return (
         F.when(F.expr(has_own_format), F.col("surrogate"))
+        .when(F.col("kind") == "birth_date", dated)
         .when(F.col("kind") == "given_name", given.otherwise(F.upper("surrogate")))
         .otherwise(formatted)
     )

@@ -20,18 +20,21 @@ SYMBOL = r"[\p{L}\p{N}]"
 ATTEMPTS_PER_WIDTH = 8
 MAX_ATTEMPTS = 64
 
+# Kinds with so few values that a corpus may hold them all.
+_SWAPPED_KINDS = ("given_name", "birth_date")
+
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     """The ``surrogate`` of each distinct ``kind`` and ``value``.
 
     Different values of a kind get different surrogates, and no surrogate is a value that really
     occurs. An entity whose draw collides draws again; of two that draw the same, the lower value
-    keeps it. Given names are the exception: each maps to another of its script and gender, one to
-    one, though that name may occur too.
+    keeps it. Given names and dates of birth are the exceptions. Each maps, one to one, to another
+    name of its script and gender or another day of its year, though that value may occur too.
     """
     pending = real = materialize(entities.select("kind", "value").distinct())
-    taken, settled = real.where("kind <> 'given_name'").toDF("kind", "surrogate"), []
-    candidate = _candidate(key)
+    taken = real.where(~F.col("kind").isin(*_SWAPPED_KINDS)).toDF("kind", "surrogate")
+    candidate, settled = _candidate(key), []
     for attempt in range(MAX_ATTEMPTS):
         drawn = _seeded(pending, key, attempt).select("kind", "value", candidate.alias("surrogate"))
         free = drawn.join(taken, ["kind", "surrogate"], "left_anti")
@@ -86,8 +89,13 @@ def _candidate(key: str) -> Column:
     # The first digit of a card names its network, and the last is the Luhn check digit.
     card = F.concat(F.left("stem", F.lit(1)), F.substring(redrawn, 2, F.length("stem") - 2))
     octets = F.transform(F.split("value", r"\."), _redraw_octet)
+    hex_digits = F.transform(F.split("stem", ""), _redraw_hex)
+    country, account = F.left("stem", F.lit(2)), F.substr(redrawn, F.lit(5))
     return (
         F.when(kind == "given_name", F.str_to_map(F.lit(successors))[F.col("value")])
+        .when(kind == "birth_date", _other_day_of_year(F.to_date("value"), key).cast("string"))
+        .when(kind == "hex_address", F.array_join(hex_digits, ""))
+        .when(kind == "iban", F.concat(country, _iban_digits(country, account), account))
         .when(kind == "ip_address", F.array_join(octets, "."))
         .when(kind == "card", F.concat(card, _luhn_digit(card)))
         .otherwise(F.concat(redrawn, "ending"))
@@ -99,10 +107,24 @@ def _draw(place: Column, choices: Column) -> Column:
 
 
 def _redraw(character: Column, place: Column) -> Column:
-    """Another digit, vowel or consonant of the same script; punctuation stays."""
-    alphabet = F.when(~character.rlike(SYMBOL), character)
+    """Another digit, vowel or consonant of the same script; punctuation stays.
+
+    A number begins with 0 only if it did before.
+    """
+    alphabet = F.when(~character.rlike(SYMBOL) | (place == 0) & (character == "0"), character)
+    alphabet = alphabet.when((place == 0) & character.rlike("[1-9]"), "123456789")
     for pattern, letters in ALPHABETS.items():
         alphabet = alphabet.when(character.rlike(pattern), letters)
+    return _one_of(alphabet, place)
+
+
+def _redraw_hex(character: Column, place: Column) -> Column:
+    """Another digit or hexadecimal letter. The first two give the type of address, and stay."""
+    alphabet = F.when((place < 2) | (character == ":"), character)
+    return _one_of(alphabet.when(character <= "9", "0123456789").otherwise("abcdef"), place)
+
+
+def _one_of(alphabet: Column, place: Column) -> Column:
     return F.substring(alphabet, _draw(place, F.length(alphabet)) + 1, 1)
 
 
@@ -113,6 +135,25 @@ def _redraw_octet(octet: Column, place: Column) -> Column:
     return (low + _draw(place, choices)).cast("string")
 
 
+def _other_day_of_year(day: Column, key: str) -> Column:
+    """The days of each year are rotated by a keyed number of days, so ages stay about right."""
+    new_year = F.trunc(day, "year")
+    days = F.date_diff(F.add_months(new_year, 12), new_year)
+    seed = F.sha2(F.concat_ws(":", F.lit(_derived(key, "birth date")), F.year(day)), 256)
+    shift = F.pmod(F.xxhash64(seed), days - 1) + 1
+    return F.date_add(new_year, ((F.date_diff(day, new_year) + shift) % days).cast("int"))
+
+
+def _iban_digits(country: Column, account: Column) -> Column:
+    """The two check digits: with letters read as 10 to 35, they make the number 1 modulo 97."""
+
+    def extended(remainder: Column, symbol: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(symbol, 36, 10)).cast("int") % 97
+
+    remainder = F.reduce(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), extended)
+    return F.lpad((98 - remainder).cast("string"), 2, "0")
+
+
 def _luhn_digit(digits: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         value = digit.cast("int") * (2 - place % 2)

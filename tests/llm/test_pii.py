@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+from datetime import date, datetime, timedelta
 
 import pytest
 import regex
@@ -23,6 +24,13 @@ TEXTS = {
     "people": "Dear Anna Voltner, Mr. Voltner and Dr. Peter J. O'Brack met Anna; VOLTNER signed.",
     "russian": "Ольга Зубрецова и Игорь Зубрецов",
     "greek": "Νίκος Ζαρπάκης",
+    "introduced": "My name is Zorblat Quennick. Ask for Zorblat.",
+    "accounts": "DE89 3704 0044 0532 0130 00 | DE89370400440532013000 | GB82WEST12345698765432",
+    "devices": "2001:db8:85a3::8a2e:370:7334 | fe80:0:0:0:1:2b:3:4 | mac:00:1A:2B:3C:4D:5E",
+    "street": "She lives at 221 Old Brackwater Road.",
+    "national phones": "Tel.: 020 7946 0958 | phone 1-415-555-0142",
+    "births": "DOB: 1984-03-25 | born on 03/25/1984 | born 25/03/1984 | geboren am 25.03.1984",
+    "impossible birth": "born 1984-13-45",
     "long": "word " * 200_000 + "192.0.2.17",
 }
 CLEAN = [
@@ -31,6 +39,8 @@ CLEAN = [
     "Version 2.0 of 2024-01-15 costs 1,299.50; see 1.2.3.4.5 or 999.1.1.1 @ noon.",
     "The Apache License. Anna went home. Pi is 3.1415926535897932.",
     "Ask Herr Prof.",
+    "At 12:30:45 call face::add on Wall Street, room DE12, hotel 1234567; stubborn 2024-01-15.",
+    "key 00:1a:2b:3c:4d:5e:6f:70 of 30 1234567",
     "digest 04db1234567890123456ab85687d33",
 ]
 
@@ -74,6 +84,44 @@ def test_one_entity_has_one_surrogate_in_every_spelling_and_document(replaced):
     assert passes_luhn(plain) and passes_luhn(other) and (plain[0], other[0]) == ("4", "3")
 
 
+def test_bank_accounts_keep_their_country_and_get_right_check_digits(replaced):
+    spaced, plain, other = replaced["accounts"].split(" | ")
+    assert spaced.replace(" ", "") == plain and (plain[:2], other[:2]) == ("DE", "GB")
+    for account in (plain, other):
+        assert account not in TEXTS["accounts"]
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def test_addresses_stay_well_formed(replaced):
+    public, local, card = devices = replaced["devices"].split(" | ")
+    assert not any(device in TEXTS["devices"] for device in devices)
+    assert ipaddress.ip_address(public).version == 6 and ipaddress.ip_address(local)
+    assert re.fullmatch("mac(:[0-9A-F]{2}){6}", card)
+    assert re.fullmatch(r"She lives at [1-9]\d\d \w+ (?!Brackwater)\w+ Road\.", replaced["street"])
+
+
+def test_announced_names_and_numbers_are_the_entities_found_elsewhere(replaced):
+    pattern = r"My name is (?!Zorblat)(\w+) (?!Quennick)\w+\. Ask for \1\."
+    assert re.fullmatch(pattern, replaced["introduced"])
+    numbers = f"{replaced['phones']}|{replaced['national phones']}".split("|")
+    first, _, _, abroad, at_home, dialled = (re.sub(r"\D", "", number) for number in numbers)
+    assert at_home == f"0{abroad[2:]}" and dialled == first
+
+
+def test_a_date_of_birth_is_the_same_day_in_every_layout(replaced):
+    layouts = ("DOB: %Y-%m-%d", "born on %m/%d/%Y", "born %d/%m/%Y", "geboren am %d.%m.%Y")
+    [day] = set(map(datetime.strptime, replaced["births"].split(" | "), layouts))
+    assert day.year == 1984 and day != datetime(1984, 3, 25)
+
+
+def test_all_dates_of_birth_of_a_year_are_swapped_one_to_one(spark):
+    days = [str(date(1984, 1, 1) + timedelta(number)) for number in range(366 + 365)]
+    entities = frame(spark, [("birth_date", day) for day in days], "kind string, value string")
+    table = dict(surrogate_table(entities, "key").select("value", "surrogate").collect())
+    assert sorted(table.values()) == days
+    assert all(day != other and day[:4] == other[:4] for day, other in table.items())
+
+
 def test_names_keep_gender_script_and_coreference(replaced):
     pattern = r"Dear (\w+) (\w+), Mr\. \2 and Dr\. (\w+) J\. (\w'\w+) met \1; (\w+) signed\."
     woman, family, man, other, shouted = re.fullmatch(pattern, replaced["people"]).groups()
