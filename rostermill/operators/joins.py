@@ -1,5 +1,6 @@
 """Joins that stay cheap when one side is huge or one key is hot."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,21 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 
 def is_large(df: DataFrame) -> bool:
-    """Whether Spark estimates ``df`` to be too large to broadcast. This runs no job."""
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate > df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether Spark estimates ``df`` to be too large to broadcast, or has no estimate.
+
+    This reads no rows.
+    """
+    spark = df.sparkSession
+    [[plan]] = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=df).collect()
+    estimate = re.search(r"Statistics\(sizeInBytes=([^,)]+)", plan)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return not estimate or _in_bytes(estimate[1]) > _in_bytes(limit)
+
+
+def _in_bytes(size: str) -> float:
+    """A size as Spark's plans and settings write it: '9.2 KiB', '1.3E+21 B', '10m' or '-1'."""
+    number, unit = re.fullmatch(r"(.+?) ?([KMGTPE]?)I?B?", size.strip().upper()).groups()
+    return float(number) * 1024 ** ["", *"KMGTPE"].index(unit)
 
 
 def narrowed(
