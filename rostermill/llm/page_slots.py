@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from operator import add
 from typing import NamedTuple
 
-from rostermill.llm.html_blocks import BOX_TAGS, Block, Element, read_blocks
+from rostermill.llm.html_blocks import BOX_TAGS, ROOT_TOKEN, Block, Element, read_blocks
 
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words of a class, id or role by which an element declares that it is not the article.
@@ -54,8 +54,36 @@ class TokenClass(NamedTuple):
 
 
 def main_text(html: str, classes: Sequence[TokenClass]) -> str:
-    """The article of a page, given its host's classes from the most to the least frequent."""
-    return "\n\n".join(block.text for block in _Page(html, classes).article())
+    """The article of a page, given its classes from the most to the least frequent."""
+    elements, blocks = read_blocks(html)
+    page = _Page(elements, blocks, _without_shared_articles(elements, blocks, classes))
+    return "\n\n".join(block.text for block in page.article())
+
+
+def _without_shared_articles(
+    elements: list[Element], blocks: list[Block], classes: Sequence[TokenClass]
+) -> Sequence[TokenClass]:
+    """Versions of one article form a class too if they have a tag of their own, but no template.
+
+    Such a class leaves the page no title, and holds most of the article that is read without it:
+    either along with the title, or in elements that other pages fill with other text.
+    """
+    class_of = {token: number for number, c in enumerate(classes) for token in c.tokens}
+    titled = {class_of.get(block.token) for block in blocks if block.parent.tag == "h1"}
+    if None in titled:
+        return classes
+    doubtful = {
+        block.token: number
+        for block in blocks
+        if (number := class_of.get(block.token)) not in (None, class_of.get(ROOT_TOKEN))
+        if number in titled or number != class_of.get(block.parent.token)
+    }
+    if not (numbers := set(doubtful.values())):
+        return classes
+    others, held = [c for number, c in enumerate(classes) if number not in numbers], Counter()
+    for block in _Page(elements, blocks, others).article():
+        held[doubtful.get(block.token)] += block.plain_length
+    return [c for number, c in enumerate(classes) if 2 * held[number] <= held.total()]
 
 
 def nest_classes(classes: Sequence[TokenClass], parts: list[Element | Block]) -> list[TokenClass]:
@@ -98,8 +126,8 @@ def _is_well_nested(marks: list[tuple[int, int, int, int]]) -> bool:
 class _Page:
     """A page, with its parts classed as fixed text, titles, records or running text."""
 
-    def __init__(self, html: str, classes: Sequence[TokenClass]):
-        self.elements, self.blocks = read_blocks(html)
+    def __init__(self, elements: list[Element], blocks: list[Block], classes: Sequence[TokenClass]):
+        self.elements, self.blocks = elements, blocks
         parts = sorted([*self.elements, *self.blocks], key=lambda part: part.start)
         template = nest_classes(classes, parts)
         self.support = {token: c.support for c in template for token in c.tokens}

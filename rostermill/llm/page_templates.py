@@ -2,7 +2,7 @@
 
 A *token* is a block element or a block of text, told apart by its path in the page. Its
 *occurrence vector* is how often each page of the host has it. Tokens with the same vector form an
-*equivalence class*, and large, frequent classes are what the host's template writes. See Arasu
+*equivalence class*, and the classes that recur are what the host's templates write. See Arasu
 and Garcia-Molina, "Extracting structured data from web pages", SIGMOD 2003.
 
 Vectors are compared by an additive hash, so Spark reduces them before the shuffle and the pages
@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.core.scratch import materialize
-from rostermill.llm.html_blocks import ROOT_TOKEN, read_blocks
+from rostermill.llm.html_blocks import BOX_TAGS, read_blocks
 from rostermill.llm.page_slots import TokenClass, main_text
 from rostermill.llm.shuffles import frees_shuffles
 from rostermill.llm.tasks import map_texts
 
 _TOKENS = "array<struct<token long, is_tag boolean, count int, place int, plain_length long>>"
+_LAYOUT = "struct<tags array<long>, next_boxes array<long>>"
 
 
 def host_of(url: Column | str) -> Column:
@@ -31,18 +32,17 @@ def host_of(url: Column | str) -> Column:
 
 
 @frees_shuffles
-def deduce_templates(
-    pages: DataFrame, min_support: float = 0.25, url: str = "url", html: str = "html"
-) -> DataFrame:
-    """Each ``host`` with the ``template`` found on all of its pages: a list of classes.
+def deduce_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """The classes of each ``host``, one per row: ``support``, ``tokens``, ``lengths`` and ``tags``.
 
-    A class needs a tag, since text alone can recur by chance, and must occur on ``min_support`` of
-    the host's pages and on two at least. A template thus holds at most ``1 / min_support`` times
-    the tokens of an average page. Each class lists its tokens in their mean order on the page.
+    A class needs a tag, since text alone can recur by chance, and must occur on two different
+    pages, however many the host has. Copies of a page count once. Each class lists its tokens in
+    their mean order on the page. They all share their pages, so no row outgrows a page.
     """
     hosted = pages.select(host_of(url).alias("host"), F.col(html).alias("html")).dropna()
     tokens = map_texts("html", lambda texts: map(_count_tokens, texts), _TOKENS)
     found = hosted.select("host", F.xxhash64("html").alias("page"), tokens.alias("tokens"))
+    found = found.dropDuplicates(["host", "page"])
     # Signed 40-bit terms keep a sum over any number of different pages far from overflowing.
     term = F.shiftright(F.xxhash64("page", "count"), 24)
     vectors = found.select("host", "page", F.inline("tokens")).groupBy("host", "token", "is_tag")
@@ -52,21 +52,18 @@ def deduce_templates(
         F.sum("place").alias("place"),
         F.sum("plain_length").alias("plain_length"),
     )
-    shared = materialize(vectors.where("support > 1"))
-    sizes = shared.where(F.col("token") == ROOT_TOKEN).selectExpr("host", "support AS pages")
-    is_frequent = F.col("support") >= F.col("pages") * min_support
-    # Written, since Spark would not split a hot host in a join that leads into a grouping by host.
-    frequent = materialize(shared.join(sizes, "host").where(is_frequent))
+    shared = vectors.where("support > 1")
 
     member = F.expr("struct(place, token, plain_length / support AS mean_length)")
-    classes = frequent.groupBy("host", "support", "vector").agg(
-        F.sort_array(F.collect_list(member)).alias("members"), F.bool_or("is_tag").alias("has_tag")
+    classes = shared.groupBy("host", "support", "vector").agg(
+        F.sort_array(F.collect_list(member)).alias("members"),
+        F.sort_array(F.collect_list(F.when(F.col("is_tag"), F.col("token")))).alias("tags"),
     )
-    described = F.expr("struct(support, members.token AS tokens, members.mean_length AS lengths)")
-    template = F.sort_array(F.collect_list(described), asc=False).alias("template")
-    return materialize(classes.where("has_tag").groupBy("host").agg(template))
+    described = ("support", "members.token AS tokens", "members.mean_length AS lengths", "tags")
+    return materialize(classes.where("size(tags) > 0").selectExpr("host", *described))
 
 
+@frees_shuffles
 def extract_main_text(
     pages: DataFrame, templates: DataFrame, url: str = "url", html: str = "html"
 ) -> DataFrame:
@@ -82,8 +79,36 @@ def extract_main_text(
 
     others = F.struct(*(pages[f"`{name}`"] for name in pages.drop(html, "text").columns))
     rows = pages.select(host_of(url).alias("host"), F.col(html).alias("html"), others.alias("row"))
+    parts = map_texts("html", lambda texts: map(_layout, texts), _LAYOUT)
+    rows = materialize(rows.withColumn("parts", parts).withColumn("layout", F.xxhash64("parts")))
+    layouts = rows.select("host", "layout", "parts.*").dropDuplicates(["host", "layout"])
+    fitted = rows.join(_templates_of(layouts, templates), ["host", "layout"], "left")
     text = F.arrow_udf(apply, "string")(F.make_valid_utf8("html"), "template")
-    return rows.join(templates, "host", "left").select("row.*", text.alias("text"))
+    return fitted.select("row.*", text.alias("text"))
+
+
+def _templates_of(layouts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each layout's ``template``: the classes of its tags, and its boxes' repeats on other pages.
+
+    A template thus grows with its page, not with its host.
+    """
+    # A page has all of a class's tokens or none, so one tag stands for the class.
+    whole = classes.selectExpr("host", "tags[0] AS token", "support", "tokens", "lengths")
+    own = layouts.selectExpr("host", "layout", "explode(tags) AS token")
+    single = classes.selectExpr("host", "explode(tags) AS token", "support")
+    single = single.selectExpr("*", "array(token) AS tokens", "array(0D) AS lengths")
+    further = layouts.selectExpr("host", "layout", "explode(next_boxes) AS token")
+    found = own.join(whole, ["host", "token"]).unionByName(further.join(single, ["host", "token"]))
+    template = F.sort_array(F.collect_list(F.struct("support", "tokens", "lengths")), asc=False)
+    return materialize(found.groupBy("host", "layout").agg(template.alias("template")))
+
+
+def _layout(page: str) -> tuple[list[int], list[int]]:
+    """The tokens of a page's tags, and those that one more box of each kind would have."""
+    elements, _ = read_blocks(page)
+    tags = {element.token for element in elements}
+    next_boxes = {element.token + 1 for element in elements if element.tag in BOX_TAGS}
+    return sorted(tags), sorted(next_boxes - tags)
 
 
 def _count_tokens(page: str) -> list[tuple]:

@@ -48,6 +48,36 @@ def test_template_alone_separates_the_article_from_the_rest(spark, many_partitio
     assert all(main_text(page, []) != article for page, article in made)
 
 
+def in_layout(name, made):
+    page, article = made
+    return page.replace('class="', f'class="{name}'), article
+
+
+def assert_articles_of_one_host(spark, made):
+    rows = [(i, f"https://site.example/{i}", page) for i, (page, _) in enumerate(made)]
+    found = extracted(frame(spark, rows, PAGES)).select("page_id", "text")
+    assert_same_rows(found, [(i, article) for i, (_, article) in enumerate(made)])
+
+
+def test_every_layout_of_a_large_host_full_of_copies_has_a_template(spark, many_partitions):
+    chance = random.Random(2)
+    made = [in_layout(name, anonymous_page(chance)) for name in "abcde" * 100 + "f" * 20]
+    assert_articles_of_one_host(spark, made + made[:1] * 2000)
+
+
+def test_versions_of_an_article_with_a_tag_of_their_own_keep_their_text(spark):
+    chance = random.Random(3)
+    made = [anonymous_page(chance) for _ in range(60)]
+    for name, versions in (("two", 2), ("six", 6)):
+        story = [prose(chance, n) for n in (4, 50, 50)]
+        box = '<div class="t {}"><h1>{}</h1><p>{}</p><p>{}</p></div>'.format(name, *story)
+        for _ in range(versions):
+            page, _ = anonymous_page(chance)
+            page = re.sub('(?s)<div class="t".*reading!</p></div>', box, page)
+            made.append((page, "\n\n".join(story)))
+    assert_articles_of_one_host(spark, made)
+
+
 def test_sample_pages_give_their_articles(spark, sample_data):
     expected = []
     for page in table_rows(sample_data, "pages"):
