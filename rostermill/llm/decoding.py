@@ -16,14 +16,27 @@ from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from heapq import merge
+from itertools import islice
 
 import xxhash
 import zstandard
 
-# All layers of a text may together hold this many characters, plus so many times its own.
+# A text's allowance is this many characters, plus so many times its own. It is the size of the
+# windows in which compressed data is read, and what each guard starts with.
 DECODING_ALLOWANCE = 32 * 2**20
 DECODING_RATIO = 16
+# A blob is a bomb if it unpacks to more than the allowance plus so many times its size.
+BOMB_RATIO = 512
+# Other steps never lengthen a text, so each costs this much at most. Only their number can run
+# away, or the text that waits for them: beyond so many allowances.
+_STEP_COST = 256
+_MOST_WAITING = 4
+
+# An escape is decoded with at least this much text on each side, and on to a gap between words.
+_MARGIN = 4096
+_WORD_GAP = re.compile(r"""[^\s:="'] [^\s:="']""")
 
 _URL_ESCAPE = re.compile("%[0-9A-Fa-f]{2}")
 _UNICODE_ESCAPE = re.compile(
@@ -32,7 +45,7 @@ _UNICODE_ESCAPE = re.compile(
 )
 # Characters that hide a word: the zero bytes of UTF-16, invisible ones and full-width ASCII.
 _INVISIBLE = "\0\xad\u200b\u200c\u200d\u2060\ufeff"
-_DISGUISE = re.compile(f"[{_INVISIBLE}\uff01-\uff5e]")
+_DISGUISE = re.compile(f"[{_INVISIBLE}\uff01-\uff5e](?:(?<=[{_INVISIBLE}])[{_INVISIBLE}]*)?")
 
 _BASE64_LINE = re.compile("[A-Za-z0-9+/_-]{16,}={0,2}")
 _BASE64_WRAPPED = re.compile(r"(?:[A-Za-z0-9+/_-]{60,}+\r?\n)+[A-Za-z0-9+/_-]+={0,2}")
@@ -47,6 +60,13 @@ _READABLE = re.compile("[\0\t-\r -~]{12}|\xef[\xbc\xbd].\xef|\xe2\x80[\x8b-\x8d]
 _READ_AT_ONCE = 4096
 
 
+@dataclass
+class _Guard:
+    """What may still be decoded from one compressed blob, or outside all of them."""
+
+    left: int
+
+
 @dataclass
 class Layer:
     """A text, or what one decoding step made of a part of its ``parent``."""
@@ -56,6 +76,7 @@ class Layer:
     encoding: str = ""
     in_parent: Callable[[int, int], tuple[int, int]] | None = None
     is_cut_short: bool = False
+    guard: _Guard | None = None
 
     def locate(self, start: int, end: int) -> tuple[int, int]:
         """The span of the outermost text that a span of this layer came from."""
@@ -75,36 +96,79 @@ class Layer:
 
 
 def unwrap(text: str) -> Iterator[Layer]:
-    """The text and every layer beneath it, shallowest first, until nothing new decodes.
+    """The text and every layer beneath it, until nothing new decodes.
 
     A layer is new unless the same content has come from the same place, which ends cycles. Depth
-    has no limit. A layer that exceeds the allowance is marked ``is_cut_short`` and not unwrapped.
+    has no limit. Compressed data comes in overlapping windows, each unwrapped before the next is
+    read. A layer that exceeds its guard is marked ``is_cut_short`` and not unwrapped.
     """
-    allowance = DECODING_ALLOWANCE + DECODING_RATIO * len(text)
-    worklist, seen = deque([Layer(text)]), set()
-    while worklist:
-        layer = worklist.popleft()
-        yield layer
-        if layer.is_cut_short:
+    allowance, seen = DECODING_ALLOWANCE + DECODING_RATIO * len(text), set()
+    walks = [iter([Layer(text)])]
+    while walks:
+        if (layer := next(walks[-1], None)) is None:
+            walks.pop()
             continue
-        for inner in _decodings(layer, lambda: allowance):
+        yield layer
+        if not layer.parent or _is_window(layer) and not layer.is_cut_short:
+            walks.append(_layers_beneath(layer, allowance, seen))
+
+
+def _is_window(layer: Layer) -> bool:
+    return layer.encoding in _COMPRESSED.groupindex
+
+
+def _layers_beneath(top: Layer, allowance: int, seen: set) -> Iterator[Layer]:
+    """The new layers down to the next windows: shallowest first, unless too much text waits."""
+    worklist, waiting, guard = deque([top]), len(top.text), top.guard or _Guard(allowance)
+    while worklist:
+        layer = worklist.popleft() if waiting <= allowance else worklist.pop()
+        waiting -= len(layer.text)
+        for inner in _decodings(layer, allowance):
             content = xxhash.xxh3_128_digest(inner.text.encode(errors="surrogatepass"))
-            identity = content, inner.locate(0, len(inner.text))
-            if identity not in seen:
-                seen.add(identity)
-                allowance -= len(inner.text)
-                inner.is_cut_short = allowance < 0
-                worklist.append(inner)
-
-
-def _decodings(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:
-    yield from _substituted(layer, "url", _URL_ESCAPE, lambda m: chr(int(m[0][1:], 16)))
-    yield from _substituted(layer, "unicode", _UNICODE_ESCAPE, _unescape)
-    yield from _substituted(layer, "unicode", _DISGUISE, _undisguise)
+            identity = content, inner.locate(0, len(inner.text)), inner.is_cut_short
+            if identity in seen:
+                continue
+            seen.add(identity)
+            # Spans are located without the texts above, so those need not stay in memory.
+            inner.parent = replace(layer, text="")
+            if not _is_window(inner):
+                guard.left -= min(len(inner.text), _STEP_COST)
+                inner.guard = top.guard
+                inner.is_cut_short = guard.left < 0 or waiting > _MOST_WAITING * allowance
+                if not inner.is_cut_short:
+                    waiting += len(inner.text)
+                    worklist.append(inner)
+            yield inner
+
+
+def _decodings(layer: Layer, allowance: int) -> Iterator[Layer]:
+    for span in _escaped_stretches(layer.text):
+        yield from _substituted(layer, span, "url", _URL_ESCAPE, lambda m: chr(int(m[0][1:], 16)))
+        yield from _substituted(layer, span, "unicode", _UNICODE_ESCAPE, _unescape)
+        yield from _substituted(layer, span, "unicode", _DISGUISE, _undisguise)
     yield from _base64_blobs(layer)
     yield from _compressed_blobs(layer, allowance)
 
 
+def _escaped_stretches(text: str) -> Iterator[tuple[int, int]]:
+    """The spans around all escapes. They end between words, so no blob or assignment is cut."""
+    start = end = 0
+    found = (pattern.finditer(text) for pattern in (_URL_ESCAPE, _UNICODE_ESCAPE, _DISGUISE))
+    for first, last in merge(*(map(re.Match.span, matches) for matches in found)):
+        if last + _MARGIN <= end:
+            continue
+        if before := _WORD_GAP.search(text[end : max(first - _MARGIN, 0)][::-1]):
+            if end:
+                yield start, end
+            start = first - _MARGIN - before.start() - 1
+        if not (after := _WORD_GAP.search(text, last + 2 * _MARGIN)):
+            end = len(text)
+            break
+        end = after.start() + 1
+    if end:
+        yield start, end
+
+
 def _unescape(match: re.Match) -> str:
     if match.lastindex:
         return chr(min(int(match[match.lastindex], 16), 0x10FFFF))
@@ -112,14 +176,19 @@ def _unescape(match: re.Match) -> str:
 
 
 def _undisguise(match: re.Match) -> str:
-    return "" if match[0] in _INVISIBLE else unicodedata.normalize("NFKC", match[0])
+    return "" if match[0][0] in _INVISIBLE else unicodedata.normalize("NFKC", match[0])
 
 
 def _substituted(
-    layer: Layer, encoding: str, pattern: re.Pattern, decode: Callable[[re.Match], str]
+    layer: Layer,
+    stretch: tuple[int, int],
+    encoding: str,
+    pattern: re.Pattern,
+    decode: Callable[[re.Match], str],
 ) -> Iterator[Layer]:
-    """The layer with every match decoded in place, if that changes it."""
-    # From each of ``places`` on, the parent's positions are ahead by the matching ``shifts``.
+    """A stretch of the layer with every match decoded in place, if that changes it."""
+    escaped = layer.text[slice(*stretch)]
+    # From each of ``places`` on, the stretch's positions are ahead by the matching ``shifts``.
     places, shifts = array("q", [0]), array("q", [0])
 
     def record(match: re.Match) -> str:
@@ -129,9 +198,9 @@ def _substituted(
         return decoded
 
     def in_parent(*span: int) -> tuple[int, ...]:
-        return tuple(place + shifts[bisect_right(places, place) - 1] for place in span)
+        return tuple(stretch[0] + place + shifts[bisect_right(places, place) - 1] for place in span)
 
-    if (text := pattern.sub(record, layer.text)) != layer.text:
+    if (text := pattern.sub(record, escaped)) != escaped:
         yield Layer(text, layer, encoding, in_parent)
 
 
@@ -156,30 +225,61 @@ def _base64_blobs(layer: Layer) -> Iterator[Layer]:
                 yield _blob(layer, "base64", data, match.span())
 
 
-def _compressed_blobs(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:
+def _compressed_blobs(layer: Layer, allowance: int) -> Iterator[Layer]:
+    """The windows of each stream. Only a stream inside another shares that one's guard."""
     data = None
     for start in map(re.Match.start, _COMPRESSED_START.finditer(layer.text)):
         if match := _COMPRESSED.match(layer.text, start):
             data = data or io.BytesIO(layer.text.encode("latin-1", "replace"))
-            data.seek(start)
-            if content := _decompress(match.lastgroup, data, allowance()):
-                yield _blob(layer, match.lastgroup, content, (start, data.tell()))
+            guard = layer.guard or _Guard(allowance + BOMB_RATIO * (len(layer.text) - start))
+            yield from _windows(layer, match, data, guard, allowance)
 
 
-def _decompress(encoding: str, source: io.BytesIO, allowance: int) -> bytes:
-    """As much of a stream as is intact, and only just more than the allowance at most."""
-    content = bytearray()
-    room = max(allowance, 0) + 1
+def _windows(
+    parent: Layer, header: re.Match, data: io.BytesIO, guard: _Guard, size: int
+) -> Iterator[Layer]:
+    """A stream's content in windows of about ``size`` bytes, each overlapping half of the last."""
+    # Every window spans the whole stream, so a first reading finds where that ends.
+    data.seek(header.start())
+    count = 0
+    for chunk in _decompress(header.lastgroup, data):
+        count, guard.left = count + 1, guard.left - len(chunk)
+        if guard.left < 0:
+            break
+    span, is_bomb, window = (header.start(), data.tell()), guard.left < 0, bytearray()
+
+    def as_layer(content: bytearray, is_cut_short: bool) -> Layer:
+        blob = _blob(parent, header.lastgroup, content, span)
+        return replace(blob, is_cut_short=is_cut_short, guard=guard)
+
+    data.seek(header.start())
+    for chunk in islice(_decompress(header.lastgroup, data), count):
+        if len(window) > size:
+            yield as_layer(window[: _character_start(window, size)], False)
+            del window[: _character_start(window, size // 2)]
+        window += chunk
+    if window:
+        yield as_layer(window, is_bomb)
+
+
+def _character_start(data: bytearray, place: int) -> int:
+    """Where the UTF-8 character at ``place`` begins, so that a cut leaves both sides readable."""
+    return next((at for at in range(place, place - 4, -1) if data[at] & 0xC0 != 0x80), place)
+
+
+def _decompress(encoding: str, source: io.BytesIO) -> Iterator[bytes]:
+    """As much of a stream as is intact, in small chunks."""
     with suppress(OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
         if encoding == "zstd":
             reader = zstandard.ZstdDecompressor().stream_reader(source, closefd=False)
-            while len(content) < room and (chunk := reader.read(_READ_AT_ONCE)):
-                content += chunk
-            return bytes(content)
+            while content := reader.read(_READ_AT_ONCE):
+                yield content
+            return
         others = {"bzip2": bz2.BZ2Decompressor, "xz": lzma.LZMADecompressor}
         # Adding 32 to the window size makes zlib accept both its own header and that of gzip.
         stream = others[encoding]() if encoding in others else zlib.decompressobj(32 + 15)
-        while len(content) < room and not stream.eof and (chunk := source.read(_READ_AT_ONCE)):
-            content += stream.decompress(chunk, room - len(content))
+        while not stream.eof and (chunk := source.read(_READ_AT_ONCE)):
+            while not stream.eof and (content := stream.decompress(chunk, _READ_AT_ONCE)):
+                yield content
+                chunk = getattr(stream, "unconsumed_tail", b"")
         source.seek(-len(stream.unused_data), io.SEEK_CUR)
-    return bytes(content)

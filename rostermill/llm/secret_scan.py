@@ -73,8 +73,9 @@ def find_secrets(
             spans.append((len(rules), 0, len(layer.text)))
         for number, *span in spans:
             start, end = layer.locate(*span)
-            found.setdefault((start, number, end), layer)
+            key, encodings = (start, number, end), layer.encodings()
+            found[key] = min(found.get(key, encodings), encodings, key=len)
     return [
-        (kinds[number], start, end, found[start, number, end].encodings())
+        (kinds[number], start, end, found[start, number, end])
         for start, number, end in sorted(found)
     ]

@@ -138,6 +138,35 @@ def test_bomb_is_reported_instead_of_unpacked(monkeypatch, compress):
     assert max(len(layer.text) for layer in unwrap(bomb)) < 200_000
 
 
+@pytest.mark.parametrize("name", ["gzip", "zlib", "bzip2", "xz", "zstd"])
+def test_blob_after_a_bomb_is_read(monkeypatch, name):
+    monkeypatch.setattr(decoding, "DECODING_ALLOWANCE", 10_000)
+    bomb = WRAPPERS["bzip2"]("!" * 5_000_000)
+    blob = WRAPPERS[name](quote(f"{prose(random.Random(4), 100)} {SECRET}"))
+    span = ("assign", len(bomb) + 1, len(bomb) + 1 + len(blob), ("base64", name, "url"))
+    assert span in find_secrets(f"{bomb} {blob}")
+
+
+@pytest.mark.parametrize("name", ["gzip", "zlib", "bzip2", "xz", "zstd"])
+def test_payload_of_many_windows_is_read_whole(monkeypatch, name):
+    monkeypatch.setattr(decoding, "DECODING_ALLOWANCE", 10_000)
+    monkeypatch.setattr(decoding, "DECODING_RATIO", 0)
+    filler = f"{prose(random.Random(3), 30, 'east')} ".encode() * 100
+    for place in (0, *range(9_965, 10_005, 4), len(filler)):
+        before, after = (part.decode(errors="ignore") for part in (filler[:place], filler[place:]))
+        blob = WRAPPERS[name](f"{before} pass\u200b{SECRET[4:]} {after}")
+        assert [span[:3] for span in find_secrets(blob)] == [("assign", 0, len(blob))]
+
+
+@pytest.mark.parametrize("filler", ["word ", "word,"])
+def test_nested_escapes_in_a_long_text_are_all_decoded(monkeypatch, filler):
+    monkeypatch.setattr(decoding, "DECODING_ALLOWANCE", 10_000)
+    signs = ["%" + "25" * 5 + "3D", "&" + "amp;" * 5 + "#61;", "\u200b="]
+    text = "".join(f"{filler * 5000}token{sign}abcdefgh " for sign in signs)
+    expected = [("assign", *match.span()) for match in re.finditer("abcdefgh", text)]
+    assert [span[:3] for span in find_secrets(text)] == expected
+
+
 def test_rows_and_other_columns_are_kept(spark):
     long = "word " * 400_000 + SECRET
     rows = [(None, None, 0), (1, "", 0), (2, long, 0), (2, long, 0)]
