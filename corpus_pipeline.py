@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermill.core.scratch import materialize
-from rostermill.llm.jobs import draw_mix, packing_manifest, read_corpus_table, surrogate_key
+from rostermill.llm.jobs import draw_mix, read_corpus_table, surrogate_key
 from rostermill.llm.language import fit_languages, identify_languages
 from rostermill.llm.minhash import MinHash
 from rostermill.llm.mixing import mixed_texts
 from rostermill.llm.near_duplicates import drop_near_duplicates
+from rostermill.llm.packing import cut_pieces, pack_pieces
 from rostermill.llm.pii import replace_personal_data
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -49,8 +50,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2048; one row per piece."""
-    return packing_manifest(docs)
+    """Place every row's tokens in sequences of 2048; one row per piece, with its token ``ids``.
+
+    ``assemble_sequences`` joins the pieces into sequences from this result alone.
+    """
+    return pack_pieces(cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
