@@ -14,13 +14,15 @@ from rostermill.llm.tasks import map_texts
 class SecretRule(NamedTuple):
     """A kind of secret: the ``group`` of each match that has at least ``least_length`` characters.
 
-    Matches are leftmost and do not overlap within a kind. Case folding is ASCII only.
+    Matches are leftmost and do not overlap within a kind. Case folding is ASCII only. A span covers
+    the group, or with ``whole_match`` all of the match, such as a password and the name before it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     least_length: int = 1
+    whole_match: bool = False
 
 
 DEFAULT_RULES = (
@@ -64,7 +66,7 @@ def find_secrets(
     kinds, found = [*(rule.kind for rule in rules), UNDECODED], {}
     for layer in unwrap(text):
         spans = [
-            (number, *match.span(rule.group))
+            (number, *match.span(0 if rule.whole_match else rule.group))
             for number, rule in enumerate(rules)
             for match in re.finditer(rule.pattern, layer.text, re.ASCII)
             if len(match[rule.group]) >= rule.least_length

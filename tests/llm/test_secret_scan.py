@@ -54,9 +54,9 @@ WRAPPERS = {
 }
 
 
-def base_spans(text):
+def base_spans(text, whole_match=False):
     spans = [
-        (match.start(group), number, kind, match.end(group))
+        (match.start(0 if whole_match else group), number, kind, match.end(group))
         for number, (kind, (pattern, group, least)) in enumerate(BASE_PATTERNS.items())
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -75,7 +75,7 @@ def test_plain_spans_equal_the_patterns_on_random_fragments():
 def test_sample_documents_have_their_plain_secrets_and_no_others(spark, sample_data):
     expected = []
     for doc in table_rows(sample_data, "documents"):
-        spans = base_spans(doc["text"])
+        spans = base_spans(doc["text"], whole_match=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in BASE_PATTERNS)
         digest = hashlib.sha256(listed.encode()).hexdigest()
@@ -83,6 +83,22 @@ def test_sample_documents_have_their_plain_secrets_and_no_others(spark, sample_d
     assert_same_rows(jobs.document_secrets(spark, sample_data), expected)
 
 
+def test_documents_report_assignments_from_their_keyword(spark, tmp_path):
+    texts = [f"😀 Token = '{'a' * 32}' %20", "password=1234567", f"{SECRET} token%3Dabcdefgh", None]
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def digest(listed):
+        return hashlib.sha256(listed.encode()).hexdigest()
+
+    expected = [
+        (0, 1, 0, 1, digest("assign:2:43,hex:11:43"), "assign:2:43,hex:11:43"),
+        (1, 0, 0, 0, digest(""), ""),
+        (2, 1, 0, 0, digest("assign:0:26"), "assign:0:26,assign:28:44"),
+        (3, 0, 0, 0, digest(""), ""),
+    ]
+    assert_same_rows(jobs.document_secrets(spark, str(tmp_path)), expected)
+
+
 @pytest.mark.parametrize("outer", WRAPPERS)
 def test_secret_is_found_and_located_under_any_three_layers(outer):
     for middle, inner in product(WRAPPERS.values(), repeat=2):
