@@ -15,6 +15,7 @@ from rostermill.llm.mixing import mixed_texts
 from rostermill.llm.near_duplicates import drop_near_duplicates
 from rostermill.llm.packing import cut_pieces, pack_pieces
 from rostermill.llm.pii import replace_personal_data
+from rostermill.llm.tasks import small_batches
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -28,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id among documents that share 80% of their five-word shingles."""
     minhash = MinHash(shingle_words=5, threshold=0.8)
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), minhash)
+    with small_batches(spark):
+        return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), minhash)
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 ``cut_pieces`` tokenizes, ``pack_pieces`` places the pieces, and ``assemble_sequences`` joins their
 ids. Only the histogram of lengths leaves the executors; the plan made from it says where the
-n-th piece of each length goes.
+n-th piece of each length goes. Pieces are ranked without their ids, which are written once and
+shuffled once, to meet their places.
 """
 
 from collections import Counter
@@ -16,6 +17,7 @@ from rostermill.core.literals import literal_frame
 from rostermill.core.scratch import materialize
 from rostermill.llm.packing_plan import MAX_CAPACITY, Pattern, plan_sequences
 from rostermill.llm.shuffles import frees_shuffles
+from rostermill.llm.tasks import small_batches
 from rostermill.llm.tokens import ID_TYPE, token_ids
 from rostermill.operators.ordering import SlicedWindow
 
@@ -64,7 +66,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         raise ValueError(f"The capacity must be from 1 to {MAX_CAPACITY}")
     carried = pieces.drop("sequence_id", "offset")
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
-    rows = materialize(carried.select(length.alias("length"), F.struct("*").alias("row")))
+    rows = carried.select(length.alias("length"), F.struct("*").alias("row"))
+    # The running numbers hold still once they are written.
+    order = {"draw": F.xxhash64(F.to_json("row")), "row_id": F.monotonically_increasing_id()}
+    with small_batches(pieces.sparkSession):
+        # Token ids leave most of their 32 bits unused, which Snappy makes little of.
+        rows = materialize(rows.withColumns(order), compression="zstd")
 
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in rows.groupBy("length").count().dropna().collect():
@@ -72,16 +79,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     # The plan's size is bounded by the capacity, so it is safe to broadcast.
     slots = literal_frame(pieces.sparkSession, _slots(plan_sequences(histogram)), _SLOTS)
 
-    window = SlicedWindow(order=["draw"], by=["length"])
-    sliced = window.slice(rows.withColumn("draw", F.xxhash64(F.to_json("row"))))
-    ranked = window.running_total(sliced, F.lit(1), "rank")
+    window = SlicedWindow(order=list(order), by=["length"])
+    ranked = window.running_total(window.slice(rows.drop("row")), F.lit(1), "rank")
     fits = (ranked["length"] == slots["length"]) & F.expr("rank BETWEEN first_rank AND last_rank")
     placed = ranked.join(F.broadcast(slots), fits, "left").drop(slots["length"])
-    return placed.selectExpr(
-        "row.*",
+    places = placed.selectExpr(
+        "row_id",
         "sequence + (rank - first_rank) DIV each AS sequence_id",
         "offset + (rank - first_rank) % each * length AS offset",
     )
+    return rows.join(places, "row_id").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -7,9 +7,12 @@ from collections import Counter, defaultdict
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from rostermill.llm import jobs
 from rostermill.llm.packing import assemble_sequences, cut_pieces, pack_pieces
@@ -73,6 +76,36 @@ def test_placement_ignores_partitioning_and_sets_impossible_lengths_aside(spark,
     assert count_gapless_sequences(packed.dropna().collect(), 10) == 40
 
 
+def test_token_ids_are_written_only_once(spark, monkeypatch):
+    write, schemas = DataFrameWriter.parquet, []
+
+    def record_and_write(writer, path):
+        schemas.append(writer._df.schema.simpleString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    packed = pack_pieces(frame(spark, [(1, b"abcd")] * 3, "length int, ids binary"), 3)
+    assert sorted((row.ids, row.offset) for row in packed.collect()) == [
+        (b"abcd", offset) for offset in range(3)
+    ]
+    assert sum("ids:binary" in schema for schema in schemas) == 1
+    assert any(path.endswith(".zstd.parquet") for path in packed.inputFiles())
+
+
+@pytest.mark.parametrize("own_size, most", [(None, 1_200_000), ("200000", 300_000)])
+def test_pieces_are_made_in_small_batches(spark, configure, own_size, most):
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure({setting: own_size} if own_size else {})
+    size = F.arrow_udf(batch_bytes, "long")(F.expr("rpad(string(id), 10000, ' word')"))
+    pieces = spark.range(0, 500, numPartitions=1).select(F.lit(1).alias("length"), size)
+    sizes = [row[1] for row in pack_pieces(pieces, 10).collect()]
+    assert len(sizes) == 500 and max(sizes) < most
+    assert spark.conf.get(setting, None) == own_size
+
+
 def test_empty_table_gives_no_sequences(spark):
     assert assemble_sequences(pack_pieces(cut_pieces(numbered(spark, [])))).collect() == []
 
