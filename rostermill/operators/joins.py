@@ -1,5 +1,6 @@
 """Joins that stay cheap when one side is huge or one key is hot."""
 
+import math
 import re
 from collections.abc import Callable, Sequence
 
@@ -11,17 +12,22 @@ from rostermill.core.scratch import materialize
 # Up to this many rows, the 8-byte hashes of a batch's keys may be broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
 
+_HASH_BYTES = 8
+
 
 def is_large(df: DataFrame) -> bool:
     """Whether Spark estimates ``df`` to be too large to broadcast, or has no estimate.
 
     This reads no rows.
     """
-    spark = df.sparkSession
-    [[plan]] = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=df).collect()
+    limit = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return _estimated_bytes(df) > _in_bytes(limit)
+
+
+def _estimated_bytes(df: DataFrame) -> float:
+    [[plan]] = df.sparkSession.sql("EXPLAIN COST SELECT * FROM {rows}", rows=df).collect()
     estimate = re.search(r"Statistics\(sizeInBytes=([^,)]+)", plan)
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    return not estimate or _in_bytes(estimate[1]) > _in_bytes(limit)
+    return _in_bytes(estimate[1]) if estimate else math.inf
 
 
 def _in_bytes(size: str) -> float:
@@ -37,12 +43,16 @@ def narrowed(
 
     Outer and anti joins cannot broadcast their left side, so even a tiny batch would make them
     shuffle the whole stored table. If the batch is counted and found small, hashes of its keys are
-    broadcast instead and the table is only scanned. Otherwise the table is returned as it is.
+    broadcast instead and the table is only scanned. Otherwise, or if the hashes would be larger
+    than the table that they filter, the table is returned as it is.
 
     Args:
         count: gives an upper bound on the rows of ``keys``, in place of counting them.
     """
-    if not is_large(stored.select(*keys.columns)) or (count or keys.count)() > MAX_BROADCAST_KEYS:
+    if not is_large(stored.select(*keys.columns)):
+        return stored
+    size = (count or keys.count)()
+    if size > MAX_BROADCAST_KEYS or size * _HASH_BYTES > _estimated_bytes(stored):
         return stored
     key_hash = F.xxhash64(*(F.col(c).try_cast(stored.schema[c].dataType) for c in keys.columns))
     hashes = F.broadcast(keys.select(key_hash.alias("_hash")))

@@ -6,10 +6,12 @@ can grow without limit, survives their loss, and is read with ordinary adaptive
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,6 +51,19 @@ class Increment:
     rows: DataFrame
     step: str
 
+    @contextmanager
+    def cached(self, *columns: str) -> Iterator["Increment"]:
+        """This increment with only ``columns``, kept on the executors' disks within the block.
+
+        Spark pushes no filter or projection into a micro-batch, so every use of ``rows`` decodes
+        its files whole. The first action fills the cache; let it end before others start.
+        """
+        rows = self.rows.select(*columns).persist(StorageLevel.DISK_ONLY)
+        try:
+            yield Increment(rows, self.step)
+        finally:
+            rows.unpersist()
+
     def narrow(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
         """``narrowed`` for keys taken from these rows, which are counted at most once."""
         return narrowed(stored, keys, lambda: self._extent.size)
@@ -130,6 +145,8 @@ def start(
         query_id = context.getLocalProperty("sql.streaming.queryId")
         # This session is the query's own copy, so the caller's settings stay as they are.
         rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
+        # Cached blocks are compressed whole; encoding each column too would cost what they save.
+        rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
         with short_lived_scratch(store.spark):
             handler(Increment(rows, f"{query_id}-{number}"))
 

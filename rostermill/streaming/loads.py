@@ -129,22 +129,35 @@ class AssignmentInserts:
         self.quarantine = _quarantine(store, ASSIGNMENT_BATCH)
 
     def __call__(self, increment: Increment) -> None:
-        sent = increment.rows.where("feed = 'assignments'").select(*ASSIGNMENT_BATCH.columns)
-        projects = self.store.table(PROJECTS).read()
-        checked = CheckedBatch(sent, EMPLOYEE_PROJECTS, {PROJECTS.name: projects})
+        # Each of these may narrow two tables, and Spark shares no broadcast made from a cache.
+        keys = self._check(increment).rows().select(*EMPLOYEE_PROJECTS.key)
+        people = increment.rows.select("employee_id")
+        with increment.cached("feed", *ASSIGNMENT_BATCH.columns) as cached:
+            self._apply(cached, keys, people)
+
+    def _apply(self, increment: Increment, keys: DataFrame, people: DataFrame) -> None:
+        checked = self._check(increment)
+        # Before the threads start, or each would look up the projects and fill the cache itself.
+        rejects = checked.bad_rows()
+        newcomers = self._record_arrivals(increment)
 
         def insert() -> None:
-            newcomers = self._record_arrivals(increment)
-            changes = self._with_status(increment, self._changes(increment, checked, newcomers))
-            written = self.pairs.upsert(changes, increment.step)
+            changes = self._changes(increment, checked, keys, newcomers)
+            pairs = self._with_status(increment, changes, people)
+            written = self.pairs.upsert(pairs, increment.step)
             self.assignments.upsert(written.where("status <> 'waiting'"), increment.step)
 
         concurrently(
             self.store.spark,
-            lambda: increment.append_once(self.quarantine, checked.bad_rows()),
+            lambda: increment.append_once(self.quarantine, rejects),
             insert,
         )
 
+    def _check(self, increment: Increment) -> CheckedBatch:
+        sent = increment.rows.where("feed = 'assignments'").select(*ASSIGNMENT_BATCH.columns)
+        projects = self.store.table(PROJECTS).read()
+        return CheckedBatch(sent, EMPLOYEE_PROJECTS, {PROJECTS.name: projects})
+
     def _record_arrivals(self, increment: Increment) -> DataFrame:
         ids = increment.rows.where("feed = 'employees'").select("employee_id").dropna()
         seen = increment.narrow(self.arrived.read(before=increment.step), ids)
@@ -152,22 +165,22 @@ class AssignmentInserts:
         return self.arrived.append(unseen, increment.step)
 
     def _changes(
-        self, increment: Increment, checked: CheckedBatch, newcomers: DataFrame
+        self, increment: Increment, checked: CheckedBatch, keys: DataFrame, newcomers: DataFrame
     ) -> DataFrame:
         """The earliest row of each pair that is new, has an earlier row now, or stops waiting."""
         key = EMPLOYEE_PROJECTS.key
         tracked = self.pairs.all_versions(before=increment.step)
         older = self.assignments.all_versions(before=increment.step).where(F.isnull(SOURCE_SEQ))
-        held = increment.narrow(union_all([older, tracked]), checked.rows().select(*key))
+        held = increment.narrow(union_all([older, tracked]), keys)
 
         freed = tracked.where("status = 'waiting'").join(newcomers, "employee_id", "left_semi")
         offers = union_all([_offers(checked, EMPLOYEE_PROJECTS), freed])
         earliest = first_per_key(offers, key, SOURCE_SEQ, F.expr("count(status) > 0 AS freed"))
         return _unless_held(earliest, held, key, f"NOT freed AND ({_HELD_EARLIER})")
 
-    def _with_status(self, increment: Increment, pairs: DataFrame) -> DataFrame:
-        people = increment.rows.select("employee_id")
+    def _with_status(self, increment: Increment, pairs: DataFrame, people: DataFrame) -> DataFrame:
         for name, table in (("stored", self.store.table(EMPLOYEES)), ("arrived", self.arrived)):
-            pairs = mark_known(pairs, increment.narrow(table.read(), people), "employee_id", name)
+            ids = increment.narrow(table.read().select("employee_id"), people)
+            pairs = mark_known(pairs, ids, "employee_id", name)
         status = F.when(F.col("stored"), "inserted").when(F.col("arrived"), "released")
         return pairs.withColumn("status", status.otherwise("waiting"))

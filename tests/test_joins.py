@@ -2,7 +2,7 @@
 
 import pytest
 
-from rostermill.operators.joins import is_large
+from rostermill.operators.joins import is_large, narrowed
 
 
 @pytest.mark.parametrize(
@@ -21,3 +21,9 @@ from rostermill.operators.joins import is_large
 def test_estimate_and_threshold_compare_in_any_unit(spark, configure, rows, threshold, expected):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     assert is_large(spark.range(rows)) is expected
+
+
+@pytest.mark.parametrize(("sent", "kept"), [(10, 5), (100, 5), (101, 100)])
+def test_table_is_not_narrowed_by_hashes_that_outweigh_it(spark, many_partitions, sent, kept):
+    keys = spark.range(sent).selectExpr("id % 5 AS id")
+    assert narrowed(spark.range(100), keys).count() == kept

@@ -4,15 +4,24 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark import StorageLevel
 
 from rostermill.core.parallel import for_each
 from rostermill.core.scratch import materialize
 from rostermill.hr.schema import ASSIGNMENT_BATCH, EMPLOYEE_BATCH, PROJECT_BATCH
+from rostermill.operators import joins
 from rostermill.plans.loading import upsert_projects
 from rostermill.sources import store as store_module
 from rostermill.sources.store import Store
 from rostermill.streaming import jobs
-from rostermill.streaming.increments import catch_up, merge_feeds, replay_feed, start, watch_feed
+from rostermill.streaming.increments import (
+    Increment,
+    catch_up,
+    merge_feeds,
+    replay_feed,
+    start,
+    watch_feed,
+)
 from rostermill.streaming.loads import AssignmentInserts, EmployeeInserts, ProjectUpserts
 from rostermill.streaming.reports import DailyIssueCounts, EmployeePreparation, LiveSalaries
 from tests import awkward
@@ -213,6 +222,60 @@ def test_assignment_waits_until_its_employee_arrives(spark, store, tmp_path):
     assert state() == ("released", [("Sent first",)])
 
 
+@pytest.mark.parametrize(
+    ("threshold", "broadcast_keys", "reads"),
+    [("10m", 100, 1), ("-1", -1, 1), ("-1", 100, 3)],
+    ids=["small tables", "large tables and feed", "large tables and small feed"],
+)
+def test_assignment_feeds_are_read_once_and_again_only_for_a_shared_broadcast(
+    store, awkward_data, configure, monkeypatch, threshold, broadcast_keys, reads
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
+    both = merge_feeds(
+        assignments=replay_feed(store, awkward_data, ASSIGNMENT_BATCH),
+        employees=replay_feed(store, awkward_data, EMPLOYEE_BATCH),
+    )
+    query = start(store, "inserts", both, AssignmentInserts(store))
+    query.awaitTermination()
+    read = sum(progress.numInputRows for progress in query.recentProgress)
+    assert read == reads * (len(awkward.ASSIGNMENT_BATCH) + len(awkward.EMPLOYEE_BATCH))
+
+
+def test_increment_is_cached_on_disk_and_freed_even_after_a_failure(spark):
+    increment = Increment(spark.range(3).selectExpr("id AS row_seq", "'x' AS unused"), "step")
+    with pytest.raises(InterruptedError), increment.cached("row_seq") as cached:
+        assert rows_of(cached.rows) == [(0,), (1,), (2,)]
+        assert cached.rows.storageLevel == StorageLevel.DISK_ONLY
+        raise InterruptedError("stopped by the test")
+    assert cached.rows.storageLevel == StorageLevel.NONE
+
+
+def test_assignment_inserts_take_nulls_repeats_and_empty_deliveries(spark, store, tmp_path):
+    pairs, people = (Landing(spark, tmp_path, spec) for spec in (ASSIGNMENT_BATCH, EMPLOYEE_BATCH))
+    both = merge_feeds(assignments=pairs.stream, employees=people.stream)
+    inserts = AssignmentInserts(store)
+    # Made up for the test: employee 2 is stored, 500 arrives later and 501 never does.
+    ids = [(None, 7), (2, None), (2, 7), (2, 1), (2, 1), (500, 7), (501, 7)]
+    sent = [(row_seq, 1, None, *pair, None) for row_seq, pair in enumerate(ids)]
+    hires = [hire(1, None), hire(2, 500), hire(2, 500)]
+    for landing, rows in ((pairs, []), (pairs, sent * 2), (people, hires), (pairs, sent)):
+        landing.deliver(*rows)
+        catch_up(store, "inserts", both, inserts)
+
+    assert rows_of(inserts.pairs.read()) == [
+        (2, 1, None, 3, "inserted"),
+        (500, 7, None, 5, "released"),
+        (501, 7, None, 6, "waiting"),
+    ]
+    written = inserts.assignments.read().where("source_row_seq IS NOT NULL")
+    assert rows_of(written) == [(2, 1, None, 3), (500, 7, None, 5)]
+    assert rows_of(inserts.quarantine.read()) == [
+        (*sent[0], "employee_id missing"),
+        (*sent[1], "project_id missing"),
+    ]
+
+
 def test_correction_moves_an_employee_and_empties_their_cell(spark, store, tmp_path):
     landing, salaries = Landing(spark, tmp_path, EMPLOYEE_BATCH), LiveSalaries(store)
 
