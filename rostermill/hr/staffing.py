employee_project_load: shuffle dated assignments once

Symptom: The report shuffled 86 MB for 0.03 GB of input.
Evidence: Each assignment was split into a start and an end row, and those 2.9M rows were shuffled twice: 28 MB by employee and day, then 32 MB by employee. Summing per day in between removed almost none.
Fix: Shuffle whole date ranges by employee once and split them afterwards. Employees with very many projects, found by counting the id column in 1,024 hash buckets, are still summed per day first, so they cannot fill one task. No table is newly broadcast.
Effect: at 1 GB of input CPU 225 -> 233 s, shuffle 0.77 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.25 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 360 -> 268 MB; at 6 GB of input CPU 989 -> 736 s, shuffle 5.60 -> 2.84 GB, spill 2.17 -> 0.05 GB, read 1.04 -> 1.53 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 1753 -> 772 MB; with hot keys, at 1 GB of input CPU 254 -> 252 s, shuffle 0.77 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.25 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 360 -> 268 MB.

@@ -9,7 +9,7 @@ from rostermill.core.scratch import materialize
 from rostermill.hr.pay import DISTINCT_SALARIES
 from rostermill.hr.rules import clean_label
 from rostermill.hr.views import with_clean_salary
-from rostermill.operators.intervals import overlap_counts
+from rostermill.operators.intervals import in_hot_group, overlap_counts
 from rostermill.operators.joins import attach
 from rostermill.operators.quantiles import group_distribution, median_of_distribution
 
@@ -64,7 +64,8 @@ def workloads(
 ) -> DataFrame:
     """Each employee's projects: in total, running at ``as_of`` or else today, and at the peak."""
     terms = assignments.join(projects.select("project_id", "start_date", "end_date"), "project_id")
-    counts = overlap_counts(terms, ["employee_id"], "start_date", "end_date", as_of or date.today())
+    by, day = ["employee_id"], as_of or date.today()
+    counts = overlap_counts(terms, by, "start_date", "end_date", day, in_hot_group(assignments, by))
     return (
         employees.select("employee_id")
         .join(counts.withColumnRenamed("range_count", "project_count"), "employee_id", "left")

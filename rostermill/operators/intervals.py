@@ -2,30 +2,64 @@
 
 from collections.abc import Sequence
 from datetime import date
+from statistics import median
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostermill.operators.columns import record, stack
+from rostermill.operators.columns import record, stack, union_all
 
+# About the days of 25 years. Summing a group's ranges per day pays only if it has more of them.
+HOT_GROUP_ROWS = 10_000
 
-def overlap_counts(df: DataFrame, by: Sequence[str], start: str, end: str, day: date) -> DataFrame:
+_BUCKETS = 1024
+
+
+def in_hot_group(df: DataFrame, by: Sequence[str]) -> Column:
+    """A condition on ``by`` that holds for the groups of ``df`` with very many rows.
+
+    Rows are counted per hash bucket, so that no keys are shuffled. The condition therefore also
+    holds for the small groups that share a bucket with a hot one.
+    """
+    bucket = F.pmod(F.xxhash64(*by), F.lit(_BUCKETS))
+    sizes = dict(df.groupBy(bucket).count().collect())
+    usual = median(sizes.get(number, 0) for number in range(_BUCKETS))
+    hot = [number for number, size in sizes.items() if size > usual + HOT_GROUP_ROWS]
+    return bucket.isin(hot) if hot else F.lit(False)
+
+
+def overlap_counts(
+    df: DataFrame, by: Sequence[str], start: str, end: str, day: date, hot: Column | None = None
+) -> DataFrame:
     """Per group: ``range_count``, ``running_count`` on ``day``, ``peak_count`` and ``peak_date``.
 
     The peak is the first day on which the most ranges run. Both ends are included, a null end
-    never comes, and a range that ends before it starts never runs. Changes are summed per day
-    first, so the window over a group is bounded by the calendar, however many ranges it has.
+    never comes, and a range that ends before it starts never runs. Ranges are shuffled once and
+    only then split into their ends. A hot group's changes are instead summed per day first, so
+    the window over it is bounded by the calendar, however many ranges it has.
+
+    Args:
+        hot: ``in_hot_group`` of a frame that is cheaper to count than ``df``.
     """
-    first, last = F.unix_date(F.col(start)), F.unix_date(F.col(end))
+    hot = in_hot_group(df, by) if hot is None else hot
+    ranges = df.select(*by, F.unix_date(start).alias("_first"), F.unix_date(end).alias("_last"))
+    first, last = F.col("_first"), F.col("_last")
     runs = (F.coalesce(last, first) >= first).cast("int")
     ends = [record(day=first, change=runs, ranges=1), record(day=last + 1, change=-runs, ranges=0)]
-    changes = (
-        df.select(*by, stack(ends))
-        .where("day IS NOT NULL")
+    summed = (
+        ranges.select(*by, stack(ends))
         .groupBy(*by, "day")
         .agg(F.sum("change").alias("change"), F.sum("ranges").alias("ranges"))
     )
-    so_far = Window.partitionBy(*by).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    # A row is either a range or a day's sum, so the other kind's records have no day.
+    changes = (
+        union_all([ranges.where(~hot), summed.where(hot)])
+        .repartition(*by)
+        .select(*by, stack([*ends, F.struct("day", "change", "ranges")]))
+        .where("day IS NOT NULL")
+    )
+    # A range frame takes in all changes of a day at once, in whatever order they stand.
+    so_far = Window.partitionBy(*by).orderBy("day").rangeBetween(Window.unboundedPreceding, 0)
     reached = F.col("day") <= F.unix_date(F.lit(day))
     peak = F.max("running")
     peak_day = F.max_by("day", F.struct("running", -F.col("day")))

@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from rostermill.core.literals import literal_frame
 from rostermill.operators.components import linked_groups
@@ -84,6 +85,26 @@ def test_overlap_counts_equal_counting_every_day(spark):
     assert_same_rows(overlap_counts(frame, ["key"], "first", "last", days[12]), expected)
 
 
+@pytest.mark.parametrize("hot", ["false", "true", "key IS NULL"])
+def test_overlap_counts_treat_nulls_and_repeats_alike_in_hot_and_other_groups(spark, hot):
+    one, two, three = (date(2020, 1, day) for day in (1, 2, 3))
+    rows = [
+        *[(None, one, None)] * 2,
+        (None, None, two),
+        (1, three, three),
+        (1, one, two),
+        (2, three, one),
+        (3, None, three),
+        (4, None, None),
+    ]
+    frame = literal_frame(spark, rows, "key int, first date, last date")
+    assert_same_rows(
+        overlap_counts(frame, ["key"], "first", "last", two, F.expr(hot)),
+        [(None, 2, 2, 2, one), (1, 2, 1, 1, one), (2, 1, 0, 0, None), (3, 0, 0, None, None)],
+    )
+    assert overlap_counts(frame.limit(0), ["key"], "first", "last", two).isEmpty()
+
+
 def clipped_exactly(values):
     kept, passes = values, 0
     while len(kept) > 1:

@@ -1,14 +1,17 @@
 """Properties of the physical plans that decide whether a job survives very large tables."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rostermill.hr.schema import DEPARTMENTS, EMPLOYEES, PROJECTS
+from rostermill.hr.staffing import workloads
 from rostermill.hr.views import assignment_details
 from rostermill.operators import joins
+from rostermill.operators.intervals import in_hot_group
 from rostermill.plans import (
     cleaning,
     generation,
@@ -118,6 +121,33 @@ def test_hot_group_is_split_when_its_summary_cannot_be_broadcast(spark, shuffled
     assert sum(sizes) == 150_000 and max(sizes) < 15_000
 
 
+def shuffle_keys(df):
+    plan = re.sub(r"#\d+L?", "", physical_plan(df))
+    return sorted(re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan))
+
+
+def test_workloads_shuffle_dated_assignments_once(spark, small_data, shuffled_joins):
+    loads = reports.employee_project_load(spark, small_data)
+    assert shuffle_keys(loads) == ["employee_id", "employee_id", "project_id", "project_id"]
+
+
+def test_only_a_hot_employees_projects_are_summed_per_day_first(spark, shuffled_joins):
+    pairs = spark.range(60_000).selectExpr(
+        "if(id % 5 = 0, 0, id) AS employee_id", "id AS project_id"
+    )
+    projects = pairs.selectExpr(
+        "project_id",
+        "date_add(DATE '2020-01-01', int(project_id % 3)) AS start_date",
+        "DATE '2020-01-02' AS end_date",
+    )
+    assert 12_000 <= pairs.where(in_hot_group(pairs, ["employee_id"])).count() < 12_200
+
+    loads = workloads(pairs, spark.range(2).toDF("employee_id"), projects, date(2020, 1, 1))
+    assert "employee_id, day" in shuffle_keys(loads)
+    peak = date(2020, 1, 2)
+    assert sorted(loads.collect()) == [(0, 12_000, 4000, 8000, peak), (1, 1, 0, 1, peak)]
+
+
 LOADS = {
     loading.load_all_tables: loading_sql.LOAD_AUDIT,
     jobs.stream_insert_employees: jobs_sql.STREAMED_EMPLOYEES,
